@@ -1,13 +1,13 @@
 """What the supervised models share.
 
 The models are linear in features that Spark computes, so training aggregates a small, fixed-size
-summary of each partition, and scoring needs no shuffle.
+summary of each partition. A fitted model is a plain column expression, and scoring a projection.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 WEATHER_KINDS = ["Fair", "Cloudy", "Fog", "Rain", "Snow", "Storm"]
 
 
+def _as_numbers(features: Sequence[str]) -> list[str]:
+    return [f"coalesce(double({feature}), 0D)" for feature in features]
+
+
 def feature_vector(features: Sequence[str]) -> Column:
     """SQL expressions as one vector. A feature that is unknown counts as 0."""
-    values = ", ".join(f"coalesce(double({feature}), 0D)" for feature in features)
-    return array_to_vector(F.expr(f"array({values})"))
+    return array_to_vector(F.expr(f"array({', '.join(_as_numbers(features))})"))
 
 
 def solar_days(time: str, longitude: str) -> str:
@@ -35,16 +38,27 @@ def daily_waves(days: str, harmonics: int) -> list[str]:
     ]
 
 
-def regress(training: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add to ``rows`` a ``prediction`` of ``label`` from ``features``; 0 with nothing to learn from."""
+def _fit(
+    learner: LinearRegression | LogisticRegression,
+    training: DataFrame,
+    features: Sequence[str],
+    label: str,
+) -> Column:
+    """The learned weighted sum of the features, as an expression; 0 with nothing to learn from."""
     if training.isEmpty():
-        return rows.withColumn("prediction", F.lit(0.0))
-    return LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(rows)
+        return F.lit(0.0)
+    examples = training.select(feature_vector(features), F.expr(f"double({label})"))
+    model = learner.fit(examples.toDF("features", "label"))
+    weighted = zip([model.intercept, *model.coefficients], ["1", *_as_numbers(features)])
+    return F.expr(" + ".join(f"double('{weight}') * {value}" for weight, value in weighted))
 
 
-def classify(training: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add to ``rows`` the ``chance`` that ``label`` is 1; even odds with nothing to learn from."""
-    if training.isEmpty():
-        return rows.withColumn("chance", F.lit(0.5))
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(training)
-    return model.transform(rows).withColumn("chance", vector_to_array("probability")[1])
+def fit_value(training: DataFrame, features: Sequence[str], label: str) -> Column:
+    """A ridge regression's prediction of ``label``, for any rows that have the features."""
+    return _fit(LinearRegression(solver="normal", regParam=1e-3), training, features, label)
+
+
+def fit_chance(training: DataFrame, features: Sequence[str], label: str) -> Column:
+    """A logistic regression's probability that ``label`` is true."""
+    learner = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
+    return 1 / (1 + F.exp(-_fit(learner, training, features, label)))

@@ -11,16 +11,11 @@ from pyspark.sql import functions as F
 
 from citymetrics.functions.roads import is_open, speed_ratio
 from citymetrics.functions.times import HOUR, period_number, shift
+from citymetrics.operators.days import split_at
 from citymetrics.operators.integrity import has_all
 from citymetrics.operators.spreading import attach
 from citymetrics.plans.facts.traffic import rough_positions
-from citymetrics.plans.models.learning import (
-    classify,
-    daily_waves,
-    feature_vector,
-    regress,
-    solar_days,
-)
+from citymetrics.plans.models.learning import daily_waves, fit_chance, fit_value, solar_days
 from citymetrics.schemas import EXTRACTED_AT
 from citymetrics.sources.scratch import materialize
 
@@ -93,18 +88,11 @@ def forecast_speeds(
         for wave in ["1", *daily_waves("solar_days", harmonics=5)]
     ]
     features = [*rush_hours, "road_slowdown", "if(road_slowdown IS NULL, city_slowdown, 0)", *_WEATHER_SHARES]
-    examples = (
-        _examples(observations, vertices, weather)
-        .where(has_all("slowdown"))
-        .withColumns({"features": feature_vector(features), "label": F.col("slowdown")})
-    )
-    is_training = F.col(EXTRACTED_AT) < train_before
-    return regress(examples.where(is_training), examples.where(~is_training)).selectExpr(
-        "id",
-        "freeflowspeed",
-        "currentspeed",
-        "double(freeflowspeed) * greatest(1 - prediction, 0D) AS predicted_speed",
-    )
+    examples = _examples(observations, vertices, weather).where(has_all("slowdown"))
+    training, unseen = split_at(examples, EXTRACTED_AT, train_before)
+    ratio = F.greatest(1 - fit_value(training, features, "slowdown"), F.lit(0.0))
+    predicted = (F.col("freeflowspeed") * ratio).alias("predicted_speed")
+    return unseen.select("id", "freeflowspeed", "currentspeed", predicted)
 
 
 def closure_risks(
@@ -113,11 +101,7 @@ def closure_risks(
     """The probability that the road is closed, for every poll from ``train_before`` on."""
     road_class = "try_cast(substr(frc, 4, 1) as int)"
     features = ["road_closed", "road_closed IS NULL", "city_closed", road_class, *_WEATHER_SHARES]
-    examples = (
-        _examples(observations, vertices, weather)
-        .where(has_all("roadclosure"))
-        .withColumns({"features": feature_vector(features), "label": F.expr("double(roadclosure)")})
-    )
-    is_training = F.col(EXTRACTED_AT) < train_before
-    scored = classify(examples.where(is_training), examples.where(~is_training))
-    return scored.selectExpr("id", "roadclosure", "chance AS closure_risk")
+    examples = _examples(observations, vertices, weather).where(has_all("roadclosure"))
+    training, unseen = split_at(examples, EXTRACTED_AT, train_before)
+    risk = fit_chance(training, features, "roadclosure")
+    return unseen.select("id", "roadclosure", risk.alias("closure_risk"))

@@ -16,7 +16,7 @@ from citymetrics.plans.models.learning import (
     WEATHER_KINDS,
     daily_waves,
     feature_vector,
-    regress,
+    fit_value,
     solar_days,
 )
 from citymetrics.schemas import CITY, OBSERVED_AT
@@ -46,7 +46,7 @@ def _temperature_steps(weather: DataFrame) -> DataFrame:
     past_week = (-_DAYS_REMEMBERED * _BUCKETS_PER_DAY, -1)
     same_slot = Window.partitionBy(*CITY, F.pmod("bucket", _BUCKETS_PER_DAY)).orderBy("bucket")
     follows = F.lag("bucket").over(in_time) == F.col("bucket") - 1
-    steps = (
+    return (
         buckets.withColumns(
             {
                 "previous_temp": F.lag("actual_temp").over(in_time),
@@ -56,18 +56,9 @@ def _temperature_steps(weather: DataFrame) -> DataFrame:
             }
         )
         .where(has_all("previous_level"))
-        .withColumn("label", F.expr("level - previous_level"))
-        .withColumn("usual_change", F.avg("label").over(same_slot.rangeBetween(*past_week)))
-        .withColumn("last_surprise", F.avg(F.expr("label - usual_change")).over(in_time.rangeBetween(-1, -1)))
-    )
-    features = [
-        "usual_change",
-        "last_surprise",
-        "previous_level - day_level",
-        *daily_waves(solar_days("record_date", "previous_lon"), harmonics=2),
-    ]
-    return steps.select(
-        *FACT_KEY, "actual_temp", "previous_temp", "previous_level", "label", feature_vector(features).alias("features")
+        .withColumn("change", F.expr("level - previous_level"))
+        .withColumn("usual_change", F.avg("change").over(same_slot.rangeBetween(*past_week)))
+        .withColumn("last_surprise", F.avg(F.expr("change - usual_change")).over(in_time.rangeBetween(-1, -1)))
     )
 
 
@@ -78,9 +69,16 @@ def forecast_temperatures(weather: DataFrame, train_before: datetime) -> DataFra
     how the city changed at the same time on recent days.
     """
     steps = materialize(_temperature_steps(weather), "temperature-examples")
+    features = [
+        "usual_change",
+        "last_surprise",
+        "previous_level - day_level",
+        *daily_waves(solar_days("record_date", "previous_lon"), harmonics=2),
+    ]
     is_training = F.col("record_date") < train_before
-    return regress(steps.where(is_training), steps.where(~is_training)).selectExpr(
-        *FACT_KEY, "actual_temp", "previous_temp", "previous_level + prediction AS predicted_temp"
+    predicted = F.col("previous_level") + fit_value(steps.where(is_training), features, "change")
+    return steps.where(~is_training).select(
+        *FACT_KEY, "actual_temp", "previous_temp", predicted.alias("predicted_temp")
     )
 
 
@@ -88,13 +86,11 @@ def fill_gusts(weather: DataFrame, train_before: datetime) -> DataFrame:
     """Estimate every row's gust from its wind speed and kind of weather, and fill the missing ones."""
     kinds = [f"int(weather_main = '{kind}')" for kind in WEATHER_KINDS]
     features = ["wind_speed", *kinds, *[f"{kind} * double(wind_speed)" for kind in kinds]]
-    rows = weather.where(has_all("wind_speed", OBSERVED_AT)).withColumns(
-        {"features": feature_vector(features), "label": F.expr("double(wind_gust) - double(wind_speed)")}
-    )
+    rows = weather.where(has_all("wind_speed", OBSERVED_AT))
     training = rows.where(has_all("wind_gust") & (F.col(OBSERVED_AT) < train_before))
+    estimate = F.greatest(fit_value(training, features, "wind_gust"), F.lit(0.0))
     return (
-        regress(training, rows)
-        .withColumn("estimated_gust", F.expr("greatest(double(wind_speed) + prediction, 0D)"))
+        rows.withColumn("estimated_gust", estimate)
         .withColumn("filled_gust", F.expr("coalesce(double(wind_gust), estimated_gust)"))
         .select("city_id", OBSERVED_AT, "wind_speed", "wind_gust", "estimated_gust", "filled_gust")
     )
