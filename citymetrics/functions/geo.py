@@ -38,13 +38,14 @@ def chord_km(arc_km: float) -> float:
 
 
 def point_text(latitude: str, longitude: str) -> str:
-    """SQL for a vertex as ``latitude,longitude`` with eight decimals each and never an exponent."""
+    """SQL for a name of a vertex that no other vertex has."""
+    return f"concat({latitude}, ',', {longitude})"
 
-    def plain(degrees: str) -> str:
-        fraction = f"substr(string(abs({degrees}) % 1 + 1), 2)"
-        return f"concat(if({degrees} < 0, '-', ''), int(abs({degrees})), {fraction})"
 
-    return f"concat({plain(latitude)}, ',', {plain(longitude)})"
+def degrees_text(degrees: str) -> str:
+    """SQL for a coordinate with all its decimals. A plain cast may write small ones as 1E-8."""
+    fraction = f"substr(string(abs({degrees}) - floor(abs({degrees})) + 1), 2)"
+    return f"concat(if({degrees} < 0, '-', ''), int(abs({degrees})), {fraction})"
 
 
 def point_from_text(text: str, prefix: str = "") -> list[str]:

@@ -11,10 +11,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _whole_units(total: str, count: str, places: int) -> str:
+    """``total / count`` cut toward zero, counted in units of the last place."""
+    scaled = f"({total}) * {10**places}BD"
+    # Decimal division is slow, so it is kept for the totals that are too large for 64 bits.
+    return f"""coalesce(
+        try_cast({scaled} as bigint) div ({count}),
+        cast(({scaled} - {scaled} % ({count})) / ({count}) as decimal(24, 0)))"""
+
+
 def truncated_ratio(total: str, count: str, places: int) -> Column:
     """``total / count`` cut toward zero, as ``decimal(18, places)``."""
-    units = f"({total}) * {10**places}BD div ({count})"
-    return F.expr(f"cast(({units}) * 1e-{places}BD as decimal(18, {places}))")
+    units = _whole_units(total, count, places)
+    return F.expr(f"cast({units} * 1e-{places}BD as decimal(18, {places}))")
 
 
 def truncated_mean(value: str, places: int) -> Column:
@@ -25,8 +34,7 @@ def truncated_mean(value: str, places: int) -> Column:
 def rounded_ratio(total: str, count: str, places: int) -> Column:
     """``total / count`` with halves rounded away from zero, as ``decimal(12 + places, places)``."""
     # Only the first dropped digit decides the rounding, so cutting after it loses nothing.
-    scaled = f"cast({total} as decimal(38, 6)) * {10 ** (places + 1)}BD"
-    units = f"cast(({scaled} - {scaled} % ({count})) / ({count}) as decimal({13 + places}, 0))"
+    units = _whole_units(total, count, places + 1)
     return F.expr(f"cast({units} * 1e-{places + 1}BD as decimal({12 + places}, {places}))")
 
 

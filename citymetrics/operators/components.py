@@ -54,6 +54,8 @@ def _contract(links: DataFrame, tasks: int, seed: int) -> tuple[DataFrame, int]:
     groups = materialize(
         filed.repartitionByRange(tasks, "a", "b")
         .mapInArrow(_merge_share, "node string, merged_into string")
+        .repartition("node")
+        .distinct()
         .withColumn("component", F.min("merged_into").over(Window.partitionBy("node")))
         .observe(remaining, F.expr("count_if(merged_into != component)").alias("links")),
         "components",

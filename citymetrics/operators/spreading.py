@@ -1,10 +1,25 @@
 """Keeping work spread evenly over the executors."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side, so that one fills the cores another leaves idle.
+
+    All steps have ended when this returns their results, or raises the first one's failure.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share before costly per-row work. Large inputs are left unshuffled."""

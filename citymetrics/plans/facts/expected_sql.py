@@ -10,6 +10,7 @@ from citymetrics.plans.sql_fragments import (
     cut_mean,
     day,
     nearest_mean,
+    positions,
     segments,
     winner,
 )
@@ -80,6 +81,10 @@ WEATHER_FACTS_DAILY_GATED = f"""
         FROM raw_weather_data WHERE hour({clock(EXTRACTED_AT)}) = 23) USING ({_KEY})
 """
 
+WEATHER_DAYS_HELD_BACK = f"""
+    SELECT {_KEY} FROM ({WEATHER_FACTS_DAILY}) EXCEPT SELECT {_KEY} FROM ({WEATHER_FACTS_DAILY_GATED})
+"""
+
 WEATHER_3H_UPSERT = _upserted(
     _three_hour_facts(_known_at(_EARLIER_RUN_TIME), _EARLIER_RUN_TIME),
     f"""({WEATHER_FACTS_3H} SEMI JOIN (
@@ -113,6 +118,8 @@ WEATHER_PAYLOADS_TO_FACTS = f"""
     SELECT * EXCLUDE (load_timestamp) FROM {_three_hour_facts("staged")}
 """
 
+SEGMENT_CENTROID = f"FROM {positions()}"
+
 TRAFFIC_FACTS_DAILY = f"FROM {_segment_facts(segments(), 24)}"
 
 TRAFFIC_FACTS_VERTEX_WEIGHTED = f"""

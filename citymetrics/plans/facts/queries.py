@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from citymetrics.functions.times import DAY, THREE_HOURS, utc
 from citymetrics.operators.days import split_at
 from citymetrics.plans.facts import backfill, flows, traffic_jobs, weather_jobs
-from citymetrics.plans.facts.traffic import TRAFFIC_DAILY
+from citymetrics.plans.facts.traffic import TRAFFIC_DAILY, rough_positions
 from citymetrics.plans.facts.weather import WEATHER_3H
 from citymetrics.plans.ingest.table_loads import adopt_traffic_history, adopt_weather_history
 from citymetrics.schemas import EXTRACTED_AT
 from citymetrics.sources.keyed import KeyedTable
 from citymetrics.sources.scratch import scratch_path
 from citymetrics.sources.staging import Staging
-from citymetrics.sources.tables import read_requests, read_roads, read_weather
+from citymetrics.sources.tables import read_requests, read_roads, read_vertices, read_weather
 
 RUN_TIME = utc("2025-11-05 00:00")
 EARLIER_RUN_TIME = utc("2025-10-27 10:30")
@@ -44,6 +44,12 @@ def weather_facts_daily_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_jobs.run_daily_gated(weather, _warehouse(spark), run_time=RUN_TIME).facts
 
 
+def weather_days_held_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city-days that the gated daily job does not publish, because their last load is missing."""
+    weather = read_weather(spark, data_dir)
+    return weather_jobs.run_daily_gated(weather, _warehouse(spark), run_time=RUN_TIME).held_back
+
+
 def weather_3h_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 3-hour facts after an earlier run, and a later one that merges in the changed buckets."""
     weather, warehouse = read_weather(spark, data_dir), _warehouse(spark)
@@ -78,6 +84,11 @@ def weather_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.backfill_report(spark, warehouse)
 
 
+def segment_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each observation's rough position, by which the traffic facts tell road segments apart."""
+    return rough_positions(read_vertices(spark, data_dir))
+
+
 def traffic_facts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean speeds, travel time, confidence and closures per road segment and day."""
     roads = read_roads(spark, data_dir)

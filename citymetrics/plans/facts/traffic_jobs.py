@@ -47,7 +47,7 @@ def rebuild_days(
 ) -> DataFrame:
     """Recompute the segment facts of some days, by day or by 3 hours, and return the fact table."""
     facts = segment_facts(on_segments(*_of_days(observations, vertices, days)), grain)
-    return publish(facts, warehouse, TABLE_OF_GRAIN[grain], run_time)
+    return publish(facts, warehouse, TABLE_OF_GRAIN[grain], run_time).read()
 
 
 def run_segment_rollup(
@@ -73,7 +73,7 @@ def run_vertex_weighted_rollup(
     """Recompute one run date's facts per city and road class and return the fact table."""
     days = [run_date] if run_date else None
     facts = vertex_weighted_facts(*_of_days(observations, vertices, days))
-    return publish(facts, warehouse, TRAFFIC_VERTEX_WEIGHTED, run_time)
+    return publish(facts, warehouse, TRAFFIC_VERTEX_WEIGHTED, run_time).read()
 
 
 def refresh_since(
@@ -89,7 +89,7 @@ def refresh_since(
     days = days_of(observations.where(is_new), EXTRACTED_AT)
     placed = on_segments(*_of_days(observations, vertices, days))
     facts = segment_facts(placed, grain, F.bool_or(is_new).alias("has_news")).where("has_news")
-    return publish(facts, warehouse, TABLE_OF_GRAIN[grain], run_time)
+    return publish(facts, warehouse, TABLE_OF_GRAIN[grain], run_time).read()
 
 
 def take_snapshot(
@@ -99,7 +99,7 @@ def take_snapshot(
     day = (run_time.astimezone(timezone.utc) - timedelta.resolution).date()
     so_far = observations.where(F.col(EXTRACTED_AT) < run_time)
     facts = segment_facts(on_segments(*_of_days(so_far, vertices, [day])))
-    return publish(facts, warehouse, TRAFFIC_SNAPSHOTS, run_time)
+    return publish(facts, warehouse, TRAFFIC_SNAPSHOTS, run_time).read()
 
 
 def backfill_snapshots(
@@ -107,5 +107,5 @@ def backfill_snapshots(
 ) -> DataFrame:
     """Store all eight snapshots of each day in one pass, and return the snapshot table."""
     table = KeyedTable(observations.sparkSession, warehouse, TRAFFIC_SNAPSHOTS)
-    table.upsert(snapshot_history(on_segments(*_of_days(observations, vertices, days))))
+    table.upsert_groups(snapshot_history(on_segments(*_of_days(observations, vertices, days))))
     return table.read()

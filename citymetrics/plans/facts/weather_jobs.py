@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from citymetrics.functions.times import THREE_HOURS
 from citymetrics.operators.days import between_days, days_of, on_day, on_days
+from citymetrics.operators.spreading import run_together
 from citymetrics.plans.facts.publishing import publish
 from citymetrics.plans.facts.weather import (
     FACT_KEY,
@@ -46,7 +47,7 @@ def run_three_hourly(
 ) -> DataFrame:
     """Recompute a day's 3-hour facts and return the fact table."""
     facts = three_hour_facts(on_day(weather, OBSERVED_AT, run_date))
-    return publish(facts, warehouse, WEATHER_3H, run_time)
+    return publish(facts, warehouse, WEATHER_3H, run_time).read()
 
 
 def run_daily(
@@ -65,7 +66,7 @@ def run_daily_range(
 ) -> DataFrame:
     """Recompute the daily facts of a range of run dates and return the fact table."""
     facts = daily_facts(between_days(weather, OBSERVED_AT, first_day, last_day))
-    return publish(facts, warehouse, WEATHER_DAILY, run_time)
+    return publish(facts, warehouse, WEATHER_DAILY, run_time).read()
 
 
 def run_daily_gated(
@@ -85,7 +86,7 @@ def run_daily_gated(
         "gated-days",
     )
     log.info("Holding back %d city-days until their last load is in", gate.get["held_back"])
-    facts = publish(days.where("is_ready"), warehouse, WEATHER_DAILY, run_time)
+    facts = publish(days.where("is_ready"), warehouse, WEATHER_DAILY, run_time).read()
     return GatedRun(facts, days.where("NOT is_ready").select(*FACT_KEY))
 
 
@@ -95,7 +96,7 @@ def refresh_buckets(
     """Recompute, from all of ``weather``, exactly the 3-hour facts that ``new_rows`` fall in."""
     touched = in_buckets(new_rows, THREE_HOURS).select(*FACT_KEY).distinct()
     facts = three_hour_facts(on_days(weather, OBSERVED_AT, days_of(new_rows, OBSERVED_AT)))
-    return publish(facts.join(touched, FACT_KEY, "left_semi"), warehouse, WEATHER_3H, run_time)
+    return publish(facts.join(touched, FACT_KEY, "left_semi"), warehouse, WEATHER_3H, run_time).read()
 
 
 def refresh_touched_days(
@@ -109,7 +110,7 @@ def refresh_touched_days(
     days = days_of(new_rows, OBSERVED_AT)
     log.info("New rows touch these days: %s", ", ".join(map(str, days)) or "none")
     facts = three_hour_facts(on_days(weather, OBSERVED_AT, days))
-    return Refresh(publish(facts, warehouse, WEATHER_3H, run_time), days)
+    return Refresh(publish(facts, warehouse, WEATHER_3H, run_time).read(), days)
 
 
 def rebuild_days(
@@ -117,5 +118,8 @@ def rebuild_days(
 ) -> None:
     """Recompute both fact tables for the given days."""
     rows = on_days(weather, OBSERVED_AT, days)
-    publish(three_hour_facts(rows), warehouse, WEATHER_3H, run_time)
-    publish(daily_facts(rows), warehouse, WEATHER_DAILY, run_time)
+    run_together(
+        weather.sparkSession,
+        lambda: publish(three_hour_facts(rows), warehouse, WEATHER_3H, run_time),
+        lambda: publish(daily_facts(rows), warehouse, WEATHER_DAILY, run_time),
+    )

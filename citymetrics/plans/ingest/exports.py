@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymetrics.functions.labels import landing_label
-from citymetrics.operators.spreading import spread
+from citymetrics.operators.spreading import run_together, spread
 from citymetrics.schemas import EXTRACTED_AT, TRAFFIC, VERTICES, WEATHER, Layout
 from citymetrics.sources.csv_sets import read_csv_set, write_csv_set
 
@@ -15,9 +15,11 @@ def export_weather(weather: DataFrame, folder: str) -> DataFrame:
 
 
 def export_traffic(observations: DataFrame, vertices: DataFrame, folder: str) -> DataFrame:
-    _write(observations, folder, TRAFFIC)
-    _write(vertices, folder, VERTICES)
-    return read_traffic_export(observations.sparkSession, folder)
+    spark = observations.sparkSession
+    run_together(
+        spark, lambda: _write(observations, folder, TRAFFIC), lambda: _write(vertices, folder, VERTICES)
+    )
+    return read_traffic_export(spark, folder)
 
 
 def read_weather_export(spark: SparkSession, folder: str) -> DataFrame:

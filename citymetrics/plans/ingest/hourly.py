@@ -6,18 +6,20 @@ is the quarantine for refused requests, and it is how a later run knows what to
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymetrics.operators.days import days_of, on_days
-from citymetrics.operators.spreading import spread
-from citymetrics.schemas import EXTRACTED_AT, PARTITION_DAY, REQUEST_SCHEMA, TRAFFIC, WEATHER
+from citymetrics.operators.spreading import run_together, spread
+from citymetrics.plans.ingest.polling import read_request_log
+from citymetrics.schemas import EXTRACTED_AT, PARTITION_DAY, TRAFFIC, WEATHER
 from citymetrics.sources.answers import explode_vertices, flatten_traffic, flatten_weather
 from citymetrics.sources.csv_sets import read_csv_set, write_csv_set
 from citymetrics.sources.folders import OwnFolder
 from citymetrics.sources.keyed import KeyedTable, TableDefinition, by_day_of
-from citymetrics.sources.scratch import cached
+from citymetrics.sources.scratch import working_copy
 from citymetrics.sources.staging import (
     STAGED_TRAFFIC,
     STAGED_VERTICES,
@@ -68,7 +70,7 @@ def run_hourly_ingest(
 ) -> str:
     """Stage the logged requests that no earlier run has handled. Returns the batch's name."""
     staging = Staging(spark, staging_path)
-    requests = spark.read.schema(REQUEST_SCHEMA).parquet(requests_path)
+    requests = read_request_log(spark, requests_path, feed.name)
     return ingest(feed, unhandled_requests(feed, requests, staging), staging, landing)
 
 
@@ -94,13 +96,15 @@ def ingest(
     """
     # The payloads of accepted requests are by far the widest column, and no longer needed.
     refused_payload = F.expr("if(reason IS NULL, NULL, payload)")
-    with cached(feed.flatten(spread(requests)).withColumn("payload", refused_payload)) as judged:
+    flattened = feed.flatten(spread(requests)).withColumn("payload", refused_payload)
+    with working_copy(flattened, "requests") as judged:
         tables = feed.split(judged.where("reason IS NULL"))
         ledger = {feed.ledger: judged.select(*_REQUEST_KEY, "reason", "detail", "payload")}
         if landing is None:
             return staging.append(tables | ledger, batch)
         folder = OwnFolder(staging.spark, landing, feed.name)
-        landed = {table: _land(rows, folder / table.name) for table, rows in tables.items()}
+        landings = [partial(_land, rows, folder / table.name) for table, rows in tables.items()]
+        landed = dict(zip(tables, run_together(staging.spark, *landings)))
         batch = staging.append(landed | ledger, batch)
     folder.remove()
     return batch

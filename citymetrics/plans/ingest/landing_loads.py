@@ -18,7 +18,7 @@ from citymetrics.operators.ranking import first_per_group
 from citymetrics.operators.spreading import attach, spread
 from citymetrics.schemas import EXTRACTED_AT, PARTITION_DAY, TRAFFIC, VERTICES, WEATHER, Layout
 from citymetrics.sources.landing import parse_files, read_landing
-from citymetrics.sources.scratch import cached, working_copy
+from citymetrics.sources.scratch import materialize, working_copy
 from citymetrics.sources.staging import (
     STAGED_TRAFFIC,
     STAGED_VERTICES,
@@ -74,10 +74,8 @@ def load_traffic_files(files: DataFrame, staging: Staging, archive: DataFrame |
     if archive is not None:
         stored = stored.union(archive.select("id", utc_date(EXTRACTED_AT)))
 
-    with (
-        working_copy(_pair_up(files), "landing") as pairs,
-        cached(_check_keys(pairs.where("refusal IS NULL"), stored)) as key_checks,
-    ):
+    with working_copy(_pair_up(files), "landing") as pairs:
+        key_checks = materialize(_check_keys(pairs.where("refusal IS NULL"), stored), "key-checks")
         judged = pairs.join(key_checks, "pair", "left").withColumn(
             "refusal", F.coalesce("refusal", "key_refusal")
         )
@@ -155,7 +153,7 @@ def _pair_up(files: DataFrame) -> DataFrame:
 
 
 def _check_keys(pairs: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each pair's ``key_refusal``, and the days of the stored observations that it adds vertices to.
+    """The pairs that have a ``key_refusal``, or that add vertices to stored ``parents``.
 
     All the ids that a pair mentions are looked up at once, so the stored ids are scanned only once.
     """
@@ -185,8 +183,10 @@ def _check_keys(pairs: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.isnotnull("unknown"), _refusal("unknown_parent", "unknown"))
         .when(F.expr("main_path != winner"), _refusal("repeated", "winner"))
     )
-    return attach(looked_up, winners, ["id"], "left").select(
-        "pair", "parents", key_refusal.alias("key_refusal")
+    return (
+        attach(looked_up, winners, ["id"], "left")
+        .select("pair", "parents", key_refusal.alias("key_refusal"))
+        .where("key_refusal IS NOT NULL OR size(parents) > 0")
     )
 
 

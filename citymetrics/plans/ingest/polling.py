@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citymetrics.schemas import EXTRACTED_AT, PARTITION_DAY
+from citymetrics.schemas import EXTRACTED_AT, PARTITION_DAY, REQUEST_SCHEMA
 from citymetrics.sources.services import ATTEMPT_SCHEMA, FetchPolicy, Transport, fetch
 from citymetrics.sources.staging import StagedTable, Staging
 
@@ -69,8 +69,11 @@ def poll(
     return _requests(log, [batch])
 
 
-def logged_requests(log: Staging, feed: str) -> DataFrame:
-    """The requests of all of a feed's polls so far."""
+def read_request_log(spark: SparkSession, location: str, feed: str) -> DataFrame:
+    """All of a feed's requests, from a log that `poll` wrote or from plain Parquet."""
+    log = Staging(spark, location)
+    if not log.exists():
+        return spark.read.schema(REQUEST_SCHEMA).parquet(location)
     return _requests(log, [batch for batch in log.batches() if batch.startswith(f"{feed}-")])
 
 

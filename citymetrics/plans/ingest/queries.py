@@ -69,15 +69,22 @@ def weather_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return Staging(spark, staging).read(STAGED_WEATHER).select("file_path", *WEATHER.columns)
 
 
+def _loaded_traffic_landing(spark: SparkSession, data_dir: str) -> Staging:
+    staging = scratch_path(spark, "staging")
+    landing = tables.table_path(data_dir, "traffic_landing")
+    landing_loads.run_traffic_landing_load(spark, landing, staging, tables.read_traffic(spark, data_dir))
+    return Staging(spark, staging)
+
+
+def traffic_landing_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed traffic pairs and return the files that were kept back, with the reason."""
+    outcomes = landing_loads.file_outcomes(_loaded_traffic_landing(spark, data_dir), landing_loads.TRAFFIC_FILES)
+    return outcomes.where("status = 'refused'").select("file_path", "reason", "detail")
+
+
 def traffic_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed traffic pairs beside the stored history and return one row per loaded pair."""
-    staging = Staging(spark, scratch_path(spark, "staging"))
-    landing_loads.run_traffic_landing_load(
-        spark,
-        tables.table_path(data_dir, "traffic_landing"),
-        staging.folder.path,
-        archive=tables.read_traffic(spark, data_dir),
-    )
+    staging = _loaded_traffic_landing(spark, data_dir)
     pair = pair_name("file_path").alias("pair")
     return (
         staging.read(STAGED_TRAFFIC)

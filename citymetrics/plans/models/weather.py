@@ -106,7 +106,7 @@ def climate_groups(weather: DataFrame, climates: int = 5, seed: int = 42) -> Dat
         .where(has_all(*means)),
         "city-climates",
     )
-    if cities.isEmpty():
+    if len(cities.select(*means).distinct().take(2)) < 2:
         return cities.withColumn("climate", F.lit(0))
     points = cities.withColumn("means", feature_vector(list(means)))
     # Centring would move every city alike, so scaling alone gives the same clusters.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citymetrics.functions.geo import great_circle_km, point_from_text, point_text, z_order
+from citymetrics.functions.geo import degrees_text, great_circle_km, point_from_text, point_text, z_order
 from citymetrics.functions.roads import is_open
 from citymetrics.operators.integrity import has_all
 from citymetrics.operators.ranking import first_per_group
@@ -39,7 +39,7 @@ def distinct_shapes(requests: DataFrame) -> DataFrame:
         F.expr("slice(vertices, 2, size(vertices))"),
         lambda start, end: great_circle_km(start.latitude, start.longitude, end.latitude, end.longitude),
     )
-    points = f"transform(vertices, vertex -> {point_text('vertex.latitude', 'vertex.longitude')})"
+    point = point_text(degrees_text("vertex.latitude"), degrees_text("vertex.longitude"))
     return (
         _segments(requests)
         .groupBy(shape.alias("vertices"))
@@ -50,7 +50,7 @@ def distinct_shapes(requests: DataFrame) -> DataFrame:
         )
         .where("requests > 0")
         .select(
-            F.array_join(F.expr(points), ";").alias("polyline"),
+            F.expr(f"array_join(transform(vertices, vertex -> {point}), ';')").alias("polyline"),
             F.size("vertices").alias("vertex_count"),
             F.aggregate(legs, F.lit(0.0), lambda total, km: total + 1000 * km).alias("length_m"),
             "requests",
@@ -63,7 +63,7 @@ def distinct_shapes(requests: DataFrame) -> DataFrame:
 def build_geometry_catalog(requests: DataFrame, warehouse: str) -> DataFrame:
     """Store the shapes of a request log, once each instead of once per fetch, and return them."""
     catalog = KeyedTable(requests.sparkSession, warehouse, GEOMETRY_CATALOG)
-    catalog.upsert(distinct_shapes(requests))
+    catalog.upsert_groups(distinct_shapes(requests))
     return catalog.read()
 
 

@@ -30,22 +30,24 @@ def spikes(
         .agg(F.count("*").alias("readings"), F.expr("max(temperature) - min(temperature)").alias("span"))
         .where((F.col("readings") >= min_readings) & (F.col("span") > min_degrees))
     )
-    suspects = materialize(
-        attach(readings, wide_days, FACT_KEY, "left_semi").select(*FACT_KEY, OBSERVED_AT, "temperature"),
-        "spike-days",
+    values = materialize(
+        attach(readings, wide_days, FACT_KEY, "left_semi").groupBy(*FACT_KEY, "temperature").count(),
+        "day-temperatures",
     )
 
     def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
-        medians = exact_quantiles(rows, FACT_KEY, value, {name: 50}, count="readings", bin_width=1)
+        medians = exact_quantiles(
+            rows, FACT_KEY, value, {name: 50}, count="readings", bin_width=1, weight=F.col("count")
+        )
         return attach(rows, medians.drop("readings"), FACT_KEY)
 
-    deviations = with_median(suspects, "temperature", "median_temp").selectExpr(
+    deviations = materialize(with_median(values, "temperature", "median_temp"), "day-medians").selectExpr(
         "*", "temperature - median_temp AS deviation", "abs(temperature - median_temp) AS distance"
     )
-    return (
-        with_median(deviations, "distance", "median_deviation")
-        .where(F.col("distance") > F.greatest(F.lit(min_degrees), F.col("median_deviation") * min_deviations))
-        .select(*CITY, OBSERVED_AT, "temperature", "median_temp", "deviation", "median_deviation")
+    limit = F.greatest(F.lit(min_degrees), F.col("median_deviation") * min_deviations)
+    spike_values = with_median(deviations, "distance", "median_deviation").where(F.col("distance") > limit)
+    return attach(readings, materialize(spike_values, "spikes"), [*FACT_KEY, "temperature"]).select(
+        *CITY, OBSERVED_AT, "temperature", "median_temp", "deviation", "median_deviation"
     )
 
 

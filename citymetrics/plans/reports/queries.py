@@ -46,6 +46,11 @@ def description_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.description_votes(read_weather(spark, data_dir))
 
 
+def majority_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prevailing description of each city and 3-hour bucket."""
+    return conditions.prevailing_descriptions(read_weather(spark, data_dir))
+
+
 def condition_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often one prevailing description follows another, per country."""
     return conditions.description_transitions(read_weather(spark, data_dir))

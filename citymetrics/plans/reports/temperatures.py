@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citymetrics.functions.means import truncated_mean, truncated_ratio
 from citymetrics.functions.times import (
+    DAY,
     HOUR,
     floor_time,
     period_number,
@@ -30,7 +31,7 @@ def _readings(weather: DataFrame) -> DataFrame:
 
 def weekly_levels(weather: DataFrame) -> DataFrame:
     """The weather measures per city and week, country and week, and week, and a grand total."""
-    # Grouping sets multiply their input by four, so they start from city weeks, not from rows.
+    # Grouping sets multiply their input, so they start from city weeks, not from rows.
     city_weeks = (
         usable_rows(weather)
         .groupBy(*CITY, week_start(utc_date(OBSERVED_AT)).alias("week_start"))
@@ -41,17 +42,22 @@ def weekly_levels(weather: DataFrame) -> DataFrame:
             F.min("temp_min").alias("min_temp"),
             F.max("temp_max").alias("max_temp"),
         )
-        .withColumn("city", F.struct(*CITY))
     )
+
+    def measures(cities: Column) -> list[Column]:
+        return [
+            F.zeroifnull(F.sum("row_count")).alias("row_count"),
+            cities.alias("cities"),
+            truncated_ratio("sum(temperature_sum)", "sum(temperature_count)", 1).alias("avg_temp"),
+            F.min("min_temp").alias("min_temp"),
+            F.max("max_temp").alias("max_temp"),
+            truncated_ratio("sum(wind_speed_sum)", "sum(wind_speed_count)", 2).alias("avg_wind_speed"),
+        ]
+
     keys = [*CITY, "week_start"]
-    levels = city_weeks.groupingSets([keys, ["country", "week_start"], ["week_start"], []], *keys).agg(
-        F.sum("row_count").alias("row_count"),
-        F.count_distinct("city").alias("cities"),
-        truncated_ratio("sum(temperature_sum)", "sum(temperature_count)", 1).alias("avg_temp"),
-        F.min("min_temp").alias("min_temp"),
-        F.max("max_temp").alias("max_temp"),
-        truncated_ratio("sum(wind_speed_sum)", "sum(wind_speed_count)", 2).alias("avg_wind_speed"),
-    )
+    weeks = city_weeks.groupingSets([keys, ["country", "week_start"], ["week_start"]], *keys)
+    total = city_weeks.agg(*measures(F.count_distinct(*CITY)))
+    levels = weeks.agg(*measures(F.count("*"))).unionByName(total, allowMissingColumns=True)
     grain = (
         F.when(F.isnotnull("city_name"), "city_week")
         .when(F.isnotnull("country"), "country_week")
@@ -61,15 +67,13 @@ def weekly_levels(weather: DataFrame) -> DataFrame:
     return levels.select(grain.alias("grain"), "*")
 
 
-def trailing_summary(weather: DataFrame, hours: int = 24) -> DataFrame:
-    """At each of a city's observation times, the mean and range of the ``hours`` up to it.
+def trailing_summary(weather: DataFrame, length: timedelta = DAY) -> DataFrame:
+    """At each of a city's observation times, the mean and range over the ``length`` up to it.
 
-    A sliding frame would sort a whole city in one task and add up every frame anew. Here a window
-    has three parts: its own clock hour so far, the whole hours before that, and the rest of the
-    hour in which it starts. The two part hours are running totals within one city and hour, and the
-    whole hours come from hourly summaries.
+    A sliding frame would sort a whole city in one task and add up every frame anew. Here time is
+    cut into blocks as long as the window, so that a window is the start of its own block plus the
+    end of the block before. Both parts are running totals over the distinct times of two blocks.
     """
-    hour_keys = [*CITY, "hour"]
     points = (
         _readings(weather)
         .groupBy(*CITY, F.col(OBSERVED_AT).alias("observed_at"))
@@ -79,56 +83,36 @@ def trailing_summary(weather: DataFrame, hours: int = 24) -> DataFrame:
             F.min("temperature").alias("low_temp"),
             F.max("temperature").alias("high_temp"),
         )
-        .withColumn("hour", period_number("observed_at", HOUR))
-    )
-
-    earlier_hours = Window.partitionBy(*CITY).orderBy("hour").rangeBetween(1 - hours, -1)
-    whole_hours = (
-        points.groupBy(*hour_keys)
-        .agg(*[combine(name).alias(name) for name, combine in _COMBINE.items()])
-        .select(
-            *hour_keys,
-            *[combine(name).over(earlier_hours).alias(f"{name}_middle") for name, combine in _COMBINE.items()],
-        )
     )
-
-    # Each point appears in its own hour, and again in the hour in which it drops out of the windows.
+    # Each point appears in its own block, and again in the next, where it drops out of the windows.
     # At an equal offset the dropping copy sorts first, because a window excludes its start.
     both_roles = points.withColumn("is_new", F.explode(F.lit([True, False]))).withColumns(
         {
-            "hour": F.expr(f"if(is_new, hour, hour + {hours})"),
-            "offset": F.pmod(F.unix_micros("observed_at"), to_micros(HOUR)),
+            "block": period_number("observed_at", length) + F.expr("if(is_new, 0, 1)"),
+            "offset": F.pmod(F.unix_micros("observed_at"), to_micros(length)),
         }
     )
-    running = Window.partitionBy(*hour_keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    part_hours = {
-        "end": ("is_new", running.orderBy("offset", "is_new")),
-        "start": ("NOT is_new", running.orderBy(F.desc("offset"), F.desc("is_new"))),
+    running = Window.partitionBy(*CITY, "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = {
+        "own": ("is_new", running.orderBy("offset", "is_new")),
+        "earlier": ("NOT is_new", running.orderBy(F.desc("offset"), F.desc("is_new"))),
     }
-    edges = both_roles.select(
-        *hour_keys,
-        "observed_at",
-        "is_new",
-        *[
-            combine(F.expr(f"if({role}, {name}, NULL)")).over(window).alias(f"{name}_{part}")
-            for part, (role, window) in part_hours.items()
-            for name, combine in _COMBINE.items()
-        ],
-    )
-
-    def added(name: str) -> str:
-        return f"coalesce({name}_start, 0) + coalesce({name}_middle, 0) + {name}_end"
-
+    totals = [
+        combine(F.expr(f"if({role}, {name}, NULL)")).over(window).alias(f"{part}_{name}")
+        for part, (role, window) in parts.items()
+        for name, combine in _COMBINE.items()
+    ]
     return (
-        edges.where("is_new")
-        .join(whole_hours, hour_keys)
+        both_roles.select(*CITY, "observed_at", "is_new", *totals)
+        .where("is_new")
+        .withColumn("readings", F.expr("own_readings + coalesce(earlier_readings, 0)"))
         .select(
             *CITY,
             "observed_at",
-            F.expr(added("readings")).alias("readings"),
-            truncated_ratio(added("total"), added("readings"), 1).alias("avg_temp"),
-            F.least("low_temp_start", "low_temp_middle", "low_temp_end").alias("low_temp"),
-            F.greatest("high_temp_start", "high_temp_middle", "high_temp_end").alias("high_temp"),
+            "readings",
+            truncated_ratio("own_total + coalesce(earlier_total, 0)", "readings", 1).alias("avg_temp"),
+            F.least("own_low_temp", "earlier_low_temp").alias("low_temp"),
+            F.greatest("own_high_temp", "earlier_high_temp").alias("high_temp"),
         )
     )
 

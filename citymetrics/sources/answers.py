@@ -16,7 +16,7 @@ from citymetrics.schemas import (
     TIMESTAMP,
     TRAFFIC,
     WEATHER,
-    Domain,
+    Layout,
 )
 
 HTTP_OK = 200
@@ -110,16 +110,23 @@ def payload_outline() -> Column:
     return F.regexp_replace(F.regexp_replace("payload", _NEXT_STRING, '$1""'), _NEXT_NUMBER, "$1 0")
 
 
-def _with_text_answer(requests: DataFrame, schema: str) -> DataFrame:
-    """Parse with every number quoted, so it keeps its digits: 64.0 must not pass for 64."""
-    return with_answer(requests, F.regexp_replace("payload", _NEXT_NUMBER, '$1"$2"'), schema)
+def _with_values(requests: DataFrame, schema: str, leaves: dict[str, str], layout: Layout) -> DataFrame:
+    """Parse the payloads, and add each leaf as ``<column>_text`` and as its typed ``<column>``."""
+    # With every number quoted it keeps its digits: 64.0 must not pass for 64.
+    quoted = F.regexp_replace("payload", _NEXT_NUMBER, '$1"$2"')
 
+    def value(name: str) -> str:
+        text, domain = f"{name}_text", layout.domains[name]
+        if domain.kind == "text":
+            is_scalar = f"schema_of_variant({leaves[name]}) IN ('STRING', 'BOOLEAN')"
+            return f"CASE WHEN {is_scalar} THEN {typed(text, domain)} END"
+        return unix_seconds(text) if domain == TIMESTAMP else typed(text, domain)
 
-def _leaf_value(leaf: str, domain: Domain) -> str:
-    if domain.kind == "text":
-        is_scalar = f"schema_of_variant({leaf}) IN ('STRING', 'BOOLEAN')"
-        return f"CASE WHEN {is_scalar} THEN {typed(f'string({leaf})', domain)} END"
-    return unix_seconds(leaf) if domain == TIMESTAMP else typed(leaf, domain)
+    return (
+        with_answer(requests, quoted, schema)
+        .selectExpr("*", *[f"string({leaf}) AS {name}_text" for name, leaf in leaves.items()])
+        .selectExpr("*", *[f"{value(name)} AS {name}" for name in leaves])
+    )
 
 
 def _first_true(conditions: dict[str, str]) -> str:
@@ -129,7 +136,7 @@ def _first_true(conditions: dict[str, str]) -> str:
 
 
 def _misfits(leaves: dict[str, str]) -> dict[str, str]:
-    return {name: is_misfit(f"string({leaf})", name) for name, leaf in leaves.items()}
+    return {name: is_misfit(f"{name}_text", name) for name in leaves}
 
 
 _UNREADABLE = {
@@ -140,9 +147,8 @@ _UNREADABLE = {
 
 def flatten_weather(requests: DataFrame) -> DataFrame:
     """Each request with the 26 weather columns, ``reason`` and ``detail``."""
-    domains = WEATHER.domains
-    values = [f"{_leaf_value(leaf, domains[name])} AS {name}" for name, leaf in _WEATHER_LEAVES.items()]
     missing_block = _first_true({block: f"answer.{block} IS NULL" for block in _WEATHER_BLOCKS})
+    bad_column = _first_true(_misfits(_WEATHER_LEAVES))
     reason = _first_true(
         {
             **_UNREADABLE,
@@ -150,11 +156,10 @@ def flatten_weather(requests: DataFrame) -> DataFrame:
             "bad_value": "bad_column IS NOT NULL",
         }
     )
-    times = [name for name in _WEATHER_LEAVES if domains[name] == TIMESTAMP]
+    times = [name for name in _WEATHER_LEAVES if WEATHER.domains[name] == TIMESTAMP]
     return (
-        _with_text_answer(requests, WEATHER_ANSWER)
-        .selectExpr("*", *values, f"{missing_block} AS missing_block")
-        .selectExpr("*", f"{_first_true(_misfits(_WEATHER_LEAVES))} AS bad_column")
+        _with_values(requests, WEATHER_ANSWER, _WEATHER_LEAVES, WEATHER)
+        .selectExpr("*", f"{missing_block} AS missing_block", f"{bad_column} AS bad_column")
         .selectExpr("*", f"{reason} AS reason")
         .selectExpr(
             "fetch_id",
@@ -177,14 +182,11 @@ def observation_id() -> Column:
 
 def parse_segments(requests: DataFrame) -> DataFrame:
     """Add the typed values of a traffic answer and its ``vertices`` in road order, unjudged."""
-    domains = TRAFFIC.domains
-    values = [f"{_leaf_value(leaf, domains[name])} AS {name}" for name, leaf in _TRAFFIC_LEAVES.items()]
     vertices = f"""transform({_POLYLINE}, point -> named_struct(
         'latitude', {typed("point.latitude", LATITUDE)},
         'longitude', {typed("point.longitude", LONGITUDE)}))"""
-    return _with_text_answer(requests, TRAFFIC_ANSWER).selectExpr(
-        "*", *values, f"{vertices} AS vertices"
-    )
+    segments = _with_values(requests, TRAFFIC_ANSWER, _TRAFFIC_LEAVES, TRAFFIC)
+    return segments.withColumn("vertices", F.expr(vertices))
 
 
 def flatten_traffic(requests: DataFrame) -> DataFrame:

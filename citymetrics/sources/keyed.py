@@ -5,18 +5,18 @@ them in once every task has finished, so a failed job leaves the table as it was
 is not atomic across partitions, and a table takes one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citymetrics.functions.times import utc_date
-from citymetrics.operators.integrity import IntegrityError, has_null
+from citymetrics.operators.integrity import IntegrityError, primary_key_violations
 from citymetrics.schemas import PARTITION_DAY
 from citymetrics.sources.folders import Folder
-from citymetrics.sources.scratch import cached, no_rows
+from citymetrics.sources.scratch import no_rows, working_copy
 
 
 @dataclass(frozen=True)
@@ -56,35 +56,52 @@ class KeyedTable:
         self.definition = definition
         self.folder = Folder(spark, f"{warehouse}/{definition.name}")
         self._partition = definition.partitioning.name
+        self._no_rows = no_rows(spark, definition.schema)
 
-    def read(self, partitions: Iterable[date | int] | None = None) -> DataFrame:
+    def partitions(self) -> list[str]:
+        """The values of the partition column that are stored."""
+        prefix = f"{self._partition}="
+        return [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only the given partitions."""
-        stored = [name for name in self.folder.names() if name.startswith(f"{self._partition}=")]
-        if partitions is not None:
-            wanted = {f"{self._partition}={value}" for value in partitions}
-            stored = [name for name in stored if name in wanted]
-        if not stored:
-            return no_rows(self.spark, self.definition.schema)
-        folders = [self.folder / name for name in stored]
+        stored = set(self.partitions())
+        wanted = sorted(stored if partitions is None else stored.intersection(partitions))
+        if not wanted:
+            return self._no_rows
+        folders = [self.folder / f"{self._partition}={value}" for value in wanted]
         return self.spark.read.schema(self.definition.schema).parquet(*folders)
 
-    def upsert(self, updates: DataFrame) -> list[date | int]:
+    def upsert(self, updates: DataFrame) -> list[str]:
         """Replace the rows whose key is in ``updates``, insert the others and keep the rest.
 
-        Returns the partitions that were rewritten. Raises `IntegrityError`, and writes nothing, if
-        a key in ``updates`` is null or repeated.
+        Returns the partitions that were written. Raises `IntegrityError`, and writes nothing, if a
+        key in ``updates`` is null or repeated.
         """
-        with cached(self._conform(updates)) as updates:
-            touched = self._check_keys(updates)
-            if touched:
-                kept = self.read(touched).join(updates, list(self.definition.keys), "left_anti")
-                self.replace_partitions(updates.unionByName(kept))
+        with self._copy_of(updates) as (copy, touched):
+            self._check_keys(copy)
+            self._merge(copy, touched)
+        return touched
+
+    def upsert_groups(self, groups: DataFrame) -> list[str]:
+        """Upsert the result of an aggregation over the table's non-null keys.
+
+        Its keys are sound by construction, so they are not checked, and an empty table is filled
+        in a single pass.
+        """
+        if not self.partitions():
+            self.replace_partitions(groups)
+            return self.partitions()
+        with self._copy_of(groups) as (copy, touched):
+            self._merge(copy, touched)
         return touched
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in."""
+        # The union moves a micro-batch into this table's session. A stateful stream's own session
+        # has adaptive execution off, and with it the rebalancing of the write.
         (
-            self._conform(rows)
+            self._no_rows.union(rows.to(self._no_rows.schema))
             .withColumn(self._partition, self.definition.partitioning.value())
             .hint("rebalance", self._partition)
             .write.partitionBy(self._partition)
@@ -92,22 +109,21 @@ class KeyedTable:
             .parquet(self.folder.path, mode="overwrite")
         )
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        # The union also moves a micro-batch into this table's session. A stateful stream's own
-        # session has adaptive execution off, and with it the rebalancing of the write.
-        empty = no_rows(self.spark, self.definition.schema)
-        return empty.union(rows.select(*empty.columns).to(empty.schema))
+    @contextmanager
+    def _copy_of(self, updates: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
+        """Compute updates exactly once, noting on the way which partitions they fall in."""
+        seen = Observation()
+        partitions = F.collect_set(self.definition.partitioning.value().cast("string"))
+        observed = updates.to(self._no_rows.schema).observe(seen, partitions.alias("partitions"))
+        with working_copy(observed, "updates") as copy:
+            yield copy, sorted(seen.get["partitions"])
 
-    def _check_keys(self, updates: DataFrame) -> list[date | int]:
-        """Check the keys and, in the same pass, list the partitions that the updates fall in."""
+    def _check_keys(self, updates: DataFrame) -> None:
         keys = self.definition.keys
-        per_key = updates.groupBy(*keys).agg(
-            F.count("*").alias("copies"),
-            F.max(self.definition.partitioning.value()).alias("partition"),
-        )
-        bad_keys, partitions = per_key.agg(
-            F.count_if(has_null(keys) | (F.col("copies") > 1)), F.collect_set("partition")
-        ).first()
-        if bad_keys:
-            raise IntegrityError(f"{bad_keys} keys for {self.definition.name} are null or repeated")
-        return sorted(partitions)
+        if violation := primary_key_violations(updates, keys, stored=self._no_rows).first():
+            raise IntegrityError(f"Updates for {self.definition.name} refused: {violation}")
+
+    def _merge(self, updates: DataFrame, touched: list[str]) -> None:
+        if touched:
+            kept = self.read(touched).join(updates, list(self.definition.keys), "left_anti")
+            self.replace_partitions(updates.unionByName(kept))

@@ -13,10 +13,12 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from citymetrics.functions.times import utc_date
+from citymetrics.operators.spreading import run_together
 from citymetrics.schemas import (
     EXTRACTED_AT,
     OBSERVED_AT,
@@ -76,8 +78,7 @@ class Staging:
         batch = batch or uuid.uuid4().hex
         if batch not in self.batches():
             load = self.begin(batch)
-            for table, rows in tables.items():
-                load.write(table, rows)
+            run_together(self.spark, *[partial(load.write, *entry) for entry in tables.items()])
             load.commit()
         return batch
 

@@ -1,6 +1,7 @@
 """Finding input tables by name."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from citymetrics.schemas import LANDED_FILE_SCHEMA, REQUEST_SCHEMA, TRAFFIC, VERTICES, WEATHER
 from citymetrics.sources.staging import STAGED_TRAFFIC, STAGED_VERTICES, STAGED_WEATHER, Staging
@@ -28,6 +29,11 @@ def read_table(
     return reader.parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
+    """The rows of the Parquet files that arrive anywhere under a folder, as a stream."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+
+
 def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, WEATHER.table, WEATHER.schema)
 

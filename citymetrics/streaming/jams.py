@@ -97,7 +97,7 @@ def start_sessions(observations: DataFrame, warehouse: str, options: StreamOptio
         is_affected = F.col("first_seen") >= since
         current = _chained(_per_slot(slots)).where(is_affected)
         gone = published.where(is_affected).join(current, SESSIONS.keys, "left_anti")
-        table.upsert(
+        table.upsert_groups(
             current.withColumn("superseded", F.lit(False)).unionByName(gone.withColumn("superseded", F.lit(True)))
         )
 

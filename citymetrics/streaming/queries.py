@@ -5,17 +5,19 @@ result is the job's stored table after the last one.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citymetrics.functions.labels import label_time
+from citymetrics.operators.spreading import run_together
 from citymetrics.plans.facts.traffic import TRAFFIC_DAILY
 from citymetrics.plans.facts.weather import WEATHER_3H, WEATHER_DAILY
-from citymetrics.plans.ingest.hourly import TRAFFIC_FEED
+from citymetrics.plans.ingest.hourly import TRAFFIC_FEED, WEATHER_FEED, Feed
 from citymetrics.plans.ingest.landing_loads import WEATHER_FILES
-from citymetrics.schemas import EXTRACTED_AT, OBSERVED_AT, TRAFFIC
+from citymetrics.schemas import CITY, EXTRACTED_AT, OBSERVED_AT, TRAFFIC, WEATHER
 from citymetrics.sources.keyed import KeyedTable
 from citymetrics.sources.scratch import scratch_path
 from citymetrics.sources.staging import STAGED_TRAFFIC, STAGED_VERTICES, STAGED_WEATHER, Staging
@@ -30,16 +32,23 @@ from citymetrics.streaming import alerts, ingest, jams, traffic, weather
 from citymetrics.streaming.replay import Replay, run_through
 from citymetrics.streaming.running import StreamOptions
 
+_AVERAGED = ["temperature", "humidity", "wind_speed", "visibility"]
+
 
 def _replayed(start_job: Callable[..., StreamingQuery], *tables: DataFrame) -> str:
     """Replay tables through a job, in order of extraction, and return the job's warehouse."""
     spark = tables[0].sparkSession
     warehouse, options = scratch_path(spark, "warehouse"), StreamOptions(scratch_path(spark, "checkpoint"))
-    replays = [Replay(table, EXTRACTED_AT) for table in tables]
+    replays = run_together(spark, *[partial(Replay, table, EXTRACTED_AT) for table in tables])
     run_through(lambda *streams: start_job(*streams, warehouse, options), *replays)
     return warehouse
 
 
+def _weather(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+    """A replay copies its table, so it is given only the columns that its job reads."""
+    return read_weather(spark, data_dir).select(*CITY, OBSERVED_AT, EXTRACTED_AT, *measures)
+
+
 def _new_staging(spark: SparkSession) -> tuple[Staging, StreamOptions]:
     return Staging(spark, scratch_path(spark, "staging")), StreamOptions(scratch_path(spark, "checkpoint"))
 
@@ -62,11 +71,21 @@ def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.join(staged, "file_path", "left").fillna(0, "staged_rows")
 
 
+def _streamed_requests(spark: SparkSession, data_dir: str, feed: Feed) -> Staging:
+    staging, options = _new_staging(spark)
+    replay = Replay(read_requests(spark, data_dir, feed.name), EXTRACTED_AT)
+    run_through(lambda requests: ingest.start_request_ingest(requests, feed, staging, options), replay)
+    return staging
+
+
+def stream_weather_answer_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the weather answers straight into staging, without CSV, and return the staged rows."""
+    return _streamed_requests(spark, data_dir, WEATHER_FEED).read(STAGED_WEATHER).select(*WEATHER.columns)
+
+
 def stream_traffic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the traffic answers into staging, and return each observation with its vertex count."""
-    staging, options = _new_staging(spark)
-    replay = Replay(read_requests(spark, data_dir, "traffic"), EXTRACTED_AT)
-    run_through(lambda requests: ingest.start_request_ingest(requests, TRAFFIC_FEED, staging, options), replay)
+    staging = _streamed_requests(spark, data_dir, TRAFFIC_FEED)
     vertex_counts = (
         staging.read(STAGED_VERTICES)
         .groupBy(F.col("traffic_data_id").alias("id"))
@@ -78,25 +97,29 @@ def stream_traffic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weather_facts_3h(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 3-hour weather facts, kept current from a stream."""
-    warehouse = _replayed(weather.start_three_hour_facts, read_weather(spark, data_dir))
+    rows = _weather(spark, data_dir, *_AVERAGED, "weather_description", "sunrise_utc", "sunset_utc")
+    warehouse = _replayed(weather.start_three_hour_facts, rows)
     return KeyedTable(spark, warehouse, WEATHER_3H).read().drop("load_timestamp")
 
 
 def stream_weather_daily_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily weather facts, each published once its day's last hourly load has streamed in."""
-    warehouse = _replayed(weather.start_gated_daily_facts, read_weather(spark, data_dir))
+    rows = _weather(spark, data_dir, *_AVERAGED, "temp_min", "temp_max")
+    warehouse = _replayed(weather.start_gated_daily_facts, rows)
     return KeyedTable(spark, warehouse, WEATHER_DAILY).read().drop("load_timestamp")
 
 
 def stream_weather_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per observation, however often the stream repeats it."""
-    warehouse = _replayed(weather.start_deduplication, read_weather(spark, data_dir))
+    rows = _weather(spark, data_dir, "city_id", "temperature", "humidity", "weather_description")
+    warehouse = _replayed(weather.start_deduplication, rows)
     return KeyedTable(spark, warehouse, weather.DISTINCT_OBSERVATIONS).read()
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each city's newest weather, with stuck feeds flagged."""
-    warehouse = _replayed(weather.start_current_conditions, read_weather(spark, data_dir))
+    rows = _weather(spark, data_dir, "temperature", "weather_description")
+    warehouse = _replayed(weather.start_current_conditions, rows)
     return KeyedTable(spark, warehouse, weather.CURRENT_CONDITIONS).read()
 
 
@@ -114,7 +137,7 @@ def stream_traffic_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bad_weather_jam_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per road that jammed or closed within 90 minutes of bad weather."""
-    tables = read_traffic(spark, data_dir), read_weather(spark, data_dir)
+    tables = read_traffic(spark, data_dir), _weather(spark, data_dir, "weather_main")
     return KeyedTable(spark, _replayed(alerts.start_jam_alerts, *tables), alerts.ALERTS).read()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citymetrics.sources.folders import Folder
 from citymetrics.sources.scratch import scratch_folder
+from citymetrics.sources.tables import stream_table
 
 
 class Replay:
@@ -30,8 +31,7 @@ class Replay:
         rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(self._folder / "pending")
 
     def stream(self) -> DataFrame:
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(self._folder / "inbox")
+        return stream_table(self._spark, self._folder / "inbox", self._schema)
 
     def deliver(self, number: int) -> None:
         pending = f"pending/delivery={number}"

@@ -72,6 +72,6 @@ def start(changes: DataFrame, handle: Callable[[DataFrame, str], object], option
 def start_upserting(
     changes: DataFrame, warehouse: str, definition: TableDefinition, options: StreamOptions
 ) -> StreamingQuery:
-    """Upsert each micro-batch's changed rows into a keyed table."""
+    """Upsert the groups that each micro-batch changes into the table with the same keys."""
     table = KeyedTable(changes.sparkSession, warehouse, definition)
-    return start(changes, lambda rows, _: table.upsert(rows), options)
+    return start(changes, lambda rows, _: table.upsert_groups(rows), options)

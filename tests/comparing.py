@@ -1,6 +1,9 @@
 """Comparing Spark results with each other, with literals and with DuckDB."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -61,3 +64,15 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null())
         np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-9)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after ``rows`` has been collected, the one that actually ran."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(folder: str | Path) -> set[str]:
+    """The Parquet files under a folder. Spark names each one afresh, so a rewrite shows."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}

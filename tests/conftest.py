@@ -3,27 +3,73 @@ import os
 import pytest
 
 from citymetrics.session import build_session
+from citymetrics.sources.staging import Staging
+from tests.odd_rows import write_with_odd_rows
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     root = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "4g",
+            # Tiny inputs are over before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(root / "shared"),
             "spark.sql.warehouse.dir": str(root / "warehouse"),
-            # No result may depend on the session's zone. This one is off the hour and leaves
-            # daylight saving time within the test tables' span.
+            # No result may depend on the session's zone. This one is off the hour, and leaves
+            # daylight saving time within the span of the sample tables.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings for one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(settings):
+    """Keeps small shuffles divided, so that results have to be carried across the cuts."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"})
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def tables(data_root, tmp_path_factory) -> str:
+    """A folder with the smallest sample tables, each extended by hand-made odd rows."""
+    folder = tmp_path_factory.mktemp("tables")
+    write_with_odd_rows(f"{data_root}/sf0.001", folder)
+    return str(folder)
+
+
+@pytest.fixture
+def staging(spark, tmp_path) -> Staging:
+    return Staging(spark, str(tmp_path / "staging"))
+
+
+@pytest.fixture
+def warehouse(tmp_path) -> str:
+    return str(tmp_path / "warehouse")
