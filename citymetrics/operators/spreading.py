@@ -23,6 +23,9 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share before costly per-row work. Large inputs are left unshuffled."""
+    # Counting the partitions of an adaptive plan would run its shuffles, which spread it anyway.
+    if rows._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 

@@ -126,5 +126,5 @@ def quarantine(feed: Feed, requests: DataFrame, warehouse: str) -> DataFrame:
         f"{feed.name}_quarantine", _LEDGER_SCHEMA, _REQUEST_KEY, by_day_of(EXTRACTED_AT)
     )
     table = KeyedTable(requests.sparkSession, warehouse, definition)
-    table.upsert(feed.flatten(spread(requests)).where("reason IS NOT NULL"))
+    table.upsert(feed.flatten(spread(requests)).where("reason IS NOT NULL"), check_keys=False)
     return table.read()

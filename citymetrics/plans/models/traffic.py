@@ -61,11 +61,13 @@ def _examples(observations: DataFrame, vertices: DataFrame, weather: DataFrame)
     slowdown, closed = F.col("slowdown"), F.col("roadclosure")
     hindrances = {name: F.col("weather_main") == kind for name, kind in zip(_WEATHER_SHARES, _HINDRANCES)}
     road = ["rough_latitude", "rough_longitude", "freeflowspeed"]
+    polled_cities = polls.select("city").distinct()
+    sky = attach(weather.withColumnRenamed("city_name", "city"), polled_cities, ["city"], "left_semi")
     return materialize(
         polls.withColumn("hour", period_number(EXTRACTED_AT, HOUR))
         .transform(_with_last_hour, polls, road, road_slowdown=slowdown, road_closed=closed)
         .transform(_with_last_hour, polls, ["city"], city_slowdown=slowdown, city_closed=closed)
-        .transform(_with_last_hour, weather.withColumnRenamed("city_name", "city"), ["city"], **hindrances)
+        .transform(_with_last_hour, sky, ["city"], **hindrances)
         .withColumn("solar_days", F.expr(solar_days(EXTRACTED_AT, "rough_longitude"))),
         "traffic-examples",
     )

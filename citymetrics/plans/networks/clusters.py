@@ -4,8 +4,6 @@ Members that meet in one place are linked to a single representative of that pla
 other, so the number of links stays linear in the input.
 """
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +14,10 @@ from citymetrics.operators.components import connected_components
 from citymetrics.operators.integrity import has_all
 from citymetrics.operators.spreading import attach
 from citymetrics.schemas import EXTRACTED_AT, OBSERVED_AT
-from citymetrics.sources.scratch import materialize
 
 WET_CONDITIONS = ["Rain", "Snow", "Storm"]
 
-# Of the 26 cells around a cell, the 13 that sort after it. Touching is mutual, so they suffice.
-_FORWARD_STEPS = [step for step in itertools.product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]
+_CELL = ["hour", "lat_cell", "lon_cell"]
 
 
 def road_networks(vertices: DataFrame) -> DataFrame:
@@ -93,32 +89,40 @@ def jam_clusters(observations: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
 
-def wet_systems(weather: DataFrame, cells_per_degree: int = 4) -> DataFrame:
-    """Areas of rain, snow and storm, followed across adjacent grid cells and consecutive hours."""
-    axes = ["hour", "lat_cell", "lon_cell"]
-    name = F.concat_ws(" ", *axes)
-    cells = (
-        weather.where(has_all("lat", "lon", OBSERVED_AT) & F.col("weather_main").isin(WET_CONDITIONS))
-        .select(
-            period_number(OBSERVED_AT, HOUR).alias("hour"),
-            F.floor(F.col("lat") * cells_per_degree).cast("long").alias("lat_cell"),
-            F.floor(F.col("lon") * cells_per_degree).cast("long").alias("lon_cell"),
-        )
-        .distinct()
+def _touching(cells: DataFrame) -> DataFrame:
+    """The links from each cell to itself and to the wet cells around it that sort after it."""
+    # Few squares of the map are ever wet. Finding the adjacent ones first, once for all hours,
+    # saves most of the lookups that each cell would otherwise make.
+    squares = cells.select("lat_cell", "lon_cell").distinct()
+    adjacent = (
+        squares.withColumn("next_lat", F.expr("explode(sequence(lat_cell - 1, lat_cell + 1))"))
+        .withColumn("next_lon", F.expr("explode(sequence(lon_cell - 1, lon_cell + 1))"))
+        .join(squares.toDF("next_lat", "next_lon"), ["next_lat", "next_lon"], "left_semi")
     )
-    # The step of zero links each cell to itself, so that lone cells become systems too.
-    steps = ", ".join(f"array{step}" for step in [(0, 0, 0), *_FORWARD_STEPS])
-    reached = cells.select(name.alias("a"), "*", F.expr(f"explode(array({steps}))").alias("step")).selectExpr(
-        "a", *[f"{axis} + step[{index}] AS {axis}" for index, axis in enumerate(axes)]
+    next_cell = ["next_hour", "next_lat", "next_lon"]
+    return (
+        cells.join(adjacent, ["lat_cell", "lon_cell"])
+        .withColumn("next_hour", F.expr("explode(array(hour, hour + 1))"))
+        .where(F.array(*next_cell) >= F.array(*_CELL))
+        .join(cells.toDF(*next_cell), next_cell, "left_semi")
+        .select(F.concat_ws(" ", *_CELL).alias("a"), F.concat_ws(" ", *next_cell).alias("b"))
     )
-    links = reached.join(cells, axes, "left_semi").select("a", name.alias("b"))
 
-    members = connected_components(links).selectExpr(
-        "component", *[f"bigint(split_part(node, ' ', {index + 1})) AS {axis}" for index, axis in enumerate(axes)]
+
+def wet_systems(weather: DataFrame, cells_per_degree: int = 4) -> DataFrame:
+    """Areas of rain, snow and storm, followed across adjacent grid cells and consecutive hours."""
+    wet = weather.where(has_all("lat", "lon", OBSERVED_AT) & F.col("weather_main").isin(WET_CONDITIONS))
+    cells = wet.select(
+        period_number(OBSERVED_AT, HOUR).alias("hour"),
+        F.floor(F.col("lat") * cells_per_degree).cast("long").alias("lat_cell"),
+        F.floor(F.col("lon") * cells_per_degree).cast("long").alias("lon_cell"),
     )
+    axes = [f"bigint(split_part(node, ' ', {part})) AS {axis}" for part, axis in enumerate(_CELL, start=1)]
+    links = _touching(materialize(cells.distinct(), "wet-cells"))
+    members = connected_components(links).selectExpr("component", *axes)
     return (
         members.groupBy("component", "hour")
-        .agg(F.count("*").alias("cells"), F.min(F.struct(*axes)).alias("least"))
+        .agg(F.count("*").alias("cells"), F.min(F.struct(*_CELL)).alias("least"))
         .groupBy("component")
         .agg(
             F.min("least").alias("least"),

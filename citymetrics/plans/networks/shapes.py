@@ -63,7 +63,7 @@ def distinct_shapes(requests: DataFrame) -> DataFrame:
 def build_geometry_catalog(requests: DataFrame, warehouse: str) -> DataFrame:
     """Store the shapes of a request log, once each instead of once per fetch, and return them."""
     catalog = KeyedTable(requests.sparkSession, warehouse, GEOMETRY_CATALOG)
-    catalog.upsert_groups(distinct_shapes(requests))
+    catalog.upsert(distinct_shapes(requests), check_keys=False)
     return catalog.read()
 
 

@@ -13,7 +13,7 @@ from citymetrics.sources.landing import data_records, parse_files
 
 
 def _of_kind(traffic_files: DataFrame, layout: Layout) -> DataFrame:
-    return traffic_files.where(traffic_file_kind("file_path") == layout.file_kind)
+    return spread(traffic_files.where(traffic_file_kind("file_path") == layout.file_kind))
 
 
 def _id_in(layout: Layout, column: str) -> str:
@@ -35,15 +35,13 @@ def _stored_ids(observations: DataFrame) -> DataFrame:
 def misfit_values(weather_files: DataFrame, traffic_files: DataFrame) -> DataFrame:
     """Every value that does not fit its column, and every record of the wrong width."""
     kinds = [
-        ("weather", weather_files, WEATHER),
+        ("weather", spread(weather_files), WEATHER),
         ("traffic", _of_kind(traffic_files, TRAFFIC), TRAFFIC),
         ("traffic", _of_kind(traffic_files, VERTICES), VERTICES),
     ]
     # A plain ``inline`` would make Spark add a filter that parses every file a second time.
     faults = [
-        parse_files(spread(files), layout).select(
-            F.lit(feed).alias("feed"), "file_path", F.inline_outer("faults")
-        )
+        parse_files(files, layout).select(F.lit(feed).alias("feed"), "file_path", F.inline_outer("faults"))
         for feed, files, layout in kinds
     ]
     return reduce(DataFrame.union, faults).where("reason IS NOT NULL")

@@ -5,8 +5,7 @@ them in once every task has finished, so a failed job leaves the table as it was
 is not atomic across partitions, and a table takes one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -72,28 +71,27 @@ class KeyedTable:
         folders = [self.folder / f"{self._partition}={value}" for value in wanted]
         return self.spark.read.schema(self.definition.schema).parquet(*folders)
 
-    def upsert(self, updates: DataFrame) -> list[str]:
+    def upsert(self, updates: DataFrame, check_keys: bool = True) -> list[str]:
         """Replace the rows whose key is in ``updates``, insert the others and keep the rest.
 
         Returns the partitions that were written. Raises `IntegrityError`, and writes nothing, if a
-        key in ``updates`` is null or repeated.
+        key in ``updates`` is null or repeated. Rows whose keys are sound by construction, such as
+        an aggregation over them, can go without ``check_keys``, and then fill an empty table in a
+        single pass.
         """
-        with self._copy_of(updates) as (copy, touched):
-            self._check_keys(copy)
-            self._merge(copy, touched)
-        return touched
-
-    def upsert_groups(self, groups: DataFrame) -> list[str]:
-        """Upsert the result of an aggregation over the table's non-null keys.
-
-        Its keys are sound by construction, so they are not checked, and an empty table is filled
-        in a single pass.
-        """
-        if not self.partitions():
-            self.replace_partitions(groups)
+        if not check_keys and not self.partitions():
+            self.replace_partitions(updates)
             return self.partitions()
-        with self._copy_of(groups) as (copy, touched):
-            self._merge(copy, touched)
+
+        # The copy makes sure that updates are computed once, and shows which partitions they touch.
+        seen = Observation()
+        partitions = F.collect_set(self.definition.partitioning.value().cast("string")).alias("partitions")
+        with working_copy(updates.to(self._no_rows.schema).observe(seen, partitions), "updates") as copy:
+            keys, touched = list(self.definition.keys), sorted(seen.get["partitions"])
+            if check_keys and (violation := primary_key_violations(copy, keys, self._no_rows).first()):
+                raise IntegrityError(f"Updates for {self.definition.name} refused: {violation}")
+            if touched:
+                self.replace_partitions(copy.unionByName(self.read(touched).join(copy, keys, "left_anti")))
         return touched
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -108,22 +106,3 @@ class KeyedTable:
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.folder.path, mode="overwrite")
         )
-
-    @contextmanager
-    def _copy_of(self, updates: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
-        """Compute updates exactly once, noting on the way which partitions they fall in."""
-        seen = Observation()
-        partitions = F.collect_set(self.definition.partitioning.value().cast("string"))
-        observed = updates.to(self._no_rows.schema).observe(seen, partitions.alias("partitions"))
-        with working_copy(observed, "updates") as copy:
-            yield copy, sorted(seen.get["partitions"])
-
-    def _check_keys(self, updates: DataFrame) -> None:
-        keys = self.definition.keys
-        if violation := primary_key_violations(updates, keys, stored=self._no_rows).first():
-            raise IntegrityError(f"Updates for {self.definition.name} refused: {violation}")
-
-    def _merge(self, updates: DataFrame, touched: list[str]) -> None:
-        if touched:
-            kept = self.read(touched).join(updates, list(self.definition.keys), "left_anti")
-            self.replace_partitions(updates.unionByName(kept))

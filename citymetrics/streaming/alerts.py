@@ -78,6 +78,6 @@ def start_jam_alerts(
             .agg(F.min("weather_main").alias("weather_main"))
         )
         matched = asof_join(disruptions, readings, ["city"], EXTRACTED_AT, "observed_at", WEATHER_LASTS)
-        alerts.upsert(matched.where(has_all("observed_at")))
+        alerts.upsert(matched.where(has_all("observed_at")), check_keys=False)
 
     return start(_signals(observations, weather), raise_alerts, options)

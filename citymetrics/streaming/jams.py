@@ -97,9 +97,10 @@ def start_sessions(observations: DataFrame, warehouse: str, options: StreamOptio
         is_affected = F.col("first_seen") >= since
         current = _chained(_per_slot(slots)).where(is_affected)
         gone = published.where(is_affected).join(current, SESSIONS.keys, "left_anti")
-        table.upsert_groups(
-            current.withColumn("superseded", F.lit(False)).unionByName(gone.withColumn("superseded", F.lit(True)))
+        changes = current.selectExpr("*", "false AS superseded").unionByName(
+            gone.selectExpr("*", "true AS superseded")
         )
+        table.upsert(changes, check_keys=False)
 
     congested = observations.where(has_all(*_ROADS, EXTRACTED_AT) & is_congested()).selectExpr(
         *_ROADS,

@@ -12,9 +12,9 @@ from citymetrics.sources.tables import stream_table
 
 
 class Replay:
-    """A table cut, by the time at which its rows ``arrived``, into deliveries of similar size.
+    """A table cut, by the time at which its rows ``arrived``, into two or more similar deliveries.
 
-    Every row is delivered once and unchanged. Rows without a time come last.
+    Every row is delivered once and unchanged. Rows without a time come first.
     """
 
     def __init__(self, rows: DataFrame, arrived: Column | str, deliveries: int = 3):
@@ -25,9 +25,9 @@ class Replay:
         Folder(self._spark, self._folder / "inbox").create()
 
         time = F.unix_seconds(arrived)
-        shares = [number / deliveries for number in range(1, deliveries + 1)]
-        ends = rows.agg(F.percentile_approx(time, shares, 100)).first()[0] or []
-        number = F.coalesce(*[F.when(time <= end, index) for index, end in enumerate(ends)], F.lit(deliveries - 1))
+        shares = [number / deliveries for number in range(1, deliveries)]
+        cuts = rows.agg(F.percentile_approx(time, shares, 100)).first()[0] or []
+        number = sum((F.when(time > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
         rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(self._folder / "pending")
 
     def stream(self) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citymetrics.sources.keyed import KeyedTable, TableDefinition
 
-# Unless the session says otherwise, state lives on disk rather than on the heap, and a batch
-# checkpoints only the keys that it changed.
+# Unless the session says otherwise, state lives on disk rather than on the heap, a batch checkpoints
+# only the keys that it changed, and no extra lookup per write is spent on counting the keys.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -74,4 +75,4 @@ def start_upserting(
 ) -> StreamingQuery:
     """Upsert the groups that each micro-batch changes into the table with the same keys."""
     table = KeyedTable(changes.sparkSession, warehouse, definition)
-    return start(changes, lambda rows, _: table.upsert_groups(rows), options)
+    return start(changes, lambda rows, _: table.upsert(rows, check_keys=False), options)

@@ -77,7 +77,7 @@ def start_segment_facts(
     )
 
     def publish(changed: DataFrame, _: str) -> None:
-        if days := placed_table.upsert_groups(changed):
+        if days := placed_table.upsert(changed, check_keys=False):
             fact_table.replace_partitions(stamped(segment_facts(placed_table.read(days))))
 
     return start(placed, publish, options)

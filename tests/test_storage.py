@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from citymetrics.operators.integrity import IntegrityError
 from citymetrics.plans.reports.queries import traffic_dashboard_series, weather_dashboard_series
+from citymetrics.sources import database
 from citymetrics.sources.database import DatabaseTable, embedded_database_url
 from citymetrics.sources.folders import OwnFolder
 from citymetrics.sources.keyed import KeyedTable, TableDefinition, by_date
@@ -131,3 +132,11 @@ def test_a_database_table_is_created_once_and_then_appended_to(spark):
 def test_database_names_must_be_plain_identifiers():
     with pytest.raises(ValueError):
         DatabaseTable("jdbc:nowhere", "staging", "notes; DROP TABLE notes")
+
+
+def test_a_task_that_commits_twice_does_not_double_database_rows(spark, monkeypatch):
+    rows = frame(spark, "number int", [(1,), (2,)])
+    monkeypatch.setattr(database, "spread", Mock(side_effect=[rows.union(rows.limit(1)), rows]))
+    table = DatabaseTable(embedded_database_url(spark), "staging", "numbers")
+    table.append(rows)
+    assert bag(table.read(spark, split_by="number")) == bag(rows)

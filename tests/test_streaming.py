@@ -98,7 +98,8 @@ def test_shuffled_rows_and_a_replayed_batch(spark, tables, tmp_path, warehouse,
     assert_same_table(stored.drop("load_timestamp").toArrow(), run_sql(sql, tables))
 
 
-def test_a_lateness_limit_bounds_the_state(spark, tmp_path, warehouse):
+def test_a_lateness_limit_bounds_the_state(spark, tmp_path, warehouse, settings):
+    settings({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
     feeder = Feeder(spark, tmp_path, weather.start_three_hour_facts, [WEATHER.schema], warehouse, max_lateness=timedelta(days=1))
     feeder.deliver(weather_frame(spark, *[reading(time, 1) for time in ("2025-03-01", "2025-03-04 01:00", "2025-03-05")]))
     query = feeder.deliver(weather_frame(spark, reading("2025-03-04 02:00", 3)))
