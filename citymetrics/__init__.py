@@ -1,4 +1,4 @@
-"""Spark jobs that turn city weather and road-traffic feeds into staging tables, facts and reports."""
+"""Spark jobs that turn city weather and road-traffic feeds into staging, facts and reports."""
 
 import sys
 

@@ -71,7 +71,9 @@ def _poll(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Validate logged answers and append them to staging."""
-    hourly.run_hourly_ingest(spark, hourly.FEEDS[args.feed], args.requests, args.landing, args.staging)
+    hourly.run_hourly_ingest(
+        spark, hourly.FEEDS[args.feed], args.requests, args.landing, args.staging
+    )
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -93,7 +95,9 @@ def _rollup(spark: SparkSession, args: Arguments) -> None:
 
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
     """Add the traffic facts of the day so far to the snapshot history."""
-    traffic_jobs.take_snapshot(*read_roads(spark, args.staging), args.warehouse, args.run_time or now())
+    traffic_jobs.take_snapshot(
+        *read_roads(spark, args.staging), args.warehouse, args.run_time or now()
+    )
 
 
 def _flow(spark: SparkSession, args: Arguments) -> None:
@@ -125,7 +129,9 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from the Parquet files that arrive in <inbox>/<table name>."""
     start, layouts = _STREAMS[args.job]
-    streams = [stream_table(spark, f"{args.inbox}/{layout.table}", layout.schema) for layout in layouts]
+    streams = [
+        stream_table(spark, f"{args.inbox}/{layout.table}", layout.schema) for layout in layouts
+    ]
     options = StreamOptions(args.checkpoint, args.every, args.max_lateness)
     start(*streams, args.warehouse, options).awaitTermination()
 
@@ -134,7 +140,9 @@ def _stream_answers(spark: SparkSession, args: Arguments) -> None:
     """Stage the logged answers that arrive in an inbox as Parquet files."""
     requests = stream_table(spark, args.inbox, REQUEST_SCHEMA)
     staging, options = Staging(spark, args.staging), StreamOptions(args.checkpoint, args.every)
-    ingest.start_request_ingest(requests, hourly.FEEDS[args.feed], staging, options).awaitTermination()
+    ingest.start_request_ingest(
+        requests, hourly.FEEDS[args.feed], staging, options
+    ).awaitTermination()
 
 
 def _stream_files(spark: SparkSession, args: Arguments) -> None:

@@ -50,7 +50,8 @@ def typed(text: str, domain: Domain) -> str:
 def unix_seconds(text: str) -> str:
     """The number in ``text`` if it is a plausible Unix time in whole seconds, zero included."""
     seconds = f"try_cast({text} as bigint)"
-    return f"CASE WHEN {seconds} >= 0 AND {seconds} <= {_LAST_UNIX_SECOND} THEN {typed(text, BIGINT)} END"
+    in_range = f"{seconds} >= 0 AND {seconds} <= {_LAST_UNIX_SECOND}"
+    return f"CASE WHEN {in_range} THEN {typed(text, BIGINT)} END"
 
 
 def unix_time(seconds: str) -> str:

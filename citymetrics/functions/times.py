@@ -71,7 +71,7 @@ def week_start(day: Column | str) -> Column:
 
 
 def time_steps(first: Column | str, last: Column | str, step: timedelta) -> Column:
-    """The array of times from ``first`` up to ``last``, or null if ``last`` comes before ``first``."""
+    """The array of times from ``first`` up to ``last``; null if ``last`` is the earlier one."""
     start, stop = F.unix_micros(first), F.unix_micros(last)
     steps = F.when(start <= stop, F.sequence(start, stop, F.lit(to_micros(step))))
     return F.transform(steps, lambda micros: F.timestamp_micros(micros))

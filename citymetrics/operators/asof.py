@@ -35,7 +35,9 @@ def asof_join(
     reading_columns = [column for column in readings.columns if column not in keys]
 
     blocked = events.withColumn("_block", period_number(event_time, block_length))
-    shares = blocked.groupBy(*block_keys).agg(F.ceil(F.count("*") / events_per_task).alias("_shares"))
+    shares = blocked.groupBy(*block_keys).agg(
+        F.ceil(F.count("*") / events_per_task).alias("_shares")
+    )
     salted_events = attach(blocked, shares, block_keys).select(
         *block_keys,
         F.pmod(F.xxhash64(*events.columns), F.col("_shares")).alias("_salt"),
@@ -48,7 +50,9 @@ def asof_join(
         period_number(reading_time, block_length),
         period_number(shift(reading_time, tolerance), block_length),
     )
-    serving = readings.where(has_all(*keys, reading_time)).withColumn("_block", F.explode(served_blocks))
+    serving = readings.where(has_all(*keys, reading_time)).withColumn(
+        "_block", F.explode(served_blocks)
+    )
     salted_readings = attach(serving, shares, block_keys).select(
         *block_keys,
         F.expr("explode(sequence(0, _shares - 1))").alias("_salt"),

@@ -37,7 +37,7 @@ def on_days(rows: DataFrame, time: str, days: Collection[date]) -> DataFrame:
 
 
 def days_of(rows: DataFrame, time: str) -> list[date]:
-    """The distinct UTC days of ``time``. The calendar bounds this list, not the size of the table."""
+    """The distinct UTC days of ``time``. The calendar bounds this list, not the table's size."""
     return sorted(rows.agg(F.collect_set(utc_date(time))).first()[0])
 
 

@@ -27,7 +27,9 @@ def number_rows(
         .repartitionByRange(*keys, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*keys, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
+        .withColumns(
+            {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+        ),
         "numbering",
     )
     rows_before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_rows")

@@ -95,7 +95,9 @@ class PlaceGrid:
 
     def _measure(self, pairs: DataFrame, level: int) -> DataFrame:
         """Bound the distance from each probe to its cube's places, dropping cubes out of reach."""
-        limits = [f"{end}(place_at.{axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max")]
+        limits = [
+            f"{end}(place_at.{axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max")
+        ]
         boxes = self._places.groupBy(self._cube(level).alias("cube")).agg(*map(F.expr, limits))
 
         def length(component: str) -> Column:
@@ -111,13 +113,19 @@ class PlaceGrid:
         )
 
     def _divide(self, pairs: DataFrame, level: int) -> DataFrame:
-        parts = self._places.select(self._cube(level).alias("cube"), self._cube(level + 1).alias("part"))
-        return attach(pairs, parts.distinct(), ["cube"]).selectExpr("probe", "probe_at", "part AS cube")
+        parts = self._places.select(
+            self._cube(level).alias("cube"), self._cube(level + 1).alias("part")
+        )
+        return attach(pairs, parts.distinct(), ["cube"]).selectExpr(
+            "probe", "probe_at", "part AS cube"
+        )
 
     def _open(self, pairs: DataFrame) -> DataFrame:
         """The places in the remaining cubes that lie within the radius of their probe."""
         members = self._places.withColumn("cube", self._cube(self._crowded_levels))
-        distance = great_circle_km(*map(F.col, ("probe.lat", "probe.lon", "place.lat", "place.lon")))
+        distance = great_circle_km(
+            *map(F.col, ("probe.lat", "probe.lon", "place.lat", "place.lon"))
+        )
         return (
             pairs.join(members, "cube")
             .withColumn("distance_km", distance)

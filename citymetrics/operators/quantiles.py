@@ -48,7 +48,10 @@ def exact_quantiles(
         values.groupBy(*bin_keys)
         .agg(F.sum("_copies").alias("_size"))
         .withColumns(
-            {count: F.sum("_size").over(group), "_through": F.sum("_size").over(group.orderBy("_bin"))}
+            {
+                count: F.sum("_size").over(group),
+                "_through": F.sum("_size").over(group.orderBy("_bin")),
+            }
         )
         .withColumn("_below", F.expr("_through - _size"))
         .where(holds_a_quantile)

@@ -18,5 +18,7 @@ def top_per_group(
     return ranked.where(F.col(rank) <= limit)
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")

@@ -24,7 +24,9 @@ _OFFER_SCHEMA = f"graph string, node string, cost {_COST}, found_in bigint"
 def _relax_region(key: tuple[pa.Scalar, ...], entries: pa.Table, edges: pa.Table) -> pa.Table:
     """The cheapest way to each node from the entry nodes, over one region's edges."""
     onward = defaultdict(list)
-    for source, target, cost in zip(*edges.select(["source", "target", "cost"]).to_pydict().values()):
+    for source, target, cost in zip(
+        *edges.select(["source", "target", "cost"]).to_pydict().values()
+    ):
         onward[source].append((cost, target))
 
     queue = sorted(zip(entries["cost"].to_pylist(), entries["node"].to_pylist()))

@@ -39,7 +39,9 @@ def run_backfill(
     and the upserts make it harmless to write a half-finished day again.
     """
     progress = _progress(weather.sparkSession, warehouse)
-    finished, last_run = progress.read(FINISHED_DAYS).agg(F.collect_set("record_date"), F.max("run_no")).first()
+    finished, last_run = (
+        progress.read(FINISHED_DAYS).agg(F.collect_set("record_date"), F.max("run_no")).first()
+    )
 
     day = F.col(PARTITION_DAY) if PARTITION_DAY in weather.columns else utc_date(OBSERVED_AT)
     in_range = between_days(usable_rows(weather), OBSERVED_AT, first_day, last_day)
@@ -60,9 +62,15 @@ def run_backfill(
 
 def backfill_report(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each finished day: the run that finished it, its source rows and the facts stored for it."""
-    report = _progress(spark, warehouse).read(FINISHED_DAYS).select("record_date", "run_no", "source_rows")
+    report = (
+        _progress(spark, warehouse)
+        .read(FINISHED_DAYS)
+        .select("record_date", "run_no", "source_rows")
+    )
     for name, definition in (("facts_3h", WEATHER_3H), ("facts_daily", WEATHER_DAILY)):
         facts = KeyedTable(spark, warehouse, definition).read()
         day = definition.partitioning.value().alias("record_date")
-        report = report.join(facts.groupBy(day).agg(F.count("*").alias(name)), "record_date", "left")
+        report = report.join(
+            facts.groupBy(day).agg(F.count("*").alias(name)), "record_date", "left"
+        )
     return report

@@ -35,7 +35,9 @@ def weather_facts_3h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_facts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and extreme weather per city and day."""
-    return weather_jobs.run_daily(read_weather(spark, data_dir), _warehouse(spark), run_time=RUN_TIME)
+    return weather_jobs.run_daily(
+        read_weather(spark, data_dir), _warehouse(spark), run_time=RUN_TIME
+    )
 
 
 def weather_facts_daily_gated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def weather_facts_daily_gated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_days_held_back(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city-days that the gated daily job does not publish, because their last load is missing."""
+    """The city-days that the gated daily job holds back, because their last load is missing."""
     weather = read_weather(spark, data_dir)
     return weather_jobs.run_daily_gated(weather, _warehouse(spark), run_time=RUN_TIME).held_back
 

@@ -50,7 +50,8 @@ TABLE_OF_GRAIN = {DAY: TRAFFIC_DAILY, THREE_HOURS: TRAFFIC_3H}
 def rough_position() -> list[Column]:
     """Aggregates over vertices: ``rough_latitude`` and ``rough_longitude``."""
     return [
-        truncated_mean(axis, POSITION_PLACES).alias(f"rough_{axis}") for axis in ("latitude", "longitude")
+        truncated_mean(axis, POSITION_PLACES).alias(f"rough_{axis}")
+        for axis in ("latitude", "longitude")
     ]
 
 
@@ -89,7 +90,9 @@ def _measures() -> list[Column]:
     ]
 
 
-def segment_facts(segment_observations: DataFrame, grain: timedelta = DAY, *more: Column) -> DataFrame:
+def segment_facts(
+    segment_observations: DataFrame, grain: timedelta = DAY, *more: Column
+) -> DataFrame:
     """Per segment and period: mean speeds, travel time and confidence, closures, and ``more``."""
     period = floor_time(EXTRACTED_AT, grain).alias("record_date")
     return _with_totals(segment_observations).groupBy(*SEGMENT, period).agg(*_measures(), *more)
@@ -104,7 +107,9 @@ def vertex_weighted_facts(observations: DataFrame, vertices: DataFrame) -> DataF
         *[F.count(axis).alias(f"{axis}_count") for axis in axes],
     )
     position = [
-        truncated_ratio(f"sum({axis}_sum)", f"sum({axis}_count)", POSITION_PLACES).alias(f"rough_{axis}")
+        truncated_ratio(
+            f"sum({axis}_sum)", f"sum({axis}_count)", POSITION_PLACES
+        ).alias(f"rough_{axis}")
         for axis in axes
     ]
     weighted = observations.where(has_all("city", "frc", EXTRACTED_AT)).join(per_observation, "id")

@@ -103,9 +103,14 @@ def take_snapshot(
 
 
 def backfill_snapshots(
-    observations: DataFrame, vertices: DataFrame, warehouse: str, days: Collection[date] | None = None
+    observations: DataFrame,
+    vertices: DataFrame,
+    warehouse: str,
+    days: Collection[date] | None = None,
 ) -> DataFrame:
     """Store all eight snapshots of each day in one pass, and return the snapshot table."""
     table = KeyedTable(observations.sparkSession, warehouse, TRAFFIC_SNAPSHOTS)
-    table.upsert(snapshot_history(on_segments(*_of_days(observations, vertices, days))), check_keys=False)
+    table.upsert(
+        snapshot_history(on_segments(*_of_days(observations, vertices, days))), check_keys=False
+    )
     return table.read()

@@ -53,7 +53,7 @@ def in_buckets(weather: DataFrame, length: timedelta) -> DataFrame:
 
 
 def bucket_daylight() -> Column:
-    """Aggregate: the daylight phase at ``record_date``, by the group's latest sunrise and sunset."""
+    """Aggregate: the daylight phase at ``record_date``, by the latest sunrise and sunset."""
     return daylight_phase(F.col("record_date"), F.max("sunrise_utc"), F.max("sunset_utc"))
 
 

@@ -43,7 +43,10 @@ class Refresh(NamedTuple):
 
 
 def run_three_hourly(
-    weather: DataFrame, warehouse: str, run_date: date | None = None, run_time: datetime | None = None
+    weather: DataFrame,
+    warehouse: str,
+    run_date: date | None = None,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Recompute a day's 3-hour facts and return the fact table."""
     facts = three_hour_facts(on_day(weather, OBSERVED_AT, run_date))
@@ -51,7 +54,10 @@ def run_three_hourly(
 
 
 def run_daily(
-    weather: DataFrame, warehouse: str, run_date: date | None = None, run_time: datetime | None = None
+    weather: DataFrame,
+    warehouse: str,
+    run_date: date | None = None,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Recompute a day's daily facts and return the fact table."""
     return run_daily_range(weather, warehouse, run_date, run_date, run_time)
@@ -70,7 +76,10 @@ def run_daily_range(
 
 
 def run_daily_gated(
-    weather: DataFrame, warehouse: str, run_date: date | None = None, run_time: datetime | None = None
+    weather: DataFrame,
+    warehouse: str,
+    run_date: date | None = None,
+    run_time: datetime | None = None,
 ) -> GatedRun:
     """Publish the daily facts of cities whose last hourly load of the day is in.
 
@@ -78,13 +87,9 @@ def run_daily_gated(
     """
     # Staging is partitioned by the day of observation, which says nothing about the day of a fetch.
     fetched = on_day(weather.drop(PARTITION_DAY), EXTRACTED_AT, run_date)
-    gate = Observation()
-    days = materialize(
-        summarize_gated_days(with_day_closings(on_day(weather, OBSERVED_AT, run_date), fetched)).observe(
-            gate, F.expr("count_if(NOT is_ready)").alias("held_back")
-        ),
-        "gated-days",
-    )
+    rows = with_day_closings(on_day(weather, OBSERVED_AT, run_date), fetched)
+    gate, held_back = Observation(), F.expr("count_if(NOT is_ready)").alias("held_back")
+    days = materialize(summarize_gated_days(rows).observe(gate, held_back), "gated-days")
     log.info("Holding back %d city-days until their last load is in", gate.get["held_back"])
     facts = publish(days.where("is_ready"), warehouse, WEATHER_DAILY, run_time).read()
     return GatedRun(facts, days.where("NOT is_ready").select(*FACT_KEY))
@@ -96,7 +101,9 @@ def refresh_buckets(
     """Recompute, from all of ``weather``, exactly the 3-hour facts that ``new_rows`` fall in."""
     touched = in_buckets(new_rows, THREE_HOURS).select(*FACT_KEY).distinct()
     facts = three_hour_facts(on_days(weather, OBSERVED_AT, days_of(new_rows, OBSERVED_AT)))
-    return publish(facts.join(touched, FACT_KEY, "left_semi"), warehouse, WEATHER_3H, run_time).read()
+    return (
+        publish(facts.join(touched, FACT_KEY, "left_semi"), warehouse, WEATHER_3H, run_time).read()
+    )
 
 
 def refresh_touched_days(

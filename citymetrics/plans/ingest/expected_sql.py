@@ -17,7 +17,8 @@ from citymetrics.schemas import (
 # The JSON path of each weather column and of each traffic value, in CSV order.
 _WEATHER_PATHS = """
     name id coord.lon coord.lat main.temp main.feels_like main.temp_min main.temp_max main.pressure
-    main.humidity main.sea_level main.grnd_level weather[0].id weather[0].main weather[0].description
+    main.humidity main.sea_level main.grnd_level weather[0].id weather[0].main
+        weather[0].description
     weather[0].icon wind.speed wind.deg wind.gust clouds.all visibility sys.country sys.sunrise
     sys.sunset dt
 """.split()
@@ -57,18 +58,24 @@ def _json_leaf(document: str, path: str, domain: Domain) -> tuple[str, str]:
 
 
 def _first(conditions: dict[str, str]) -> str:
-    return "CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in conditions.items()) + " END"
+    return (
+        "CASE "
+        + " ".join(f"WHEN {test} THEN '{name}'" for name, test in conditions.items())
+        + " END"
+    )
 
 
 def documents(table: str) -> str:
     """The requests with ``doc``, their payload if that is a JSON object."""
     return f"""(
-        SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\\s*{{') THEN payload END AS doc
+        SELECT *, CASE WHEN json_valid(payload)
+            AND regexp_matches(payload, '^\\s*{{') THEN payload END AS doc
         FROM {table})"""
 
 
 _WEATHER_LEAVES = {
-    name: _json_leaf("doc", path, WEATHER.domains[name]) for name, path in zip(WEATHER.columns, _WEATHER_PATHS)
+    name: _json_leaf("doc", path, WEATHER.domains[name])
+    for name, path in zip(WEATHER.columns, _WEATHER_PATHS)
 }
 _MISSING_BLOCKS = {
     block: f"json_type(doc, '$.{block}') IS DISTINCT FROM 'OBJECT'"
@@ -98,8 +105,10 @@ _TRAFFIC_MISFITS = {
     "longitude": f"list_bool_or([{_BAD_LONGITUDE} FOR point IN points])",
 }
 TRAFFIC_REQUESTS = f"""(
-    SELECT fetch_id, target_id, http_status, {EXTRACTED_AT}, city AS label, nullif(city, '') AS city,
-        concat(digest[1:8], '-', digest[9:12], '-3', digest[14:16], '-8', digest[18:20], '-', digest[21:]) AS id,
+    SELECT fetch_id, target_id, http_status, {EXTRACTED_AT}, city AS label,
+        nullif(city, '') AS city,
+        concat(digest[1:8], '-', digest[9:12], '-3', digest[14:16], '-8', digest[18:20], '-',
+            digest[21:]) AS id,
         {", ".join(f"{value} AS {name}" for name, (value, _) in _TRAFFIC_LEAVES.items())},
         [{{'latitude': {_LATITUDE}, 'longitude': {_LONGITUDE}}} FOR point IN points] AS vertices,
         {_first(_TRAFFIC_MISFITS)} AS misfit,
@@ -119,7 +128,8 @@ def csv_records(files: str) -> str:
     return f"""(
         WITH tokens AS (
             SELECT file_path, unnest(parts) AS token, generate_subscripts(parts, 1) AS position
-            FROM (SELECT file_path, regexp_extract_all(csv_text, '"([^"]|"")*"?|[^",\\r\\n]+|\\r\\n|[,\\r\\n]') AS parts
+            FROM (SELECT file_path,
+                regexp_extract_all(csv_text, '"([^"]|"")*"?|[^",\\r\\n]+|\\r\\n|[,\\r\\n]') AS parts
                   FROM {files})),
         marked AS (
             SELECT *, token IN (chr(10), chr(13) || chr(10)) AS ends_record,
@@ -127,13 +137,16 @@ def csv_records(files: str) -> str:
                 sum((token = ',')::INT) OVER so_far AS commas
             FROM tokens WINDOW so_far AS (PARTITION BY file_path ORDER BY position)),
         split AS (
-            SELECT file_path, record_no, commas, bool_or(token = ',') AS after_comma, nullif(string_agg(CASE
+            SELECT file_path, record_no, commas, bool_or(token = ',') AS after_comma,
+                nullif(string_agg(CASE
                 WHEN ends_record OR token = ',' THEN ''
-                WHEN token[1] = '"' THEN replace(regexp_extract(token, '"(([^"]|"")*)', 1), '""', '"')
+                WHEN token[1] = '"'
+                    THEN replace(regexp_extract(token, '"(([^"]|"")*)', 1), '""', '"')
                 ELSE token END, '' ORDER BY position), '') AS field
             FROM marked WHERE record_no > 0 GROUP BY ALL)
         SELECT file_path, record_no::INT AS record_no,
-            if(first(after_comma ORDER BY commas), [NULL], []) || list(field ORDER BY commas) AS fields
+            if(first(after_comma ORDER BY commas), [NULL], []) || list(field
+                ORDER BY commas) AS fields
         FROM split GROUP BY ALL)"""
 
 
@@ -147,7 +160,9 @@ def traffic_files(layout: Layout) -> str:
 def typed_records(files: str, layout: Layout) -> str:
     """The data records with their typed values, and whether each ``is_sound``."""
     numbered = list(enumerate(layout.domains.items(), start=1))
-    values = ", ".join(f"{fitted(f'fields[{n}]', domain)} AS {name}" for n, (name, domain) in numbered)
+    values = ", ".join(
+        f"{fitted(f'fields[{n}]', domain)} AS {name}" for n, (name, domain) in numbered
+    )
     fits = " AND ".join(f"(fields[{n}] IS NULL OR {name} IS NOT NULL)" for n, (name, _) in numbered)
     return f"""(
         SELECT *, len(fields) = {len(numbered)} AND {fits} AS is_sound
@@ -155,7 +170,8 @@ def typed_records(files: str, layout: Layout) -> str:
 
 
 def _label(city: str, kind: str) -> str:
-    return f"nullif({city}, '') || '_{kind}_' || strftime({clock(EXTRACTED_AT)}, '%Y%m%d_%H%M%S') || '_UTC.csv'"
+    second = f"strftime({clock(EXTRACTED_AT)}, '%Y%m%d_%H%M%S')"
+    return f"nullif({city}, '') || '_{kind}_' || {second} || '_UTC.csv'"
 
 
 def _after_csv(layout: Layout) -> str:
@@ -167,8 +183,10 @@ def _after_csv(layout: Layout) -> str:
 
 POLL_REQUEST_URLS = """
     WITH located AS (
-        SELECT *, CASE feed WHEN 'weather' THEN city WHEN 'traffic' THEN lat_lon_point END AS location,
-            replace(replace(replace(url_encode(nullif(location, '')), '%20', '+'), '%2A', '*'), '~', '%7E') AS encoded
+        SELECT *, CASE feed WHEN 'weather' THEN city WHEN 'traffic'
+            THEN lat_lon_point END AS location,
+            replace(replace(replace(url_encode(nullif(location, '')), '%20', '+'), '%2A', '*'), '~',
+                '%7E') AS encoded
         FROM poll_targets)
     SELECT target_id, feed,
         CASE feed
@@ -216,7 +234,8 @@ TRAFFIC_LANDING_LOAD = f"""
     SELECT file_path, {_TRAFFIC_COLUMNS},
         (SELECT count(*) FROM coords WHERE coords.pair = mains.pair) AS vertex_count
     FROM mains
-    WHERE is_sound AND id IS NOT NULL AND id NOT IN (FROM stored) AND pair IN (SELECT pair FROM coord_files)
+    WHERE is_sound AND id IS NOT NULL AND id NOT IN (FROM stored)
+        AND pair IN (SELECT pair FROM coord_files)
       AND NOT EXISTS (
         FROM coords WHERE coords.pair = mains.pair
          AND (NOT coords.is_sound OR (traffic_data_id != mains.id AND NOT has_stored_parent)))
@@ -226,22 +245,26 @@ TRAFFIC_LANDING_LOAD = f"""
 TRAFFIC_LOAD_RESTART = f"""
     WITH counted AS (
         SELECT {day(EXTRACTED_AT)} AS extraction_date, count(*) AS observations,
-            sum((SELECT count(*) FROM raw_coord_data WHERE traffic_data_id = id))::BIGINT AS vertices
+            sum((SELECT count(*) FROM raw_coord_data
+                WHERE traffic_data_id = id))::BIGINT AS vertices
         FROM raw_traffic_data GROUP BY 1)
     SELECT 'stopped' AS phase, * FROM counted WHERE extraction_date < DATE '2025-10-27'
     UNION ALL SELECT 'resumed', * FROM counted
 """
 
 WEATHER_CSV_EXPORT = f"""
-    SELECT {_label("city_name", "weather")} AS landing_label, {_after_csv(WEATHER)} FROM raw_weather_data
+    SELECT {_label("city_name", "weather")} AS landing_label, {_after_csv(WEATHER)}
+        FROM raw_weather_data
 """
 
 TRAFFIC_CSV_EXPORT = f"""
     SELECT {_after_csv(TRAFFIC)},
-        {_label("city", "main_traffic")} AS main_label, {_label("city", "coord_traffic")} AS coord_label,
+        {_label("city", "main_traffic")} AS main_label,
+            {_label("city", "coord_traffic")} AS coord_label,
         coalesce(vertex_count, 0) AS vertex_count, latitude_sum, longitude_sum
     FROM raw_traffic_data LEFT JOIN (
-        SELECT traffic_data_id, count(*) AS vertex_count, sum(latitude)::DECIMAL(21,8) AS latitude_sum,
+        SELECT traffic_data_id, count(*) AS vertex_count,
+            sum(latitude)::DECIMAL(21,8) AS latitude_sum,
             sum(longitude)::DECIMAL(21,8) AS longitude_sum
         FROM raw_coord_data GROUP BY 1) ON traffic_data_id = id
 """

@@ -92,7 +92,8 @@ def ingest(
     """Validate requests and store the outcome as one batch. Returns the batch's name.
 
     With a ``landing`` location, accepted rows go through CSV files in a new folder there, which is
-    removed once they are loaded and kept if the load fails. Without one they go straight to staging.
+    removed once they are loaded and kept if the load fails. Without one they go straight to
+    staging.
     """
     # The payloads of accepted requests are by far the widest column, and no longer needed.
     refused_payload = F.expr("if(reason IS NULL, NULL, payload)")

@@ -83,7 +83,9 @@ def load_traffic_files(files: DataFrame, staging: Staging, archive: DataFrame |
         landed_files = judged.selectExpr("inline(files)", "refusal")
         return staging.append(
             {
-                STAGED_TRAFFIC: loadable.selectExpr("observation.*", "files[0].file_path AS file_path"),
+                STAGED_TRAFFIC: loadable.selectExpr(
+                    "observation.*", "files[0].file_path AS file_path"
+                ),
                 STAGED_VERTICES: _vertex_rows(loadable),
                 TRAFFIC_FILES: _ledger(landed_files),
             }
@@ -101,7 +103,7 @@ def _refusal(reason: str, detail: Column | str | None = None) -> Column:
 
 
 def _check(files: DataFrame, layout: Layout) -> DataFrame:
-    """Each file with its ``typed_rows`` and, if it has a fault, the first one as its ``refusal``."""
+    """Each file with its ``typed_rows``, and its first fault, if any, as its ``refusal``."""
     first_fault = F.expr("""named_struct(
         'reason', faults[0].reason,
         'detail', concat('record ', faults[0].record_no, ', column ', faults[0].column_name))""")
@@ -121,8 +123,10 @@ def _ledger(files: DataFrame) -> DataFrame:
 
 
 def _pair_up(files: DataFrame) -> DataFrame:
-    """One row per pair or lone file, judged on everything but keys. ``files`` lists the main first."""
-    files = files.withColumns({"pair": pair_name("file_path"), "kind": traffic_file_kind("file_path")})
+    """One row per pair or lone file, judged on all but keys. ``files`` lists the main first."""
+    files = files.withColumns(
+        {"pair": pair_name("file_path"), "kind": traffic_file_kind("file_path")}
+    )
     is_coord = F.col("kind") == VERTICES.file_kind
 
     def side(name: str, checked: DataFrame) -> DataFrame:
@@ -157,11 +161,11 @@ def _check_keys(pairs: DataFrame, stored: DataFrame) -> DataFrame:
 
     All the ids that a pair mentions are looked up at once, so the stored ids are scanned only once.
     """
-    mentions = pairs.selectExpr(
+    mentions = pairs.withColumn("id", F.col("observation.id")).selectExpr(
         "pair",
         "files[0].file_path AS main_path",
-        "observation.id",
-        "explode(array_union(array(observation.id), array_compact(vertices.traffic_data_id))) AS parent",
+        "id",
+        "explode(array_union(array(id), array_compact(vertices.traffic_data_id))) AS parent",
     )
     known = stored.selectExpr("lower(id) AS parent", PARTITION_DAY, "true AS is_stored")
     looked_up = (
@@ -169,8 +173,12 @@ def _check_keys(pairs: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy("pair", "main_path", "id")
         .agg(
             F.expr("min(parent) FILTER (WHERE parent = id AND is_stored)").alias("taken"),
-            F.expr("min(parent) FILTER (WHERE parent != id AND is_stored IS NULL)").alias("unknown"),
-            F.expr(f"collect_list(if(is_stored, struct(parent, {PARTITION_DAY}), NULL))").alias("parents"),
+            F.expr(
+                "min(parent) FILTER (WHERE parent != id AND is_stored IS NULL)"
+            ).alias("unknown"),
+            F.expr(
+                f"collect_list(if(is_stored, struct(parent, {PARTITION_DAY}), NULL))"
+            ).alias("parents"),
         )
     )
     winners = (
@@ -192,7 +200,9 @@ def _check_keys(pairs: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _vertex_rows(pairs: DataFrame) -> DataFrame:
     """Vertices are filed under their observation's day, so that a day's rollup finds them all."""
-    stored_day = f"get(filter(parents, stored -> stored.parent = traffic_data_id), 0).{PARTITION_DAY}"
+    stored_day = (
+        f"get(filter(parents, stored -> stored.parent = traffic_data_id), 0).{PARTITION_DAY}"
+    )
     day = F.when(
         F.expr("traffic_data_id = observation.id"), utc_date(f"observation.{EXTRACTED_AT}")
     ).otherwise(F.expr(stored_day))

@@ -38,7 +38,9 @@ def weather_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the logged traffic answers and return each staged vertex with its observation."""
     staging = _ingested(spark, data_dir, hourly.TRAFFIC_FEED)
-    vertices = staging.read(STAGED_VERTICES).selectExpr("traffic_data_id AS id", "latitude", "longitude")
+    vertices = staging.read(STAGED_VERTICES).selectExpr(
+        "traffic_data_id AS id", "latitude", "longitude"
+    )
     return (
         staging.read(STAGED_TRAFFIC)
         .join(vertices, "id")
@@ -65,25 +67,31 @@ def traffic_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed weather files into empty staging and return the rows with their file."""
     staging = scratch_path(spark, "staging")
-    landing_loads.run_weather_landing_load(spark, tables.table_path(data_dir, "weather_landing"), staging)
+    landing_loads.run_weather_landing_load(
+        spark, tables.table_path(data_dir, "weather_landing"), staging
+    )
     return Staging(spark, staging).read(STAGED_WEATHER).select("file_path", *WEATHER.columns)
 
 
 def _loaded_traffic_landing(spark: SparkSession, data_dir: str) -> Staging:
     staging = scratch_path(spark, "staging")
     landing = tables.table_path(data_dir, "traffic_landing")
-    landing_loads.run_traffic_landing_load(spark, landing, staging, tables.read_traffic(spark, data_dir))
+    landing_loads.run_traffic_landing_load(
+        spark, landing, staging, tables.read_traffic(spark, data_dir)
+    )
     return Staging(spark, staging)
 
 
 def traffic_landing_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed traffic pairs and return the files that were kept back, with the reason."""
-    outcomes = landing_loads.file_outcomes(_loaded_traffic_landing(spark, data_dir), landing_loads.TRAFFIC_FILES)
+    outcomes = landing_loads.file_outcomes(
+        _loaded_traffic_landing(spark, data_dir), landing_loads.TRAFFIC_FILES
+    )
     return outcomes.where("status = 'refused'").select("file_path", "reason", "detail")
 
 
 def traffic_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed traffic pairs beside the stored history and return one row per loaded pair."""
+    """Load the landed traffic pairs beside the stored history and return the loaded ones."""
     staging = _loaded_traffic_landing(spark, data_dir)
     pair = pair_name("file_path").alias("pair")
     return (
@@ -104,7 +112,9 @@ def traffic_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     vertices = tables.read_vertices(spark, data_dir)
     earlier, later = (
         (observations, vertices.join(observations, F.expr("traffic_data_id = id"), "left_semi"))
-        for observations in split_at(tables.read_traffic(spark, data_dir), EXTRACTED_AT, SECOND_BATCH_FROM)
+        for observations in split_at(
+            tables.read_traffic(spark, data_dir), EXTRACTED_AT, SECOND_BATCH_FROM
+        )
     )
 
     def seen_in(phase: str) -> DataFrame:
@@ -122,11 +132,13 @@ def traffic_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export staged weather as CSV and return it as read back, with its landing labels."""
-    return exports.export_weather(tables.read_weather(spark, data_dir), scratch_path(spark, "export"))
+    return exports.export_weather(
+        tables.read_weather(spark, data_dir), scratch_path(spark, "export")
+    )
 
 
 def traffic_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export staged traffic as two CSV sets and return the observations with their vertex totals."""
+    """Export staged traffic as two CSV sets and return the observations with vertex totals."""
     return exports.export_traffic(
         tables.read_traffic(spark, data_dir),
         tables.read_vertices(spark, data_dir),

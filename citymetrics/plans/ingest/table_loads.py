@@ -29,7 +29,9 @@ def adopt_traffic_history(observations: DataFrame, vertices: DataFrame, staging:
     staging.append(_traffic_tables(observations, vertices, staging), "traffic-history")
 
 
-def append_traffic(observations: DataFrame, vertices: DataFrame, staging: Staging, batch: str) -> None:
+def append_traffic(
+    observations: DataFrame, vertices: DataFrame, staging: Staging, batch: str
+) -> None:
     """Store observations and vertices as one unit. A batch that is already stored is skipped."""
     if batch not in staging.batches():
         staging.append(checked_traffic_batch(observations, vertices, staging), batch)
@@ -71,8 +73,10 @@ def _traffic_tables(
 
 
 def staged_traffic_counts(staging: Staging) -> DataFrame:
-    """Per extraction date, the observations that a reader sees now and how many vertices they have."""
-    vertex_counts = staging.read(STAGED_VERTICES).groupBy(F.col("traffic_data_id").alias("id")).count()
+    """Per extraction date, how many observations a reader sees now, and their vertices."""
+    vertex_counts = (
+        staging.read(STAGED_VERTICES).groupBy(F.col("traffic_data_id").alias("id")).count()
+    )
     return (
         staging.read(STAGED_TRAFFIC)
         .join(vertex_counts, "id", "left")

@@ -27,9 +27,13 @@ def city_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road's forecast speed at its next poll, beside the actual one."""
-    return traffic.forecast_speeds(*read_roads(spark, data_dir), read_weather(spark, data_dir), TRAIN_BEFORE)
+    return traffic.forecast_speeds(
+        *read_roads(spark, data_dir), read_weather(spark, data_dir), TRAIN_BEFORE
+    )
 
 
 def road_closure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each road is closed at its next poll, beside whether it was."""
-    return traffic.closure_risks(*read_roads(spark, data_dir), read_weather(spark, data_dir), TRAIN_BEFORE)
+    return traffic.closure_risks(
+        *read_roads(spark, data_dir), read_weather(spark, data_dir), TRAIN_BEFORE
+    )

@@ -27,7 +27,9 @@ _WEATHER_SHARES = [f"{kind.lower()}_share" for kind in _HINDRANCES]
 _HIGHEST_RATIO = 1.2
 
 
-def _with_last_hour(examples: DataFrame, rows: DataFrame, keys: list[str], **measures: Column) -> DataFrame:
+def _with_last_hour(
+    examples: DataFrame, rows: DataFrame, keys: list[str], **measures: Column
+) -> DataFrame:
     """Add the means of ``measures`` over the latest hour of ``rows`` that each example may know."""
     first_known_in = period_number(shift(EXTRACTED_AT, LEAD_TIME), HOUR) + 1
     summaries = (
@@ -59,10 +61,14 @@ def _examples(observations: DataFrame, vertices: DataFrame, weather: DataFrame)
         "placed-polls",
     )
     slowdown, closed = F.col("slowdown"), F.col("roadclosure")
-    hindrances = {name: F.col("weather_main") == kind for name, kind in zip(_WEATHER_SHARES, _HINDRANCES)}
+    hindrances = {
+        name: F.col("weather_main") == kind for name, kind in zip(_WEATHER_SHARES, _HINDRANCES)
+    }
     road = ["rough_latitude", "rough_longitude", "freeflowspeed"]
     polled_cities = polls.select("city").distinct()
-    sky = attach(weather.withColumnRenamed("city_name", "city"), polled_cities, ["city"], "left_semi")
+    sky = attach(
+        weather.withColumnRenamed("city_name", "city"), polled_cities, ["city"], "left_semi"
+    )
     return materialize(
         polls.withColumn("hour", period_number(EXTRACTED_AT, HOUR))
         .transform(_with_last_hour, polls, road, road_slowdown=slowdown, road_closed=closed)
@@ -89,7 +95,12 @@ def forecast_speeds(
         for situation in situations
         for wave in ["1", *daily_waves("solar_days", harmonics=5)]
     ]
-    features = [*rush_hours, "road_slowdown", "if(road_slowdown IS NULL, city_slowdown, 0)", *_WEATHER_SHARES]
+    features = [
+        *rush_hours,
+        "road_slowdown",
+        "if(road_slowdown IS NULL, city_slowdown, 0)",
+        *_WEATHER_SHARES,
+    ]
     examples = _examples(observations, vertices, weather).where(has_all("slowdown"))
     training, unseen = split_at(examples, EXTRACTED_AT, train_before)
     ratio = F.greatest(1 - fit_value(training, features, "slowdown"), F.lit(0.0))

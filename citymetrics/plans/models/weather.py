@@ -27,7 +27,7 @@ _DAYS_REMEMBERED = 7
 
 
 def _temperature_steps(weather: DataFrame) -> DataFrame:
-    """One example per bucket that directly follows another, with features from earlier ones only."""
+    """One example per bucket that directly follows another, described by earlier ones only."""
     # Holding a reading between its own minimum and maximum takes out spikes and kelvin values.
     plausible = F.expr("double(greatest(least(temperature, temp_max), temp_min))")
     buckets = (
@@ -58,12 +58,15 @@ def _temperature_steps(weather: DataFrame) -> DataFrame:
         .where(has_all("previous_level"))
         .withColumn("change", F.expr("level - previous_level"))
         .withColumn("usual_change", F.avg("change").over(same_slot.rangeBetween(*past_week)))
-        .withColumn("last_surprise", F.avg(F.expr("change - usual_change")).over(in_time.rangeBetween(-1, -1)))
+        .withColumn(
+            "last_surprise",
+            F.avg(F.expr("change - usual_change")).over(in_time.rangeBetween(-1, -1)),
+        )
     )
 
 
 def forecast_temperatures(weather: DataFrame, train_before: datetime) -> DataFrame:
-    """Forecast each city's mean temperature one bucket ahead, for the buckets from ``train_before``.
+    """Forecast each city's mean temperature one bucket ahead, from ``train_before`` on.
 
     The model predicts the change since the previous bucket from the position of the sun and from
     how the city changed at the same time on recent days.
@@ -83,7 +86,7 @@ def forecast_temperatures(weather: DataFrame, train_before: datetime) -> DataFra
 
 
 def fill_gusts(weather: DataFrame, train_before: datetime) -> DataFrame:
-    """Estimate every row's gust from its wind speed and kind of weather, and fill the missing ones."""
+    """Estimate every row's gust from its wind speed and kind of weather, and fill the gaps."""
     kinds = [f"int(weather_main = '{kind}')" for kind in WEATHER_KINDS]
     features = ["wind_speed", *kinds, *[f"{kind} * double(wind_speed)" for kind in kinds]]
     rows = weather.where(has_all("wind_speed", OBSERVED_AT))

@@ -14,6 +14,7 @@ from citymetrics.operators.components import connected_components
 from citymetrics.operators.integrity import has_all
 from citymetrics.operators.spreading import attach
 from citymetrics.schemas import EXTRACTED_AT, OBSERVED_AT
+from citymetrics.sources.scratch import materialize
 
 WET_CONDITIONS = ["Rain", "Snow", "Storm"]
 
@@ -111,13 +112,18 @@ def _touching(cells: DataFrame) -> DataFrame:
 
 def wet_systems(weather: DataFrame, cells_per_degree: int = 4) -> DataFrame:
     """Areas of rain, snow and storm, followed across adjacent grid cells and consecutive hours."""
-    wet = weather.where(has_all("lat", "lon", OBSERVED_AT) & F.col("weather_main").isin(WET_CONDITIONS))
+    wet = weather.where(
+        has_all("lat", "lon", OBSERVED_AT) & F.col("weather_main").isin(WET_CONDITIONS)
+    )
     cells = wet.select(
         period_number(OBSERVED_AT, HOUR).alias("hour"),
         F.floor(F.col("lat") * cells_per_degree).cast("long").alias("lat_cell"),
         F.floor(F.col("lon") * cells_per_degree).cast("long").alias("lon_cell"),
     )
-    axes = [f"bigint(split_part(node, ' ', {part})) AS {axis}" for part, axis in enumerate(_CELL, start=1)]
+    axes = [
+        f"bigint(split_part(node, ' ', {part})) AS {axis}"
+        for part, axis in enumerate(_CELL, start=1)
+    ]
     links = _touching(materialize(cells.distinct(), "wet-cells"))
     members = connected_components(links).selectExpr("component", *axes)
     return (

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citymetrics.functions.geo import degrees_text, great_circle_km, point_from_text, point_text, z_order
+from citymetrics.functions.geo import (
+    degrees_text,
+    great_circle_km,
+    point_from_text,
+    point_text,
+    z_order,
+)
 from citymetrics.functions.roads import is_open
 from citymetrics.operators.integrity import has_all
 from citymetrics.operators.ranking import first_per_group
@@ -37,7 +43,9 @@ def distinct_shapes(requests: DataFrame) -> DataFrame:
     legs = F.zip_with(
         F.expr("slice(vertices, 1, size(vertices) - 1)"),
         F.expr("slice(vertices, 2, size(vertices))"),
-        lambda start, end: great_circle_km(start.latitude, start.longitude, end.latitude, end.longitude),
+        lambda start, end: great_circle_km(
+            start.latitude, start.longitude, end.latitude, end.longitude
+        ),
     )
     point = point_text(degrees_text("vertex.latitude"), degrees_text("vertex.longitude"))
     return (
@@ -98,6 +106,9 @@ def drive_times_from_hubs(requests: DataFrame, roads_per_region: int = 200_000)
     exits = roads.groupBy("graph", "source", "latitude", "longitude").count()
     hubs = first_per_group(exits, ["graph"], [F.desc("count"), "latitude", "longitude"])
     times = shortest_paths(
-        roads, hubs.withColumnRenamed("source", "node"), z_order("latitude", "longitude"), roads_per_region
+        roads,
+        hubs.withColumnRenamed("source", "node"),
+        z_order("latitude", "longitude"),
+        roads_per_region,
     )
     return times.selectExpr("graph AS city", *point_from_text("node"), "cost AS travel_seconds")

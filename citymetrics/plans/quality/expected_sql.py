@@ -25,7 +25,8 @@ def _misfits(feed: str, files: str, layout: Layout) -> str:
     return f"""
         SELECT * EXCLUDE (fits) FROM (
             SELECT '{feed}' AS feed, file_path, record_no,
-                unnest(if(len(fields) = {len(layout.columns)}, [{checks}], [{wrong_width}]), recursive := true)
+                unnest(if(len(fields) = {len(layout.columns)}, [{checks}], [{wrong_width}]),
+                    recursive := true)
             FROM {csv_records(files)})
         WHERE NOT fits
     """
@@ -37,7 +38,9 @@ LANDING_DOMAIN_VIOLATIONS = f"""
     UNION ALL {_misfits("traffic", traffic_files(VERTICES), VERTICES)}
 """
 
-_LANDED_IDS = f"(SELECT file_path, record_no, lower(fields[1]) AS id FROM {csv_records(traffic_files(TRAFFIC))})"
+_LANDED_IDS = f"""(
+    SELECT file_path, record_no, lower(fields[1]) AS id
+    FROM {csv_records(traffic_files(TRAFFIC))})"""
 
 TRAFFIC_KEY_VIOLATIONS = f"""
     SELECT file_path, record_no, id,
@@ -53,7 +56,8 @@ ORPHAN_VERTICES = f"""
     SELECT file_path, lower(fields[4]) AS traffic_data_id, count(*) AS vertices
     FROM {csv_records(traffic_files(VERTICES))}
     WHERE len(fields) = 4 AND fields[4] IS NOT NULL AND lower(fields[4]) NOT IN (
-        SELECT lower(id) FROM raw_traffic_data UNION SELECT id FROM {_LANDED_IDS} WHERE id IS NOT NULL)
+        SELECT lower(id) FROM raw_traffic_data UNION SELECT id FROM {_LANDED_IDS}
+            WHERE id IS NOT NULL)
     GROUP BY ALL
 """
 
@@ -84,7 +88,8 @@ PAYLOAD_SCHEMA_DRIFT = f"""
         CASE WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
              WHEN json_type(node) = 'VARCHAR' THEN 'string'
              ELSE coalesce(lower(json_type(node)), 'null') END AS json_type,
-        count(DISTINCT fetch_id) AS requests, min({EXTRACTED_AT}) AS first_seen, max({EXTRACTED_AT}) AS last_seen
+        count(DISTINCT fetch_id) AS requests, min({EXTRACTED_AT}) AS first_seen,
+            max({EXTRACTED_AT}) AS last_seen
     FROM nodes WHERE path != '' GROUP BY 1, 2, 3
 """
 
@@ -96,7 +101,8 @@ STAGING_ROW_ACCOUNTING = f"""
         FROM raw_weather_data
         UNION ALL
         SELECT 'raw_traffic_data', {EXTRACTED_AT},
-            CASE WHEN {EXTRACTED_AT} IS NULL THEN 'no_time' WHEN city IS NULL OR frc IS NULL THEN 'no_key'
+            CASE WHEN {EXTRACTED_AT} IS NULL THEN 'no_time' WHEN city IS NULL OR frc IS NULL
+                THEN 'no_key'
                  WHEN NOT EXISTS (FROM raw_coord_data WHERE traffic_data_id = id) THEN 'no_vertices'
                  WHEN (SELECT count(latitude) * count(longitude) FROM raw_coord_data
                        WHERE traffic_data_id = id) = 0 THEN 'no_position'
@@ -105,7 +111,8 @@ STAGING_ROW_ACCOUNTING = f"""
         UNION ALL
         SELECT 'raw_coord_data', vertex.{EXTRACTED_AT},
             CASE WHEN traffic_data_id IS NULL THEN 'no_parent' WHEN id IS NULL THEN 'orphan'
-                 WHEN vertex.{EXTRACTED_AT} IS DISTINCT FROM parent.{EXTRACTED_AT} THEN 'time_mismatch'
+                 WHEN vertex.{EXTRACTED_AT} IS DISTINCT FROM parent.{EXTRACTED_AT}
+                     THEN 'time_mismatch'
                  ELSE 'usable' END
         FROM raw_coord_data vertex LEFT JOIN raw_traffic_data parent ON traffic_data_id = id)
     GROUP BY ALL
@@ -138,7 +145,8 @@ WEATHER_POLL_GAPS = f"""
 
 OBSERVATION_LAG_PROFILE = f"""
     SELECT country, {day(EXTRACTED_AT)} AS extraction_date, count(*) AS row_count,
-        {percentile("lag", 50)} AS median_lag, {percentile("lag", 99)} AS p99_lag, max(lag) AS max_lag,
+        {percentile("lag", 50)} AS median_lag, {percentile("lag", 99)} AS p99_lag,
+            max(lag) AS max_lag,
         count(*) FILTER ({day(OBSERVED_AT)} < {day(EXTRACTED_AT)}) AS earlier_day_rows,
         count(*) FILTER (lag < 0) AS ahead_rows
     FROM (SELECT *, date_diff('second', date_trunc('second', {clock(OBSERVED_AT)}),
@@ -156,7 +164,8 @@ CITY_NAME_HISTORY = f"""
             lag([country, city_name]) OVER (PARTITION BY city_id ORDER BY time) AS renamed
         FROM names),
     versions AS (
-        SELECT *, (sum(renamed::INT) OVER (PARTITION BY city_id ORDER BY time))::INT AS version_no FROM marked)
+        SELECT *, (sum(renamed::INT) OVER (PARTITION BY city_id ORDER BY time))::INT AS version_no
+            FROM marked)
     SELECT city_id, version_no, country, city_name, min(time) AS valid_from,
         lead(min(time)) OVER (PARTITION BY city_id ORDER BY version_no) AS valid_to,
         count(*) AS observation_times
@@ -181,12 +190,14 @@ TEMPERATURE_SPIKES = f"""
 
 NEIGHBOUR_TEMPERATURE_CHECK = f"""
     WITH days AS (
-        SELECT city_id, lat, lon, {day(OBSERVED_AT)} AS record_date, {cut_mean("temperature", 1)} AS avg_temp
+        SELECT city_id, lat, lon, {day(OBSERVED_AT)} AS record_date,
+            {cut_mean("temperature", 1)} AS avg_temp
         FROM raw_weather_data
         WHERE city_id IS NOT NULL AND record_date IS NOT NULL AND temperature IS NOT NULL
           AND abs(lat) <= 90 AND abs(lon) <= 180
         GROUP BY 1, 2, 3, 4)
-    SELECT own.*, count(other.city_id) AS neighbours, {percentile("other.avg_temp", 50)} AS neighbour_median,
+    SELECT own.*, count(other.city_id) AS neighbours,
+        {percentile("other.avg_temp", 50)} AS neighbour_median,
         (own.avg_temp - neighbour_median)::DECIMAL(19,1) AS deviation
     FROM days own LEFT JOIN days other
       ON own.record_date = other.record_date AND own.city_id != other.city_id

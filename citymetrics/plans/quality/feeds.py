@@ -45,7 +45,11 @@ def run_outcomes(targets: DataFrame, requests: DataFrame) -> DataFrame:
         F.max("last_success").alias("last_success"),
     )
     return targets.join(per_poller, "target_id", "left").select(
-        "target_id", "feed", "city", *[F.zeroifnull(name).alias(name) for name in counts], "last_success"
+        "target_id",
+        "feed",
+        "city",
+        *[F.zeroifnull(name).alias(name) for name in counts],
+        "last_success",
     )
 
 
@@ -63,7 +67,9 @@ def _fields_of(outline: str) -> Iterator[tuple[str, str]]:
 
 
 def _distinct_fields(outlines: pa.Array) -> pa.Array:
-    return pa.array([sorted(set(_fields_of(text or "null"))) for text in outlines.to_pylist()], _FIELDS)
+    return pa.array(
+        [sorted(set(_fields_of(text or "null"))) for text in outlines.to_pylist()], _FIELDS
+    )
 
 
 def field_inventory(requests_by_feed: Mapping[str, DataFrame]) -> DataFrame:

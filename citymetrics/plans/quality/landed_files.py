@@ -41,7 +41,9 @@ def misfit_values(weather_files: DataFrame, traffic_files: DataFrame) -> DataFra
     ]
     # A plain ``inline`` would make Spark add a filter that parses every file a second time.
     faults = [
-        parse_files(files, layout).select(F.lit(feed).alias("feed"), "file_path", F.inline_outer("faults"))
+        parse_files(files, layout).select(
+            F.lit(feed).alias("feed"), "file_path", F.inline_outer("faults")
+        )
         for feed, files, layout in kinds
     ]
     return reduce(DataFrame.union, faults).where("reason IS NOT NULL")

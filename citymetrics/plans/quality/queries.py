@@ -34,7 +34,9 @@ def orphan_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each poller's hourly runs ended."""
-    requests = read_requests(spark, data_dir, "weather").union(read_requests(spark, data_dir, "traffic"))
+    requests = read_requests(spark, data_dir, "weather").union(
+        read_requests(spark, data_dir, "traffic")
+    )
     return feeds.run_outcomes(read_targets(spark, data_dir), requests)
 
 

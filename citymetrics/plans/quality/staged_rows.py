@@ -36,8 +36,12 @@ def row_accounting(weather: DataFrame, observations: DataFrame, vertices: DataFr
     )
     parents = observations.selectExpr("id", f"{EXTRACTED_AT} AS parent_time", "true AS has_parent")
 
-    def account(table: str, rows: DataFrame, copies: Column, faults: dict[str, Column]) -> DataFrame:
-        status = F.coalesce(*[F.when(applies, name) for name, applies in faults.items()], F.lit("usable"))
+    def account(
+        table: str, rows: DataFrame, copies: Column, faults: dict[str, Column]
+    ) -> DataFrame:
+        status = F.coalesce(
+            *[F.when(applies, name) for name, applies in faults.items()], F.lit("usable")
+        )
         return rows.select(
             F.lit(table).alias("source_table"),
             utc_date(EXTRACTED_AT).alias("extraction_date"),
@@ -119,7 +123,9 @@ def poll_gaps(weather: DataFrame) -> DataFrame:
             F.lead("hour").over(Window.partitionBy(*CITY).orderBy("hour")).alias("gap_end"),
         )
         .where("gap_end > gap_start")
-        .withColumn("missing_hours", period_number("gap_end", HOUR) - period_number("gap_start", HOUR))
+        .withColumn(
+            "missing_hours", period_number("gap_end", HOUR) - period_number("gap_start", HOUR)
+        )
     )
 
 

@@ -21,17 +21,23 @@ def spikes(
     """The readings that lie far from their city's daily median.
 
     Far means more than ``min_degrees``, and more than ``min_deviations`` times the day's median
-    absolute deviation. Unlike a mean and a standard deviation, neither is moved by the spike itself.
+    absolute deviation. Unlike a mean and a standard deviation, neither is moved by the spike
+    itself.
     """
     readings = in_buckets(weather, DAY).where(has_all("temperature"))
     # A day whose whole range is narrower than a spike needs no medians, and most days are such.
     wide_days = (
         readings.groupBy(*FACT_KEY)
-        .agg(F.count("*").alias("readings"), F.expr("max(temperature) - min(temperature)").alias("span"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.expr("max(temperature) - min(temperature)").alias("span"),
+        )
         .where((F.col("readings") >= min_readings) & (F.col("span") > min_degrees))
     )
     values = materialize(
-        attach(readings, wide_days, FACT_KEY, "left_semi").groupBy(*FACT_KEY, "temperature").count(),
+        attach(readings, wide_days, FACT_KEY, "left_semi")
+        .groupBy(*FACT_KEY, "temperature")
+        .count(),
         "day-temperatures",
     )
 
@@ -41,11 +47,15 @@ def spikes(
         )
         return attach(rows, medians.drop("readings"), FACT_KEY)
 
-    deviations = materialize(with_median(values, "temperature", "median_temp"), "day-medians").selectExpr(
-        "*", "temperature - median_temp AS deviation", "abs(temperature - median_temp) AS distance"
+    deviations = (
+        materialize(with_median(values, "temperature", "median_temp"), "day-medians")
+        .withColumn("deviation", F.expr("temperature - median_temp"))
+        .withColumn("distance", F.abs("deviation"))
     )
     limit = F.greatest(F.lit(min_degrees), F.col("median_deviation") * min_deviations)
-    spike_values = with_median(deviations, "distance", "median_deviation").where(F.col("distance") > limit)
+    spike_values = with_median(deviations, "distance", "median_deviation").where(
+        F.col("distance") > limit
+    )
     return attach(readings, materialize(spike_values, "spikes"), [*FACT_KEY, "temperature"]).select(
         *CITY, OBSERVED_AT, "temperature", "median_temp", "deviation", "median_deviation"
     )

@@ -22,7 +22,10 @@ def description_votes(weather: DataFrame) -> DataFrame:
     """Every observed row with its description's count in its bucket, and whether that one wins."""
     ballot = [*FACT_KEY, "weather_description"]
     rows = weather.where(has_all(OBSERVED_AT)).select(
-        *CITY, floor_time(OBSERVED_AT, THREE_HOURS).alias("record_date"), OBSERVED_AT, "weather_description"
+        *CITY,
+        floor_time(OBSERVED_AT, THREE_HOURS).alias("record_date"),
+        OBSERVED_AT,
+        "weather_description",
     )
     standings = Window.partitionBy(*FACT_KEY).orderBy(
         F.desc("desc_count"), F.asc_nulls_last("weather_description")
@@ -48,7 +51,9 @@ def description_transitions(weather: DataFrame) -> DataFrame:
         "country",
         F.col("maj_weather_description").alias("from_description"),
         F.lead("maj_weather_description").over(in_time).alias("to_description"),
-        (F.lead("record_date").over(in_time) == shift("record_date", THREE_HOURS)).alias("adjacent"),
+        (
+            F.lead("record_date").over(in_time) == shift("record_date", THREE_HOURS)
+        ).alias("adjacent"),
     )
     from_same = F.sum("transitions").over(Window.partitionBy("country", "from_description"))
     return (
@@ -60,9 +65,11 @@ def description_transitions(weather: DataFrame) -> DataFrame:
 
 
 def wind_by_direction(weather: DataFrame) -> DataFrame:
-    """Per city, how often and how hard the wind blows from each of eight directions, or not at all."""
+    """Per city, how often it is calm, and how often and how hard each of eight winds blows."""
     nearest_point = F.get(F.lit(COMPASS_POINTS), F.expr("int((wind_deg + 22) div 45 % 8)"))
-    sector = F.when(F.col("wind_speed") < CALM_BELOW_METRES_PER_SECOND, "calm").otherwise(nearest_point)
+    sector = (
+        F.when(F.col("wind_speed") < CALM_BELOW_METRES_PER_SECOND, "calm").otherwise(nearest_point)
+    )
     share = F.col("readings") / F.sum("readings").over(Window.partitionBy(*CITY))
     return (
         weather.where(has_all(*CITY))
@@ -73,5 +80,7 @@ def wind_by_direction(weather: DataFrame) -> DataFrame:
             truncated_mean("wind_speed", 2).alias("avg_wind_speed"),
             F.max("wind_gust").alias("max_gust"),
         )
-        .select(*CITY, "sector", "readings", share.alias("reading_share"), "avg_wind_speed", "max_gust")
+        .select(
+            *CITY, "sector", "readings", share.alias("reading_share"), "avg_wind_speed", "max_gust"
+        )
     )

@@ -50,7 +50,9 @@ def downsampled_series(weather: DataFrame, observations: DataFrame, hours: int =
         temperatures.union(speeds)
         .toDF("series", "country", "city", "time", "value")
         .where(has_all("time", "value"))
-        .groupBy("series", "country", "city", floor_time("time", hours * HOUR).alias("period_start"))
+        .groupBy(
+            "series", "country", "city", floor_time("time", hours * HOUR).alias("period_start")
+        )
         .agg(
             F.count("*").alias("points"),
             F.expr("min(struct(time, value)).value").alias("open_value"),
@@ -71,4 +73,6 @@ def sample_per_city(observations: DataFrame, size: int = 100, seed: int = 42) ->
     drawn = top_per_group(observations.select(*columns), ["city"], lottery, size, "draw_no")
     strata = observations.groupBy("city").agg(F.count("*").alias("city_rows"))
     weight = F.col("city_rows") / F.least("city_rows", F.lit(size))
-    return attach(drawn, strata, ["city"]).select(*columns, "city_rows", weight.alias("sample_weight"))
+    return attach(drawn, strata, ["city"]).select(
+        *columns, "city_rows", weight.alias("sample_weight")
+    )

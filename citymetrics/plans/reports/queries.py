@@ -33,7 +33,9 @@ def traffic_dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_series_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both dashboards' series at chartable size, with each 6-hour period's ends and peaks."""
-    return dashboards.downsampled_series(read_weather(spark, data_dir), read_traffic(spark, data_dir))
+    return dashboards.downsampled_series(
+        read_weather(spark, data_dir), read_traffic(spark, data_dir)
+    )
 
 
 def dashboard_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +135,9 @@ def visibility_speed_regression(spark: SparkSession, data_dir: str) -> DataFrame
 
 def segment_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road position's nearest weather location within 100 km."""
-    return weather_and_traffic.nearest_stations(read_vertices(spark, data_dir), read_weather(spark, data_dir))
+    return weather_and_traffic.nearest_stations(
+        read_vertices(spark, data_dir), read_weather(spark, data_dir)
+    )
 
 
 def approx_travel_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +148,7 @@ def approx_travel_time_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct places and observations per country, by day and overall, from stored daily sketches."""
+    """Distinct places and observations per country, by day and overall, from daily sketches."""
     warehouse = scratch_path(spark, "warehouse")
     stored = sketches.store_observation_sketches(read_weather(spark, data_dir), warehouse)
     return sketches.distinct_counts(stored)

@@ -22,7 +22,12 @@ def weekly_profile(observations: DataFrame) -> DataFrame:
     return (
         observations.where(has_all("city", "frc", EXTRACTED_AT, "currentspeed") & is_open())
         .where("freeflowspeed > 0")
-        .groupBy("city", "frc", day_of_week.alias("day_of_week"), utc_hour(EXTRACTED_AT).alias("hour_of_day"))
+        .groupBy(
+            "city",
+            "frc",
+            day_of_week.alias("day_of_week"),
+            utc_hour(EXTRACTED_AT).alias("hour_of_day"),
+        )
         .agg(
             F.count("*").alias("observations"),
             truncated_mean("currentspeed", 1).alias("avg_speed"),
@@ -72,7 +77,9 @@ def reliability(observations: DataFrame, vertices: DataFrame) -> DataFrame:
     """Per segment, the usual and the bad-day travel time, and the buffer that covers the gap."""
     trips = on_segments(observations.where(is_open()).where("currenttraveltime > 0"), vertices)
     percents = {"median_traveltime": 50, "p95_traveltime": 95}
-    times = exact_quantiles(trips, SEGMENT, "currenttraveltime", percents, count="observations", bin_width=10)
+    times = exact_quantiles(
+        trips, SEGMENT, "currenttraveltime", percents, count="observations", bin_width=10
+    )
     buffer_index = F.expr("double(p95_traveltime - median_traveltime) / double(median_traveltime)")
     return times.withColumn("buffer_index", buffer_index)
 
@@ -95,7 +102,9 @@ def incidents(
         ),
         "segment-speeds",
     )
-    usual = exact_quantiles(moving, slot, "currentspeed", {"usual_speed": 50}, count="peers", bin_width=5)
+    usual = exact_quantiles(
+        moving, slot, "currentspeed", {"usual_speed": 50}, count="peers", bin_width=5
+    )
     return (
         attach(moving, usual.where(F.col("peers") >= min_peers), slot)
         .where(F.col("currentspeed") * 100 < F.col("usual_speed") * below_percent)
@@ -103,7 +112,9 @@ def incidents(
     )
 
 
-def congestion_grid(observations: DataFrame, vertices: DataFrame, cells_per_degree: int = 100) -> DataFrame:
+def congestion_grid(
+    observations: DataFrame, vertices: DataFrame, cells_per_degree: int = 100
+) -> DataFrame:
     """A daily heat map. An observation counts once in every cell that holds one of its vertices."""
     cells = (
         vertices.where(has_all("latitude", "longitude"))

@@ -51,7 +51,9 @@ def weekly_levels(weather: DataFrame) -> DataFrame:
             truncated_ratio("sum(temperature_sum)", "sum(temperature_count)", 1).alias("avg_temp"),
             F.min("min_temp").alias("min_temp"),
             F.max("max_temp").alias("max_temp"),
-            truncated_ratio("sum(wind_speed_sum)", "sum(wind_speed_count)", 2).alias("avg_wind_speed"),
+            truncated_ratio(
+                "sum(wind_speed_sum)", "sum(wind_speed_count)", 2
+            ).alias("avg_wind_speed"),
         ]
 
     keys = [*CITY, "week_start"]
@@ -92,7 +94,9 @@ def trailing_summary(weather: DataFrame, length: timedelta = DAY) -> DataFrame:
             "offset": F.pmod(F.unix_micros("observed_at"), to_micros(length)),
         }
     )
-    running = Window.partitionBy(*CITY, "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = Window.partitionBy(*CITY, "block").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     parts = {
         "own": ("is_new", running.orderBy("offset", "is_new")),
         "earlier": ("NOT is_new", running.orderBy(F.desc("offset"), F.desc("is_new"))),
@@ -110,7 +114,9 @@ def trailing_summary(weather: DataFrame, length: timedelta = DAY) -> DataFrame:
             *CITY,
             "observed_at",
             "readings",
-            truncated_ratio("own_total + coalesce(earlier_total, 0)", "readings", 1).alias("avg_temp"),
+            truncated_ratio(
+                "own_total + coalesce(earlier_total, 0)", "readings", 1
+            ).alias("avg_temp"),
             F.least("own_low_temp", "earlier_low_temp").alias("low_temp"),
             F.greatest("own_high_temp", "earlier_high_temp").alias("high_temp"),
         )
@@ -138,7 +144,9 @@ def hourly_grid(weather: DataFrame, longest_gap: timedelta = 6 * HOUR) -> DataFr
     )
     since = "(unix_micros(grid_time) - unix_micros(before.time))"
     until = "(unix_micros(after.time) - unix_micros(grid_time))"
-    on_the_line = truncated_ratio(f"before.value * {until} + after.value * {since}", f"{since} + {until}", 2)
+    on_the_line = truncated_ratio(
+        f"before.value * {until} + after.value * {since}", f"{since} + {until}", 2
+    )
     interpolated = F.expr("grid_time != after.time")
     return hours.withColumn("grid_time", F.explode(grid_times)).select(
         *CITY,
@@ -157,7 +165,9 @@ def frost_runs(weather: DataFrame) -> DataFrame:
         .agg(F.min("temp_min").alias("min_temp"))
     )
     # Consecutive days, each moved back by its position in the list, land on the same date.
-    spell = F.date_sub("frost_day", F.row_number().over(Window.partitionBy(*CITY).orderBy("frost_day")))
+    spell = F.date_sub(
+        "frost_day", F.row_number().over(Window.partitionBy(*CITY).orderBy("frost_day"))
+    )
     return (
         frost_days.withColumn("spell", spell)
         .groupBy(*CITY, "spell")

@@ -106,7 +106,9 @@ def congestion_by_conditions(observations: DataFrame, weather: DataFrame) -> Dat
     )
 
 
-def visibility_effect(observations: DataFrame, weather: DataFrame, min_observations: int = 10) -> DataFrame:
+def visibility_effect(
+    observations: DataFrame, weather: DataFrame, min_observations: int = 10
+) -> DataFrame:
     """Per city and road class, the least-squares line of the speed ratio on visibility in km."""
     visibility = (
         _weather_buckets(weather)

@@ -9,7 +9,9 @@ from citymetrics.schemas import EXTRACTED_AT, OBSERVED_AT
 
 def bucket(time: str, hours: int) -> str:
     length = hours * 3_600_000_000
-    return f"make_timestamptz(epoch_us({time}) - (epoch_us({time}) % {length} + {length}) % {length})"
+    return (
+        f"make_timestamptz(epoch_us({time}) - (epoch_us({time}) % {length} + {length}) % {length})"
+    )
 
 
 def clock(time: str) -> str:
@@ -46,12 +48,14 @@ def winner(rows: str, keys: str, value: str) -> str:
     """A query for each group's commonest ``value``."""
     return f"""
         SELECT {keys}, {value} FROM {rows} GROUP BY {keys}, {value}
-        QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY count(*) DESC, {value} NULLS LAST) = 1
+        QUALIFY row_number()
+            OVER (PARTITION BY {keys} ORDER BY count(*) DESC, {value} NULLS LAST) = 1
     """
 
 
 DAYLIGHT_PHASE = """CASE
-    WHEN record_date >= max(sunrise_utc) - INTERVAL 60 MINUTE AND record_date < max(sunrise_utc) THEN 1
+    WHEN record_date >= max(sunrise_utc) - INTERVAL 60 MINUTE AND record_date < max(sunrise_utc)
+        THEN 1
     WHEN record_date BETWEEN max(sunset_utc) AND max(sunset_utc) + INTERVAL 80 MINUTE THEN 2
     WHEN record_date < max(sunrise_utc) - INTERVAL 60 MINUTE THEN 3
     WHEN record_date > max(sunset_utc) + INTERVAL 80 MINUTE THEN 3
@@ -83,4 +87,5 @@ SEGMENT_KEY = "city, frc, rough_latitude, rough_longitude"
 
 def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     return f"""2 * 6371 * asin(sqrt(least(1, sin(radians({lat_b} - {lat_a}) / 2) ** 2
-        + cos(radians({lat_a})) * cos(radians({lat_b})) * sin(radians({lon_b} - {lon_a}) / 2) ** 2)))"""
+        + cos(radians({lat_a})) * cos(radians({lat_b})) * sin(radians({lon_b} - {lon_a}) / 2) **
+            2)))"""

@@ -88,7 +88,7 @@ _NEXT_STRING = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
 
 
 def with_answer(rows: DataFrame, json: Column, schema: str) -> DataFrame:
-    """Add ``answer``: the text ``json`` as ``schema``, or null unless it is exactly one JSON value."""
+    """Add ``answer``: the text ``json`` as ``schema``, or null unless it is one JSON value."""
     # A repeated key is valid JSON. With this setting its last value counts, as in most parsers.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. Inside a list that ends with the text's checksum,
@@ -110,7 +110,9 @@ def payload_outline() -> Column:
     return F.regexp_replace(F.regexp_replace("payload", _NEXT_STRING, '$1""'), _NEXT_NUMBER, "$1 0")
 
 
-def _with_values(requests: DataFrame, schema: str, leaves: dict[str, str], layout: Layout) -> DataFrame:
+def _with_values(
+    requests: DataFrame, schema: str, leaves: dict[str, str], layout: Layout
+) -> DataFrame:
     """Parse the payloads, and add each leaf as ``<column>_text`` and as its typed ``<column>``."""
     # With every number quoted it keeps its digits: 64.0 must not pass for 64.
     quoted = F.regexp_replace("payload", _NEXT_NUMBER, '$1"$2"')
@@ -165,7 +167,10 @@ def flatten_weather(requests: DataFrame) -> DataFrame:
             "fetch_id",
             "target_id",
             "payload",
-            *[f"{unix_time(name)} AS {name}" if name in times else name for name in WEATHER.columns],
+            *[
+                f"{unix_time(name)} AS {name}" if name in times else name
+                for name in WEATHER.columns
+            ],
             "reason",
             """CASE reason WHEN 'missing_block' THEN missing_block
                            WHEN 'bad_value' THEN bad_column END AS detail""",
@@ -209,7 +214,9 @@ def flatten_traffic(requests: DataFrame) -> DataFrame:
     )
     return (
         parse_segments(requests.withColumnRenamed("city", "label"))
-        .withColumns({"id": observation_id(), "city": F.expr(typed("label", TRAFFIC.domains["city"]))})
+        .withColumns(
+            {"id": observation_id(), "city": F.expr(typed("label", TRAFFIC.domains["city"]))}
+        )
         .selectExpr("*", f"{bad_column} AS bad_column")
         .selectExpr("*", f"{reason} AS reason")
         .selectExpr(

@@ -48,7 +48,9 @@ class OwnFolder(Folder):
 
     def move(self, name: str, new_name: str) -> None:
         """Rename something inside the folder."""
-        if not self._files.rename(self._hadoop_path(self / name), self._hadoop_path(self / new_name)):
+        if not self._files.rename(
+            self._hadoop_path(self / name), self._hadoop_path(self / new_name)
+        ):
             raise OSError(f"Could not move {self / name} to {self / new_name}")
 
     def remove(self) -> None:

@@ -60,7 +60,9 @@ class KeyedTable:
     def partitions(self) -> list[str]:
         """The values of the partition column that are stored."""
         prefix = f"{self._partition}="
-        return [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
+        return [
+            name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)
+        ]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only the given partitions."""
@@ -85,13 +87,21 @@ class KeyedTable:
 
         # The copy makes sure that updates are computed once, and shows which partitions they touch.
         seen = Observation()
-        partitions = F.collect_set(self.definition.partitioning.value().cast("string")).alias("partitions")
-        with working_copy(updates.to(self._no_rows.schema).observe(seen, partitions), "updates") as copy:
+        partitions = (
+            F.collect_set(self.definition.partitioning.value().cast("string")).alias("partitions")
+        )
+        with working_copy(
+            updates.to(self._no_rows.schema).observe(seen, partitions), "updates"
+        ) as copy:
             keys, touched = list(self.definition.keys), sorted(seen.get["partitions"])
-            if check_keys and (violation := primary_key_violations(copy, keys, self._no_rows).first()):
+            if check_keys and (
+                violation := primary_key_violations(copy, keys, self._no_rows).first()
+            ):
                 raise IntegrityError(f"Updates for {self.definition.name} refused: {violation}")
             if touched:
-                self.replace_partitions(copy.unionByName(self.read(touched).join(copy, keys, "left_anti")))
+                self.replace_partitions(
+                    copy.unionByName(self.read(touched).join(copy, keys, "left_anti"))
+                )
         return touched
 
     def replace_partitions(self, rows: DataFrame) -> None:

@@ -22,7 +22,9 @@ _INSIDE_QUOTES = r'"((?:[^"]++|"")*+)"?'
 
 def _files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
     if location.rstrip("/").endswith(".parquet"):
-        return reader.schema(LANDED_FILE_SCHEMA).option("recursiveFileLookup", True).parquet(location)
+        return (
+            reader.schema(LANDED_FILE_SCHEMA).option("recursiveFileLookup", True).parquet(location)
+        )
     texts = reader.text(location, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
     # The path is percent-encoded, but a plus sign in it is not a space.
     path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
@@ -53,7 +55,8 @@ def data_records(csv_text: str = "csv_text") -> Column:
     return F.expr(f"""transform(
         filter(regexp_extract_all({csv_text}, r'{_RECORD}'), (record, position) -> position > 0),
         record -> if(
-            contains(record, '"'), transform({quoted_fields}, field -> {unquoted}), split(record, ',')
+            contains(record, '"'), transform({quoted_fields}, field -> {unquoted}),
+                split(record, ',')
         ))""")
 
 
@@ -69,7 +72,8 @@ def _typed_rows(layout: Layout) -> Column:
 def _faults(layout: Layout) -> Column:
     def fault(column: str, text: str, reason: str) -> str:
         return f"""named_struct(
-            'record_no', i + 1, 'column_name', '{column}', 'bad_text', {text}, 'reason', '{reason}')"""
+            'record_no', i + 1, 'column_name', '{column}', 'bad_text', {text}, 'reason',
+                '{reason}')"""
 
     misfits = ", ".join(
         f"""CASE WHEN {is_misfit(f"records[i][{position}]", f"typed_row.{name}")}

@@ -74,7 +74,7 @@ class Staging:
         return Load(self, batch)
 
     def append(self, tables: Mapping[StagedTable, DataFrame], batch: str | None = None) -> str:
-        """Store rows in several tables as one batch, unless that batch is stored. Returns its name."""
+        """Store rows in several tables as one batch, unless it is stored. Returns its name."""
         batch = batch or uuid.uuid4().hex
         if batch not in self.batches():
             load = self.begin(batch)

@@ -37,7 +37,8 @@ ALERTS = TableDefinition(
 # A signal is either a disrupted observation, which has an id, or bad weather, which has none.
 _SIGNALS = StagedTable(
     "signals",
-    "city string, time timestamp, id string, currentspeed decimal(18,6), roadclosure boolean, weather_main string",
+    """city string, time timestamp, id string, currentspeed decimal(18,6), roadclosure boolean,
+    weather_main string""",
     "time",
 )
 
@@ -49,13 +50,15 @@ def _signals(observations: DataFrame, weather: DataFrame) -> DataFrame:
     bad_weather = weather.where(F.col("weather_main").isin(BAD_WEATHER)).selectExpr(
         "city_name AS city", f"{OBSERVED_AT} AS time", "weather_main"
     )
-    return disruptions.unionByName(bad_weather, allowMissingColumns=True).where(has_all("city", "time"))
+    return disruptions.unionByName(
+        bad_weather, allowMissingColumns=True
+    ).where(has_all("city", "time"))
 
 
 def start_jam_alerts(
     observations: DataFrame, weather: DataFrame, warehouse: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep one alert per disrupted observation that bad weather preceded, whichever arrives first."""
+    """Keep one alert per disrupted observation after bad weather, whichever arrives first."""
     spark = observations.sparkSession
     history = Staging(spark, f"{warehouse}/{ALERTS.name}_history")
     alerts = KeyedTable(spark, warehouse, ALERTS)
@@ -63,7 +66,9 @@ def start_jam_alerts(
     def raise_alerts(new_signals: DataFrame, batch: str) -> None:
         history.append({_SIGNALS: new_signals}, batch)
         # Weather late on one day still bears on the first observations of the next.
-        alert_days = {day + later for day in history.days(_SIGNALS, [batch]) for later in (0 * DAY, DAY)}
+        alert_days = {
+            day + later for day in history.days(_SIGNALS, [batch]) for later in (0 * DAY, DAY)
+        }
         weather_days = alert_days | {day - DAY for day in alert_days}
         signals = history.read(_SIGNALS)
         disruptions = (
@@ -77,7 +82,9 @@ def start_jam_alerts(
             .groupBy("city", F.col("time").alias("observed_at"))
             .agg(F.min("weather_main").alias("weather_main"))
         )
-        matched = asof_join(disruptions, readings, ["city"], EXTRACTED_AT, "observed_at", WEATHER_LASTS)
+        matched = asof_join(
+            disruptions, readings, ["city"], EXTRACTED_AT, "observed_at", WEATHER_LASTS
+        )
         alerts.upsert(matched.where(has_all("observed_at")), check_keys=False)
 
     return start(_signals(observations, weather), raise_alerts, options)

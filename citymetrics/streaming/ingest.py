@@ -16,11 +16,13 @@ from citymetrics.streaming.running import StreamOptions, start
 def start_weather_file_ingest(
     files: DataFrame, staging: Staging, options: StreamOptions, remove_loaded: bool = True
 ) -> StreamingQuery:
-    """Load each arriving weather file whole or not at all, and keep the refused ones with the reason.
+    """Load each arriving weather file whole or not at all, and keep refused ones with the reason.
 
     ``remove_loaded`` says whether the job's own copy of a batch's files goes once they are loaded.
     """
-    return start(files, lambda rows, batch: load_weather_files(rows, staging, batch, remove_loaded), options)
+    return start(
+        files, lambda rows, batch: load_weather_files(rows, staging, batch, remove_loaded), options
+    )
 
 
 def start_request_ingest(

@@ -80,7 +80,9 @@ def _earliest_change(new_slots: DataFrame, sessions: DataFrame) -> datetime | No
     return None if micros is None else from_micros(micros)
 
 
-def start_sessions(observations: DataFrame, warehouse: str, options: StreamOptions) -> StreamingQuery:
+def start_sessions(
+    observations: DataFrame, warehouse: str, options: StreamOptions
+) -> StreamingQuery:
     """Keep the jams current: runs of congested observations less than `SESSION_GAP` apart."""
     spark = observations.sparkSession
     history = Staging(spark, f"{warehouse}/{SESSIONS.name}_history")

@@ -38,7 +38,9 @@ _AVERAGED = ["temperature", "humidity", "wind_speed", "visibility"]
 def _replayed(start_job: Callable[..., StreamingQuery], *tables: DataFrame) -> str:
     """Replay tables through a job, in order of extraction, and return the job's warehouse."""
     spark = tables[0].sparkSession
-    warehouse, options = scratch_path(spark, "warehouse"), StreamOptions(scratch_path(spark, "checkpoint"))
+    warehouse, options = scratch_path(spark, "warehouse"), StreamOptions(
+        scratch_path(spark, "checkpoint")
+    )
     replays = run_together(spark, *[partial(Replay, table, EXTRACTED_AT) for table in tables])
     run_through(lambda *streams: start_job(*streams, warehouse, options), *replays)
     return warehouse
@@ -50,11 +52,13 @@ def _weather(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
 
 
 def _new_staging(spark: SparkSession) -> tuple[Staging, StreamOptions]:
-    return Staging(spark, scratch_path(spark, "staging")), StreamOptions(scratch_path(spark, "checkpoint"))
+    return Staging(spark, scratch_path(spark, "staging")), StreamOptions(
+        scratch_path(spark, "checkpoint")
+    )
 
 
 def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed weather files into staging, and reconcile each file with its staged rows."""
+    """Stream the landed weather files into staging, and reconcile each with its staged rows."""
     staging, options = _new_staging(spark)
     replay = Replay(read_landed_files(spark, data_dir, "weather"), label_time("file_path"))
     run_through(lambda files: ingest.start_weather_file_ingest(files, staging, options), replay)
@@ -74,17 +78,23 @@ def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _streamed_requests(spark: SparkSession, data_dir: str, feed: Feed) -> Staging:
     staging, options = _new_staging(spark)
     replay = Replay(read_requests(spark, data_dir, feed.name), EXTRACTED_AT)
-    run_through(lambda requests: ingest.start_request_ingest(requests, feed, staging, options), replay)
+    run_through(
+        lambda requests: ingest.start_request_ingest(requests, feed, staging, options), replay
+    )
     return staging
 
 
 def stream_weather_answer_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the weather answers straight into staging, without CSV, and return the staged rows."""
-    return _streamed_requests(spark, data_dir, WEATHER_FEED).read(STAGED_WEATHER).select(*WEATHER.columns)
+    return (
+        _streamed_requests(spark, data_dir, WEATHER_FEED)
+        .read(STAGED_WEATHER)
+        .select(*WEATHER.columns)
+    )
 
 
 def stream_traffic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the traffic answers into staging, and return each observation with its vertex count."""
+    """Stream the traffic answers into staging, and return the observations with vertex counts."""
     staging = _streamed_requests(spark, data_dir, TRAFFIC_FEED)
     vertex_counts = (
         staging.read(STAGED_VERTICES)

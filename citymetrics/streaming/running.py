@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citymetrics.sources.keyed import KeyedTable, TableDefinition
 
-# Unless the session says otherwise, state lives on disk rather than on the heap, a batch checkpoints
-# only the keys that it changed, and no extra lookup per write is spent on counting the keys.
+# Unless the session says otherwise, state lives on disk rather than on the heap, a batch
+# checkpoints only the keys that it changed, and no extra lookup per write is spent on counting the
+# keys.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,7 +47,9 @@ def _interval(span: timedelta) -> str:
     return f"{span // timedelta(milliseconds=1)} milliseconds"
 
 
-def start(changes: DataFrame, handle: Callable[[DataFrame, str], object], options: StreamOptions) -> StreamingQuery:
+def start(
+    changes: DataFrame, handle: Callable[[DataFrame, str], object], options: StreamOptions
+) -> StreamingQuery:
     """Call ``handle`` with each micro-batch's new or changed rows, and a name for the batch.
 
     A batch that is replayed after a stop has the same name, and no other stream's batch has it.
@@ -57,7 +60,9 @@ def start(changes: DataFrame, handle: Callable[[DataFrame, str], object], option
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, f"stream-{stream_id}-{number}")
 
-    trigger = {"processingTime": _interval(options.every)} if options.every else {"availableNow": True}
+    trigger = (
+        {"processingTime": _interval(options.every)} if options.every else {"availableNow": True}
+    )
     writer = changes.writeStream.outputMode("update").foreachBatch(handle_named).trigger(**trigger)
     # A stream takes its own copy of the settings when it starts.
     unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]

@@ -38,7 +38,9 @@ def start_sliding_speeds(
     """Keep speeds and closures per city and road class over windows that start every hour."""
     hour = floor_time(EXTRACTED_AT, HOUR)
     starts = F.array(*[shift(hour, -back * HOUR) for back in range(hours)])
-    rows = observations.where(has_all("city", "frc", EXTRACTED_AT)).withColumn("window_start", F.explode(starts))
+    rows = observations.where(has_all("city", "frc", EXTRACTED_AT)).withColumn(
+        "window_start", F.explode(starts)
+    )
     windows = (
         options.forgetting_old(rows, "window_start", hours * HOUR)
         .groupBy(*SLIDING_SPEEDS.keys)

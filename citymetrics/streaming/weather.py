@@ -29,7 +29,8 @@ DISTINCT_OBSERVATIONS = TableDefinition(
     name="weather_observations",
     schema=f"""
         city_id bigint, {OBSERVED_AT} timestamp, fetches bigint, first_extracted timestamp,
-        last_extracted timestamp, temperature decimal(18,6), humidity int, weather_description string
+        last_extracted timestamp, temperature decimal(18,6), humidity int,
+            weather_description string
     """,
     keys=["city_id", OBSERVED_AT],
     partitioning=by_day_of(OBSERVED_AT),
@@ -46,22 +47,32 @@ CURRENT_CONDITIONS = TableDefinition(
 )
 
 
-def start_three_hour_facts(weather: DataFrame, warehouse: str, options: StreamOptions) -> StreamingQuery:
+def start_three_hour_facts(
+    weather: DataFrame, warehouse: str, options: StreamOptions
+) -> StreamingQuery:
     """Publish each 3-hour bucket from its first row on, and replace it as more rows arrive."""
     rows = options.forgetting_old(in_buckets(weather, THREE_HOURS), "record_date", THREE_HOURS)
     facts = summarize_buckets(rows).withColumn("load_timestamp", F.current_timestamp())
     return start_upserting(facts, warehouse, WEATHER_3H, options)
 
 
-def start_gated_daily_facts(weather: DataFrame, warehouse: str, options: StreamOptions) -> StreamingQuery:
+def start_gated_daily_facts(
+    weather: DataFrame, warehouse: str, options: StreamOptions
+) -> StreamingQuery:
     """Publish a city's day once its last hourly load has arrived, and correct it afterwards."""
     rows = options.forgetting_old(with_day_closings(weather, weather), "record_date", DAY)
-    facts = summarize_gated_days(rows).where("is_ready").withColumn("load_timestamp", F.current_timestamp())
+    facts = (
+        summarize_gated_days(rows)
+        .where("is_ready")
+        .withColumn("load_timestamp", F.current_timestamp())
+    )
     return start_upserting(facts, warehouse, WEATHER_DAILY, options)
 
 
-def start_deduplication(weather: DataFrame, warehouse: str, options: StreamOptions) -> StreamingQuery:
-    """Keep one row per observation, with the values of its latest fetch and a count of the fetches."""
+def start_deduplication(
+    weather: DataFrame, warehouse: str, options: StreamOptions
+) -> StreamingQuery:
+    """Keep one row per observation, with its number of fetches and the latest one's values."""
     values = ["temperature", "humidity", "weather_description"]
     keys = DISTINCT_OBSERVATIONS.keys
     observations = (
@@ -74,7 +85,9 @@ def start_deduplication(weather: DataFrame, warehouse: str, options: StreamOptio
             first_by(values, [latest_first(EXTRACTED_AT), *values]).alias("latest"),
         )
     )
-    return start_upserting(observations.select("*", "latest.*"), warehouse, DISTINCT_OBSERVATIONS, options)
+    return start_upserting(
+        observations.select("*", "latest.*"), warehouse, DISTINCT_OBSERVATIONS, options
+    )
 
 
 def start_current_conditions(
@@ -88,7 +101,9 @@ def start_current_conditions(
         weather.where(has_all(*CITY, OBSERVED_AT))
         .groupBy(*CITY)
         .agg(
-            first_by([F.col(OBSERVED_AT).alias("observed_at"), *values], newest_first).alias("newest"),
+            first_by(
+                [F.col(OBSERVED_AT).alias("observed_at"), *values], newest_first
+            ).alias("newest"),
             F.max(EXTRACTED_AT).alias("last_extracted"),
         )
         .select("*", "newest.*")

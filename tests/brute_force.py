@@ -32,6 +32,8 @@ def least_costs(edges: list[tuple], origin: Hashable) -> dict:
 
 
 def distance_km(a: tuple, b: tuple) -> float:
-    (lat_a, lon_a), (lat_b, lon_b) = ([math.radians(degrees) for degrees in place] for place in (a, b))
+    (lat_a, lon_a), (lat_b, lon_b) = (
+        [math.radians(degrees) for degrees in place] for place in (a, b)
+    )
     east_west = math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
     return 2 * 6371 * math.asin(math.sqrt(min(1, math.sin((lat_b - lat_a) / 2) ** 2 + east_west)))

@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
             # Tiny inputs are over before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(root / "shared"),
             "spark.sql.warehouse.dir": str(root / "warehouse"),
             # No result may depend on the session's zone. This one is off the hour, and leaves
@@ -49,7 +49,12 @@ def settings(spark):
 @pytest.fixture
 def many_partitions(settings):
     """Keeps small shuffles divided, so that results have to be carried across the cuts."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"})
+    settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "7",
+        }
+    )
 
 
 @pytest.fixture(scope="session")

@@ -28,30 +28,58 @@ NEXT_DAY = "2025-10-27"
 
 
 def _weather() -> list[dict]:
-    extremes = {"temp_min": f"-{LARGEST}", "wind_speed": LARGEST, "humidity": 2**31 - 1, "wind_deg": 360}
+    extremes = {
+        "temp_min": f"-{LARGEST}", "wind_speed": LARGEST, "humidity": 2**31 - 1, "wind_deg": 360
+    }
     votes = [None, "", "￿", "\U00020bb7", "b ", "b", 'a\r\n"x",\r']
     return [
         {},
         reading(None, 1, extracted=f"{DAY} 23:00"),
         reading(f"{DAY} 10:00", 2, extracted=None),
-        reading(f"{DAY} 22:00", -1.25, city_name="", country="", extracted=f"{DAY} 22:59:59.999999"),
+        reading(
+            f"{DAY} 22:00", -1.25, city_name="", country="", extracted=f"{DAY} 22:59:59.999999"
+        ),
         reading(f"{DAY} 22:00", -1.3, city_name="", country="", extracted=f"{NEXT_DAY} 00:00"),
         reading("1969-12-31 23:59:59.5", -0.04, temp_min=-1, extracted=f"{DAY} 03:00"),
         # Exactly a window's length apart, and a microsecond to either side.
-        *[reading(f"{DAY} 05:{time}", value) for time, value in (("29:59.999999", 9), ("30", -7), ("30:00.000001", 4))],
+        *[
+            reading(f"{DAY} 05:{time}", value)
+            for time, value in (("29:59.999999", 9), ("30", -7), ("30:00.000001", 4))
+        ],
         reading(f"{NEXT_DAY} 05:30", 1, temp_min=0),
         reading(f"{NEXT_DAY} 11:30", -2, temp_min=-0.000001),
         reading(f"{NEXT_DAY} 17:30:00.000001", 3, extracted=f"{NEXT_DAY} 10:30"),
         *[reading(f"{DAY} 07:00", LARGEST, city_name="Huge", city_id=2, lat=-80, **extremes)] * 3,
         *[reading(f"{DAY} 13:00", city_name="Tied", weather_description=vote) for vote in votes],
-        *[reading(f"{DAY} 16:00", city_name="Tied", weather_description=vote) for vote in votes[2:4]],
-        *[reading(f"{DAY} 19:00", city_name="Tied", weather_description=vote) for vote in (None, None, "a")],
+        *[
+            reading(f"{DAY} 16:00", city_name="Tied", weather_description=vote)
+            for vote in votes[2:4]
+        ],
+        *[
+            reading(f"{DAY} 19:00", city_name="Tied", weather_description=vote)
+            for vote in (None, None, "a")
+        ],
         *[reading(f"{DAY} 08:00", humidity=value, visibility=-value) for value in (80, 81)],
-        *[reading(f"{DAY} 09:00", wind_speed=0.5, wind_deg=degrees) for degrees in (22, 23, 337, 338, 361)],
-        *[reading(f"{DAY} 12:00", value, city_name="Spiky", city_id=3) for value in (0, 0, 0, 0, 10, 11, 11)],
-        # Neighbours across longitude 180 and across the pole, a city that moves, and two in one spot.
         *[
-            reading(f"{DAY} 12:00", city, city_name=f"Far {city}", city_id=city, lat=lat, lon=lon, weather_main="Snow")
+            reading(f"{DAY} 09:00", wind_speed=0.5, wind_deg=degrees)
+            for degrees in (22, 23, 337, 338, 361)
+        ],
+        *[
+            reading(f"{DAY} 12:00", value, city_name="Spiky", city_id=3)
+            for value in (0, 0, 0, 0, 10, 11, 11)
+        ],
+        # Neighbours across longitude 180 and across the pole, a city that moves, and two in one
+        # spot.
+        *[
+            reading(
+                f"{DAY} 12:00",
+                city,
+                city_name=f"Far {city}",
+                city_id=city,
+                lat=lat,
+                lon=lon,
+                weather_main="Snow",
+            )
             for city, lat, lon in [
                 (10, 0, 179.9),
                 (11, 0, -179.9),
@@ -63,7 +91,10 @@ def _weather() -> list[dict]:
                 (16, 91, 0),
             ]
         ],
-        *[reading(f"{DAY} 22:30", weather_main=kind, visibility=200) for kind in ("Storm", "Rain", "Fair")],
+        *[
+            reading(f"{DAY} 22:30", weather_main=kind, visibility=200)
+            for kind in ("Storm", "Rain", "Fair")
+        ],
     ]
 
 
@@ -102,7 +133,9 @@ def _vertices() -> list[dict]:
 def _weather_requests() -> list[dict]:
     payloads = [
         weather_answer(),
-        weather_answer(name="12.5", id='"+7"', main='{"temp": 1.25e1, "temp_min": -0.0000005}', dt="0"),
+        weather_answer(
+            name="12.5", id='"+7"', main='{"temp": 1.25e1, "temp_min": -0.0000005}', dt="0"
+        ),
         weather_answer(name='"{\\"a\\": 1}"', weather="[7]", sys='{"country": true}'),
         weather_answer(name='{"a": 1}'),
         weather_answer(main='{"humidity": 64.0, "pressure": 2147483648}'),
@@ -132,13 +165,17 @@ def _traffic_requests() -> list[dict]:
 
 
 def _weather_files() -> dict[str, str]:
-    good = weather_record(city_name='" A,""b""\r\nc"', temperature="1E1", **{OBSERVED_AT: f"{DAY} 01:00:00-03:30"})
+    good = weather_record(
+        city_name='" A,""b""\r\nc"', temperature="1E1", **{OBSERVED_AT: f"{DAY} 01:00:00-03:30"}
+    )
+    impossible_time = {EXTRACTED_AT: "2025-02-30 00:00:00+00:00"}
+    misfits = weather_record(city_id=" 1", lon="NaN", **impossible_time)
     texts = [
         f"header\r\n{good}\r\n{good}",
         f'"a header\nof two lines"\n{weather_record()}\n',
         f"header\n{good}\n\n",
         f'header\n{good}\n"never closed,\n{weather_record()}\n',
-        f"header\n{weather_record(city_id=' 1', lon='NaN', **{EXTRACTED_AT: '2025-02-30 00:00:00+00:00'})}\n",
+        f"header\n{misfits}\n",
         "",
         "\n",
     ]
@@ -147,7 +184,11 @@ def _weather_files() -> dict[str, str]:
 
 def _traffic_files() -> dict[str, str]:
     return {
-        **traffic_pair("a_main_traffic_20250301_120000_UTC.csv", road_id(20), [road_id(20).upper(), "", road_id(3)]),
+        **traffic_pair(
+            "a_main_traffic_20250301_120000_UTC.csv",
+            road_id(20),
+            [road_id(20).upper(), "", road_id(3)],
+        ),
         **traffic_pair("b", road_id(21), [road_id(20)]),
         **traffic_pair("c", road_id(21), []),
         **traffic_pair("d", road_id(21).upper(), [road_id(21)]),
@@ -176,4 +217,6 @@ def write_with_odd_rows(source: str, target: Path) -> None:
     }
     for name, rows in additions.items():
         sample = pq.read_table(f"{source}/{name}.parquet")
-        pq.write_table(pa.concat_tables([sample, arrow_table(rows, sample.schema)]), target / f"{name}.parquet")
+        pq.write_table(
+            pa.concat_tables([sample, arrow_table(rows, sample.schema)]), target / f"{name}.parquet"
+        )

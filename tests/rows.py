@@ -26,14 +26,16 @@ NOON = "2025-03-01 12:00"
 
 
 def arrow_table(rows: Iterable[dict], schema: pa.Schema) -> pa.Table:
-    """Rows in which times may be ISO text, decimals may be plain numbers, and nulls may be left out."""
+    """Rows in which times may be ISO text, decimals plain numbers, and nulls left out."""
 
     def typed(value, field: pa.Field):
         if value is not None and pa.types.is_decimal(field.type):
             return Decimal(str(value))
         return utc(value) if isinstance(value, str) and pa.types.is_timestamp(field.type) else value
 
-    typed_rows = [{field.name: typed(row.get(field.name), field) for field in schema} for row in rows]
+    typed_rows = [
+        {field.name: typed(row.get(field.name), field) for field in schema} for row in rows
+    ]
     return pa.Table.from_pylist(typed_rows, schema)
 
 
@@ -68,10 +70,16 @@ def road_id(number: int) -> str:
 
 
 def reading(observed: str | datetime | None = NOON, temperature=None, **values) -> dict:
-    """A weather row, fetched at the moment of its observation unless ``extracted`` says otherwise."""
+    """A weather row, fetched as soon as it was observed unless ``extracted`` says otherwise."""
     extracted = values.pop("extracted", observed)
     place = {"country": "XA", "city_name": "Aville", "city_id": 1, "lat": 10, "lon": 20}
-    return {**place, OBSERVED_AT: observed, EXTRACTED_AT: extracted, "temperature": temperature, **values}
+    return {
+        **place,
+        OBSERVED_AT: observed,
+        EXTRACTED_AT: extracted,
+        "temperature": temperature,
+        **values,
+    }
 
 
 def observation(number: int, extracted: str | datetime | None = NOON, speed=30, **values) -> dict:
@@ -81,11 +89,18 @@ def observation(number: int, extracted: str | datetime | None = NOON, speed=30,
 
 def vertex(number: int | None, latitude=10, longitude=20, extracted: str | None = NOON) -> dict:
     parent = None if number is None else road_id(number)
-    return {"traffic_data_id": parent, "latitude": latitude, "longitude": longitude, EXTRACTED_AT: extracted}
+    return {
+        "traffic_data_id": parent,
+        "latitude": latitude,
+        "longitude": longitude,
+        EXTRACTED_AT: extracted,
+    }
 
 
 def request(number: int, payload: str | None, **values) -> dict:
-    poller = {"fetch_id": number, "target_id": 1, "city": "Aville", "scheduled_utc": NOON, "attempt": 1}
+    poller = {
+        "fetch_id": number, "target_id": 1, "city": "Aville", "scheduled_utc": NOON, "attempt": 1
+    }
     return {**poller, "http_status": 200, "payload": payload, EXTRACTED_AT: NOON, **values}
 
 
@@ -97,7 +112,9 @@ def weather_answer(**members: str) -> str:
 
 def traffic_answer(points: Iterable[tuple] = ((10, 20),), **values) -> str:
     polyline = [{"latitude": latitude, "longitude": longitude} for latitude, longitude in points]
-    return json.dumps({"flowSegmentData": {"frc": "FRC1", **values, "coordinates": {"coordinate": polyline}}})
+    return json.dumps(
+        {"flowSegmentData": {"frc": "FRC1", **values, "coordinates": {"coordinate": polyline}}}
+    )
 
 
 def weather_record(**fields: str) -> str:
@@ -105,7 +122,9 @@ def weather_record(**fields: str) -> str:
     return ",".join(fields.get(column, "") for column in WEATHER.columns)
 
 
-def traffic_pair(folder: str, own_id: str, parents: Iterable[str], speed: str = "30") -> dict[str, str]:
+def traffic_pair(
+    folder: str, own_id: str, parents: Iterable[str], speed: str = "30"
+) -> dict[str, str]:
     """The main and the coord file of one fetch, with one vertex for each of ``parents``."""
     time = f"{NOON}:00+00:00"
     main = f"header\n{own_id},Aville,FRC1,{speed},100,60,20,1,False,{time}\n"

@@ -22,13 +22,17 @@ def data_dir(request, tables, data_root) -> str:
 
 def test_travel_time_quantiles(spark, data_dir):
     groups = defaultdict(list)
-    for frc, time, seconds in tuples(read_traffic(spark, data_dir).select("frc", EXTRACTED_AT, "currenttraveltime")):
+    for frc, time, seconds in tuples(
+        read_traffic(spark, data_dir).select("frc", EXTRACTED_AT, "currenttraveltime")
+    ):
         if None not in (frc, time, seconds) and seconds > 0:
             groups[frc, time.date()].append(seconds)
             groups[frc, None].append(seconds)
 
     rows = tuples(queries.approx_travel_time_quantiles(spark, data_dir))
-    assert Counter(row[:3] for row in rows) == Counter((*key, len(values)) for key, values in groups.items())
+    assert Counter(row[:3] for row in rows) == Counter(
+        (*key, len(values)) for key, values in groups.items()
+    )
     for frc, day, count, *estimates in rows:
         values = groups[frc, day]
         assert estimates == sorted(estimates) and set(estimates) <= set(values)
@@ -41,18 +45,24 @@ def test_sketches_of_separate_runs_merge(spark, warehouse):
     rows = [observation(day, f"2025-03-0{day}", currenttraveltime=10 * day) for day in (1, 2, 3)]
     for days in split_at(traffic_frame(spark, *rows), EXTRACTED_AT, utc("2025-03-03")):
         stored = sketches.store_travel_time_sketches(days, warehouse)
-    assert tuples(sketches.travel_time_quantiles(stored).where("record_date IS NULL")) == [("FRC1", None, 3, 20, 30, 30)]
+    assert tuples(sketches.travel_time_quantiles(stored).where("record_date IS NULL")) == [
+        ("FRC1", None, 3, 20, 30, 30)
+    ]
 
 
 def test_distinct_counts(spark, data_dir):
     groups = defaultdict(list)
-    for country, fetched, *seen in tuples(read_weather(spark, data_dir).select("country", EXTRACTED_AT, "city_id", OBSERVED_AT)):
+    for country, fetched, *seen in tuples(
+        read_weather(spark, data_dir).select("country", EXTRACTED_AT, "city_id", OBSERVED_AT)
+    ):
         if None not in (country, fetched, *seen):
             groups[country, fetched.date()].append(tuple(seen))
             groups[country, None].append(tuple(seen))
 
     rows = tuples(queries.approx_distinct_observations(spark, data_dir))
-    assert Counter(row[:3] for row in rows) == Counter((*key, len(seen)) for key, seen in groups.items())
+    assert Counter(row[:3] for row in rows) == Counter(
+        (*key, len(seen)) for key, seen in groups.items()
+    )
     for country, day, _, cities, observations in rows:
         seen = set(groups[country, day])
         assert cities == pytest.approx(len({city for city, _ in seen}), rel=0.05, abs=2)
@@ -62,20 +72,31 @@ def test_distinct_counts(spark, data_dir):
 def test_frequent_points_stand_out_from_many_rare_ones(spark):
     draw = random.Random(3)
     points = [(number % 90, number // 90) for number in range(60_000)]
-    points += [(-1, east) for east, count in enumerate([65, 69, 145, 150, 400, 10_000]) for _ in range(count)]
+    points += [
+        (-1, east)
+        for east, count in enumerate([65, 69, 145, 150, 400, 10_000])
+        for _ in range(count)
+    ]
     draw.shuffle(points)
     vertices = vertex_frame(spark, vertex(1, None), *[vertex(None, *point) for point in points])
     counts, total = Counter(points), len(points)
 
     rows = tuples(sketches.most_polled_points(vertices))
-    assert {row[:2] for row in rows} == {point for point, count in counts.items() if count > 0.002 * total}
-    assert all(abs(estimate - counts[lat, lon]) <= 0.001 * total and seen == total for lat, lon, estimate, seen in rows)
+    assert {row[:2] for row in rows} == {
+        point for point, count in counts.items() if count > 0.002 * total
+    }
+    assert all(
+        abs(estimate - counts[lat, lon]) <= 0.001 * total and seen == total
+        for lat, lon, estimate, seen in rows
+    )
 
 
 def test_the_sample_is_even_weighted_and_repeatable(spark, data_dir):
     observations = read_traffic(spark, data_dir)
     in_time = defaultdict(list)
-    for city, name in tuples(observations.orderBy(F.asc_nulls_last(EXTRACTED_AT), "id").select("city", "id")):
+    for city, name in tuples(
+        observations.orderBy(F.asc_nulls_last(EXTRACTED_AT), "id").select("city", "id")
+    ):
         in_time[city].append(name)
 
     sample = queries.dashboard_stratified_sample(spark, data_dir)

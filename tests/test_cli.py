@@ -9,17 +9,20 @@ from tests.comparing import bag
 
 def test_from_answers_to_facts_reports_and_exports(spark, tables, tmp_path, warehouse):
     staging = f"--staging {tmp_path}/staging"
+    run = "--run-date 2025-11-03 --run-time 2025-11-05"
     for command in (
         f"ingest weather --requests {tables}/weather_payloads.parquet {staging}",
         f"load weather --landing {tables}/weather_landing.parquet {staging}",
-        f"rollup weather-daily {staging} --warehouse {warehouse} --run-date 2025-11-03 --run-time 2025-11-05",
+        f"rollup weather-daily {staging} --warehouse {warehouse} {run}",
         f"report wind_rose --tables {tmp_path}/staging --output {tmp_path}/report",
         f"export weather {staging} --output {tmp_path}/export",
     ):
         main(command.split(), spark)
 
     facts = KeyedTable(spark, warehouse, WEATHER_DAILY).read()
-    assert set(bag(facts, "record_date", "load_timestamp")) == {(utc("2025-11-03").date(), utc("2025-11-05"))}
+    assert set(bag(facts, "record_date", "load_timestamp")) == {
+        (utc("2025-11-03").date(), utc("2025-11-05"))
+    }
     assert spark.read.parquet(f"{tmp_path}/report").count() > 0
     assert list((tmp_path / "export").rglob("*.csv"))
 

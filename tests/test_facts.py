@@ -6,7 +6,12 @@ import pytest
 
 from citymetrics.functions.times import utc
 from citymetrics.plans.facts import backfill, flows, traffic_jobs, weather_jobs
-from citymetrics.plans.facts.traffic import TRAFFIC_DAILY, on_segments, segment_facts, vertex_weighted_facts
+from citymetrics.plans.facts.traffic import (
+    TRAFFIC_DAILY,
+    on_segments,
+    segment_facts,
+    vertex_weighted_facts,
+)
 from citymetrics.plans.facts.weather import WEATHER_3H, WEATHER_DAILY, daily_facts, three_hour_facts
 from citymetrics.plans.ingest.table_loads import adopt_traffic_history, adopt_weather_history
 from citymetrics.sources.keyed import KeyedTable
@@ -41,22 +46,34 @@ def test_facts_of_an_evening_worked_out_by_hand(spark):
         "sunset_utc": f"{FIRST} 16:37",
     }
     repeated = reading(f"{FIRST} 20:40", 10.49, humidity=80, **sky)
-    rows = weather_frame(spark, repeated, repeated, reading(f"{FIRST} 20:41", 10.49, humidity=81, **sky))
+    rows = weather_frame(
+        spark, repeated, repeated, reading(f"{FIRST} 20:41", 10.49, humidity=81, **sky)
+    )
     temp, wind = Decimal("10.4"), Decimal("9.83")
     assert tuples(three_hour_facts(rows)) == [
         ("XA", "Aville", utc(f"{FIRST} 18:00"), temp, Decimal("80.3"), "thin cloud", wind, 10000, 3)
     ]
-    assert tuples(daily_facts(rows)) == [("XA", "Aville", FIRST, temp, Decimal("8.88"), Decimal("11.1"), 80, wind, 10000)]
+    assert tuples(daily_facts(rows)) == [
+        ("XA", "Aville", FIRST, temp, Decimal("8.88"), Decimal("11.1"), 80, wind, 10000)
+    ]
 
 
 @pytest.mark.parametrize("job", [weather_jobs.run_three_hourly, weather_jobs.run_daily])
 def test_a_run_date_recomputes_only_its_day(spark, warehouse, job):
-    known = [reading(f"{FIRST} 23:59:59", 1), reading(f"{SECOND} 00:00", 1), reading(f"{SECOND} 00:00", 5, country="XB")]
+    known = [
+        reading(f"{FIRST} 23:59:59", 1),
+        reading(f"{SECOND} 00:00", 1),
+        reading(f"{SECOND} 00:00", 5, country="XB"),
+    ]
     job(weather_frame(spark, *known), warehouse, run_time=EARLY)
-    everything = weather_frame(spark, *known, reading(f"{FIRST} 23:00", 3), reading(f"{SECOND} 01:00", 3))
+    everything = weather_frame(
+        spark, *known, reading(f"{FIRST} 23:00", 3), reading(f"{SECOND} 01:00", 3)
+    )
     for _ in range(2):
         facts = job(everything, warehouse, SECOND, LATE)
-        assert sorted(tuples(facts, "avg_temp", "load_timestamp")) == [(1, EARLY), (2, LATE), (5, LATE)]
+        assert sorted(tuples(facts, "avg_temp", "load_timestamp")) == [
+            (1, EARLY), (2, LATE), (5, LATE)
+        ]
 
 
 def test_the_gate_holds_a_day_until_its_last_load_is_in(spark, staging, warehouse):
@@ -73,20 +90,29 @@ def test_the_gate_holds_a_day_until_its_last_load_is_in(spark, staging, warehous
 
 
 def test_late_rows_refresh_their_buckets_or_their_days(spark, warehouse):
-    known = weather_frame(spark, reading(f"{FIRST} 09:00", 1), reading(f"{FIRST} 23:00", 2), reading(f"{SECOND} 09:00", 7))
+    known = weather_frame(
+        spark,
+        reading(f"{FIRST} 09:00", 1),
+        reading(f"{FIRST} 23:00", 2),
+        reading(f"{SECOND} 09:00", 7),
+    )
     late = weather_frame(spark, reading(f"{FIRST} 23:55", 4, extracted=f"{SECOND} 00:01"))
     weather_jobs.run_three_hourly(known, warehouse, run_time=EARLY)
 
     for _ in range(2):
         facts = weather_jobs.refresh_buckets(known.union(late), late, warehouse, LATE)
-        assert sorted(tuples(facts, "avg_temp", "load_timestamp")) == [(1, EARLY), (3, LATE), (7, EARLY)]
+        assert sorted(tuples(facts, "avg_temp", "load_timestamp")) == [
+            (1, EARLY), (3, LATE), (7, EARLY)
+        ]
     facts, days = weather_jobs.refresh_touched_days(known.union(late), late, warehouse, LATE)
     assert days == [FIRST]
     assert sorted(tuples(facts, "avg_temp", "load_timestamp")) == [(1, LATE), (3, LATE), (7, EARLY)]
 
 
 def test_a_backfill_resumes_without_rewriting_finished_days(spark, warehouse, monkeypatch):
-    rows = weather_frame(spark, *[reading(f"{day} {hour}:00") for day in (FIRST, SECOND, THIRD) for hour in (10, 20)])
+    rows = weather_frame(
+        spark, *[reading(f"{day} {hour}:00") for day in (FIRST, SECOND, THIRD) for hour in (10, 20)]
+    )
     with monkeypatch.context() as patch, pytest.raises(OSError):
         one_day_only = Mock(side_effect=[daily_facts(rows.limit(2)), OSError])
         patch.setattr(weather_jobs, "daily_facts", one_day_only)
@@ -104,38 +130,60 @@ def test_a_backfill_resumes_without_rewriting_finished_days(spark, warehouse, mo
 
 
 def test_segment_facts_count_an_observation_once_and_weighted_facts_once_per_vertex(spark):
-    observations = traffic_frame(spark, observation(1, speed=10, roadclosure=True), observation(2, speed=50), observation(3))
+    observations = traffic_frame(
+        spark, observation(1, speed=10, roadclosure=True), observation(2, speed=50), observation(3)
+    )
     vertices = vertex_frame(spark, vertex(1), vertex(1), vertex(1), vertex(2))
     measures = ("avg_speed", "road_closure_occurances", "avg_confidence")
     assert tuples(segment_facts(on_segments(observations, vertices)), *measures) == [(30, 1, None)]
     assert tuples(vertex_weighted_facts(observations, vertices), *measures) == [(20, 3, None)]
 
 
-@pytest.mark.parametrize("job", [traffic_jobs.run_segment_rollup, traffic_jobs.run_vertex_weighted_rollup])
+@pytest.mark.parametrize(
+    "job", [traffic_jobs.run_segment_rollup, traffic_jobs.run_vertex_weighted_rollup]
+)
 def test_a_traffic_run_date_finds_vertices_that_carry_another_time(spark, staging, warehouse, job):
-    observations = traffic_frame(spark, observation(1, f"{FIRST} 10:00"), observation(2, f"{SECOND} 10:00"))
-    vertices = vertex_frame(spark, vertex(1), vertex(2, 10, extracted=None), vertex(2, 12, extracted=f"{THIRD}"))
+    observations = traffic_frame(
+        spark, observation(1, f"{FIRST} 10:00"), observation(2, f"{SECOND} 10:00")
+    )
+    vertices = vertex_frame(
+        spark, vertex(1), vertex(2, 10, extracted=None), vertex(2, 12, extracted=f"{THIRD}")
+    )
     adopt_traffic_history(observations, vertices, staging)
     for roads in ((observations, vertices), read_roads(spark, staging.folder.path)):
-        assert tuples(job(*roads, warehouse, SECOND), "record_date", "rough_latitude") == [(utc(f"{SECOND}"), 11)]
+        assert tuples(job(*roads, warehouse, SECOND), "record_date", "rough_latitude") == [
+            (utc(f"{SECOND}"), 11)
+        ]
 
 
 def test_single_snapshots_agree_with_the_backfilled_history(spark, tmp_path):
     times = [f"{FIRST} 20:59:59", f"{FIRST} 21:00", f"{SECOND} 00:00"]
-    observations = traffic_frame(spark, *[observation(number, time, 10 * number) for number, time in enumerate(times)])
+    observations = traffic_frame(
+        spark, *[observation(number, time, 10 * number) for number, time in enumerate(times)]
+    )
     vertices = vertex_frame(spark, *map(vertex, range(3)))
     for run_time in (f"{FIRST} 21:00", f"{SECOND} 00:00", f"{SECOND} 00:00"):
-        snapshots = traffic_jobs.take_snapshot(observations, vertices, str(tmp_path / "runs"), utc(run_time))
+        snapshots = traffic_jobs.take_snapshot(
+            observations, vertices, str(tmp_path / "runs"), utc(run_time)
+        )
     assert sorted(tuples(snapshots, "avg_speed")) == [(0,), (5,)]
-    assert bag(snapshots) == bag(traffic_jobs.backfill_snapshots(observations, vertices, str(tmp_path / "all"), [FIRST]))
+    assert bag(snapshots) == bag(
+        traffic_jobs.backfill_snapshots(observations, vertices, str(tmp_path / "all"), [FIRST])
+    )
 
 
-def test_a_weather_flow_that_stops_after_the_ingest_is_completed_by_a_rerun(spark, staging, warehouse, monkeypatch):
-    adopt_weather_history(weather_frame(spark, reading(f"{FIRST} 12:00", 1), reading(f"{SECOND} 12:00", 2)), staging)
+def test_a_weather_flow_that_stops_after_the_ingest_is_completed_by_a_rerun(
+    spark, staging, warehouse, monkeypatch
+):
+    adopt_weather_history(
+        weather_frame(spark, reading(f"{FIRST} 12:00", 1), reading(f"{SECOND} 12:00", 2)), staging
+    )
     assert flows.run_weather_flow(request_frame(spark), staging, warehouse) == [FIRST, SECOND]
 
     observed = str(int(utc(f"{SECOND} 13:00").timestamp()))
-    answer = weather_answer(name='"Aville"', sys='{"country": "XA"}', main='{"temp": 4}', dt=observed)
+    answer = weather_answer(
+        name='"Aville"', sys='{"country": "XA"}', main='{"temp": 4}', dt=observed
+    )
     requests = request_frame(spark, request(1, answer))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(weather_jobs, "daily_facts", Mock(side_effect=OSError))
@@ -144,11 +192,15 @@ def test_a_weather_flow_that_stops_after_the_ingest_is_completed_by_a_rerun(spar
     assert flows.run_weather_flow(requests, staging, warehouse) == [SECOND]
     assert flows.run_weather_flow(requests, staging, warehouse) == []
     for table in (WEATHER_3H, WEATHER_DAILY):
-        assert sorted(tuples(KeyedTable(spark, warehouse, table).read(), "avg_temp")) == [(1,), (3,)]
+        assert (
+            sorted(tuples(KeyedTable(spark, warehouse, table).read(), "avg_temp")) == [(1,), (3,)]
+        )
 
 
 def test_a_traffic_flow_counts_each_request_once(spark, staging, warehouse):
-    first, second = (request(number, traffic_answer(currentSpeed=speed)) for number, speed in ((1, 10), (2, 40)))
+    first, second = (
+        request(number, traffic_answer(currentSpeed=speed)) for number, speed in ((1, 10), (2, 40))
+    )
     flows.run_traffic_flow(request_frame(spark, first), staging, warehouse)
     flows.run_traffic_flow(request_frame(spark, first, second), staging, warehouse)
     assert tuples(KeyedTable(spark, warehouse, TRAFFIC_DAILY).read(), "avg_speed") == [(25,)]

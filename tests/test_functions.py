@@ -35,7 +35,10 @@ def test_truncated_means_cut_toward_zero_without_rounding_first(spark, settings,
 def test_means_equal_exact_fractions_up_to_the_largest_values(spark):
     draw = random.Random(1)
     groups = [
-        [Decimal(draw.randrange(1 - 10**digits, 10**digits)).scaleb(-6) for _ in range(draw.randint(1, 9))]
+        [
+            Decimal(draw.randrange(1 - 10**digits, 10**digits)).scaleb(-6)
+            for _ in range(draw.randint(1, 9))
+        ]
         for digits in range(1, 19)
         for _ in range(10)
     ]
@@ -43,10 +46,14 @@ def test_means_equal_exact_fractions_up_to_the_largest_values(spark):
     half = [Fraction(1 if mean > 0 else -1, 2) for mean in exact]
 
     cut = per_group(spark, "decimal(18,6)", groups, truncated_mean("value", 6))
-    rounded = per_group(spark, "decimal(18,6)", groups, rounded_ratio("sum(value)", "count(value)", 10))
+    rounded = per_group(
+        spark, "decimal(18,6)", groups, rounded_ratio("sum(value)", "count(value)", 10)
+    )
 
     assert cut == [Fraction(int(mean * 10**6), 10**6) for mean in exact]
-    assert rounded == [Fraction(int(mean * 10**10 + away), 10**10) for mean, away in zip(exact, half)]
+    assert rounded == [
+        Fraction(int(mean * 10**10 + away), 10**10) for mean, away in zip(exact, half)
+    ]
 
 
 def test_rounded_means_take_halves_away_from_zero(spark):
@@ -60,15 +67,23 @@ def test_null_can_win_a_vote_but_loses_a_tie(spark):
 
 
 def test_first_by_takes_all_values_from_one_row(spark):
-    rows = [("2025-01-02", None, "x"), ("2025-01-02", 5, None), ("2025-01-01", 1, "y"), (None, 0, "z")]
+    rows = [
+        ("2025-01-02", None, "x"), ("2025-01-02", 5, None), ("2025-01-01", 1, "y"), (None, 0, "z")
+    ]
     chosen = first_by(["a", "b"], [latest_first("time"), "a"]).alias("row")
-    assert tuples(frame(spark, "time timestamp, a int, b string", rows).agg(chosen).select("row.*")) == [(5, None)]
+    assert (
+        tuples(frame(spark, "time timestamp, a int, b string", rows).agg(chosen).select("row.*"))
+        == [(5, None)]
+    )
 
 
 def test_calendar_functions_work_in_utc(spark):
     times = ["2025-11-02 20:59:59.999999", "2025-11-03 00:00", "1969-12-31 23:59:59.9"]
     results = frame(spark, "time timestamp", [(time,) for time in times]).select(
-        floor_time("time", THREE_HOURS), utc_date("time"), utc_hour("time"), week_start(utc_date("time"))
+        floor_time("time", THREE_HOURS),
+        utc_date("time"),
+        utc_hour("time"),
+        week_start(utc_date("time")),
     )
     assert tuples(results) == [
         (utc("2025-11-02 18:00"), date(2025, 11, 2), 20, date(2025, 10, 27)),
@@ -104,7 +119,11 @@ UUID_TEXT = "00ABCDEF-0000-0000-0000-00000000000a"
     ("domain", "fitting", "misfits"),
     [
         (schemas.text(2), {"\U00020bb7é": "\U00020bb7é", " ": " "}, ["abc", "a  "]),
-        (schemas.INT, {"+7": 7, "-0": 0, "-2147483648": -(2**31)}, ["64.0", " 1", "1\n", "2147483648", "١"]),
+        (
+            schemas.INT,
+            {"+7": 7, "-0": 0, "-2147483648": -(2**31)},
+            ["64.0", " 1", "1\n", "2147483648", "١"],
+        ),
         (
             schemas.LATITUDE,
             {"-.000000005": Decimal("-1e-8"), "5.": 5, "1E1": 10, "0e99": 0, "1e-99999999": 0},
@@ -132,9 +151,12 @@ def test_text_fits_a_column_only_in_its_exact_form(spark, domain, fitting, misfi
 
 
 def test_labels_can_be_taken_apart_even_if_the_city_looks_like_one(spark):
-    fetch = frame(spark, "city string, time timestamp", [("A_main_traffic_B", "2025-03-01 00:02:03.9")])
+    fetch = frame(
+        spark, "city string, time timestamp", [("A_main_traffic_B", "2025-03-01 00:02:03.9")]
+    )
     labelled = fetch.select(landing_label("city", "coord_traffic", "time").alias("path"))
-    assert tuples(labelled.select("path", traffic_file_kind("path"), pair_name("path"), label_time("path"))) == [
+    parts = [read("path") for read in (traffic_file_kind, pair_name, label_time)]
+    assert tuples(labelled.select("path", *parts)) == [
         (
             "A_main_traffic_B_coord_traffic_20250301_000203_UTC.csv",
             "coord_traffic",

@@ -10,11 +10,24 @@ import pytest
 from citymetrics.functions.times import utc
 from citymetrics.operators.integrity import IntegrityError
 from citymetrics.plans.ingest import landing_loads, polling
-from citymetrics.plans.ingest.hourly import TRAFFIC_FEED, WEATHER_FEED, refused_requests, run_hourly_ingest
+from citymetrics.plans.ingest.expected_sql import TRAFFIC_LANDING_LOAD
+from citymetrics.plans.ingest.hourly import (
+    TRAFFIC_FEED,
+    WEATHER_FEED,
+    refused_requests,
+    run_hourly_ingest,
+)
+from citymetrics.plans.ingest.queries import traffic_landing_refusals
 from citymetrics.plans.ingest.table_loads import append_traffic
 from citymetrics.sources.services import FetchPolicy, HttpTransport
-from citymetrics.sources.staging import STAGED_TRAFFIC, STAGED_VERTICES, STAGED_WEATHER, Load, Staging
-from tests.comparing import bag, records, tuples
+from citymetrics.sources.staging import (
+    STAGED_TRAFFIC,
+    STAGED_VERTICES,
+    STAGED_WEATHER,
+    Load,
+    Staging,
+)
+from tests.comparing import bag, records, run_sql, tuples
 from tests.rows import (
     frame,
     observation,
@@ -53,15 +66,24 @@ def test_a_poll_shares_requests_retries_and_stores_each_answer_once(spark, stagi
             file.write(f"{url} {timeout}\n")
         if "Dead" in url:
             raise ConnectionError(f"could not reach {url}&appid={API_KEY}")
-        return (503, "busy") if "Flaky" in url and calls.read_text().count("Flaky") < 3 else (200, answer)
+        return (
+            (503, "busy")
+            if "Flaky" in url and calls.read_text().count("Flaky") < 3
+            else (200, answer)
+        )
 
     cities = {1: "Aville", 2: "Aville", 3: "Flaky", 4: "Dead", 5: ""}
     targets = frame(
         spark,
         "target_id bigint, feed string, city string, lat_lon_point string",
-        [*[(number, "weather", city) for number, city in cities.items()], (6, "traffic", "Aville", "1,2")],
+        [
+            *[(number, "weather", city) for number, city in cities.items()],
+            (6, "traffic", "Aville", "1,2"),
+        ],
+    )
+    log, policy = Staging(spark, str(tmp_path / "log")), FetchPolicy(
+        retry_delay=timedelta(0), tasks=2
     )
-    log, policy = Staging(spark, str(tmp_path / "log")), FetchPolicy(retry_delay=timedelta(0), tasks=2)
     for _ in range(2):
         requests = polling.poll(targets, "weather", transport, log, utc("2025-03-01"), policy)
 
@@ -74,7 +96,9 @@ def test_a_poll_shares_requests_retries_and_stores_each_answer_once(spark, stagi
     assert [line.split()[1] for line in calls.read_text().splitlines()] == ["10.0"] * 8
     assert log.read(polling.ATTEMPTS).count() == 8
     assert API_KEY not in str(records(log.read(polling.ATTEMPTS)))
-    assert tuples(log.read(polling.POLLERS).where("url IS NULL"), "target_id", "problem") == [(5, "no_location")]
+    assert tuples(log.read(polling.POLLERS).where("url IS NULL"), "target_id", "problem") == [
+        (5, "no_location")
+    ]
 
     run_hourly_ingest(spark, WEATHER_FEED, log.folder.path, None, staging.folder.path)
     assert bag(staging.read(STAGED_WEATHER), "city_name") == {("Aville",): 3}
@@ -83,17 +107,23 @@ def test_a_poll_shares_requests_retries_and_stores_each_answer_once(spark, stagi
 def test_the_transport_sends_the_key_but_never_returns_it(monkeypatch):
     def refuse(url: str, timeout: float):
         assert (url, timeout) == ("https://weather.invalid/?q=A&appid=not%2Fa-real-key", 10)
-        raise urllib.error.HTTPError(url, 401, "no", None, io.BytesIO(f"{API_KEY} in {url}".encode()))
+        raise urllib.error.HTTPError(
+            url, 401, "no", None, io.BytesIO(f"{API_KEY} in {url}".encode())
+        )
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     transport = HttpTransport("appid", API_KEY)
-    assert transport("https://weather.invalid/?q=A", 10) == (401, "*** in https://weather.invalid/?q=A&appid=***")
+    assert transport("https://weather.invalid/?q=A", 10) == (
+        401, "*** in https://weather.invalid/?q=A&appid=***"
+    )
     assert API_KEY not in repr(transport)
     with pytest.raises(ValueError):
         HttpTransport("appid", "")
 
 
-def test_a_failed_ingest_changes_nothing_and_its_retries_double_nothing(spark, staging, tmp_path, monkeypatch):
+def test_a_failed_ingest_changes_nothing_and_its_retries_double_nothing(
+    spark, staging, tmp_path, monkeypatch
+):
     log, landing = str(tmp_path / "requests"), tmp_path / "landing"
     land(landing, {"foreign.csv": "not the job's own"})
     two_points = traffic_answer([(1, 2), (3, 4)])
@@ -114,14 +144,23 @@ def test_a_failed_ingest_changes_nothing_and_its_retries_double_nothing(spark, s
     run()
     assert sorted(tuples(staging.read(STAGED_TRAFFIC), "fetch_id")) == [(1,), (3,)]
     assert staging.read(STAGED_VERTICES).count() == 4
-    assert tuples(refused_requests(TRAFFIC_FEED, staging), "reason", "payload") == [("bad_json", "<html>")]
+    assert tuples(refused_requests(TRAFFIC_FEED, staging), "reason", "payload") == [
+        ("bad_json", "<html>")
+    ]
     assert set(landing.iterdir()) == kept_after_failure
 
 
 def test_a_folder_of_weather_files_loads_once_and_stays_untouched(spark, staging, tmp_path):
     landing, good = tmp_path / "landing", weather_record(city_name="Ünï", humidity="80")
     bad_text = f"header\n{good}\n{weather_record(humidity='0.9')}\n"
-    land(landing, {'good/A, "b"+100% c.csv': f"header\n{good}\n{good}\n", "bad/x.csv": bad_text, "other/x.txt": "?"})
+    land(
+        landing,
+        {
+            'good/A, "b"+100% c.csv': f"header\n{good}\n{good}\n",
+            "bad/x.csv": bad_text,
+            "other/x.txt": "?",
+        },
+    )
     (landing / "latin").mkdir()
     (landing / "latin/x.csv").write_bytes(f"header\n{good}\n".encode("latin-1"))
     files = set(landing.rglob("*"))
@@ -143,12 +182,18 @@ def test_a_folder_of_weather_files_loads_once_and_stays_untouched(spark, staging
 
 def test_a_missing_landing_location_fails_the_load(spark, staging, tmp_path):
     with pytest.raises(FileNotFoundError):
-        landing_loads.run_weather_landing_load(spark, str(tmp_path / "nowhere"), staging.folder.path)
+        landing_loads.run_weather_landing_load(
+            spark, str(tmp_path / "nowhere"), staging.folder.path
+        )
 
 
 def test_traffic_pairs_are_refused_with_a_reason_and_halves_wait(spark, staging, tmp_path):
-    append_traffic(traffic_frame(spark, observation(1, "2025-02-01")), vertex_frame(spark), staging, "history")
-    main_half, coord_half = ({path: text} for path, text in traffic_pair("half", road_id(7), [road_id(7)]).items())
+    append_traffic(
+        traffic_frame(spark, observation(1, "2025-02-01")), vertex_frame(spark), staging, "history"
+    )
+    main_half, coord_half = (
+        {path: text} for path, text in traffic_pair("half", road_id(7), [road_id(7)]).items()
+    )
     landing = tmp_path / "landing"
     land(
         landing,
@@ -184,14 +229,34 @@ def test_traffic_pairs_are_refused_with_a_reason_and_halves_wait(spark, staging,
 
     land(landing, coord_half)
     landing_loads.run_traffic_landing_load(spark, str(landing), staging.folder.path)
-    assert sorted(tuples(staging.read(STAGED_TRAFFIC), "id")) == [(road_id(number),) for number in (1, 2, 3, 7)]
+    assert sorted(tuples(staging.read(STAGED_TRAFFIC), "id")) == [
+        (road_id(number),) for number in (1, 2, 3, 7)
+    ]
 
 
 @pytest.mark.parametrize(
-    ("numbers", "parent", "violation"), [([1], 1, "already_stored"), ([2, 2], 2, "repeated"), ([2], 3, "unknown_parent")]
+    ("numbers", "parent", "violation"),
+    [([1], 1, "already_stored"), ([2, 2], 2, "repeated"), ([2], 3, "unknown_parent")],
 )
 def test_a_batch_that_breaks_a_key_stores_nothing(spark, staging, numbers, parent, violation):
-    append_traffic(traffic_frame(spark, observation(1)), vertex_frame(spark, vertex(None)), staging, "first")
+    append_traffic(
+        traffic_frame(spark, observation(1)), vertex_frame(spark, vertex(None)), staging, "first"
+    )
     with pytest.raises(IntegrityError, match=violation):
-        append_traffic(traffic_frame(spark, *map(observation, numbers)), vertex_frame(spark, vertex(parent)), staging, "next")
+        append_traffic(
+            traffic_frame(spark, *map(observation, numbers)),
+            vertex_frame(spark, vertex(parent)),
+            staging,
+            "next",
+        )
     assert staging.batches() == ["first"]
+
+
+def test_every_landed_traffic_file_is_either_loaded_or_refused(spark, tables):
+    every_file = run_sql("SELECT file_path FROM traffic_landing", tables)
+    mains = [path for (path,) in tuples(run_sql(TRAFFIC_LANDING_LOAD, tables), "file_path")]
+    loaded = {*mains, *("coord_traffic".join(path.rsplit("main_traffic", 1)) for path in mains)}
+    refusals = tuples(traffic_landing_refusals(spark, tables), "file_path", "reason")
+    assert sorted(path for path, reason in refusals if reason) == sorted(
+        path for (path,) in tuples(every_file) if path not in loaded
+    )

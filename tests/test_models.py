@@ -32,7 +32,9 @@ def error_ratio(rows: DataFrame, actual: str, predicted: str, baseline: str) ->
 
 def falsified(rows: DataFrame, time: str, since: str, **values) -> DataFrame:
     is_hidden = F.col(time) >= utc(since)
-    return rows.withColumns({name: F.when(is_hidden, value).otherwise(F.col(name)) for name, value in values.items()})
+    return rows.withColumns(
+        {name: F.when(is_hidden, value).otherwise(F.col(name)) for name, value in values.items()}
+    )
 
 
 def test_temperature_forecast_beats_persistence(spark, data_dir):
@@ -49,11 +51,15 @@ def test_gust_estimate_beats_the_wind_speed(spark, data_dir):
     filled = queries.wind_gust_imputation(spark, data_dir)
     unseen = filled.where(F.isnotnull("wind_gust") & (F.col(OBSERVED_AT) >= queries.TRAIN_BEFORE))
     assert error_ratio(unseen, "wind_gust", "estimated_gust", "wind_speed") <= 0.5
-    assert filled.where("NOT filled_gust <=> coalesce(wind_gust, estimated_gust) OR estimated_gust < 0").isEmpty()
+    assert filled.where(
+        "NOT filled_gust <=> coalesce(wind_gust, estimated_gust) OR estimated_gust < 0"
+    ).isEmpty()
 
 
 def test_closed_roads_get_the_higher_risks(spark, data_dir):
-    closed, risk = numbers(queries.road_closure_risk(spark, data_dir), "roadclosure", "closure_risk")
+    closed, risk = numbers(
+        queries.road_closure_risk(spark, data_dir), "roadclosure", "closure_risk"
+    )
     assert closed.sum() >= 30 and 0 <= risk.min() and risk.max() <= 1
     assert (np.sign(risk[closed == 1, None] - risk[closed == 0]).mean() + 1) / 2 >= 0.75
 
@@ -69,7 +75,9 @@ def test_climates_are_compact_and_settled(spark, data_dir):
 
 
 def test_a_single_city_still_gets_a_climate(spark):
-    rows = weather_frame(spark, reading(temperature=1, humidity=2, wind_speed=3), reading(city_name="Unmeasured"))
+    rows = weather_frame(
+        spark, reading(temperature=1, humidity=2, wind_speed=3), reading(city_name="Unmeasured")
+    )
     assert tuples(weather.climate_groups(rows)) == [("XA", "Aville", 1, 2, 3, 0)]
 
 
@@ -77,7 +85,12 @@ def test_temperature_forecasts_cover_every_step_and_ignore_the_future(spark, tab
     rows, since = read_weather(spark, tables), "2025-11-01 12:00"
     honest, misled = (
         weather.forecast_temperatures(source, queries.TRAIN_BEFORE)
-        for source in (rows, falsified(rows, OBSERVED_AT, since, temperature=F.col("temperature") + 50, temp_max=99, lon=0))
+        for source in (
+            rows,
+            falsified(
+                rows, OBSERVED_AT, since, temperature=F.col("temperature") + 50, temp_max=99, lon=0
+            ),
+        )
     )
     steps = f"""
         WITH buckets AS (
@@ -87,32 +100,49 @@ def test_temperature_forecasts_cover_every_step_and_ignore_the_future(spark, tab
         WHERE later.start = earlier.start + INTERVAL 3 HOUR AND later.start >= '2025-10-31'
     """
     assert bag(honest, "country", "city_name", "record_date") == bag(run_sql(steps, tables))
-    before, after = (numbers(result.where(F.col("record_date") <= utc(since)), "predicted_temp") for result in (honest, misled))
+    before, after = (
+        numbers(result.where(F.col("record_date") <= utc(since)), "predicted_temp")
+        for result in (honest, misled)
+    )
     np.testing.assert_allclose(np.sort(after), np.sort(before))
 
 
 @pytest.mark.parametrize(
     ("model", "output", "is_example"),
     [
-        (traffic.forecast_speeds, "predicted_speed", "currentspeed IS NOT NULL AND freeflowspeed > 0 AND roadclosure IS NOT TRUE"),
+        (
+            traffic.forecast_speeds,
+            "predicted_speed",
+            "currentspeed IS NOT NULL AND freeflowspeed > 0 AND roadclosure IS NOT TRUE",
+        ),
         (traffic.closure_risks, "closure_risk", "roadclosure IS NOT NULL"),
     ],
 )
-def test_traffic_forecasts_cover_every_poll_and_ignore_the_last_half_hour(spark, tables, model, output, is_example):
+def test_traffic_forecasts_cover_every_poll_and_ignore_the_last_half_hour(
+    spark, tables, model, output, is_example
+):
     (observations, vertices), sky = read_roads(spark, tables), read_weather(spark, tables)
     train_before, since = utc("2025-10-26"), "2025-10-26 23:30:00.000001"
     honest = dict(tuples(model(observations, vertices, sky, train_before), "id", output))
-    examples = read_traffic(spark, tables).where(is_example).where(F.col(EXTRACTED_AT) >= train_before)
+    examples = (
+        read_traffic(spark, tables).where(is_example).where(F.col(EXTRACTED_AT) >= train_before)
+    )
     assert sorted(honest) == sorted(name for (name,) in tuples(examples, "id"))
     assert all(0 <= value < np.inf for value in honest.values())
 
-    wrong = {"currentspeed": F.col("currentspeed") / 9} if output == "predicted_speed" else {"roadclosure": ~F.col("roadclosure")}
+    wrong = (
+        {"currentspeed": F.col("currentspeed") / 9}
+        if output == "predicted_speed"
+        else {"roadclosure": ~F.col("roadclosure")}
+    )
     misled = model(
         falsified(observations, EXTRACTED_AT, since, **wrong),
         vertices,
         falsified(sky, EXTRACTED_AT, since, weather_main="Storm"),
         train_before,
     )
-    protected = examples.where(F.col(EXTRACTED_AT) < utc("2025-10-27 00:30")).join(misled.select("id", output), "id")
+    protected = examples.where(F.col(EXTRACTED_AT) < utc("2025-10-27 00:30")).join(
+        misled.select("id", output), "id"
+    )
     for name, value in tuples(protected, "id", output):
         assert value == pytest.approx(honest[name], rel=1e-6)

@@ -22,7 +22,9 @@ def hour_of(time: datetime) -> datetime:
 
 def points_by_id(spark, tables) -> dict[str, set]:
     points = defaultdict(set)
-    for parent, *point in tuples(read_vertices(spark, tables), "traffic_data_id", "latitude", "longitude"):
+    for parent, *point in tuples(
+        read_vertices(spark, tables), "traffic_data_id", "latitude", "longitude"
+    ):
         if None not in (parent, *point):
             points[parent].add(tuple(point))
     return points
@@ -43,9 +45,20 @@ def test_jam_clusters(spark, tables):
     complete = [row for row in tuples(read_traffic(spark, tables), *columns) if None not in row]
     hours = {name: hour_of(time) for name, time, speed, free in complete if speed < free / 2}
     speeds = {name: speed for name, _, speed, _ in complete}
-    links = [(a, b) for a in hours for b in hours if a == b or (hours[a] == hours[b] and points[a] & points[b])]
+    links = [
+        (a, b)
+        for a in hours
+        for b in hours
+        if a == b or (hours[a] == hours[b] and points[a] & points[b])
+    ]
     assert bag(queries.congestion_clusters(spark, tables)) == Counter(
-        (min(jam), hours[min(jam)], len(jam), len(set().union(*(points[name] for name in jam))), min(map(speeds.get, jam)))
+        (
+            min(jam),
+            hours[min(jam)],
+            len(jam),
+            len(set().union(*(points[name] for name in jam))),
+            min(map(speeds.get, jam)),
+        )
         for jam in brute_force.components(links)
     )
 
@@ -53,7 +66,9 @@ def test_jam_clusters(spark, tables):
 def test_precipitation_systems(spark, tables):
     cells = {
         (hour_of(time), math.floor(4 * lat), math.floor(4 * lon))
-        for kind, time, lat, lon in tuples(read_weather(spark, tables), "weather_main", OBSERVED_AT, "lat", "lon")
+        for kind, time, lat, lon in tuples(
+            read_weather(spark, tables), "weather_main", OBSERVED_AT, "lat", "lon"
+        )
         if kind in ("Rain", "Snow", "Storm") and None not in (time, lat, lon)
     }
     links = [
@@ -63,14 +78,20 @@ def test_precipitation_systems(spark, tables):
         if (other := (cell[0] + hours * HOUR, cell[1] + north, cell[2] + east)) in cells
     ]
     assert bag(queries.precipitation_systems(spark, tables)) == Counter(
-        (*min(system), max(system)[0], len(system), max(Counter(hour for hour, _, _ in system).values()))
+        (
+            *min(system),
+            max(system)[0],
+            len(system),
+            max(Counter(hour for hour, _, _ in system).values()),
+        )
         for system in brute_force.components(links)
     )
 
 
 def test_drive_times(spark, tables):
     answers = run_sql(
-        f"""SELECT * FROM {TRAFFIC_REQUESTS} WHERE http_status = 200 AND label IS NOT NULL AND len(vertices) > 0
+        f"""SELECT * FROM {TRAFFIC_REQUESTS}
+        WHERE http_status = 200 AND label IS NOT NULL AND len(vertices) > 0
         ORDER BY {EXTRACTED_AT}, fetch_id""",
         tables,
     )
@@ -80,13 +101,18 @@ def test_drive_times(spark, tables):
     }
     roads = defaultdict(list)
     for (city, start, end), row in latest.items():
-        if None not in start + end and start != end and not row["roadclosure"] and (row["currenttraveltime"] or 0) > 0:
+        if None not in start + end and start != end and not row["roadclosure"] and (
+            row["currenttraveltime"] or 0
+        ) > 0:
             roads[city].append((start, end, row["currenttraveltime"]))
     expected = Counter()
     for city, edges in roads.items():
         exits = Counter(start for start, _, _ in edges)
         hub = max(sorted(exits), key=exits.get)
-        expected.update((city, *junction, cost) for junction, cost in brute_force.least_costs(edges, hub).items())
+        expected.update(
+            (city, *junction, cost)
+            for junction, cost in brute_force.least_costs(edges, hub).items()
+        )
     assert bag(queries.road_travel_times(spark, tables)) == expected
 
 
@@ -98,6 +124,10 @@ def test_a_road_closed_at_its_latest_poll_forces_a_detour(spark):
         traffic_answer([b, c], currentTravelTime=4.5, currentSpeed="slow"),
         traffic_answer([a, c], currentTravelTime=5, roadClosure=True),
     ]
-    requests = request_frame(spark, *[request(number, answer) for number, answer in enumerate(answers)])
-    times = {row["latitude"]: row["travel_seconds"] for row in records(drive_times_from_hubs(requests))}
+    requests = request_frame(
+        spark, *[request(number, answer) for number, answer in enumerate(answers)]
+    )
+    times = {
+        row["latitude"]: row["travel_seconds"] for row in records(drive_times_from_hubs(requests))
+    }
     assert times == {1: 0, 2: 4, 3: 8.5}

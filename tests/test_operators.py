@@ -41,11 +41,15 @@ def grouped(pairs) -> dict:
 
 def test_rows_are_numbered_across_slices_even_among_copies(spark, many_partitions, draw):
     rows = [(hot_key(draw), draw.choice([5, 5, 5, None, draw.randrange(99)])) for _ in range(900)]
-    numbered = number_rows(frame(spark, "key string, value int", rows), ["key"], [F.asc_nulls_last("value")], "n")
+    numbered = number_rows(
+        frame(spark, "key string, value int", rows), ["key"], [F.asc_nulls_last("value")], "n"
+    )
     assert bag(numbered) == Counter(
         (key, value, number)
         for key, values in grouped(rows).items()
-        for number, value in enumerate(sorted(values, key=lambda value: (value is None, value)), start=1)
+        for number, value in enumerate(
+            sorted(values, key=lambda value: (value is None, value)), start=1
+        )
     )
 
 
@@ -55,20 +59,38 @@ def test_runs_are_joined_across_slices(spark, many_partitions, draw, flip_chance
     rows = [(hot_key(draw), time, state % 2) for time, state in enumerate(states)]
     expected = Counter()
     for key, points in grouped((key, (time, state)) for key, time, state in rows).items():
-        runs = [(state, [time for time, _ in run]) for state, run in itertools.groupby(points, lambda point: point[1])]
+        runs = [
+            (state, [time for time, _ in run])
+            for state, run in itertools.groupby(points, lambda point: point[1])
+        ]
         next_starts = [times[0] for _, times in runs[1:]] + [None]
         for number, ((state, times), next_start) in enumerate(zip(runs, next_starts), start=1):
             expected[key, state, number, times[0], times[-1], next_start, len(times)] += 1
-    assert bag(find_runs(frame(spark, "key string, time int, state int", rows), ["key"], "time", "state")) == expected
+    assert (
+        bag(
+            find_runs(
+                frame(spark, "key string, time int, state int", rows), ["key"], "time", "state"
+            )
+        )
+        == expected
+    )
 
 
 @pytest.mark.parametrize("bin_width", [1, 7, 10_000])
 def test_quantiles_are_exact_for_any_bin_width(spark, draw, bin_width):
-    rows = [(hot_key(draw), draw.choice([0, draw.randrange(-50, 50)])) for _ in range(700)] + [("one", 3)]
+    rows = (
+        [(hot_key(draw), draw.choice([0, draw.randrange(-50, 50)])) for _ in range(700)]
+        + [("one", 3)]
+    )
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
     values = frame(spark, "key string, value int", rows)
-    assert bag(exact_quantiles(values, ["key"], "value", percents, count="n", bin_width=bin_width)) == Counter(
-        (key, len(group), *(sorted(group)[math.ceil(len(group) * p / 100) - 1] for p in percents.values()))
+    quantiles = exact_quantiles(values, ["key"], "value", percents, count="n", bin_width=bin_width)
+    assert bag(quantiles) == Counter(
+        (
+            key,
+            len(group),
+            *(sorted(group)[math.ceil(len(group) * p / 100) - 1] for p in percents.values()),
+        )
         for key, group in grouped(rows).items()
     )
 
@@ -78,7 +100,11 @@ def test_asof_join_finds_the_latest_reading_with_or_without_salt(spark, draw, ev
     tolerance = timedelta(minutes=10)
 
     def moment():
-        return None if draw.random() < 0.05 else utc("1970-01-01") + timedelta(minutes=draw.randrange(-150, 150))
+        return (
+            None
+            if draw.random() < 0.05
+            else utc("1970-01-01") + timedelta(minutes=draw.randrange(-150, 150))
+        )
 
     events = [(hot_key(draw), moment()) for _ in range(600)]
     readings = {(hot_key(draw), moment()): draw.choice([None, draw.random()]) for _ in range(60)}
@@ -90,7 +116,11 @@ def test_asof_join_finds_the_latest_reading_with_or_without_salt(spark, draw, ev
 
     joined = asof_join(
         frame(spark, "key string, time timestamp", events),
-        frame(spark, "key string, at timestamp, value double", [(*key, value) for key, value in readings.items()]),
+        frame(
+            spark,
+            "key string, at timestamp, value double",
+            [(*key, value) for key, value in readings.items()],
+        ),
         ["key"],
         "time",
         "at",
@@ -108,7 +138,8 @@ def test_components_of_long_chains_hubs_and_loners(spark, draw, links_per_task):
     hub = [(names[800], name) for name in names[801:1200]]
     scattered = [(draw.choice(names[1200:]), draw.choice(names[1200:])) for _ in range(150)]
     links = [*chain, *hub, *hub, *scattered, ("é", "é"), ("", "\U00020bb7")]
-    assert bag(connected_components(frame(spark, "a string, b string", links), links_per_task)) == Counter(
+    components = connected_components(frame(spark, "a string, b string", links), links_per_task)
+    assert bag(components) == Counter(
         (node, min(members)) for members in brute_force.components(links) for node in members
     )
 
@@ -116,7 +147,11 @@ def test_components_of_long_chains_hubs_and_loners(spark, draw, links_per_task):
 @pytest.mark.parametrize("edges_per_region", [45, 10_000])
 def test_shortest_paths_cross_regions_but_not_graphs(spark, draw, edges_per_region):
     def roads() -> list[tuple]:
-        steps = [(node, node + step) for node in range(40) for step in (1, *draw.choices(range(-2, 5), k=2))]
+        steps = [
+            (node, node + step)
+            for node in range(40)
+            for step in (1, *draw.choices(range(-2, 5), k=2))
+        ]
         return [(f"{a:03}", f"{b:03}", Decimal(draw.randrange(10**7)).scaleb(-6)) for a, b in steps]
 
     graphs = {"east": roads(), "west": [*roads(), ("900", "001", Decimal(1))]}
@@ -127,23 +162,33 @@ def test_shortest_paths_cross_regions_but_not_graphs(spark, draw, edges_per_regi
         F.col("source"),
         edges_per_region,
     )
-    expected = [(graph, *cost) for graph, own in graphs.items() for cost in brute_force.least_costs(own, "001").items()]
+    expected = [
+        (graph, *cost)
+        for graph, own in graphs.items()
+        for cost in brute_force.least_costs(own, "001").items()
+    ]
     assert len(expected) > 60
     assert bag(costs) == Counter(expected)
 
 
 def crowded_places(draw: random.Random, count: int) -> list[tuple[Decimal, Decimal]]:
     """Places around a town, the date line and the pole."""
-    spots = [(48, 11, 0.02, 0.02), (48.2, 11.4, 0.3, 0.3), (-20, 180, 0.5, 0.5), (89.7, 0, 0.3, 180)]
+    spots = [
+        (48, 11, 0.02, 0.02), (48.2, 11.4, 0.3, 0.3), (-20, 180, 0.5, 0.5), (89.7, 0, 0.3, 180)
+    ]
     places = set()
     for lat, lon, lat_spread, lon_spread in spots * (count // len(spots)):
         east = (lon + draw.uniform(-lon_spread, lon_spread) + 180) % 360 - 180
-        places.add((Decimal(f"{lat + draw.uniform(-lat_spread, lat_spread):.4f}"), Decimal(f"{east:.4f}")))
+        places.add(
+            (Decimal(f"{lat + draw.uniform(-lat_spread, lat_spread):.4f}"), Decimal(f"{east:.4f}"))
+        )
     return sorted(places)
 
 
 def as_places(spark, positions, name: str):
-    return frame(spark, "lat decimal(18,6), lon decimal(18,6)", positions).select(place("lat", "lon").alias(name))
+    return frame(spark, "lat decimal(18,6), lon decimal(18,6)", positions).select(
+        place("lat", "lon").alias(name)
+    )
 
 
 @pytest.mark.parametrize("places_per_cube", [25, 10_000])
@@ -154,18 +199,29 @@ def test_patches_cover_each_neighbour_exactly_once(spark, draw, places_per_cube)
     members = grouped((patch, tuple(place.values())) for place, patch in tuples(grid.patches()))
     patches = [(tuple(probe.values()), patch) for probe, patch in tuples(cover)]
 
-    expected = Counter((a, b) for a in positions for b in positions if brute_force.distance_km(a, b) <= 50)
-    assert Counter((probe, member) for probe, patch in patches for member in members[patch]) == expected
+    expected = Counter(
+        (a, b) for a in positions for b in positions if brute_force.distance_km(a, b) <= 50
+    )
+    assert (
+        Counter((probe, member) for probe, patch in patches for member in members[patch])
+        == expected
+    )
     if places_per_cube < len(positions):
         assert len(patches) < len(expected) / 2
 
 
 @pytest.mark.parametrize("places_per_cube", [25, 10_000])
 def test_the_nearest_place_is_among_the_candidates(spark, draw, places_per_cube):
-    positions, probes = crowded_places(draw, 240), [*crowded_places(draw, 80), (Decimal(0), Decimal(0))]
+    positions, probes = crowded_places(draw, 240), [
+        *crowded_places(draw, 80), (Decimal(0), Decimal(0))
+    ]
     grid = PlaceGrid(as_places(spark, positions, "place"), 10, places_per_cube)
-    found = grid.nearest(as_places(spark, probes, "probe")).groupBy("probe").agg(F.min("distance_km"))
-    distances = {probe: min(brute_force.distance_km(probe, other) for other in positions) for probe in probes}
+    found = (
+        grid.nearest(as_places(spark, probes, "probe")).groupBy("probe").agg(F.min("distance_km"))
+    )
+    distances = {
+        probe: min(brute_force.distance_km(probe, other) for other in positions) for probe in probes
+    }
     assert {tuple(probe.values()): km for probe, km in tuples(found)} == pytest.approx(
         {probe: km for probe, km in distances.items() if km <= 10}
     )

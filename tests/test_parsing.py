@@ -24,7 +24,9 @@ awkward_text = st.text(' ,"\r\n\t#\\aé\U00020bb7', max_size=5)
 
 
 def numbered_requests(spark, payloads):
-    return request_frame(spark, *[request(number, payload) for number, payload in enumerate(payloads)])
+    return request_frame(
+        spark, *[request(number, payload) for number, payload in enumerate(payloads)]
+    )
 
 
 def test_a_weather_answer_gets_its_first_reason(spark):
@@ -45,11 +47,15 @@ def test_a_weather_answer_gets_its_first_reason(spark):
         weather_answer(weather='[{"icon": {}}]'): ("bad_value", "weather_icon"),
         weather_answer(dt="-1"): ("bad_value", OBSERVED_AT),
     }
-    assert tuples(flatten_weather(numbered_requests(spark, cases)), "reason", "detail") == list(cases.values())
+    assert tuples(flatten_weather(numbered_requests(spark, cases)), "reason", "detail") == list(
+        cases.values()
+    )
 
 
 def test_a_failed_request_is_refused_whatever_it_answered(spark):
-    requests = request_frame(spark, *[request(1, weather_answer(), http_status=code) for code in (None, 500)])
+    requests = request_frame(
+        spark, *[request(1, weather_answer(), http_status=code) for code in (None, 500)]
+    )
     assert tuples(flatten_weather(requests), "reason", "detail") == [("request_failed", None)] * 2
 
 
@@ -77,7 +83,10 @@ def test_weather_values_count_by_their_text(spark):
 
 def test_a_long_answer_is_read_to_its_end(spark):
     answer = weather_answer(bulletin=json.dumps('line "7"\n' * 50_000), id="5")
-    assert tuples(flatten_weather(numbered_requests(spark, [answer])), "reason", "city_id") == [(None, 5)]
+    assert (
+        tuples(flatten_weather(numbered_requests(spark, [answer])), "reason", "city_id")
+        == [(None, 5)]
+    )
 
 
 def test_json_is_valid_exactly_when_the_standard_parser_says_so(spark):
@@ -86,7 +95,11 @@ def test_json_is_valid_exactly_when_the_standard_parser_says_so(spark):
 
     def damaged() -> str:
         position = draw.randrange(len(sound) + 1)
-        return sound[:position] + draw.choice(["", *'"\\,:{}[]-.0e \t\x01']) + sound[position + draw.randint(0, 2) :]
+        return (
+            sound[:position]
+            + draw.choice(["", *'"\\,:{}[]-.0e \t\x01'])
+            + sound[position + draw.randint(0, 2) :]
+        )
 
     def is_object(text: str) -> bool:
         try:
@@ -96,11 +109,17 @@ def test_json_is_valid_exactly_when_the_standard_parser_says_so(spark):
 
     payloads = sorted({damaged() for _ in range(4000)})
     requests = numbered_requests(spark, payloads)
-    readable = {payload for payload, reason in tuples(flatten_weather(requests), "payload", "reason") if reason != "bad_json"}
+    readable = {
+        payload
+        for payload, reason in tuples(flatten_weather(requests), "payload", "reason")
+        if reason != "bad_json"
+    }
     assert readable == set(filter(is_object, payloads))
 
     inventory = field_inventory({"weather": requests}).where("json_path = 'a'")
-    assert sum(row["requests"] for row in records(inventory)) == sum("a" in json.loads(text) for text in readable)
+    assert sum(row["requests"] for row in records(inventory)) == sum(
+        "a" in json.loads(text) for text in readable
+    )
 
 
 def test_a_traffic_answer_gets_its_first_reason(spark):
@@ -113,7 +132,9 @@ def test_a_traffic_answer_gets_its_first_reason(spark):
         traffic_answer([(0, 1000), (100, 0)]): ("bad_value", "latitude"),
         traffic_answer([(None, {})]): ("bad_value", "longitude"),
     }
-    assert tuples(flatten_traffic(numbered_requests(spark, cases)), "reason", "detail") == list(cases.values())
+    assert tuples(flatten_traffic(numbered_requests(spark, cases)), "reason", "detail") == list(
+        cases.values()
+    )
 
 
 def test_identical_requests_get_their_own_stable_ids(spark):
@@ -138,11 +159,16 @@ def test_csv_records_at_the_edges(spark):
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(awkward_text, min_size=1, max_size=4), min_size=30), st.sampled_from(["\n", "\r\n"]))
+@given(
+    st.lists(st.lists(awkward_text, min_size=1, max_size=4), min_size=30),
+    st.sampled_from(["\n", "\r\n"]),
+)
 def test_records_written_by_the_standard_writer_read_back(spark, rows, line_end):
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows(rows)
-    assert tuples(file_frame(spark, {"file": text.getvalue()}).select(data_records())) == [(rows[1:],)]
+    assert (
+        tuples(file_frame(spark, {"file": text.getvalue()}).select(data_records())) == [(rows[1:],)]
+    )
 
 
 def test_every_fault_of_a_file_is_located(spark):
@@ -163,7 +189,9 @@ def test_csv_sets_keep_all_text_except_empty(spark, tmp_path_factory, rows):
 
 
 def test_csv_sets_have_a_header_empty_nulls_and_utc_offsets(spark, tmp_path):
-    rows = frame(spark, "a string, b int, time timestamp", [("x", None, "2025-03-01 00:00:00.000001")])
+    rows = frame(
+        spark, "a string, b int, time timestamp", [("x", None, "2025-03-01 00:00:00.000001")]
+    )
     write_csv_set(rows.coalesce(1), str(tmp_path / "set"))
     [file] = (tmp_path / "set").glob("*.csv")
     assert file.read_text() == "a,b,time\nx,,2025-03-01 00:00:00.000001+00:00\n"

@@ -23,7 +23,9 @@ def nodes(plan: str, name: str) -> int:
 
 
 def test_the_three_hour_rollup_is_one_pruned_scan_and_one_shuffle(spark, tables):
-    plan = plan_of(three_hour_facts(on_day(read_weather(spark, tables), OBSERVED_AT, date(2025, 10, 26))))
+    plan = plan_of(
+        three_hour_facts(on_day(read_weather(spark, tables), OBSERVED_AT, date(2025, 10, 26)))
+    )
     assert (nodes(plan, "Scan parquet"), nodes(plan, "Exchange")) == (1, 1)
     assert f"GreaterThanOrEqual({OBSERVED_AT}" in plan
     assert "feels_like" not in plan
@@ -38,11 +40,15 @@ def test_a_run_date_prunes_staging_partitions(spark, staging):
 def test_filtering_on_the_verdict_does_not_parse_twice(spark, tables):
     refused = flatten_weather(read_requests(spark, tables, "weather")).where("reason IS NOT NULL")
     assert plan_of(refused).count("parseJson") == 1
-    assert plan_of(landing_domain_violations(spark, tables)).count("regexp_extract_all(csv_text") == 3
+    assert (
+        plan_of(landing_domain_violations(spark, tables)).count("regexp_extract_all(csv_text") == 3
+    )
 
 
 def test_a_rank_limit_applies_before_the_shuffle(spark, tables):
-    assert re.search(r"row_number\(\), 100, Partial", plan_of(dashboard_stratified_sample(spark, tables)))
+    assert re.search(
+        r"row_number\(\), 100, Partial", plan_of(dashboard_stratified_sample(spark, tables))
+    )
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, settings):
@@ -54,7 +60,11 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, NULL, id % 997) AS key", "md5(string(id)) AS text")
-    joined = attach(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("count"), F.count("text"), F.max("text"))
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, NULL, id % 997) AS key", "md5(string(id)) AS text"
+    )
+    joined = attach(rows, rows.groupBy("key").count(), ["key"]).agg(
+        F.max("count"), F.count("text"), F.max("text")
+    )
     assert joined.collect()[0][:2] == (30_000, 90_000)
     assert "skew=true" in plan_of(joined)

@@ -19,28 +19,40 @@ from tests.comparing import bag, data_files, tuples
 from tests.rows import frame, reading, weather_frame
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
-SCORES = TableDefinition("scores", "name string, date date, score int", ["name", "date"], by_date("date"))
-LEFT, RIGHT = (StagedTable(name, "number int, time timestamp", "time") for name in ("left", "right"))
+SCORES = TableDefinition(
+    "scores", "name string, date date, score int", ["name", "date"], by_date("date")
+)
+LEFT, RIGHT = (
+    StagedTable(name, "number int, time timestamp", "time") for name in ("left", "right")
+)
 
 
 @pytest.fixture
 def scores(spark, warehouse) -> KeyedTable:
     table = KeyedTable(spark, warehouse, SCORES)
     assert table.read().isEmpty()
-    table.upsert(frame(spark, SCORES.schema, [("a", MONDAY, 1), ("b", MONDAY, 1), ("z", TUESDAY, 1)]))
+    table.upsert(
+        frame(spark, SCORES.schema, [("a", MONDAY, 1), ("b", MONDAY, 1), ("z", TUESDAY, 1)])
+    )
     return table
 
 
 def test_an_upsert_replaces_inserts_and_keeps(spark, scores):
     other_day = data_files(scores.folder / f"day={TUESDAY}")
     for _ in range(2):
-        written = scores.upsert(frame(spark, SCORES.schema, [("b", MONDAY, None), ("c", MONDAY, 2)]))
+        written = scores.upsert(
+            frame(spark, SCORES.schema, [("b", MONDAY, None), ("c", MONDAY, 2)])
+        )
         assert written == [str(MONDAY)]
-        assert sorted(tuples(scores.read(), "name", "score")) == [("a", 1), ("b", None), ("c", 2), ("z", 1)]
+        assert sorted(tuples(scores.read(), "name", "score")) == [
+            ("a", 1), ("b", None), ("c", 2), ("z", 1)
+        ]
     assert data_files(scores.folder / f"day={TUESDAY}") == other_day
 
 
-@pytest.mark.parametrize("updates", [[("c", MONDAY, 1), ("c", MONDAY, 2)], [(None, MONDAY, 1)], [("c", None, 1)]])
+@pytest.mark.parametrize(
+    "updates", [[("c", MONDAY, 1), ("c", MONDAY, 2)], [(None, MONDAY, 1)], [("c", None, 1)]]
+)
 def test_an_upsert_refuses_bad_keys_and_writes_nothing(spark, scores, updates):
     before = data_files(scores.folder.path)
     with pytest.raises(IntegrityError):
@@ -51,7 +63,9 @@ def test_an_upsert_refuses_bad_keys_and_writes_nothing(spark, scores, updates):
 def test_a_failed_or_empty_write_leaves_a_keyed_table_as_it_was(spark, scores):
     before = bag(scores.read())
     with pytest.raises(Exception, match="lost task"):
-        scores.replace_partitions(scores.read().withColumn("score", F.raise_error("lost task").cast("int")))
+        scores.replace_partitions(
+            scores.read().withColumn("score", F.raise_error("lost task").cast("int"))
+        )
     assert scores.upsert(frame(spark, SCORES.schema, [])) == []
     assert bag(scores.read()) == before
 
@@ -59,7 +73,10 @@ def test_a_failed_or_empty_write_leaves_a_keyed_table_as_it_was(spark, scores):
 def test_staging_shows_a_batch_whole_or_not_at_all(spark, staging):
     rows = frame(spark, LEFT.schema, [(1, "2025-03-03 23:59"), (2, None)])
     with pytest.raises(Exception, match="lost task"):
-        staging.append({LEFT: rows, RIGHT: rows.withColumn("number", F.raise_error("lost task").cast("int"))}, "b")
+        staging.append(
+            {LEFT: rows, RIGHT: rows.withColumn("number", F.raise_error("lost task").cast("int"))},
+            "b",
+        )
     assert staging.read(LEFT).isEmpty()
 
     for _ in range(2):
@@ -86,12 +103,18 @@ def test_tables_are_found_by_name_in_staging_and_in_the_catalog(spark, staging):
     rows = weather_frame(spark, reading(temperature=5))
     staging.append({STAGED_WEATHER: rows})
     rows.createOrReplaceTempView("catalogued_weather")
-    assert tuples(weather_dashboard_series(spark, staging.folder.path), "point_no", "temperature") == [(1, 5)]
+    assert (
+        tuples(weather_dashboard_series(spark, staging.folder.path), "point_no", "temperature")
+        == [(1, 5)]
+    )
     assert bag(read_table(spark, None, "catalogued_weather")) == bag(rows)
 
 
 def test_a_table_without_the_charted_column_gives_no_series(spark, tables, tmp_path):
-    for name, query in (("raw_weather_data", weather_dashboard_series), ("raw_traffic_data", traffic_dashboard_series)):
+    for name, query in (
+        ("raw_weather_data", weather_dashboard_series),
+        ("raw_traffic_data", traffic_dashboard_series),
+    ):
         spark.range(3).write.parquet(str(tmp_path / f"{name}.parquet"))
         assert query(spark, str(tmp_path)).isEmpty()
         assert query(spark, str(tmp_path)).dtypes == query(spark, tables).dtypes
@@ -99,7 +122,9 @@ def test_a_table_without_the_charted_column_gives_no_series(spark, tables, tmp_p
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(file.startswith(shared) for file in materialize(spark.range(3), "numbers").inputFiles())
+    assert all(
+        file.startswith(shared) for file in materialize(spark.range(3), "numbers").inputFiles()
+    )
     with working_copy(spark.range(3), "numbers") as copy:
         file = Path(copy.inputFiles()[0].removeprefix("file://"))
         assert file.exists()
@@ -116,7 +141,9 @@ def test_a_cluster_without_a_shared_folder_is_refused_a_local_one():
 
 def test_a_failed_removal_only_warns(spark, tmp_path, monkeypatch, caplog):
     folder = OwnFolder(spark, str(tmp_path), "landing")
-    monkeypatch.setattr(folder, "_files", Mock(delete=Mock(side_effect=Py4JError("permission denied"))))
+    monkeypatch.setattr(
+        folder, "_files", Mock(delete=Mock(side_effect=Py4JError("permission denied")))
+    )
     folder.remove()
     assert "Could not remove" in caplog.text
 

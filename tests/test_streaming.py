@@ -44,8 +44,12 @@ class Feeder:
         self.inboxes = [folder / f"inbox-{number}" for number in range(len(schemas))]
         for inbox in self.inboxes:
             inbox.mkdir()
-        streams = [stream_table(spark, str(inbox), schema) for inbox, schema in zip(self.inboxes, schemas)]
-        self.start = lambda: start(*streams, *arguments, StreamOptions(str(folder / "checkpoint"), **options))
+        streams = [
+            stream_table(spark, str(inbox), schema) for inbox, schema in zip(self.inboxes, schemas)
+        ]
+        self.start = lambda: start(
+            *streams, *arguments, StreamOptions(str(folder / "checkpoint"), **options)
+        )
 
     def deliver(self, *deliveries: DataFrame | pa.Table | None):
         for inbox, rows in zip(self.inboxes, deliveries):
@@ -71,44 +75,102 @@ def stop_after(patch: pytest.MonkeyPatch, owner: type, method: str) -> None:
 @pytest.mark.parametrize(
     ("start", "layouts", "table", "sql"),
     [
-        (weather.start_three_hour_facts, [WEATHER], WEATHER_3H, expected_sql.STREAM_WEATHER_FACTS_3H),
-        (weather.start_gated_daily_facts, [WEATHER], WEATHER_DAILY, expected_sql.STREAM_WEATHER_DAILY_GATE),
-        (weather.start_deduplication, [WEATHER], weather.DISTINCT_OBSERVATIONS, expected_sql.STREAM_WEATHER_DEDUP),
-        (weather.start_current_conditions, [WEATHER], weather.CURRENT_CONDITIONS, expected_sql.STREAM_CURRENT_CONDITIONS),
-        (traffic.start_sliding_speeds, [TRAFFIC], traffic.SLIDING_SPEEDS, expected_sql.STREAM_SPEED_SLIDING),
-        (traffic.start_segment_facts, [TRAFFIC, VERTICES], TRAFFIC_DAILY, expected_sql.STREAM_TRAFFIC_FACTS),
-        (alerts.start_jam_alerts, [TRAFFIC, WEATHER], alerts.ALERTS, expected_sql.STREAM_BAD_WEATHER_JAM_ALERTS),
+        (
+            weather.start_three_hour_facts,
+            [WEATHER],
+            WEATHER_3H,
+            expected_sql.STREAM_WEATHER_FACTS_3H,
+        ),
+        (
+            weather.start_gated_daily_facts,
+            [WEATHER],
+            WEATHER_DAILY,
+            expected_sql.STREAM_WEATHER_DAILY_GATE,
+        ),
+        (
+            weather.start_deduplication,
+            [WEATHER],
+            weather.DISTINCT_OBSERVATIONS,
+            expected_sql.STREAM_WEATHER_DEDUP,
+        ),
+        (
+            weather.start_current_conditions,
+            [WEATHER],
+            weather.CURRENT_CONDITIONS,
+            expected_sql.STREAM_CURRENT_CONDITIONS,
+        ),
+        (
+            traffic.start_sliding_speeds,
+            [TRAFFIC],
+            traffic.SLIDING_SPEEDS,
+            expected_sql.STREAM_SPEED_SLIDING,
+        ),
+        (
+            traffic.start_segment_facts,
+            [TRAFFIC, VERTICES],
+            TRAFFIC_DAILY,
+            expected_sql.STREAM_TRAFFIC_FACTS,
+        ),
+        (
+            alerts.start_jam_alerts,
+            [TRAFFIC, WEATHER],
+            alerts.ALERTS,
+            expected_sql.STREAM_BAD_WEATHER_JAM_ALERTS,
+        ),
         (jams.start_sessions, [TRAFFIC], jams.SESSIONS, expected_sql.STREAM_CONGESTION_SESSIONS),
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
-def test_shuffled_rows_and_a_replayed_batch(spark, tables, tmp_path, warehouse, monkeypatch, start, layouts, table, sql):
+def test_shuffled_rows_and_a_replayed_batch(
+    spark, tables, tmp_path, warehouse, monkeypatch, start, layouts, table, sql
+):
     draw = random.Random(5)
     sources = [pq.read_table(f"{tables}/{layout.table}.parquet") for layout in layouts]
     shuffled = [rows.take(draw.sample(range(len(rows)), len(rows))) for rows in sources]
     feeder = Feeder(spark, tmp_path, start, [layout.schema for layout in layouts], warehouse)
 
     feeder.deliver(*[rows[: len(rows) // 2] for rows in shuffled])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="stopped for the test"
+    ):
         stop_after(patch, KeyedTable, "replace_partitions")
         feeder.deliver(*[rows[len(rows) // 2 :] for rows in shuffled])
     feeder.deliver()
 
-    stored = jams.read_sessions(spark, warehouse) if table is jams.SESSIONS else KeyedTable(spark, warehouse, table).read()
+    stored = (
+        jams.read_sessions(spark, warehouse)
+        if table is jams.SESSIONS
+        else KeyedTable(spark, warehouse, table).read()
+    )
     assert_same_table(stored.drop("load_timestamp").toArrow(), run_sql(sql, tables))
 
 
 def test_a_lateness_limit_bounds_the_state(spark, tmp_path, warehouse, settings):
     settings({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
-    feeder = Feeder(spark, tmp_path, weather.start_three_hour_facts, [WEATHER.schema], warehouse, max_lateness=timedelta(days=1))
-    feeder.deliver(weather_frame(spark, *[reading(time, 1) for time in ("2025-03-01", "2025-03-04 01:00", "2025-03-05")]))
+    feeder = Feeder(
+        spark,
+        tmp_path,
+        weather.start_three_hour_facts,
+        [WEATHER.schema],
+        warehouse,
+        max_lateness=timedelta(days=1),
+    )
+    feeder.deliver(
+        weather_frame(
+            spark, *[reading(time, 1) for time in ("2025-03-01", "2025-03-04 01:00", "2025-03-05")]
+        )
+    )
     query = feeder.deliver(weather_frame(spark, reading("2025-03-04 02:00", 3)))
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
-    assert bag(KeyedTable(spark, warehouse, WEATHER_3H).read(), "avg_temp") == Counter([(1,), (2,), (1,)])
+    assert bag(KeyedTable(spark, warehouse, WEATHER_3H).read(), "avg_temp") == Counter(
+        [(1,), (2,), (1,)]
+    )
 
 
 def test_a_late_vertex_leaves_no_provisional_fact(spark, tmp_path, warehouse):
-    feeder = Feeder(spark, tmp_path, traffic.start_segment_facts, [TRAFFIC.schema, VERTICES.schema], warehouse)
+    feeder = Feeder(
+        spark, tmp_path, traffic.start_segment_facts, [TRAFFIC.schema, VERTICES.schema], warehouse
+    )
     facts = KeyedTable(spark, warehouse, TRAFFIC_DAILY)
     feeder.deliver(None, vertex_frame(spark, vertex(1, 10)))
     assert facts.read().isEmpty()
@@ -120,26 +182,47 @@ def test_a_late_vertex_leaves_no_provisional_fact(spark, tmp_path, warehouse):
 
 def test_a_late_row_merges_two_sessions_across_midnight(spark, tmp_path, warehouse):
     feeder = Feeder(spark, tmp_path, jams.start_sessions, [TRAFFIC.schema], warehouse)
-    elsewhere = [observation(10 + hour, utc("2025-02-28 20:00") + timedelta(hours=hour), frc="FRC2") for hour in range(40)]
-    feeder.deliver(traffic_frame(spark, observation(1, "2025-03-01 23:00"), observation(2, "2025-03-02 00:30"), *elsewhere))
-    assert sorted(tuples(jams.read_sessions(spark, warehouse), "observations")) == [(1,), (1,), (40,)]
+    elsewhere = [
+        observation(10 + hour, utc("2025-02-28 20:00") + timedelta(hours=hour), frc="FRC2")
+        for hour in range(40)
+    ]
+    feeder.deliver(
+        traffic_frame(
+            spark,
+            observation(1, "2025-03-01 23:00"),
+            observation(2, "2025-03-02 00:30"),
+            *elsewhere,
+        )
+    )
+    assert (
+        sorted(tuples(jams.read_sessions(spark, warehouse), "observations")) == [(1,), (1,), (40,)]
+    )
     feeder.deliver(traffic_frame(spark, observation(3, "2025-03-02 00:00", speed=5)))
-    assert sorted(tuples(jams.read_sessions(spark, warehouse), "observations", "first_seen", "min_speed")) == [
+    sessions = jams.read_sessions(spark, warehouse)
+    assert sorted(tuples(sessions, "observations", "first_seen", "min_speed")) == [
         (3, utc("2025-03-01 23:00"), 5),
         (40, utc("2025-02-28 20:00"), 30),
     ]
 
 
 def test_late_weather_raises_and_then_updates_an_alert_of_the_next_day(spark, tmp_path, warehouse):
-    feeder = Feeder(spark, tmp_path, alerts.start_jam_alerts, [TRAFFIC.schema, WEATHER.schema], warehouse)
+    feeder = Feeder(
+        spark, tmp_path, alerts.start_jam_alerts, [TRAFFIC.schema, WEATHER.schema], warehouse
+    )
     feeder.deliver(traffic_frame(spark, observation(1, "2025-03-02 00:30")), None)
     for time, kind in (("2025-03-01 23:00", "Fog"), ("2025-03-01 23:10", "Snow")):
         feeder.deliver(None, weather_frame(spark, reading(time, weather_main=kind)))
-        assert tuples(KeyedTable(spark, warehouse, alerts.ALERTS).read(), "weather_main") == [(kind,)]
+        assert (
+            tuples(KeyedTable(spark, warehouse, alerts.ALERTS).read(), "weather_main") == [(kind,)]
+        )
 
 
-def test_answers_are_staged_once_whether_the_stop_precedes_or_follows_the_commit(spark, tmp_path, staging, monkeypatch):
-    feeder = Feeder(spark, tmp_path, ingest.start_request_ingest, [REQUEST_SCHEMA], TRAFFIC_FEED, staging)
+def test_answers_are_staged_once_whether_the_stop_precedes_or_follows_the_commit(
+    spark, tmp_path, staging, monkeypatch
+):
+    feeder = Feeder(
+        spark, tmp_path, ingest.start_request_ingest, [REQUEST_SCHEMA], TRAFFIC_FEED, staging
+    )
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Load, "commit", Mock(side_effect=OSError))
         feeder.deliver(request_frame(spark, request(1, traffic_answer()), request(2, None)))
@@ -151,7 +234,9 @@ def test_answers_are_staged_once_whether_the_stop_precedes_or_follows_the_commit
 
     assert staging.batches() == [f"stream-{query.id}-0"]
     assert staging.read(STAGED_TRAFFIC).count() == staging.read(STAGED_VERTICES).count() == 1
-    assert tuples(refused_requests(TRAFFIC_FEED, staging), "fetch_id", "reason") == [(2, "bad_json")]
+    assert (
+        tuples(refused_requests(TRAFFIC_FEED, staging), "fetch_id", "reason") == [(2, "bad_json")]
+    )
 
 
 def test_a_running_stream_loads_csv_files_as_they_land(spark, tmp_path, staging):
