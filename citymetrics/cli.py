@@ -140,16 +140,18 @@ def _stream_answers(spark: SparkSession, args: Arguments) -> None:
     """Stage the logged answers that arrive in an inbox as Parquet files."""
     requests = stream_table(spark, args.inbox, REQUEST_SCHEMA)
     staging, options = Staging(spark, args.staging), StreamOptions(args.checkpoint, args.every)
-    ingest.start_request_ingest(
-        requests, hourly.FEEDS[args.feed], staging, options
-    ).awaitTermination()
+    feed = hourly.FEEDS[args.feed]
+    ingest.start_request_ingest(requests, feed, staging, options).awaitTermination()
 
 
 def _stream_files(spark: SparkSession, args: Arguments) -> None:
-    """Stage weather CSV files as they land."""
+    """Stage CSV files as they land."""
     files = stream_landing(spark, args.landing)
     staging, options = Staging(spark, args.staging), StreamOptions(args.checkpoint, args.every)
-    ingest.start_weather_file_ingest(files, staging, options).awaitTermination()
+    if args.feed == "weather":
+        ingest.start_weather_file_ingest(files, staging, options).awaitTermination()
+    else:
+        ingest.start_traffic_file_ingest(files, staging, options).awaitTermination()
 
 
 def _minutes(text: str) -> timedelta:
@@ -186,7 +188,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str, str]]
     "report": (_report, "name --tables --output", ""),
     "stream": (_stream, "job --inbox --warehouse --checkpoint", "--every --max-lateness"),
     "stream-answers": (_stream_answers, "feed --inbox --staging --checkpoint", "--every"),
-    "stream-files": (_stream_files, "--landing --staging --checkpoint", "--every"),
+    "stream-files": (_stream_files, "feed --landing --staging --checkpoint", "--every"),
 }
 
 

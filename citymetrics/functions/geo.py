@@ -59,6 +59,5 @@ def point_from_text(text: str, prefix: str = "") -> list[str]:
 def z_order(latitude: str, longitude: str) -> Column:
     """A sort key under which nearby points mostly stay together, at a grain of about 10 m."""
     row, column = (f"bigint(({axis} + 1000) * 8192)" for axis in (latitude, longitude))
-    return F.expr(f"""aggregate(
-        sequence(23, 0), 0L,
-            (key, bit) -> key * 4 + getbit({row}, bit) * 2 + getbit({column}, bit))""")
+    interleave = f"(key, bit) -> key * 4 + getbit({row}, bit) * 2 + getbit({column}, bit)"
+    return F.expr(f"aggregate(sequence(23, 0), 0L, {interleave})")

@@ -31,6 +31,16 @@ def truncated_mean(value: str, places: int) -> Column:
     return truncated_ratio(f"sum({value})", f"count({value})", places)
 
 
+def partial_mean(value: str) -> list[Column]:
+    """Aggregates: ``<value>_sum`` and ``<value>_count``, from which `merged_mean` goes on."""
+    return [F.sum(value).alias(f"{value}_sum"), F.count(value).alias(f"{value}_count")]
+
+
+def merged_mean(value: str, places: int) -> Column:
+    """Aggregate: the cut mean of all the values behind partial means, never a mean of means."""
+    return truncated_ratio(f"sum({value}_sum)", f"sum({value}_count)", places)
+
+
 def rounded_ratio(total: str, count: str, places: int) -> Column:
     """``total / count`` with halves rounded away from zero, as ``decimal(12 + places, places)``."""
     # Only the first dropped digit decides the rounding, so cutting after it loses nothing.

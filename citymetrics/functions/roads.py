@@ -16,9 +16,7 @@ def is_congested() -> Column:
 
 def speed_ratio() -> Column:
     """Current over free-flow speed; null unless both are known and free flow is positive."""
-    return F.expr(
-        "CASE WHEN freeflowspeed > 0 THEN double(currentspeed) / double(freeflowspeed) END"
-    )
+    return F.expr("if(freeflowspeed > 0, double(currentspeed) / double(freeflowspeed), NULL)")
 
 
 def closure_count() -> Column:

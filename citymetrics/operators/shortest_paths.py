@@ -24,9 +24,8 @@ _OFFER_SCHEMA = f"graph string, node string, cost {_COST}, found_in bigint"
 def _relax_region(key: tuple[pa.Scalar, ...], entries: pa.Table, edges: pa.Table) -> pa.Table:
     """The cheapest way to each node from the entry nodes, over one region's edges."""
     onward = defaultdict(list)
-    for source, target, cost in zip(
-        *edges.select(["source", "target", "cost"]).to_pydict().values()
-    ):
+    sources, targets, costs = (edges[name].to_pylist() for name in ("source", "target", "cost"))
+    for source, target, cost in zip(sources, targets, costs):
         onward[source].append((cost, target))
 
     queue = sorted(zip(entries["cost"].to_pylist(), entries["node"].to_pylist()))
@@ -60,9 +59,9 @@ def shortest_paths(
     over ``edges`` that should keep adjacent edges close; it affects only the number of passes.
     """
     placed = edges.select("graph", "source", "target", "cost", nearness.alias("nearness"))
-    edges = number_rows(placed, ["graph"], ["nearness", "source", "target"], "edge_no").selectExpr(
-        "graph", f"(edge_no - 1) div {edges_per_region} AS region", "source", "target", "cost"
-    )
+    numbered = number_rows(placed, ["graph"], ["nearness", "source", "target"], "edge_no")
+    region = f"(edge_no - 1) div {edges_per_region} AS region"
+    edges = materialize(numbered.selectExpr("graph", region, "source", "target", "cost"), "regions")
     exits = edges.selectExpr("graph", "source AS node", "region").distinct()
 
     # ``found_in`` is the region that lowered a cost in the latest pass, and null for older costs.

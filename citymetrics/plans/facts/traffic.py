@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citymetrics.functions.means import rounded_ratio, truncated_mean, truncated_ratio
+from citymetrics.functions.means import merged_mean, partial_mean, rounded_ratio, truncated_mean
 from citymetrics.functions.times import DAY, THREE_HOURS, floor_time, shift, time_steps
 from citymetrics.operators.integrity import has_all
 from citymetrics.schemas import EXTRACTED_AT, SEGMENT
@@ -19,6 +19,7 @@ from citymetrics.sources.keyed import TableDefinition, by_day_of
 
 POSITION_PLACES = 3
 
+_AXES = ("latitude", "longitude")
 _AVERAGED = ("currentspeed", "freeflowspeed", "currenttraveltime", "confidence")
 _TOTALS = [*(f"{column}_{part}" for column in _AVERAGED for part in ("sum", "count")), "closures"]
 
@@ -49,10 +50,7 @@ TABLE_OF_GRAIN = {DAY: TRAFFIC_DAILY, THREE_HOURS: TRAFFIC_3H}
 
 def rough_position() -> list[Column]:
     """Aggregates over vertices: ``rough_latitude`` and ``rough_longitude``."""
-    return [
-        truncated_mean(axis, POSITION_PLACES).alias(f"rough_{axis}")
-        for axis in ("latitude", "longitude")
-    ]
+    return [truncated_mean(axis, POSITION_PLACES).alias(f"rough_{axis}") for axis in _AXES]
 
 
 def rough_positions(vertices: DataFrame) -> DataFrame:
@@ -78,14 +76,11 @@ def _with_totals(observations: DataFrame, weight: str = "1") -> DataFrame:
 
 
 def _measures() -> list[Column]:
-    def totals(column: str) -> tuple[str, str]:
-        return f"sum({column}_sum)", f"sum({column}_count)"
-
     return [
-        truncated_ratio(*totals("currentspeed"), 1).alias("avg_speed"),
-        truncated_ratio(*totals("freeflowspeed"), 1).alias("avg_freeflowspeed"),
-        truncated_ratio(*totals("currenttraveltime"), 1).alias("avg_traveltime"),
-        rounded_ratio(*totals("confidence"), 10).alias("avg_confidence"),
+        merged_mean("currentspeed", 1).alias("avg_speed"),
+        merged_mean("freeflowspeed", 1).alias("avg_freeflowspeed"),
+        merged_mean("currenttraveltime", 1).alias("avg_traveltime"),
+        rounded_ratio("sum(confidence_sum)", "sum(confidence_count)", 10).alias("avg_confidence"),
         F.sum("closures").alias("road_closure_occurances"),
     ]
 
@@ -100,18 +95,10 @@ def segment_facts(
 
 def vertex_weighted_facts(observations: DataFrame, vertices: DataFrame) -> DataFrame:
     """Per city, road class and day: the measures with each observation counted once per vertex."""
-    axes = ("latitude", "longitude")
     per_observation = vertices.groupBy(F.col("traffic_data_id").alias("id")).agg(
-        F.count("*").alias("vertices"),
-        *[F.sum(axis).alias(f"{axis}_sum") for axis in axes],
-        *[F.count(axis).alias(f"{axis}_count") for axis in axes],
+        F.count("*").alias("vertices"), *partial_mean("latitude"), *partial_mean("longitude")
     )
-    position = [
-        truncated_ratio(
-            f"sum({axis}_sum)", f"sum({axis}_count)", POSITION_PLACES
-        ).alias(f"rough_{axis}")
-        for axis in axes
-    ]
+    position = [merged_mean(axis, POSITION_PLACES).alias(f"rough_{axis}") for axis in _AXES]
     weighted = observations.where(has_all("city", "frc", EXTRACTED_AT)).join(per_observation, "id")
     return (
         _with_totals(weighted, weight="vertices")

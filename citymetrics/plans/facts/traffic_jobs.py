@@ -110,7 +110,6 @@ def backfill_snapshots(
 ) -> DataFrame:
     """Store all eight snapshots of each day in one pass, and return the snapshot table."""
     table = KeyedTable(observations.sparkSession, warehouse, TRAFFIC_SNAPSHOTS)
-    table.upsert(
-        snapshot_history(on_segments(*_of_days(observations, vertices, days))), check_keys=False
-    )
+    snapshots = snapshot_history(on_segments(*_of_days(observations, vertices, days)))
+    table.upsert(snapshots, check_keys=False)
     return table.read()

@@ -101,9 +101,8 @@ def refresh_buckets(
     """Recompute, from all of ``weather``, exactly the 3-hour facts that ``new_rows`` fall in."""
     touched = in_buckets(new_rows, THREE_HOURS).select(*FACT_KEY).distinct()
     facts = three_hour_facts(on_days(weather, OBSERVED_AT, days_of(new_rows, OBSERVED_AT)))
-    return (
-        publish(facts.join(touched, FACT_KEY, "left_semi"), warehouse, WEATHER_3H, run_time).read()
-    )
+    changed = facts.join(touched, FACT_KEY, "left_semi")
+    return publish(changed, warehouse, WEATHER_3H, run_time).read()
 
 
 def refresh_touched_days(

@@ -17,9 +17,9 @@ def export_weather(weather: DataFrame, folder: str) -> DataFrame:
 def export_traffic(observations: DataFrame, vertices: DataFrame, folder: str) -> DataFrame:
     spark = observations.sparkSession
     run_together(
-        spark, lambda: _write(observations, folder, TRAFFIC), lambda: _write(
-            vertices, folder, VERTICES
-        )
+        spark,
+        lambda: _write(observations, folder, TRAFFIC),
+        lambda: _write(vertices, folder, VERTICES),
     )
     return read_traffic_export(spark, folder)
 

@@ -18,7 +18,7 @@ from citymetrics.operators.ranking import first_per_group
 from citymetrics.operators.spreading import attach, spread
 from citymetrics.schemas import EXTRACTED_AT, PARTITION_DAY, TRAFFIC, VERTICES, WEATHER, Layout
 from citymetrics.sources.landing import parse_files, read_landing
-from citymetrics.sources.scratch import materialize, working_copy
+from citymetrics.sources.scratch import working_copy
 from citymetrics.sources.staging import (
     STAGED_TRAFFIC,
     STAGED_VERTICES,
@@ -47,7 +47,8 @@ def run_traffic_landing_load(
 ) -> str:
     """Load the traffic pairs at ``landing`` that are not loaded yet. Returns the batch's name."""
     staging = Staging(spark, staging_path)
-    return load_traffic_files(_waiting_files(landing, staging, TRAFFIC_FILES), staging, archive)
+    files = _waiting_files(landing, staging, TRAFFIC_FILES)
+    return load_traffic_files(files, staging, archive=archive)
 
 
 def file_outcomes(staging: Staging, ledger: StagedTable) -> DataFrame:
@@ -56,6 +57,17 @@ def file_outcomes(staging: Staging, ledger: StagedTable) -> DataFrame:
     return first_per_group(entries, ["file_path"], [F.desc("checked_at")])
 
 
+def loaded_pairs(staging: Staging) -> DataFrame:
+    """Each observation with its main file, and the number of vertices from its coord file."""
+    pair = pair_name("file_path").alias("pair")
+    return (
+        staging.read(STAGED_TRAFFIC)
+        .select("*", pair)
+        .join(staging.read(STAGED_VERTICES).groupBy(pair).count(), "pair", "left")
+        .select("file_path", *TRAFFIC.columns, F.zeroifnull("count").alias("vertex_count"))
+    )
+
+
 def load_weather_files(
     files: DataFrame, staging: Staging, batch: str | None = None, remove_loaded: bool = True
 ) -> str:
@@ -65,7 +77,9 @@ def load_weather_files(
         return staging.append({STAGED_WEATHER: records, WEATHER_FILES: _ledger(checked)}, batch)
 
 
-def load_traffic_files(files: DataFrame, staging: Staging, archive: DataFrame | None = None) -> str:
+def load_traffic_files(
+    files: DataFrame, staging: Staging, batch: str | None = None, archive: DataFrame | None = None
+) -> str:
     """Append every pair that keeps the types and both keys intact. Returns the batch's name.
 
     ``archive`` holds observations that are stored outside ``staging`` but share its ids.
@@ -74,22 +88,33 @@ def load_traffic_files(files: DataFrame, staging: Staging, archive: DataFrame |
     if archive is not None:
         stored = stored.union(archive.select("id", utc_date(EXTRACTED_AT)))
 
-    with working_copy(_pair_up(files), "landing") as pairs:
-        key_checks = materialize(_check_keys(pairs.where("refusal IS NULL"), stored), "key-checks")
+    with (
+        working_copy(_pair_up(files), "landing") as pairs,
+        working_copy(_check_keys(pairs.where("refusal IS NULL"), stored), "keys") as key_checks,
+    ):
         judged = pairs.join(key_checks, "pair", "left").withColumn(
             "refusal", F.coalesce("refusal", "key_refusal")
         )
         loadable = judged.where("refusal IS NULL")
-        landed_files = judged.selectExpr("inline(files)", "refusal")
-        return staging.append(
-            {
-                STAGED_TRAFFIC: loadable.selectExpr(
-                    "observation.*", "files[0].file_path AS file_path"
-                ),
-                STAGED_VERTICES: _vertex_rows(loadable),
-                TRAFFIC_FILES: _ledger(landed_files),
-            }
-        )
+        tables = {
+            STAGED_TRAFFIC: loadable.selectExpr("observation.*", "files[0].file_path AS file_path"),
+            STAGED_VERTICES: _vertex_rows(loadable),
+            TRAFFIC_FILES: _ledger(judged.selectExpr("inline(files)", "refusal")),
+        }
+        return staging.append(tables, batch)
+
+
+def waiting_halves(files: DataFrame, staging: Staging) -> DataFrame:
+    """The files that earlier loads kept as unpaired, and whose other half is among ``files``."""
+    unpaired = staging.read(TRAFFIC_FILES).where("reason = 'unpaired'")
+    pair = pair_name("file_path").alias("pair")
+    return (
+        unpaired.select("file_path", "csv_text", pair)
+        .join(files.select(pair), "pair", "left_semi")
+        .join(files, "file_path", "left_anti")
+        .dropDuplicates(["file_path"])
+        .select("file_path", "csv_text")
+    )
 
 
 def _waiting_files(landing: str, staging: Staging, ledger: StagedTable) -> DataFrame:
@@ -97,9 +122,8 @@ def _waiting_files(landing: str, staging: Staging, ledger: StagedTable) -> DataF
     return read_landing(staging.spark, landing).join(loaded, "file_path", "left_anti")
 
 
-def _refusal(reason: str, detail: Column | str | None = None) -> Column:
-    text = F.lit(None).cast("string") if detail is None else F.concat(detail)
-    return F.struct(F.lit(reason).alias("reason"), text.alias("detail"))
+def _refusal(reason: str, detail: str = "NULL") -> Column:
+    return F.expr(f"named_struct('reason', '{reason}', 'detail', string({detail}))")
 
 
 def _check(files: DataFrame, layout: Layout) -> DataFrame:
@@ -168,18 +192,15 @@ def _check_keys(pairs: DataFrame, stored: DataFrame) -> DataFrame:
         "explode(array_union(array(id), array_compact(vertices.traffic_data_id))) AS parent",
     )
     known = stored.selectExpr("lower(id) AS parent", PARTITION_DAY, "true AS is_stored")
+    findings = [
+        "min(parent) FILTER (WHERE parent = id AND is_stored) AS taken",
+        "min(parent) FILTER (WHERE parent != id AND is_stored IS NULL) AS unknown",
+        f"collect_list(struct(parent, {PARTITION_DAY})) FILTER (WHERE is_stored) AS parents",
+    ]
     looked_up = (
         mentions.join(known, "parent", "left")
         .groupBy("pair", "main_path", "id")
-        .agg(
-            F.expr("min(parent) FILTER (WHERE parent = id AND is_stored)").alias("taken"),
-            F.expr(
-                "min(parent) FILTER (WHERE parent != id AND is_stored IS NULL)"
-            ).alias("unknown"),
-            F.expr(
-                f"collect_list(if(is_stored, struct(parent, {PARTITION_DAY}), NULL))"
-            ).alias("parents"),
-        )
+        .agg(*map(F.expr, findings))
     )
     winners = (
         looked_up.where("taken IS NULL AND unknown IS NULL")
@@ -200,12 +221,10 @@ def _check_keys(pairs: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _vertex_rows(pairs: DataFrame) -> DataFrame:
     """Vertices are filed under their observation's day, so that a day's rollup finds them all."""
-    stored_day = (
-        f"get(filter(parents, stored -> stored.parent = traffic_data_id), 0).{PARTITION_DAY}"
-    )
-    day = F.when(
-        F.expr("traffic_data_id = observation.id"), utc_date(f"observation.{EXTRACTED_AT}")
-    ).otherwise(F.expr(stored_day))
+    own_day = utc_date(f"observation.{EXTRACTED_AT}")
+    stored_parent = F.expr("get(filter(parents, stored -> stored.parent = traffic_data_id), 0)")
+    is_own = F.expr("traffic_data_id = observation.id")
+    day = F.when(is_own, own_day).otherwise(stored_parent[PARTITION_DAY])
     return pairs.selectExpr(
         "inline(vertices)", "files[1].file_path AS file_path", "observation", "parents"
     ).select(*VERTICES.columns, "file_path", day.alias(PARTITION_DAY))

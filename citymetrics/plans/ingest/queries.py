@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citymetrics.functions.labels import pair_name
 from citymetrics.functions.times import utc
 from citymetrics.operators.days import split_at
 from citymetrics.plans.ingest import exports, hourly, landing_loads, polling, table_loads
@@ -84,22 +83,14 @@ def _loaded_traffic_landing(spark: SparkSession, data_dir: str) -> Staging:
 
 def traffic_landing_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed traffic pairs and return the files that were kept back, with the reason."""
-    outcomes = landing_loads.file_outcomes(
-        _loaded_traffic_landing(spark, data_dir), landing_loads.TRAFFIC_FILES
-    )
+    staging = _loaded_traffic_landing(spark, data_dir)
+    outcomes = landing_loads.file_outcomes(staging, landing_loads.TRAFFIC_FILES)
     return outcomes.where("status = 'refused'").select("file_path", "reason", "detail")
 
 
 def traffic_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed traffic pairs beside the stored history and return the loaded ones."""
-    staging = _loaded_traffic_landing(spark, data_dir)
-    pair = pair_name("file_path").alias("pair")
-    return (
-        staging.read(STAGED_TRAFFIC)
-        .select("*", pair)
-        .join(staging.read(STAGED_VERTICES).groupBy(pair).count(), "pair", "left")
-        .select("file_path", *TRAFFIC.columns, F.zeroifnull("count").alias("vertex_count"))
-    )
+    return landing_loads.loaded_pairs(_loaded_traffic_landing(spark, data_dir))
 
 
 def traffic_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +100,10 @@ def traffic_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     observations. In phase ``resumed`` both batches have been submitted again.
     """
     staging = Staging(spark, scratch_path(spark, "staging"))
-    vertices = tables.read_vertices(spark, data_dir)
+    observations, vertices = tables.read_roads(spark, data_dir)
     earlier, later = (
-        (observations, vertices.join(observations, F.expr("traffic_data_id = id"), "left_semi"))
-        for observations in split_at(
-            tables.read_traffic(spark, data_dir), EXTRACTED_AT, SECOND_BATCH_FROM
-        )
+        (batch, vertices.join(batch, F.expr("traffic_data_id = id"), "left_semi"))
+        for batch in split_at(observations, EXTRACTED_AT, SECOND_BATCH_FROM)
     )
 
     def seen_in(phase: str) -> DataFrame:
@@ -132,18 +121,14 @@ def traffic_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export staged weather as CSV and return it as read back, with its landing labels."""
-    return exports.export_weather(
-        tables.read_weather(spark, data_dir), scratch_path(spark, "export")
-    )
+    weather = tables.read_weather(spark, data_dir)
+    return exports.export_weather(weather, scratch_path(spark, "export"))
 
 
 def traffic_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export staged traffic as two CSV sets and return the observations with vertex totals."""
-    return exports.export_traffic(
-        tables.read_traffic(spark, data_dir),
-        tables.read_vertices(spark, data_dir),
-        scratch_path(spark, "export"),
-    )
+    roads = tables.read_roads(spark, data_dir)
+    return exports.export_traffic(*roads, scratch_path(spark, "export"))
 
 
 def staging_database_roundtrip(

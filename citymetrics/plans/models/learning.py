@@ -12,8 +12,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WEATHER_KINDS = ["Fair", "Cloudy", "Fog", "Rain", "Snow", "Storm"]
-
 
 def _as_numbers(features: Sequence[str]) -> list[str]:
     return [f"coalesce(double({feature}), 0D)" for feature in features]

@@ -16,13 +16,12 @@ from citymetrics.operators.integrity import has_all
 from citymetrics.operators.spreading import attach
 from citymetrics.plans.facts.traffic import rough_positions
 from citymetrics.plans.models.learning import daily_waves, fit_chance, fit_value, solar_days
-from citymetrics.schemas import EXTRACTED_AT
+from citymetrics.schemas import BAD_WEATHER, EXTRACTED_AT
 from citymetrics.sources.scratch import materialize
 
 LEAD_TIME = timedelta(minutes=30)
 
-_HINDRANCES = ["Fog", "Rain", "Snow", "Storm"]
-_WEATHER_SHARES = [f"{kind.lower()}_share" for kind in _HINDRANCES]
+_WEATHER_SHARES = {f"{kind.lower()}_share": kind for kind in BAD_WEATHER}
 # A road cannot be much faster than when it is empty; higher readings are sensor faults.
 _HIGHEST_RATIO = 1.2
 
@@ -61,9 +60,7 @@ def _examples(observations: DataFrame, vertices: DataFrame, weather: DataFrame)
         "placed-polls",
     )
     slowdown, closed = F.col("slowdown"), F.col("roadclosure")
-    hindrances = {
-        name: F.col("weather_main") == kind for name, kind in zip(_WEATHER_SHARES, _HINDRANCES)
-    }
+    shares = {name: F.col("weather_main") == kind for name, kind in _WEATHER_SHARES.items()}
     road = ["rough_latitude", "rough_longitude", "freeflowspeed"]
     polled_cities = polls.select("city").distinct()
     sky = attach(
@@ -73,7 +70,7 @@ def _examples(observations: DataFrame, vertices: DataFrame, weather: DataFrame)
         polls.withColumn("hour", period_number(EXTRACTED_AT, HOUR))
         .transform(_with_last_hour, polls, road, road_slowdown=slowdown, road_closed=closed)
         .transform(_with_last_hour, polls, ["city"], city_slowdown=slowdown, city_closed=closed)
-        .transform(_with_last_hour, sky, ["city"], **hindrances)
+        .transform(_with_last_hour, sky, ["city"], **shares)
         .withColumn("solar_days", F.expr(solar_days(EXTRACTED_AT, "rough_longitude"))),
         "traffic-examples",
     )

@@ -12,14 +12,8 @@ from citymetrics.functions.means import truncated_mean
 from citymetrics.functions.times import DAY, THREE_HOURS, period_number
 from citymetrics.operators.integrity import has_all
 from citymetrics.plans.facts.weather import FACT_KEY, in_buckets
-from citymetrics.plans.models.learning import (
-    WEATHER_KINDS,
-    daily_waves,
-    feature_vector,
-    fit_value,
-    solar_days,
-)
-from citymetrics.schemas import CITY, OBSERVED_AT
+from citymetrics.plans.models.learning import daily_waves, feature_vector, fit_value, solar_days
+from citymetrics.schemas import CITY, OBSERVED_AT, WEATHER_KINDS
 from citymetrics.sources.scratch import materialize
 
 _BUCKETS_PER_DAY = DAY // THREE_HOURS
@@ -58,10 +52,8 @@ def _temperature_steps(weather: DataFrame) -> DataFrame:
         .where(has_all("previous_level"))
         .withColumn("change", F.expr("level - previous_level"))
         .withColumn("usual_change", F.avg("change").over(same_slot.rangeBetween(*past_week)))
-        .withColumn(
-            "last_surprise",
-            F.avg(F.expr("change - usual_change")).over(in_time.rangeBetween(-1, -1)),
-        )
+        .withColumn("surprise", F.expr("change - usual_change"))
+        .withColumn("last_surprise", F.avg("surprise").over(in_time.rangeBetween(-1, -1)))
     )
 
 

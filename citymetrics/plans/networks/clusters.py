@@ -13,11 +13,9 @@ from citymetrics.functions.times import HOUR, floor_time, period_number, to_micr
 from citymetrics.operators.components import connected_components
 from citymetrics.operators.integrity import has_all
 from citymetrics.operators.spreading import attach
-from citymetrics.schemas import EXTRACTED_AT, OBSERVED_AT
+from citymetrics.schemas import EXTRACTED_AT, OBSERVED_AT, WET_WEATHER
 from citymetrics.sources.scratch import materialize
 
-WET_CONDITIONS = ["Rain", "Snow", "Storm"]
-
 _CELL = ["hour", "lat_cell", "lon_cell"]
 
 
@@ -113,7 +111,7 @@ def _touching(cells: DataFrame) -> DataFrame:
 def wet_systems(weather: DataFrame, cells_per_degree: int = 4) -> DataFrame:
     """Areas of rain, snow and storm, followed across adjacent grid cells and consecutive hours."""
     wet = weather.where(
-        has_all("lat", "lon", OBSERVED_AT) & F.col("weather_main").isin(WET_CONDITIONS)
+        has_all("lat", "lon", OBSERVED_AT) & F.col("weather_main").isin(WET_WEATHER)
     )
     cells = wet.select(
         period_number(OBSERVED_AT, HOUR).alias("hour"),

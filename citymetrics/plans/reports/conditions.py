@@ -47,13 +47,12 @@ def prevailing_descriptions(weather: DataFrame) -> DataFrame:
 def description_transitions(weather: DataFrame) -> DataFrame:
     """Per country, how often one prevailing description follows another three hours later."""
     in_time = Window.partitionBy(*CITY).orderBy("record_date")
+    is_adjacent = F.lead("record_date").over(in_time) == shift("record_date", THREE_HOURS)
     steps = prevailing_descriptions(weather).select(
         "country",
         F.col("maj_weather_description").alias("from_description"),
         F.lead("maj_weather_description").over(in_time).alias("to_description"),
-        (
-            F.lead("record_date").over(in_time) == shift("record_date", THREE_HOURS)
-        ).alias("adjacent"),
+        is_adjacent.alias("adjacent"),
     )
     from_same = F.sum("transitions").over(Window.partitionBy("country", "from_description"))
     return (
@@ -67,9 +66,8 @@ def description_transitions(weather: DataFrame) -> DataFrame:
 def wind_by_direction(weather: DataFrame) -> DataFrame:
     """Per city, how often it is calm, and how often and how hard each of eight winds blows."""
     nearest_point = F.get(F.lit(COMPASS_POINTS), F.expr("int((wind_deg + 22) div 45 % 8)"))
-    sector = (
-        F.when(F.col("wind_speed") < CALM_BELOW_METRES_PER_SECOND, "calm").otherwise(nearest_point)
-    )
+    is_calm = F.col("wind_speed") < CALM_BELOW_METRES_PER_SECOND
+    sector = F.when(is_calm, "calm").otherwise(nearest_point)
     share = F.col("readings") / F.sum("readings").over(Window.partitionBy(*CITY))
     return (
         weather.where(has_all(*CITY))

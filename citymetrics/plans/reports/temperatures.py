@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citymetrics.functions.means import truncated_mean, truncated_ratio
+from citymetrics.functions.means import merged_mean, partial_mean, truncated_mean, truncated_ratio
 from citymetrics.functions.times import (
     DAY,
     HOUR,
@@ -37,8 +37,8 @@ def weekly_levels(weather: DataFrame) -> DataFrame:
         .groupBy(*CITY, week_start(utc_date(OBSERVED_AT)).alias("week_start"))
         .agg(
             F.count("*").alias("row_count"),
-            *[F.sum(column).alias(f"{column}_sum") for column in ("temperature", "wind_speed")],
-            *[F.count(column).alias(f"{column}_count") for column in ("temperature", "wind_speed")],
+            *partial_mean("temperature"),
+            *partial_mean("wind_speed"),
             F.min("temp_min").alias("min_temp"),
             F.max("temp_max").alias("max_temp"),
         )
@@ -48,12 +48,10 @@ def weekly_levels(weather: DataFrame) -> DataFrame:
         return [
             F.zeroifnull(F.sum("row_count")).alias("row_count"),
             cities.alias("cities"),
-            truncated_ratio("sum(temperature_sum)", "sum(temperature_count)", 1).alias("avg_temp"),
+            merged_mean("temperature", 1).alias("avg_temp"),
             F.min("min_temp").alias("min_temp"),
             F.max("max_temp").alias("max_temp"),
-            truncated_ratio(
-                "sum(wind_speed_sum)", "sum(wind_speed_count)", 2
-            ).alias("avg_wind_speed"),
+            merged_mean("wind_speed", 2).alias("avg_wind_speed"),
         ]
 
     keys = [*CITY, "week_start"]
@@ -110,13 +108,12 @@ def trailing_summary(weather: DataFrame, length: timedelta = DAY) -> DataFrame:
         both_roles.select(*CITY, "observed_at", "is_new", *totals)
         .where("is_new")
         .withColumn("readings", F.expr("own_readings + coalesce(earlier_readings, 0)"))
+        .withColumn("total", F.expr("own_total + coalesce(earlier_total, 0)"))
         .select(
             *CITY,
             "observed_at",
             "readings",
-            truncated_ratio(
-                "own_total + coalesce(earlier_total, 0)", "readings", 1
-            ).alias("avg_temp"),
+            truncated_ratio("total", "readings", 1).alias("avg_temp"),
             F.least("own_low_temp", "earlier_low_temp").alias("low_temp"),
             F.greatest("own_high_temp", "earlier_high_temp").alias("high_temp"),
         )
@@ -165,9 +162,8 @@ def frost_runs(weather: DataFrame) -> DataFrame:
         .agg(F.min("temp_min").alias("min_temp"))
     )
     # Consecutive days, each moved back by its position in the list, land on the same date.
-    spell = F.date_sub(
-        "frost_day", F.row_number().over(Window.partitionBy(*CITY).orderBy("frost_day"))
-    )
+    position = F.row_number().over(Window.partitionBy(*CITY).orderBy("frost_day"))
+    spell = F.date_sub("frost_day", position)
     return (
         frost_days.withColumn("spell", spell)
         .groupBy(*CITY, "spell")

@@ -8,10 +8,8 @@ from citymetrics.schemas import EXTRACTED_AT, OBSERVED_AT
 
 
 def bucket(time: str, hours: int) -> str:
-    length = hours * 3_600_000_000
-    return (
-        f"make_timestamptz(epoch_us({time}) - (epoch_us({time}) % {length} + {length}) % {length})"
-    )
+    micros, length = f"epoch_us({time})", hours * 3_600_000_000
+    return f"make_timestamptz({micros} - ({micros} % {length} + {length}) % {length})"
 
 
 def clock(time: str) -> str:
@@ -86,6 +84,7 @@ SEGMENT_KEY = "city, frc, rough_latitude, rough_longitude"
 
 
 def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
-    return f"""2 * 6371 * asin(sqrt(least(1, sin(radians({lat_b} - {lat_a}) / 2) ** 2
-        + cos(radians({lat_a})) * cos(radians({lat_b})) * sin(radians({lon_b} - {lon_a}) / 2) **
-            2)))"""
+    north_south = f"sin(radians({lat_b} - {lat_a}) / 2) ** 2"
+    east_west = f"sin(radians({lon_b} - {lon_a}) / 2) ** 2"
+    haversine = f"{north_south} + cos(radians({lat_a})) * cos(radians({lat_b})) * {east_west}"
+    return f"2 * 6371 * asin(sqrt(least(1, {haversine})))"

@@ -13,6 +13,11 @@ PARTITION_DAY = "day"
 CITY = ["country", "city_name"]
 SEGMENT = ["city", "frc", "rough_latitude", "rough_longitude"]
 
+# The values of weather_main.
+WET_WEATHER = ["Rain", "Snow", "Storm"]
+BAD_WEATHER = ["Fog", *WET_WEATHER]
+WEATHER_KINDS = ["Fair", "Cloudy", *BAD_WEATHER]
+
 
 @dataclass(frozen=True)
 class Domain:

@@ -15,6 +15,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -32,7 +33,16 @@ class Folder:
         """The sorted names of the entries directly inside; none if the folder is absent."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # Joined in the JVM, a listing costs a few calls instead of a few for each entry.
+        entries = self._files.listStatus(self._location)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(posixpath.basename(path) for path in listing.splitlines())
+
+    def partition_values(self, column: str) -> list[str]:
+        """The values in the names of the ``column=value`` folders directly inside."""
+        entries = (name.partition("=") for name in self.names())
+        return [value for name, _, value in entries if name == column]
 
     def touch(self, name: str) -> None:
         """Create an empty file. Having no content, it can never be seen half written."""
@@ -48,10 +58,9 @@ class OwnFolder(Folder):
 
     def move(self, name: str, new_name: str) -> None:
         """Rename something inside the folder."""
-        if not self._files.rename(
-            self._hadoop_path(self / name), self._hadoop_path(self / new_name)
-        ):
-            raise OSError(f"Could not move {self / name} to {self / new_name}")
+        source, target = self / name, self / new_name
+        if not self._files.rename(self._hadoop_path(source), self._hadoop_path(target)):
+            raise OSError(f"Could not move {source} to {target}")
 
     def remove(self) -> None:
         """Remove the folder. Leftovers cost space but harm no result, so a failure only warns."""

@@ -23,24 +23,25 @@ class Partitioning:
     """A partition column. Its value must never change for a given key."""
 
     name: str
-    sql_type: str
     value: Callable[[], Column]
 
 
 def by_day_of(time: str) -> Partitioning:
-    return Partitioning(PARTITION_DAY, "date", lambda: utc_date(time))
+    return Partitioning(PARTITION_DAY, lambda: utc_date(time))
 
 
 def by_date(day: str) -> Partitioning:
-    return Partitioning(PARTITION_DAY, "date", lambda: F.col(day))
+    return Partitioning(PARTITION_DAY, lambda: F.col(day))
 
 
 def by_hash_of(keys: Sequence[str], shards: int) -> Partitioning:
-    return Partitioning("shard", "int", lambda: F.pmod(F.xxhash64(*keys), shards).cast("int"))
+    return Partitioning("shard", lambda: F.pmod(F.xxhash64(*keys), shards))
 
 
 @dataclass(frozen=True)
 class TableDefinition:
+    """A table's folder name, its columns as DDL, its primary key and its partitioning."""
+
     name: str
     schema: str
     keys: Sequence[str]
@@ -59,10 +60,7 @@ class KeyedTable:
 
     def partitions(self) -> list[str]:
         """The values of the partition column that are stored."""
-        prefix = f"{self._partition}="
-        return [
-            name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)
-        ]
+        return self.folder.partition_values(self._partition)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only the given partitions."""
@@ -86,22 +84,14 @@ class KeyedTable:
             return self.partitions()
 
         # The copy makes sure that updates are computed once, and shows which partitions they touch.
-        seen = Observation()
-        partitions = (
-            F.collect_set(self.definition.partitioning.value().cast("string")).alias("partitions")
-        )
-        with working_copy(
-            updates.to(self._no_rows.schema).observe(seen, partitions), "updates"
-        ) as copy:
-            keys, touched = list(self.definition.keys), sorted(seen.get["partitions"])
-            if check_keys and (
-                violation := primary_key_violations(copy, keys, self._no_rows).first()
-            ):
-                raise IntegrityError(f"Updates for {self.definition.name} refused: {violation}")
-            if touched:
-                self.replace_partitions(
-                    copy.unionByName(self.read(touched).join(copy, keys, "left_anti"))
-                )
+        seen, partition = Observation(), self.definition.partitioning.value().cast("string")
+        watched = self._conformed(updates).observe(seen, F.collect_set(partition).alias("touched"))
+        with working_copy(watched, "updates") as copy:
+            if check_keys:
+                self._check_keys(copy)
+            if touched := sorted(seen.get["touched"]):
+                kept = self.read(touched).join(copy, list(self.definition.keys), "left_anti")
+                self.replace_partitions(copy.unionByName(kept))
         return touched
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -109,10 +99,19 @@ class KeyedTable:
         # The union moves a micro-batch into this table's session. A stateful stream's own session
         # has adaptive execution off, and with it the rebalancing of the write.
         (
-            self._no_rows.union(rows.to(self._no_rows.schema))
+            self._no_rows.union(self._conformed(rows))
             .withColumn(self._partition, self.definition.partitioning.value())
             .hint("rebalance", self._partition)
             .write.partitionBy(self._partition)
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.folder.path, mode="overwrite")
         )
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """Just the table's columns, in its order and with its types."""
+        return rows.to(self._no_rows.schema)
+
+    def _check_keys(self, updates: DataFrame) -> None:
+        violations = primary_key_violations(updates, self.definition.keys, stored=self._no_rows)
+        if violation := violations.first():
+            raise IntegrityError(f"Updates for {self.definition.name} refused: {violation}")

@@ -22,9 +22,7 @@ _INSIDE_QUOTES = r'"((?:[^"]++|"")*+)"?'
 
 def _files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
     if location.rstrip("/").endswith(".parquet"):
-        return (
-            reader.schema(LANDED_FILE_SCHEMA).option("recursiveFileLookup", True).parquet(location)
-        )
+        return reader.schema(LANDED_FILE_SCHEMA).parquet(location, recursiveFileLookup=True)
     texts = reader.text(location, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
     # The path is percent-encoded, but a plus sign in it is not a space.
     path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
@@ -48,16 +46,14 @@ def stream_landing(spark: SparkSession, location: str) -> DataFrame:
     return _files(spark.readStream, location)
 
 
-def data_records(csv_text: str = "csv_text") -> Column:
-    """The records after the header, each an array of its fields, unquoted and untrimmed."""
-    unquoted = f"""replace(regexp_replace(field, r'{_INSIDE_QUOTES}', '$1'), '""', '"')"""
+def data_records() -> Column:
+    """The records of ``csv_text`` after the header, as arrays of unquoted, untrimmed fields."""
+    records = f"filter(regexp_extract_all(csv_text, r'{_RECORD}'), (record, index) -> index > 0)"
     quoted_fields = f"regexp_extract_all(',' || record, r'{_FIELD_AFTER_COMMA}')"
-    return F.expr(f"""transform(
-        filter(regexp_extract_all({csv_text}, r'{_RECORD}'), (record, position) -> position > 0),
-        record -> if(
-            contains(record, '"'), transform({quoted_fields}, field -> {unquoted}),
-                split(record, ',')
-        ))""")
+    unquoted = f"""replace(regexp_replace(field, r'{_INSIDE_QUOTES}', '$1'), '""', '"')"""
+    return F.expr(f"""transform({records}, record -> CASE
+        WHEN contains(record, '"') THEN transform({quoted_fields}, field -> {unquoted})
+        ELSE split(record, ',') END)""")
 
 
 def _typed_rows(layout: Layout) -> Column:
@@ -72,8 +68,8 @@ def _typed_rows(layout: Layout) -> Column:
 def _faults(layout: Layout) -> Column:
     def fault(column: str, text: str, reason: str) -> str:
         return f"""named_struct(
-            'record_no', i + 1, 'column_name', '{column}', 'bad_text', {text}, 'reason',
-                '{reason}')"""
+            'record_no', i + 1, 'column_name', '{column}',
+            'bad_text', {text}, 'reason', '{reason}')"""
 
     misfits = ", ".join(
         f"""CASE WHEN {is_misfit(f"records[i][{position}]", f"typed_row.{name}")}

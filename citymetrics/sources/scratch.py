@@ -18,9 +18,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _application_folders: dict[tuple[str, str | None], str] = {}
 
 
+def is_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def local_folder(spark: SparkSession, purpose: str) -> str:
     """A new temporary folder on this machine. A cluster could not see it, and is refused one."""
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_on_one_machine(spark):
         raise RuntimeError(
             f"A cluster cannot use a local folder for {purpose}: "
             f"set {SHARED_FOLDER_SETTING}, and pass only locations that all executors can reach"
@@ -55,7 +59,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so joins with it cost nothing."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.sql(f"SELECT inline(cast(NULL AS array<struct<{schema}>>)) LIMIT 0")
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -64,12 +64,15 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How patiently to ask, and how hard: at most ``tasks * threads`` requests are open at once."""
+    """How patiently to ask, and how hard: at most ``tasks * threads`` requests are open at once.
+
+    Without a number of ``tasks``, there is one for each core of the cluster.
+    """
 
     timeout: timedelta = timedelta(seconds=10)
     retries: int = 3
     retry_delay: timedelta = timedelta(minutes=5)
-    tasks: int = 8
+    tasks: int | None = None
     threads: int = 8
     clock: Callable[[], datetime] = now
 
@@ -105,5 +108,5 @@ def fetch(urls: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFra
                 if waiting and attempt <= policy.retries:
                     time.sleep(policy.retry_delay.total_seconds())
 
-    distinct = urls.select("url").distinct().repartition(policy.tasks)
-    return distinct.mapInArrow(fetch_share, ATTEMPT_SCHEMA)
+    tasks = policy.tasks or urls.sparkSession.sparkContext.defaultParallelism
+    return urls.select("url").distinct().repartition(tasks).mapInArrow(fetch_share, ATTEMPT_SCHEMA)

@@ -14,14 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from citymetrics.functions.roads import is_congested
 from citymetrics.functions.times import DAY
 from citymetrics.operators.asof import asof_join
-from citymetrics.operators.days import on_days
 from citymetrics.operators.integrity import has_all
-from citymetrics.schemas import EXTRACTED_AT, OBSERVED_AT
+from citymetrics.schemas import BAD_WEATHER, EXTRACTED_AT, OBSERVED_AT
 from citymetrics.sources.keyed import KeyedTable, TableDefinition, by_day_of
-from citymetrics.sources.staging import StagedTable, Staging
+from citymetrics.streaming.history import History
 from citymetrics.streaming.running import StreamOptions, start
 
-BAD_WEATHER = ["Fog", "Rain", "Snow", "Storm"]
 WEATHER_LASTS = timedelta(minutes=90)
 
 ALERTS = TableDefinition(
@@ -35,12 +33,10 @@ ALERTS = TableDefinition(
 )
 
 # A signal is either a disrupted observation, which has an id, or bad weather, which has none.
-_SIGNALS = StagedTable(
-    "signals",
-    """city string, time timestamp, id string, currentspeed decimal(18,6), roadclosure boolean,
-    weather_main string""",
-    "time",
-)
+_SIGNAL_SCHEMA = """
+    city string, time timestamp, id string, currentspeed decimal(18,6), roadclosure boolean,
+    weather_main string
+"""
 
 
 def _signals(observations: DataFrame, weather: DataFrame) -> DataFrame:
@@ -50,9 +46,22 @@ def _signals(observations: DataFrame, weather: DataFrame) -> DataFrame:
     bad_weather = weather.where(F.col("weather_main").isin(BAD_WEATHER)).selectExpr(
         "city_name AS city", f"{OBSERVED_AT} AS time", "weather_main"
     )
-    return disruptions.unionByName(
-        bad_weather, allowMissingColumns=True
-    ).where(has_all("city", "time"))
+    signals = disruptions.unionByName(bad_weather, allowMissingColumns=True)
+    return signals.where(has_all("city", "time"))
+
+
+def _disruptions(signals: DataFrame) -> DataFrame:
+    return signals.where("id IS NOT NULL").selectExpr(
+        "id", "city", f"time AS {EXTRACTED_AT}", "currentspeed", "roadclosure"
+    )
+
+
+def _bad_weather(signals: DataFrame) -> DataFrame:
+    return (
+        signals.where("id IS NULL")
+        .groupBy("city", F.col("time").alias("observed_at"))
+        .agg(F.min("weather_main").alias("weather_main"))
+    )
 
 
 def start_jam_alerts(
@@ -60,30 +69,21 @@ def start_jam_alerts(
 ) -> StreamingQuery:
     """Keep one alert per disrupted observation after bad weather, whichever arrives first."""
     spark = observations.sparkSession
-    history = Staging(spark, f"{warehouse}/{ALERTS.name}_history")
+    history = History(spark, f"{warehouse}/{ALERTS.name}_history", _SIGNAL_SCHEMA, "time")
     alerts = KeyedTable(spark, warehouse, ALERTS)
 
     def raise_alerts(new_signals: DataFrame, batch: str) -> None:
-        history.append({_SIGNALS: new_signals}, batch)
+        touched = set(history.add(new_signals, batch))
         # Weather late on one day still bears on the first observations of the next.
-        alert_days = {
-            day + later for day in history.days(_SIGNALS, [batch]) for later in (0 * DAY, DAY)
-        }
+        alert_days = touched | {day + DAY for day in touched}
         weather_days = alert_days | {day - DAY for day in alert_days}
-        signals = history.read(_SIGNALS)
-        disruptions = (
-            on_days(signals, "time", alert_days)
-            .where("id IS NOT NULL")
-            .selectExpr("id", "city", f"time AS {EXTRACTED_AT}", "currentspeed", "roadclosure")
-        )
-        readings = (
-            on_days(signals, "time", weather_days)
-            .where("id IS NULL")
-            .groupBy("city", F.col("time").alias("observed_at"))
-            .agg(F.min("weather_main").alias("weather_main"))
-        )
         matched = asof_join(
-            disruptions, readings, ["city"], EXTRACTED_AT, "observed_at", WEATHER_LASTS
+            _disruptions(history.read(alert_days)),
+            _bad_weather(history.read(weather_days)),
+            keys=["city"],
+            event_time=EXTRACTED_AT,
+            reading_time="observed_at",
+            tolerance=WEATHER_LASTS,
         )
         alerts.upsert(matched.where(has_all("observed_at")), check_keys=False)
 

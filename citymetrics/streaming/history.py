@@ -1,0 +1,49 @@
+"""A stream's memory, kept as a table for the jobs that Spark's state store does not suit."""
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from citymetrics.functions.times import utc_date
+from citymetrics.schemas import PARTITION_DAY
+from citymetrics.sources.folders import Folder
+from citymetrics.sources.scratch import no_rows
+
+
+class History:
+    """Rows filed by the UTC day of their ``time``, and within a day by ``batch``.
+
+    Only the days asked for are listed and read, so a batch's cost does not grow with the past.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._schema = f"{schema}, {PARTITION_DAY} date, batch string"
+        self._time = time
+
+    def add(self, rows: DataFrame, batch: str) -> list[date]:
+        """File a batch, in place of any earlier attempt at it. Returns the days that it touches."""
+        seen = Observation()
+        (
+            rows.withColumns({PARTITION_DAY: utc_date(self._time), "batch": F.lit(batch)})
+            .hint("rebalance", PARTITION_DAY)
+            .observe(seen, F.collect_set(PARTITION_DAY).alias("days"))
+            .write.partitionBy(PARTITION_DAY, "batch")
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self._folder.path, mode="overwrite")
+        )
+        return sorted(seen.get["days"])
+
+    def days(self) -> list[date]:
+        return [date.fromisoformat(day) for day in self._folder.partition_values(PARTITION_DAY)]
+
+    def read(self, days: Iterable[date]) -> DataFrame:
+        stored = sorted(set(days).intersection(self.days()))
+        if not stored:
+            return no_rows(self._spark, self._schema)
+        folders = [self._folder / f"{PARTITION_DAY}={day}" for day in stored]
+        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
+        return reader.parquet(*folders)

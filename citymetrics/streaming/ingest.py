@@ -1,14 +1,18 @@
 """Loading staging as files and answers arrive.
 
 Each micro-batch becomes one staging batch under a name that a replay repeats, so it is stored
-exactly once. These jobs keep no state, and never look at earlier batches.
+exactly once. These jobs keep no state of their own.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from citymetrics.plans.ingest.hourly import Feed, ingest
-from citymetrics.plans.ingest.landing_loads import load_weather_files
+from citymetrics.plans.ingest.landing_loads import (
+    load_traffic_files,
+    load_weather_files,
+    waiting_halves,
+)
 from citymetrics.sources.staging import Staging
 from citymetrics.streaming.running import StreamOptions, start
 
@@ -20,13 +24,33 @@ def start_weather_file_ingest(
 
     ``remove_loaded`` says whether the job's own copy of a batch's files goes once they are loaded.
     """
-    return start(
-        files, lambda rows, batch: load_weather_files(rows, staging, batch, remove_loaded), options
-    )
+
+    def load(arrived: DataFrame, batch: str) -> None:
+        load_weather_files(arrived, staging, batch, remove_loaded)
+
+    return start(files, load, options)
+
+
+def start_traffic_file_ingest(
+    files: DataFrame, staging: Staging, options: StreamOptions, archive: DataFrame | None = None
+) -> StreamingQuery:
+    """Load each traffic pair once both its files have arrived, in one batch or in two.
+
+    Of two pairs with the same id, the one that is complete first is loaded.
+    """
+
+    def load(arrived: DataFrame, batch: str) -> None:
+        load_traffic_files(arrived.union(waiting_halves(arrived, staging)), staging, batch, archive)
+
+    return start(files, load, options)
 
 
 def start_request_ingest(
     requests: DataFrame, feed: Feed, staging: Staging, options: StreamOptions
 ) -> StreamingQuery:
     """Stage each arriving answer, and keep the refused requests with the reason."""
-    return start(requests, lambda rows, batch: ingest(feed, rows, staging, batch=batch), options)
+
+    def load(arrived: DataFrame, batch: str) -> None:
+        ingest(feed, arrived, staging, batch=batch)
+
+    return start(requests, load, options)

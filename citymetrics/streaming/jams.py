@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citymetrics.functions.roads import is_congested
-from citymetrics.functions.times import from_micros, period_number, shift
-from citymetrics.operators.days import between_days
+from citymetrics.functions.times import from_micros, midnight, period_number, shift
 from citymetrics.operators.integrity import has_all
 from citymetrics.schemas import EXTRACTED_AT
 from citymetrics.sources.keyed import KeyedTable, TableDefinition, by_day_of
-from citymetrics.sources.staging import StagedTable, Staging
+from citymetrics.streaming.history import History
 from citymetrics.streaming.running import StreamOptions, start
 
 SESSION_GAP = timedelta(minutes=90)
@@ -28,7 +27,6 @@ _SPAN_SCHEMA = """
     city string, frc string, first_seen timestamp, last_seen timestamp, observations bigint,
     min_speed decimal(18,6)
 """
-_SLOTS = StagedTable("slots", _SPAN_SCHEMA, "first_seen")
 
 # A session that a late row has merged into an earlier one stays as a marker, which tells consumers
 # of the table to retract it.
@@ -71,13 +69,12 @@ def _chained(slots: DataFrame) -> DataFrame:
     return _merged(numbered, "session")
 
 
-def _earliest_change(new_slots: DataFrame, sessions: DataFrame) -> datetime | None:
+def _earliest_change(new_slots: DataFrame, sessions: DataFrame) -> datetime:
     """The start of the earliest session that the new slots begin, extend or merge."""
     news = new_slots.groupBy(*_ROADS).agg(F.min("first_seen").alias("first_new"))
     reached = F.when(shift("last_seen", SESSION_GAP) > F.col("first_new"), F.col("first_seen"))
     earliest = F.unix_micros(F.min(F.least("first_new", reached)))
-    micros = news.join(sessions, _ROADS, "left").agg(earliest).first()[0]
-    return None if micros is None else from_micros(micros)
+    return from_micros(news.join(sessions, _ROADS, "left").agg(earliest).first()[0])
 
 
 def start_sessions(
@@ -85,17 +82,20 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep the jams current: runs of congested observations less than `SESSION_GAP` apart."""
     spark = observations.sparkSession
-    history = Staging(spark, f"{warehouse}/{SESSIONS.name}_history")
+    history = History(spark, f"{warehouse}/{SESSIONS.name}_history", _SPAN_SCHEMA, "first_seen")
     table = KeyedTable(spark, warehouse, SESSIONS)
 
     def update_sessions(new_spans: DataFrame, batch: str) -> None:
-        history.append({_SLOTS: _per_slot(new_spans)}, batch)
-        published = read_sessions(spark, warehouse)
-        since = _earliest_change(history.read(_SLOTS, [batch]), published)
-        if since is None:
+        touched = history.add(_per_slot(new_spans), batch)
+        if not touched:
             return
+        is_in_reach = F.col("last_seen") > midnight(touched[0]) - SESSION_GAP
+        published = read_sessions(spark, warehouse)
+        new_slots = history.read(touched).where(F.col("batch") == batch)
+        since = _earliest_change(new_slots, published.where(is_in_reach))
+
         # Reading one gap further back shows which slots belong to older, unchanged sessions.
-        slots = between_days(history.read(_SLOTS), "first_seen", (since - SESSION_GAP).date(), None)
+        slots = history.read(day for day in history.days() if day >= (since - SESSION_GAP).date())
         is_affected = F.col("first_seen") >= since
         current = _chained(_per_slot(slots)).where(is_affected)
         gone = published.where(is_affected).join(current, SESSIONS.keys, "left_anti")

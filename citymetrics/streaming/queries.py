@@ -7,7 +7,7 @@ result is the job's stored table after the last one.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from citymetrics.operators.spreading import run_together
 from citymetrics.plans.facts.traffic import TRAFFIC_DAILY
 from citymetrics.plans.facts.weather import WEATHER_3H, WEATHER_DAILY
 from citymetrics.plans.ingest.hourly import TRAFFIC_FEED, WEATHER_FEED, Feed
-from citymetrics.plans.ingest.landing_loads import WEATHER_FILES
+from citymetrics.plans.ingest.landing_loads import WEATHER_FILES, loaded_pairs
 from citymetrics.schemas import CITY, EXTRACTED_AT, OBSERVED_AT, TRAFFIC, WEATHER
 from citymetrics.sources.keyed import KeyedTable
 from citymetrics.sources.scratch import scratch_path
@@ -35,12 +35,14 @@ from citymetrics.streaming.running import StreamOptions
 _AVERAGED = ["temperature", "humidity", "wind_speed", "visibility"]
 
 
+def _new_stream(spark: SparkSession) -> StreamOptions:
+    return StreamOptions(checkpoint=scratch_path(spark, "checkpoint"))
+
+
 def _replayed(start_job: Callable[..., StreamingQuery], *tables: DataFrame) -> str:
     """Replay tables through a job, in order of extraction, and return the job's warehouse."""
     spark = tables[0].sparkSession
-    warehouse, options = scratch_path(spark, "warehouse"), StreamOptions(
-        scratch_path(spark, "checkpoint")
-    )
+    warehouse, options = scratch_path(spark, "warehouse"), _new_stream(spark)
     replays = run_together(spark, *[partial(Replay, table, EXTRACTED_AT) for table in tables])
     run_through(lambda *streams: start_job(*streams, warehouse, options), *replays)
     return warehouse
@@ -51,17 +53,23 @@ def _weather(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
     return read_weather(spark, data_dir).select(*CITY, OBSERVED_AT, EXTRACTED_AT, *measures)
 
 
-def _new_staging(spark: SparkSession) -> tuple[Staging, StreamOptions]:
-    return Staging(spark, scratch_path(spark, "staging")), StreamOptions(
-        scratch_path(spark, "checkpoint")
-    )
+def _staged(start_job: Callable[..., StreamingQuery], rows: DataFrame, arrived: Column) -> Staging:
+    """Replay a table through an ingest job, and return the staging that it filled."""
+    spark = rows.sparkSession
+    staging, options = Staging(spark, scratch_path(spark, "staging")), _new_stream(spark)
+    run_through(partial(start_job, staging=staging, options=options), Replay(rows, arrived))
+    return staging
+
+
+def _staged_requests(spark: SparkSession, data_dir: str, feed: Feed) -> Staging:
+    requests = read_requests(spark, data_dir, feed.name)
+    return _staged(partial(ingest.start_request_ingest, feed=feed), requests, F.col(EXTRACTED_AT))
 
 
 def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed weather files into staging, and reconcile each with its staged rows."""
-    staging, options = _new_staging(spark)
-    replay = Replay(read_landed_files(spark, data_dir, "weather"), label_time("file_path"))
-    run_through(lambda files: ingest.start_weather_file_ingest(files, staging, options), replay)
+    files = read_landed_files(spark, data_dir, "weather")
+    staging = _staged(ingest.start_weather_file_ingest, files, label_time("file_path"))
     staged = (
         staging.read(STAGED_WEATHER)
         .groupBy("file_path")
@@ -75,27 +83,22 @@ def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.join(staged, "file_path", "left").fillna(0, "staged_rows")
 
 
-def _streamed_requests(spark: SparkSession, data_dir: str, feed: Feed) -> Staging:
-    staging, options = _new_staging(spark)
-    replay = Replay(read_requests(spark, data_dir, feed.name), EXTRACTED_AT)
-    run_through(
-        lambda requests: ingest.start_request_ingest(requests, feed, staging, options), replay
-    )
-    return staging
+def stream_traffic_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed traffic files in beside the stored history, and return the loaded pairs."""
+    start_job = partial(ingest.start_traffic_file_ingest, archive=read_traffic(spark, data_dir))
+    files = read_landed_files(spark, data_dir, "traffic")
+    return loaded_pairs(_staged(start_job, files, label_time("file_path")))
 
 
 def stream_weather_answer_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the weather answers straight into staging, without CSV, and return the staged rows."""
-    return (
-        _streamed_requests(spark, data_dir, WEATHER_FEED)
-        .read(STAGED_WEATHER)
-        .select(*WEATHER.columns)
-    )
+    staging = _staged_requests(spark, data_dir, WEATHER_FEED)
+    return staging.read(STAGED_WEATHER).select(*WEATHER.columns)
 
 
 def stream_traffic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the traffic answers into staging, and return the observations with vertex counts."""
-    staging = _streamed_requests(spark, data_dir, TRAFFIC_FEED)
+    staging = _staged_requests(spark, data_dir, TRAFFIC_FEED)
     vertex_counts = (
         staging.read(STAGED_VERTICES)
         .groupBy(F.col("traffic_data_id").alias("id"))

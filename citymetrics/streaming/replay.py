@@ -28,9 +28,8 @@ class Replay:
         shares = [number / deliveries for number in range(1, deliveries)]
         cuts = rows.agg(F.percentile_approx(time, shares, 100)).first()[0] or []
         number = sum((F.when(time > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-        rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(
-            self._folder / "pending"
-        )
+        numbered = rows.withColumn("delivery", number)
+        numbered.write.partitionBy("delivery").parquet(self._folder / "pending")
 
     def stream(self) -> DataFrame:
         return stream_table(self._spark, self._folder / "inbox", self._schema)

@@ -1,17 +1,18 @@
 """Starting streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from citymetrics.sources.keyed import KeyedTable, TableDefinition
+from citymetrics.sources.scratch import is_on_one_machine
 
-# Unless the session says otherwise, state lives on disk rather than on the heap, a batch
-# checkpoints only the keys that it changed, and no extra lookup per write is spent on counting the
-# keys.
+# State lives on disk rather than on the heap, a batch checkpoints only the keys that it changed,
+# and no lookup is spent on counting the keys.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,8 +30,8 @@ class StreamOptions:
     the stream keeps running at that pace; without it, it takes what has arrived and stops.
 
     ``max_lateness`` bounds the state of the jobs that aggregate by time. They then forget periods
-    that far behind the newest row, and ignore rows that still arrive for them. Such rows are in
-    staging all the same, and a batch refresh of their days will count them.
+    that far behind the newest row, and ignore rows that still arrive for them. It takes a batch
+    refresh of their days from staging to count those.
     """
 
     checkpoint: str
@@ -38,6 +39,7 @@ class StreamOptions:
     max_lateness: timedelta | None = None
 
     def forgetting_old(self, rows: DataFrame, period_start: str, period: timedelta) -> DataFrame:
+        """The rows with the watermark, if any, that lets an aggregation drop its old periods."""
         if self.max_lateness is None:
             return rows
         return rows.withWatermark(period_start, _interval(period + self.max_lateness))
@@ -47,6 +49,23 @@ def _interval(span: timedelta) -> str:
     return f"{span // timedelta(milliseconds=1)} milliseconds"
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open. A starting stream copies them."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_on_one_machine(spark):
+        # State partitions are never coalesced, and 200 stores are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in left_open:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)
+
+
 def start(
     changes: DataFrame, handle: Callable[[DataFrame, str], object], options: StreamOptions
 ) -> StreamingQuery:
@@ -60,19 +79,15 @@ def start(
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, f"stream-{stream_id}-{number}")
 
-    trigger = (
-        {"processingTime": _interval(options.every)} if options.every else {"availableNow": True}
-    )
-    writer = changes.writeStream.outputMode("update").foreachBatch(handle_named).trigger(**trigger)
-    # A stream takes its own copy of the settings when it starts.
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
-        return writer.option("checkpointLocation", options.checkpoint).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    pace = {"processingTime": _interval(options.every)} if options.every else {"availableNow": True}
+    with _state_defaults(spark):
+        return (
+            changes.writeStream.outputMode("update")
+            .foreachBatch(handle_named)
+            .option("checkpointLocation", options.checkpoint)
+            .trigger(**pace)
+            .start()
+        )
 
 
 def start_upserting(

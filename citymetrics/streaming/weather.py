@@ -30,7 +30,7 @@ DISTINCT_OBSERVATIONS = TableDefinition(
     schema=f"""
         city_id bigint, {OBSERVED_AT} timestamp, fetches bigint, first_extracted timestamp,
         last_extracted timestamp, temperature decimal(18,6), humidity int,
-            weather_description string
+        weather_description string
     """,
     keys=["city_id", OBSERVED_AT],
     partitioning=by_day_of(OBSERVED_AT),
@@ -84,10 +84,9 @@ def start_deduplication(
             F.max(EXTRACTED_AT).alias("last_extracted"),
             first_by(values, [latest_first(EXTRACTED_AT), *values]).alias("latest"),
         )
+        .select("*", "latest.*")
     )
-    return start_upserting(
-        observations.select("*", "latest.*"), warehouse, DISTINCT_OBSERVATIONS, options
-    )
+    return start_upserting(observations, warehouse, DISTINCT_OBSERVATIONS, options)
 
 
 def start_current_conditions(
@@ -99,11 +98,10 @@ def start_current_conditions(
     is_stale = F.col("last_extracted") > shift("observed_at", stale_after)
     board = (
         weather.where(has_all(*CITY, OBSERVED_AT))
+        .withColumn("observed_at", F.col(OBSERVED_AT))
         .groupBy(*CITY)
         .agg(
-            first_by(
-                [F.col(OBSERVED_AT).alias("observed_at"), *values], newest_first
-            ).alias("newest"),
+            first_by(["observed_at", *values], newest_first).alias("newest"),
             F.max(EXTRACTED_AT).alias("last_extracted"),
         )
         .select("*", "newest.*")

@@ -14,22 +14,28 @@ from pyspark.sql import DataFrame
 from citymetrics.functions.times import utc
 from citymetrics.plans.facts.traffic import TRAFFIC_DAILY
 from citymetrics.plans.facts.weather import WEATHER_3H, WEATHER_DAILY
+from citymetrics.plans.ingest.expected_sql import TRAFFIC_LANDING_LOAD
 from citymetrics.plans.ingest.hourly import TRAFFIC_FEED, refused_requests
-from citymetrics.schemas import REQUEST_SCHEMA, TRAFFIC, VERTICES, WEATHER
+from citymetrics.plans.ingest.landing_loads import loaded_pairs
+from citymetrics.schemas import LANDED_FILE_SCHEMA, REQUEST_SCHEMA, TRAFFIC, VERTICES, WEATHER
 from citymetrics.sources.keyed import KeyedTable
 from citymetrics.sources.landing import stream_landing
 from citymetrics.sources.staging import STAGED_TRAFFIC, STAGED_VERTICES, STAGED_WEATHER, Load
 from citymetrics.sources.tables import stream_table
 from citymetrics.streaming import alerts, expected_sql, ingest, jams, traffic, weather
+from citymetrics.streaming.queries import stream_traffic_landing_load
 from citymetrics.streaming.running import StreamOptions
 from tests.comparing import assert_same_table, bag, run_sql, tuples
 from tests.rows import (
+    file_frame,
     observation,
     reading,
     request,
     request_frame,
+    road_id,
     traffic_answer,
     traffic_frame,
+    traffic_pair,
     vertex,
     vertex_frame,
     weather_frame,
@@ -252,3 +258,21 @@ def test_a_running_stream_loads_csv_files_as_they_land(spark, tmp_path, staging)
             assert staging.read(STAGED_WEATHER).count() == number
     finally:
         query.stop()
+
+
+def test_the_halves_of_a_traffic_pair_may_arrive_apart(spark, tmp_path, staging):
+    start = ingest.start_traffic_file_ingest
+    feeder = Feeder(spark, tmp_path, start, [LANDED_FILE_SCHEMA], staging)
+    first = list(traffic_pair("one", road_id(1), [road_id(1)]).items())
+    second = list(traffic_pair("two", road_id(2), [road_id(2)] * 2).items())
+    feeder.deliver(file_frame(spark, dict([first[0], second[1]])))
+    assert loaded_pairs(staging).isEmpty()
+    feeder.deliver(file_frame(spark, dict([first[1], second[0]])))
+    feeder.deliver(file_frame(spark, traffic_pair("a-late-copy", road_id(1), [])))
+    loaded = tuples(loaded_pairs(staging), "id", "vertex_count")
+    assert sorted(loaded) == [(road_id(1), 1), (road_id(2), 2)]
+
+
+def test_streamed_traffic_files_load_like_one_batch(spark, tables):
+    streamed = stream_traffic_landing_load(spark, tables)
+    assert_same_table(streamed.toArrow(), run_sql(TRAFFIC_LANDING_LOAD, tables))
