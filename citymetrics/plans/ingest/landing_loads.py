@@ -128,12 +128,10 @@ def _refusal(reason: str, detail: str = "NULL") -> Column:
 
 def _check(files: DataFrame, layout: Layout) -> DataFrame:
     """Each file with its ``typed_rows``, and its first fault, if any, as its ``refusal``."""
-    first_fault = F.expr("""named_struct(
-        'reason', faults[0].reason,
-        'detail', concat('record ', faults[0].record_no, ', column ', faults[0].column_name))""")
-    refusal = F.when(~F.is_valid_utf8("csv_text"), _refusal("bad_encoding")).when(
-        F.size("faults") > 0, first_fault
-    )
+    first_fault = F.expr("""get(transform(faults, fault -> named_struct(
+        'reason', fault.reason,
+        'detail', concat('record ', fault.record_no, ', column ', fault.column_name))), 0)""")
+    refusal = F.when(F.is_valid_utf8("csv_text"), first_fault).otherwise(_refusal("bad_encoding"))
     return parse_files(spread(files), layout).withColumn("refusal", refusal).drop("faults")
 
 
@@ -226,5 +224,5 @@ def _vertex_rows(pairs: DataFrame) -> DataFrame:
     is_own = F.expr("traffic_data_id = observation.id")
     day = F.when(is_own, own_day).otherwise(stored_parent[PARTITION_DAY])
     return pairs.selectExpr(
-        "inline(vertices)", "files[1].file_path AS file_path", "observation", "parents"
+        "inline(vertices)", "get(files, 1).file_path AS file_path", "observation", "parents"
     ).select(*VERTICES.columns, "file_path", day.alias(PARTITION_DAY))

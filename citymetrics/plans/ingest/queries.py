@@ -102,7 +102,7 @@ def traffic_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = Staging(spark, scratch_path(spark, "staging"))
     observations, vertices = tables.read_roads(spark, data_dir)
     earlier, later = (
-        (batch, vertices.join(batch, F.expr("traffic_data_id = id"), "left_semi"))
+        (batch, table_loads.vertices_of(batch, vertices))
         for batch in split_at(observations, EXTRACTED_AT, SECOND_BATCH_FROM)
     )
 

@@ -9,6 +9,7 @@ from citymetrics.operators.integrity import (
     foreign_key_violations,
     primary_key_violations,
 )
+from citymetrics.operators.spreading import attach
 from citymetrics.schemas import EXTRACTED_AT, PARTITION_DAY, TRAFFIC, VERTICES, WEATHER
 from citymetrics.sources.staging import (
     STAGED_TRAFFIC,
@@ -29,6 +30,12 @@ def adopt_traffic_history(observations: DataFrame, vertices: DataFrame, staging:
     staging.append(_traffic_tables(observations, vertices, staging), "traffic-history")
 
 
+def vertices_of(observations: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The vertices that belong to the given observations."""
+    ids = observations.selectExpr("id AS traffic_data_id")
+    return attach(vertices, ids, ["traffic_data_id"], "left_semi")
+
+
 def append_traffic(
     observations: DataFrame, vertices: DataFrame, staging: Staging, batch: str
 ) -> None:

@@ -26,17 +26,14 @@ _WEATHER_SHARES = {f"{kind.lower()}_share": kind for kind in BAD_WEATHER}
 _HIGHEST_RATIO = 1.2
 
 
-def _with_last_hour(
-    examples: DataFrame, rows: DataFrame, keys: list[str], **measures: Column
-) -> DataFrame:
-    """Add the means of ``measures`` over the latest hour of ``rows`` that each example may know."""
+def _last_hours(rows: DataFrame, keys: list[str], **measures: Column) -> DataFrame:
+    """Per key, the means of ``measures`` over the latest hour of rows known in each ``hour``."""
     first_known_in = period_number(shift(EXTRACTED_AT, LEAD_TIME), HOUR) + 1
-    summaries = (
+    return (
         rows.where(has_all(*keys, EXTRACTED_AT))
         .groupBy(*keys, first_known_in.alias("hour"))
         .agg(*[F.avg(value.cast("double")).alias(name) for name, value in measures.items()])
     )
-    return attach(examples, summaries, [*keys, "hour"], "left")
 
 
 def _examples(observations: DataFrame, vertices: DataFrame, weather: DataFrame) -> DataFrame:
@@ -62,18 +59,19 @@ def _examples(observations: DataFrame, vertices: DataFrame, weather: DataFrame)
     slowdown, closed = F.col("slowdown"), F.col("roadclosure")
     shares = {name: F.col("weather_main") == kind for name, kind in _WEATHER_SHARES.items()}
     road = ["rough_latitude", "rough_longitude", "freeflowspeed"]
-    polled_cities = polls.select("city").distinct()
-    sky = attach(
-        weather.withColumnRenamed("city_name", "city"), polled_cities, ["city"], "left_semi"
+    polled = polls.selectExpr("city AS city_name").distinct()
+    sky = attach(weather, polled, ["city_name"], "left_semi").withColumnRenamed("city_name", "city")
+    road_hours = _last_hours(polls, road, road_slowdown=slowdown, road_closed=closed)
+    city_hours = _last_hours(polls, ["city"], city_slowdown=slowdown, city_closed=closed).join(
+        _last_hours(sky, ["city"], **shares), ["city", "hour"], "full"
     )
-    return materialize(
+    examples = (
         polls.withColumn("hour", period_number(EXTRACTED_AT, HOUR))
-        .transform(_with_last_hour, polls, road, road_slowdown=slowdown, road_closed=closed)
-        .transform(_with_last_hour, polls, ["city"], city_slowdown=slowdown, city_closed=closed)
-        .transform(_with_last_hour, sky, ["city"], **shares)
-        .withColumn("solar_days", F.expr(solar_days(EXTRACTED_AT, "rough_longitude"))),
-        "traffic-examples",
+        .transform(attach, road_hours, [*road, "hour"], "left")
+        .transform(attach, city_hours, ["city", "hour"], "left")
+        .withColumn("solar_days", F.expr(solar_days(EXTRACTED_AT, "rough_longitude")))
     )
+    return materialize(examples, "traffic-examples")
 
 
 def forecast_speeds(

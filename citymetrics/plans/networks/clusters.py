@@ -63,19 +63,23 @@ def road_networks(vertices: DataFrame) -> DataFrame:
 
 def jam_clusters(observations: DataFrame, vertices: DataFrame) -> DataFrame:
     """The sets of congested observations of one clock hour that shared points join together."""
-    jammed = observations.where(has_all(EXTRACTED_AT) & is_congested()).select(
-        "id", floor_time(EXTRACTED_AT, HOUR).alias("hour_start"), "currentspeed"
-    )
     # The graph has a node for each observation and one for each point in an hour. Names start with
     # the hour, which keeps an hour's links together, and a letter tells the two kinds apart.
-    observation_node = "concat(unix_seconds(hour_start), 'o', id)"
     point_node = f"concat(unix_seconds(hour_start), 'p', {point_text('latitude', 'longitude')})"
-    links = jammed.join(vertices, F.expr("id = traffic_data_id"), "left").selectExpr(
-        f"{observation_node} AS a", f"coalesce({point_node}, {observation_node}) AS b"
+    jammed = (
+        observations.where(has_all(EXTRACTED_AT) & is_congested())
+        .select("id", floor_time(EXTRACTED_AT, HOUR).alias("hour_start"), "currentspeed")
+        .withColumn("node", F.expr("concat(unix_seconds(hour_start), 'o', id)"))
+    )
+    links = (
+        vertices.where(has_all("latitude", "longitude"))
+        .join(jammed, F.expr("traffic_data_id = id"))
+        .selectExpr("node AS a", f"{point_node} AS b")
+        .union(jammed.selectExpr("node AS a", "node AS b"))
     )
     return (
         connected_components(links)
-        .join(jammed.withColumn("node", F.expr(observation_node)), "node", "left")
+        .join(jammed, "node", "left")
         .groupBy("component")
         .agg(
             F.min("id").alias("cluster_id"),
