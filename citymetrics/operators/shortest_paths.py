@@ -8,6 +8,7 @@ costs one pass per region that it enters.
 
 import heapq
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,34 +18,40 @@ from citymetrics.operators.ordering import number_rows
 from citymetrics.operators.ranking import first_per_group
 from citymetrics.sources.scratch import materialize
 
+_REGION = ["graph", "region"]
 _COST = "decimal(28,6)"
 _OFFER_SCHEMA = f"graph string, node string, cost {_COST}, found_in bigint"
 
 
-def _relax_region(key: tuple[pa.Scalar, ...], entries: pa.Table, edges: pa.Table) -> pa.Table:
-    """The cheapest way to each node from the entry nodes, over one region's edges."""
+def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
+    return zip(*(table[column].to_pylist() for column in columns))
+
+
+def _relax_region(key: tuple[pa.Scalar, ...], reached: pa.Table, edges: pa.Table) -> pa.Table:
+    """The costs that one region's edges lower, starting from the nodes that just got cheaper."""
     onward = defaultdict(list)
-    sources, targets, costs = (edges[name].to_pylist() for name in ("source", "target", "cost"))
-    for source, target, cost in zip(sources, targets, costs):
+    for source, target, cost in _rows(edges, "source", "target", "cost"):
         onward[source].append((cost, target))
 
-    queue = sorted(zip(entries["cost"].to_pylist(), entries["node"].to_pylist()))
-    settled = {}
+    lowered = {}
+    best = dict(_rows(reached, "node", "cost"))
+    queue = sorted(_rows(reached.filter(reached["is_entry"]), "cost", "node"))
     while queue:
         cost, node = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = cost
-            for step, target in onward[node]:
-                if target not in settled:
-                    heapq.heappush(queue, (cost + step, target))
+        if cost > best[node]:
+            continue
+        for step, target in onward[node]:
+            if target not in best or cost + step < best[target]:
+                best[target] = lowered[target] = cost + step
+                heapq.heappush(queue, (cost + step, target))
 
     graph, region = key
     return pa.table(
         {
-            "graph": pa.repeat(graph, len(settled)),
-            "node": pa.array(settled.keys(), entries["node"].type),
-            "cost": pa.array(settled.values(), entries["cost"].type),
-            "found_in": pa.repeat(region, len(settled)),
+            "graph": pa.repeat(graph, len(lowered)),
+            "node": pa.array(lowered.keys(), reached["node"].type),
+            "cost": pa.array(lowered.values(), reached["cost"].type),
+            "found_in": pa.repeat(region, len(lowered)),
         }
     )
 
@@ -68,20 +75,17 @@ def shortest_paths(
     costs = origins.selectExpr("graph", "node", f"cast(0 as {_COST}) AS cost", "-1L AS found_in")
     while True:
         # The region that lowered a cost has already followed its own edges from there.
-        entries = materialize(
-            costs.join(exits, ["graph", "node"])
-            .where("region != found_in")
-            .select("graph", "region", "node", "cost"),
-            "path-entries",
+        reached = costs.join(exits, ["graph", "node"]).selectExpr(
+            *_REGION, "node", "cost", "(region != found_in) IS TRUE AS is_entry"
         )
-        if entries.isEmpty():
+        entered = materialize(reached.where("is_entry").select(*_REGION).distinct(), "entered")
+        if entered.isEmpty():
             return costs.drop("found_in")
-        entered_edges = edges.join(entries, ["graph", "region"], "left_semi")
-        offers = (
-            entries.groupBy("graph", "region")
-            .cogroup(entered_edges.groupBy("graph", "region"))
-            .applyInArrow(_relax_region, _OFFER_SCHEMA)
+        nodes_by_region, edges_by_region = (
+            rows.join(entered, _REGION, "left_semi").groupBy(*map(F.col, _REGION))
+            for rows in (reached.toDF(*reached.columns), edges)
         )
+        offers = nodes_by_region.cogroup(edges_by_region).applyInArrow(_relax_region, _OFFER_SCHEMA)
         known = costs.withColumn("found_in", F.lit(None).cast("long"))
         cheapest = first_per_group(
             known.unionByName(offers), ["graph", "node"], ["cost", F.asc_nulls_first("found_in")]

@@ -8,7 +8,7 @@ from citymetrics.operators.days import split_at
 from citymetrics.plans.ingest import exports, hourly, landing_loads, polling, table_loads
 from citymetrics.schemas import EXTRACTED_AT, TRAFFIC, WEATHER
 from citymetrics.sources import tables
-from citymetrics.sources.database import DatabaseTable, embedded_database_url
+from citymetrics.sources.database import DatabaseTable, embedded_table
 from citymetrics.sources.scratch import scratch_path
 from citymetrics.sources.staging import STAGED_TRAFFIC, STAGED_VERTICES, STAGED_WEATHER, Staging
 
@@ -139,6 +139,6 @@ def staging_database_roundtrip(
     The default is a new embedded database, which only this process can see. On a cluster, pass a
     ``table`` that all executors can reach.
     """
-    table = table or DatabaseTable(embedded_database_url(spark), "staging", WEATHER.table)
+    table = table or embedded_table(spark, "staging", WEATHER.table)
     table.append(tables.read_weather(spark, data_dir).select(*WEATHER.columns))
     return table.read(spark, split_by=EXTRACTED_AT)

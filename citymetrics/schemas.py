@@ -120,6 +120,9 @@ VERTICES = Layout(
     },
 )
 
+# One row per configured poller. Weather pollers ask for a city, traffic pollers for a "lat,lon".
+TARGET_SCHEMA = "target_id bigint, feed string, city string, lat_lon_point string"
+
 # One row per request to a service. Only traffic requests have a point.
 REQUEST_SCHEMA = f"""
     fetch_id bigint, target_id bigint, city string, lat_lon_point string, scheduled_utc timestamp,

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from citymetrics.schemas import LANDED_FILE_SCHEMA, REQUEST_SCHEMA, TRAFFIC, VERTICES, WEATHER
+from citymetrics.schemas import (
+    LANDED_FILE_SCHEMA,
+    REQUEST_SCHEMA,
+    TARGET_SCHEMA,
+    TRAFFIC,
+    VERTICES,
+    WEATHER,
+)
 from citymetrics.sources.staging import STAGED_TRAFFIC, STAGED_VERTICES, STAGED_WEATHER, Staging
 
 _STAGED_TABLES = {table.name: table for table in (STAGED_WEATHER, STAGED_TRAFFIC, STAGED_VERTICES)}
@@ -63,4 +70,4 @@ def read_landed_files(spark: SparkSession, data_dir: str, feed: str) -> DataFram
 
 def read_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured pollers."""
-    return read_table(spark, data_dir, "poll_targets")
+    return read_table(spark, data_dir, "poll_targets", TARGET_SCHEMA)

@@ -19,6 +19,7 @@ from citymetrics.plans.ingest.hourly import (
 )
 from citymetrics.plans.ingest.queries import traffic_landing_refusals
 from citymetrics.plans.ingest.table_loads import append_traffic
+from citymetrics.schemas import TARGET_SCHEMA
 from citymetrics.sources.services import FetchPolicy, HttpTransport
 from citymetrics.sources.staging import (
     STAGED_TRAFFIC,
@@ -75,7 +76,7 @@ def test_a_poll_shares_requests_retries_and_stores_each_answer_once(spark, stagi
     cities = {1: "Aville", 2: "Aville", 3: "Flaky", 4: "Dead", 5: ""}
     targets = frame(
         spark,
-        "target_id bigint, feed string, city string, lat_lon_point string",
+        TARGET_SCHEMA,
         [
             *[(number, "weather", city) for number, city in cities.items()],
             (6, "traffic", "Aville", "1,2"),

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from citymetrics.operators.integrity import IntegrityError
 from citymetrics.plans.reports.queries import traffic_dashboard_series, weather_dashboard_series
 from citymetrics.sources import database
-from citymetrics.sources.database import DatabaseTable, embedded_database_url
+from citymetrics.sources.database import DatabaseTable, embedded_table
 from citymetrics.sources.folders import OwnFolder
 from citymetrics.sources.keyed import KeyedTable, TableDefinition, by_date
 from citymetrics.sources.scratch import materialize, scratch_path, working_copy
@@ -149,13 +150,22 @@ def test_a_failed_removal_only_warns(spark, tmp_path, monkeypatch, caplog):
 
 
 def test_a_database_table_is_created_once_and_then_appended_to(spark):
-    table = DatabaseTable(embedded_database_url(spark), "staging", "notes", connections=3)
+    table = embedded_table(spark, "staging", "notes")
     rows = frame(spark, "number int, note string", [(1, "a "), (9, ""), (None, None), (9, "")])
     table.append(rows)
     table.append(rows)
     assert bag(table.read(spark, split_by="number")) == bag(rows.union(rows))
 
 
+@pytest.mark.parametrize("as_micros", [False, True])
+def test_times_survive_a_database_in_either_form(spark, as_micros):
+    table = replace(embedded_table(spark, "staging", "times"), times_as_micros=as_micros)
+    times = [("2025-01-01 00:00:00.000001",), ("2025-07-01",), (None,)]
+    rows = frame(spark, "time timestamp", times)
+    table.append(rows)
+    assert bag(table.read(spark, split_by="time"), "time") == bag(rows)
+
+
 def test_database_names_must_be_plain_identifiers():
     with pytest.raises(ValueError):
         DatabaseTable("jdbc:nowhere", "staging", "notes; DROP TABLE notes")
@@ -164,6 +174,6 @@ def test_database_names_must_be_plain_identifiers():
 def test_a_task_that_commits_twice_does_not_double_database_rows(spark, monkeypatch):
     rows = frame(spark, "number int", [(1,), (2,)])
     monkeypatch.setattr(database, "spread", Mock(side_effect=[rows.union(rows.limit(1)), rows]))
-    table = DatabaseTable(embedded_database_url(spark), "staging", "numbers")
+    table = embedded_table(spark, "staging", "numbers")
     table.append(rows)
     assert bag(table.read(spark, split_by="number")) == bag(rows)
