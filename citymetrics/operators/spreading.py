@@ -33,12 +33,12 @@ def spread(rows: DataFrame) -> DataFrame:
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join each row to the one row of ``per_key`` with its keys; null matches null.
+    """Join each row to its few partners in ``per_key``, usually one; null matches null.
 
     This is the join to use when a key may be hot. Adaptive execution splits a skewed join only if
     both sides come straight from a shuffle, which an aggregate joined on its own grouping keys does
     not. The null-safe condition makes ``per_key`` shuffle afresh, so a hot key's rows are divided
-    among tasks that each get a copy of its single partner.
+    among tasks that each get a copy of its partners.
     """
     partner_keys = {key: f"_partner_{key}" for key in keys}
     same_keys = " AND ".join(f"{key} <=> {partner}" for key, partner in partner_keys.items())

@@ -67,9 +67,8 @@ def _fields_of(outline: str) -> Iterator[tuple[str, str]]:
 
 
 def _distinct_fields(outlines: pa.Array) -> pa.Array:
-    return pa.array(
-        [sorted(set(_fields_of(text or "null"))) for text in outlines.to_pylist()], _FIELDS
-    )
+    fields = [sorted(set(_fields_of(text))) if text else [] for text in outlines.to_pylist()]
+    return pa.array(fields, _FIELDS)
 
 
 def field_inventory(requests_by_feed: Mapping[str, DataFrame]) -> DataFrame:

@@ -80,7 +80,7 @@ def neighbour_comparison(
     grid = PlaceGrid(days, radius_km, places_per_cube)
     cover = grid.cover(days.selectExpr("place AS probe")).withColumnRenamed("probe", "place")
     surroundings = days.select(*keys).join(materialize(cover, "surroundings"), "place")
-    members = days.join(grid.patches(), "place")
+    members = attach(days, grid.patches(), ["place"])
 
     def counted(same: list[str], sign: int) -> DataFrame:
         counts = members.groupBy(*same, "avg_temp").agg((F.count("*") * sign).alias("copies"))

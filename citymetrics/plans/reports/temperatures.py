@@ -73,6 +73,7 @@ def trailing_summary(weather: DataFrame, length: timedelta = DAY) -> DataFrame:
     A sliding frame would sort a whole city in one task and add up every frame anew. Here time is
     cut into blocks as long as the window, so that a window is the start of its own block plus the
     end of the block before. Both parts are running totals over the distinct times of two blocks.
+    The service reports whole seconds, which bounds those however often a city is polled.
     """
     points = (
         _readings(weather)

@@ -6,11 +6,12 @@ The one exception is empty text: like null it is written as an empty field, and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Naming the line separator keeps carriage returns inside values from being normalised away.
+# Naming the line separator and both escapes keeps carriage returns and NUL characters in values.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": "false",

@@ -11,7 +11,8 @@ from tests.odd_rows import write_with_odd_rows
 def spark(tmp_path_factory):
     root = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        # Four cores, and a second attempt for a task that fails.
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",

@@ -31,7 +31,7 @@ def _weather() -> list[dict]:
     extremes = {
         "temp_min": f"-{LARGEST}", "wind_speed": LARGEST, "humidity": 2**31 - 1, "wind_deg": 360
     }
-    votes = [None, "", "￿", "\U00020bb7", "b ", "b", 'a\r\n"x",\r']
+    votes = [None, "", "\uffff", "\U00020bb7", "b ", "b", 'a\r\n"x",\r']
     return [
         {},
         reading(None, 1, extracted=f"{DAY} 23:00"),

@@ -17,7 +17,7 @@ from citymetrics.plans.ingest.hourly import (
     refused_requests,
     run_hourly_ingest,
 )
-from citymetrics.plans.ingest.queries import traffic_landing_refusals
+from citymetrics.plans.ingest.queries import traffic_landing_load, traffic_landing_refusals
 from citymetrics.plans.ingest.table_loads import append_traffic
 from citymetrics.schemas import TARGET_SCHEMA
 from citymetrics.sources.services import FetchPolicy, HttpTransport
@@ -28,7 +28,7 @@ from citymetrics.sources.staging import (
     Load,
     Staging,
 )
-from tests.comparing import bag, records, run_sql, tuples
+from tests.comparing import assert_same_table, bag, records, run_sql, tuples
 from tests.rows import (
     frame,
     observation,
@@ -261,3 +261,9 @@ def test_every_landed_traffic_file_is_either_loaded_or_refused(spark, tables):
     assert sorted(path for path, reason in refusals if reason) == sorted(
         path for (path,) in tuples(every_file) if path not in loaded
     )
+
+
+def test_the_traffic_load_does_not_rely_on_broadcast_joins(spark, tables, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    loaded = traffic_landing_load(spark, tables)
+    assert_same_table(loaded.toArrow(), run_sql(TRAFFIC_LANDING_LOAD, tables))

@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citymetrics.functions.times import utc
+from citymetrics.functions.times import EPOCH, THREE_HOURS, utc
 from citymetrics.plans.models import queries, traffic, weather
 from citymetrics.schemas import EXTRACTED_AT, OBSERVED_AT
 from citymetrics.sources.tables import read_roads, read_traffic, read_weather
-from tests.comparing import bag, run_sql, tuples
+from tests.comparing import tuples
 from tests.rows import reading, weather_frame
 
 
@@ -92,14 +92,11 @@ def test_temperature_forecasts_cover_every_step_and_ignore_the_future(spark, tab
             ),
         )
     )
-    steps = f"""
-        WITH buckets AS (
-            SELECT DISTINCT country, city_name, time_bucket(INTERVAL 3 HOUR, {OBSERVED_AT}) AS start
-            FROM raw_weather_data WHERE temperature IS NOT NULL)
-        SELECT later.* FROM buckets later JOIN buckets earlier USING (country, city_name)
-        WHERE later.start = earlier.start + INTERVAL 3 HOUR AND later.start >= '2025-10-31'
-    """
-    assert bag(honest, "country", "city_name", "record_date") == bag(run_sql(steps, tables))
+    measured = tuples(rows.select("country", "city_name", OBSERVED_AT, "temperature").dropna())
+    buckets = {(*city, time - (time - EPOCH) % THREE_HOURS) for *city, time, _ in measured}
+    steps = [(*city, start) for *city, start in buckets if (*city, start - THREE_HOURS) in buckets]
+    unseen_steps = [step for step in steps if step[-1] >= queries.TRAIN_BEFORE]
+    assert sorted(tuples(honest, "country", "city_name", "record_date")) == sorted(unseen_steps)
     before, after = (
         numbers(result.where(F.col("record_date") <= utc(since)), "predicted_temp")
         for result in (honest, misled)

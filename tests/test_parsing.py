@@ -7,7 +7,7 @@ import random
 from decimal import Decimal
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
@@ -20,7 +20,9 @@ from citymetrics.sources.landing import data_records, parse_files
 from tests.comparing import bag, records, tuples
 from tests.rows import file_frame, frame, request, request_frame, traffic_answer, weather_answer
 
-awkward_text = st.text(' ,"\r\n\t#\\aé\U00020bb7', max_size=5)
+awkward_text = st.text(' ,"\r\n\t\0\ufeff#\\aé\U00020bb7', max_size=5)
+# Every example is a Spark job, so shrinking a failure would take minutes.
+SPARK_EXAMPLES = settings(deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 
 
 def numbered_requests(spark, payloads):
@@ -158,7 +160,7 @@ def test_csv_records_at_the_edges(spark):
     assert dict(tuples(files.select("csv_text", data_records().alias("records")))) == cases
 
 
-@settings(max_examples=15, deadline=None, database=None, derandomize=True)
+@settings(SPARK_EXAMPLES, max_examples=15)
 @given(
     st.lists(st.lists(awkward_text, min_size=1, max_size=4), min_size=30),
     st.sampled_from(["\n", "\r\n"]),
@@ -180,7 +182,7 @@ def test_every_fault_of_a_file_is_located(spark):
     ]
 
 
-@settings(max_examples=6, deadline=None, database=None, derandomize=True)
+@settings(SPARK_EXAMPLES, max_examples=6)
 @given(st.lists(st.tuples(awkward_text, awkward_text), min_size=150))
 def test_csv_sets_keep_all_text_except_empty(spark, tmp_path_factory, rows):
     path, schema = str(tmp_path_factory.mktemp("csv") / "set"), "a string, b string"
