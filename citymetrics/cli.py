@@ -71,9 +71,8 @@ def _poll(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Validate logged answers and append them to staging."""
-    hourly.run_hourly_ingest(
-        spark, hourly.FEEDS[args.feed], args.requests, args.landing, args.staging
-    )
+    feed = hourly.FEEDS[args.feed]
+    hourly.run_hourly_ingest(spark, feed, args.requests, args.landing, args.staging, args.since)
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
@@ -103,7 +102,7 @@ def _snapshot(spark: SparkSession, args: Arguments) -> None:
 def _flow(spark: SparkSession, args: Arguments) -> None:
     """Ingest new answers and bring the facts of every day that they touch up to date."""
     run = flows.run_weather_flow if args.feed == "weather" else flows.run_traffic_flow
-    requests = polling.read_request_log(spark, args.requests, args.feed)
+    requests = polling.read_request_log(spark, args.requests, args.feed, args.since)
     run(requests, Staging(spark, args.staging), args.warehouse, args.run_time)
 
 
@@ -167,6 +166,7 @@ _ARGUMENTS = {
     "--key-parameter": {"help": "the query parameter that carries the API key"},
     "--key-variable": {"help": "the environment variable that holds the API key"},
     "--scheduled": {"type": utc, "help": "the hour to poll for; default: the current one"},
+    "--since": {"type": utc, "help": "the first poll to look at; default: the whole log"},
     "--run-date": {"type": date.fromisoformat, "help": "default: all days"},
     "--run-time": {"type": utc, "help": "default: now"},
     "--first-day": {"type": date.fromisoformat},
@@ -178,11 +178,11 @@ _ARGUMENTS = {
 # Each command's action, its required arguments and its optional ones.
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str, str]] = {
     "poll": (_poll, "feed --targets --log --address --key-parameter --key-variable", "--scheduled"),
-    "ingest": (_ingest, "feed --requests --staging", "--landing"),
+    "ingest": (_ingest, "feed --requests --staging", "--landing --since"),
     "load": (_load, "feed --landing --staging", ""),
     "rollup": (_rollup, "table --staging --warehouse", "--run-date --run-time"),
     "snapshot": (_snapshot, "--staging --warehouse", "--run-time"),
-    "flow": (_flow, "feed --requests --staging --warehouse", "--run-time"),
+    "flow": (_flow, "feed --requests --staging --warehouse", "--since --run-time"),
     "backfill": (_backfill, "--staging --warehouse", "--first-day --last-day --run-time"),
     "export": (_export, "feed --staging --output", ""),
     "report": (_report, "name --tables --output", ""),

@@ -68,7 +68,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
 
     ``links`` has the non-null text columns ``a`` and ``b``. A link from a node to itself brings an
     otherwise unlinked node into the result. Names that sort near each other when their nodes lie
-    near each other save passes.
+    near each other save passes. No task holds much more than ``links_per_task`` links.
     """
     size = Observation()
     links = materialize(

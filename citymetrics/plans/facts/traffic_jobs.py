@@ -47,7 +47,7 @@ def rebuild_days(
 ) -> DataFrame:
     """Recompute the segment facts of some days, by day or by 3 hours, and return the fact table."""
     facts = segment_facts(on_segments(*_of_days(observations, vertices, days)), grain)
-    return publish(facts, warehouse, TABLE_OF_GRAIN[grain], run_time).read()
+    return publish(facts, warehouse, TABLE_OF_GRAIN[grain], run_time, days).read()
 
 
 def run_segment_rollup(
@@ -73,7 +73,7 @@ def run_vertex_weighted_rollup(
     """Recompute one run date's facts per city and road class and return the fact table."""
     days = [run_date] if run_date else None
     facts = vertex_weighted_facts(*_of_days(observations, vertices, days))
-    return publish(facts, warehouse, TRAFFIC_VERTEX_WEIGHTED, run_time).read()
+    return publish(facts, warehouse, TRAFFIC_VERTEX_WEIGHTED, run_time, days).read()
 
 
 def refresh_since(
@@ -89,7 +89,7 @@ def refresh_since(
     days = days_of(observations.where(is_new), EXTRACTED_AT)
     placed = on_segments(*_of_days(observations, vertices, days))
     facts = segment_facts(placed, grain, F.bool_or(is_new).alias("has_news")).where("has_news")
-    return publish(facts, warehouse, TABLE_OF_GRAIN[grain], run_time).read()
+    return publish(facts, warehouse, TABLE_OF_GRAIN[grain], run_time, days).read()
 
 
 def take_snapshot(

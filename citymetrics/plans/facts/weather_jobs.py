@@ -126,6 +126,6 @@ def rebuild_days(
     rows = on_days(weather, OBSERVED_AT, days)
     run_together(
         weather.sparkSession,
-        lambda: publish(three_hour_facts(rows), warehouse, WEATHER_3H, run_time),
-        lambda: publish(daily_facts(rows), warehouse, WEATHER_DAILY, run_time),
+        lambda: publish(three_hour_facts(rows), warehouse, WEATHER_3H, run_time, days),
+        lambda: publish(daily_facts(rows), warehouse, WEATHER_DAILY, run_time, days),
     )

@@ -6,6 +6,7 @@ is the quarantine for refused requests, and it is how a later run knows what to
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,11 +67,19 @@ FEEDS = {feed.name: feed for feed in (WEATHER_FEED, TRAFFIC_FEED)}
 
 
 def run_hourly_ingest(
-    spark: SparkSession, feed: Feed, requests_path: str, landing: str | None, staging_path: str
+    spark: SparkSession,
+    feed: Feed,
+    requests_path: str,
+    landing: str | None,
+    staging_path: str,
+    since: datetime | None = None,
 ) -> str:
-    """Stage the logged requests that no earlier run has handled. Returns the batch's name."""
+    """Stage the logged requests that no earlier run has handled. Returns the batch's name.
+
+    On a long log, ``since`` saves looking at the polls that were scheduled before then.
+    """
     staging = Staging(spark, staging_path)
-    requests = read_request_log(spark, requests_path, feed.name)
+    requests = read_request_log(spark, requests_path, feed.name, since)
     return ingest(feed, unhandled_requests(feed, requests, staging), staging, landing)
 
 

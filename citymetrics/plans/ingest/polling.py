@@ -64,17 +64,30 @@ def poll(
             POLLERS: pollers.withColumn("scheduled_utc", F.lit(scheduled)),
             ATTEMPTS: attempts.withColumn("scheduled_utc", F.lit(scheduled)),
         },
-        batch=f"{feed}-{scheduled.astimezone(timezone.utc):%Y%m%dT%H%M%S}",
+        batch=_poll_name(feed, scheduled),
     )
     return _requests(log, [batch])
 
 
-def read_request_log(spark: SparkSession, location: str, feed: str) -> DataFrame:
-    """All of a feed's requests, from a log that `poll` wrote or from plain Parquet."""
+def read_request_log(
+    spark: SparkSession, location: str, feed: str, since: datetime | None = None
+) -> DataFrame:
+    """A feed's requests, from a log that `poll` wrote or from plain Parquet.
+
+    With ``since``, the polls that were scheduled before then are not read.
+    """
     log = Staging(spark, location)
     if not log.exists():
-        return spark.read.schema(REQUEST_SCHEMA).parquet(location)
-    return _requests(log, [batch for batch in log.batches() if batch.startswith(f"{feed}-")])
+        requests = spark.read.schema(REQUEST_SCHEMA).parquet(location)
+        return requests.where(F.col("scheduled_utc") >= since) if since else requests
+    first = _poll_name(feed, since) if since else ""
+    polls = [name for name in log.batches() if name.startswith(f"{feed}-") and name >= first]
+    return _requests(log, polls)
+
+
+def _poll_name(feed: str, scheduled: datetime) -> str:
+    """A feed's names sort in order of time."""
+    return f"{feed}-{scheduled.astimezone(timezone.utc):%Y%m%dT%H%M%S}"
 
 
 def _requests(log: Staging, batches: list[str]) -> DataFrame:

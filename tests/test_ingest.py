@@ -101,7 +101,10 @@ def test_a_poll_shares_requests_retries_and_stores_each_answer_once(spark, stagi
         (5, "no_location")
     ]
 
-    run_hourly_ingest(spark, WEATHER_FEED, log.folder.path, None, staging.folder.path)
+    locations = (log.folder.path, None, staging.folder.path)
+    run_hourly_ingest(spark, WEATHER_FEED, *locations, since=utc("2025-03-01 01:00"))
+    assert staging.read(STAGED_WEATHER).isEmpty()
+    run_hourly_ingest(spark, WEATHER_FEED, *locations, since=utc("2025-03-01 00:00"))
     assert bag(staging.read(STAGED_WEATHER), "city_name") == {("Aville",): 3}
 
 
