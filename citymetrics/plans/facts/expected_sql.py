@@ -32,14 +32,14 @@ def _new_at(time: str) -> str:
 
 def _three_hour_facts(rows: str, run_time: str = _RUN_TIME) -> str:
     return f"""(
-        WITH bucketed AS (SELECT *, {bucket(OBSERVED_AT, 3)} AS record_date FROM {rows}
-            WHERE {IS_USABLE}),
+        WITH bucketed AS (
+            SELECT *, {bucket(OBSERVED_AT, 3)} AS record_date FROM {rows} WHERE {IS_USABLE}),
         winners AS ({winner("bucketed", _KEY, "weather_description")})
         SELECT {_KEY}, {cut_mean("temperature", 1)} AS avg_temp,
             {cut_mean("humidity", 1)} AS avg_humidity,
             min(winners.weather_description) AS maj_weather_description,
             {cut_mean("wind_speed", 2)} AS avg_wind_speed,
-                {cut_mean("visibility", 1)} AS avg_visibility,
+            {cut_mean("visibility", 1)} AS avg_visibility,
             {run_time} AS load_timestamp, {DAYLIGHT_PHASE} AS is_dark
         FROM bucketed JOIN winners USING ({_KEY}) GROUP BY {_KEY})"""
 
@@ -47,10 +47,10 @@ def _three_hour_facts(rows: str, run_time: str = _RUN_TIME) -> str:
 def _daily_facts(rows: str, run_time: str = _RUN_TIME) -> str:
     return f"""(
         SELECT country, city_name, {day(OBSERVED_AT)} AS record_date,
-            {cut_mean("temperature", 1)} AS avg_temp, min(temp_min) AS min_temp,
-                max(temp_max) AS max_temp,
+            {cut_mean("temperature", 1)} AS avg_temp,
+            min(temp_min) AS min_temp, max(temp_max) AS max_temp,
             {nearest_mean("humidity", 0)}::INT AS avg_humidity,
-                {cut_mean("wind_speed", 2)} AS avg_wind_speed,
+            {cut_mean("wind_speed", 2)} AS avg_wind_speed,
             {nearest_mean("visibility", 0)}::INT AS avg_visibility, {run_time} AS load_timestamp
         FROM {rows} WHERE {IS_USABLE} GROUP BY 1, 2, 3)"""
 
@@ -65,7 +65,7 @@ def _upserted(first: str, second: str, key: str) -> str:
 _TRAFFIC_MEASURES = f"""
     {cut_mean("currentspeed", 1)} AS avg_speed, {cut_mean("freeflowspeed", 1)} AS avg_freeflowspeed,
     {cut_mean("currenttraveltime", 1)} AS avg_traveltime,
-        {nearest_mean("confidence", 10)} AS avg_confidence,
+    {nearest_mean("confidence", 10)} AS avg_confidence,
     sum(roadclosure::INT)::BIGINT AS road_closure_occurances
 """
 
@@ -88,8 +88,8 @@ WEATHER_FACTS_DAILY_GATED = f"""
 """
 
 WEATHER_DAYS_HELD_BACK = f"""
-    SELECT {_KEY} FROM ({WEATHER_FACTS_DAILY}) EXCEPT SELECT {_KEY}
-        FROM ({WEATHER_FACTS_DAILY_GATED})
+    SELECT {_KEY} FROM ({WEATHER_FACTS_DAILY})
+    EXCEPT SELECT {_KEY} FROM ({WEATHER_FACTS_DAILY_GATED})
 """
 
 WEATHER_3H_UPSERT = _upserted(

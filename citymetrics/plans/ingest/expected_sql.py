@@ -18,9 +18,8 @@ from citymetrics.schemas import (
 _WEATHER_PATHS = """
     name id coord.lon coord.lat main.temp main.feels_like main.temp_min main.temp_max main.pressure
     main.humidity main.sea_level main.grnd_level weather[0].id weather[0].main
-        weather[0].description
-    weather[0].icon wind.speed wind.deg wind.gust clouds.all visibility sys.country sys.sunrise
-    sys.sunset dt
+    weather[0].description weather[0].icon wind.speed wind.deg wind.gust clouds.all visibility
+    sys.country sys.sunrise sys.sunset dt
 """.split()
 _TRAFFIC_PATHS = """
     frc currentSpeed freeFlowSpeed currentTravelTime freeFlowTravelTime confidence roadClosure
@@ -58,18 +57,15 @@ def _json_leaf(document: str, path: str, domain: Domain) -> tuple[str, str]:
 
 
 def _first(conditions: dict[str, str]) -> str:
-    return (
-        "CASE "
-        + " ".join(f"WHEN {test} THEN '{name}'" for name, test in conditions.items())
-        + " END"
-    )
+    branches = " ".join(f"WHEN {test} THEN '{name}'" for name, test in conditions.items())
+    return f"CASE {branches} END"
 
 
 def documents(table: str) -> str:
     """The requests with ``doc``, their payload if that is a JSON object."""
     return f"""(
-        SELECT *, CASE WHEN json_valid(payload)
-            AND regexp_matches(payload, '^\\s*{{') THEN payload END AS doc
+        SELECT *, CASE
+            WHEN json_valid(payload) AND regexp_matches(payload, '^\\s*{{') THEN payload END AS doc
         FROM {table})"""
 
 
@@ -145,8 +141,8 @@ def csv_records(files: str) -> str:
                 ELSE token END, '' ORDER BY position), '') AS field
             FROM marked WHERE record_no > 0 GROUP BY ALL)
         SELECT file_path, record_no::INT AS record_no,
-            if(first(after_comma ORDER BY commas), [NULL], []) || list(field
-                ORDER BY commas) AS fields
+            if(first(after_comma ORDER BY commas), [NULL], [])
+                || list(field ORDER BY commas) AS fields
         FROM split GROUP BY ALL)"""
 
 
@@ -183,10 +179,10 @@ def _after_csv(layout: Layout) -> str:
 
 POLL_REQUEST_URLS = """
     WITH located AS (
-        SELECT *, CASE feed WHEN 'weather' THEN city WHEN 'traffic'
-            THEN lat_lon_point END AS location,
-            replace(replace(replace(url_encode(nullif(location, '')), '%20', '+'), '%2A', '*'), '~',
-                '%7E') AS encoded
+        SELECT *,
+            CASE feed WHEN 'weather' THEN city WHEN 'traffic' THEN lat_lon_point END AS location,
+            replace(replace(replace(
+                url_encode(nullif(location, '')), '%20', '+'), '%2A', '*'), '~', '%7E') AS encoded
         FROM poll_targets)
     SELECT target_id, feed,
         CASE feed
@@ -235,7 +231,7 @@ TRAFFIC_LANDING_LOAD = f"""
         (SELECT count(*) FROM coords WHERE coords.pair = mains.pair) AS vertex_count
     FROM mains
     WHERE is_sound AND id IS NOT NULL AND id NOT IN (FROM stored)
-        AND pair IN (SELECT pair FROM coord_files)
+      AND pair IN (SELECT pair FROM coord_files)
       AND NOT EXISTS (
         FROM coords WHERE coords.pair = mains.pair
          AND (NOT coords.is_sound OR (traffic_data_id != mains.id AND NOT has_stored_parent)))
@@ -254,13 +250,13 @@ TRAFFIC_LOAD_RESTART = f"""
 
 WEATHER_CSV_EXPORT = f"""
     SELECT {_label("city_name", "weather")} AS landing_label, {_after_csv(WEATHER)}
-        FROM raw_weather_data
+    FROM raw_weather_data
 """
 
 TRAFFIC_CSV_EXPORT = f"""
     SELECT {_after_csv(TRAFFIC)},
         {_label("city", "main_traffic")} AS main_label,
-            {_label("city", "coord_traffic")} AS coord_label,
+        {_label("city", "coord_traffic")} AS coord_label,
         coalesce(vertex_count, 0) AS vertex_count, latitude_sum, longitude_sum
     FROM raw_traffic_data LEFT JOIN (
         SELECT traffic_data_id, count(*) AS vertex_count,

@@ -84,10 +84,10 @@ def forecast_speeds(
     """
     # The epoch was a Thursday, so days 2 and 3 of each seven are the weekend.
     is_weekend = "pmod(floor(solar_days), 7) IN (2, 3)"
-    situations = ["rough_longitude IS NOT NULL", is_weekend, "road_slowdown IS NOT NULL"]
+    # One daily curve for all roads with a known longitude, and two corrections to it.
     rush_hours = [
         f"if(rough_longitude IS NOT NULL AND {situation}, {wave}, 0)"
-        for situation in situations
+        for situation in ("true", is_weekend, "road_slowdown IS NOT NULL")
         for wave in ["1", *daily_waves("solar_days", harmonics=5)]
     ]
     features = [

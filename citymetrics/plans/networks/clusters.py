@@ -22,12 +22,12 @@ _CELL = ["hour", "lat_cell", "lon_cell"]
 def road_networks(vertices: DataFrame) -> DataFrame:
     """Every road point with its network: the points that observed roads join it to."""
     located = vertices.where(has_all("latitude", "longitude", "traffic_data_id"))
-    # Any of an observation's points can stand for it, provided that every repeat of the road picks
-    # the same one: the links of a road polled a million times then collapse into a single set.
-    first = F.expr("xxhash64(latitude, longitude)")
+    # Each observation links its points to one of them. Every repeat of a road picks the same
+    # anchor, so the links of a road that is polled a million times collapse into a single set.
+    priority = F.xxhash64("latitude", "longitude")
     anchors = located.groupBy("traffic_data_id").agg(
-        F.min_by("latitude", first).alias("anchor_latitude"),
-        F.min_by("longitude", first).alias("anchor_longitude"),
+        F.min_by("latitude", priority).alias("anchor_latitude"),
+        F.min_by("longitude", priority).alias("anchor_longitude"),
     )
     anchor = point_text("anchor_latitude", "anchor_longitude")
     links = (

@@ -13,8 +13,8 @@ _LEG_KM = distance_km(
 
 SEGMENT_GEOMETRY_CATALOG = f"""
     SELECT array_to_string(points, ';') AS polyline, len(points)::INT AS vertex_count,
-        any_value(coalesce(list_sum([1000 * {_LEG_KM} FOR n IN range(1, len(points))]),
-            0)) AS length_m,
+        any_value(
+            coalesce(list_sum([1000 * {_LEG_KM} FOR n IN range(1, len(points))]), 0)) AS length_m,
         count(*) AS requests, min({EXTRACTED_AT}) AS first_seen, max({EXTRACTED_AT}) AS last_seen
     FROM (SELECT *, [vertex.latitude || ',' || vertex.longitude FOR vertex IN vertices] AS points
           FROM {TRAFFIC_REQUESTS})

@@ -56,8 +56,8 @@ ORPHAN_VERTICES = f"""
     SELECT file_path, lower(fields[4]) AS traffic_data_id, count(*) AS vertices
     FROM {csv_records(traffic_files(VERTICES))}
     WHERE len(fields) = 4 AND fields[4] IS NOT NULL AND lower(fields[4]) NOT IN (
-        SELECT lower(id) FROM raw_traffic_data UNION SELECT id FROM {_LANDED_IDS}
-            WHERE id IS NOT NULL)
+        SELECT lower(id) FROM raw_traffic_data
+        UNION SELECT id FROM {_LANDED_IDS} WHERE id IS NOT NULL)
     GROUP BY ALL
 """
 
@@ -88,8 +88,8 @@ PAYLOAD_SCHEMA_DRIFT = f"""
         CASE WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
              WHEN json_type(node) = 'VARCHAR' THEN 'string'
              ELSE coalesce(lower(json_type(node)), 'null') END AS json_type,
-        count(DISTINCT fetch_id) AS requests, min({EXTRACTED_AT}) AS first_seen,
-            max({EXTRACTED_AT}) AS last_seen
+        count(DISTINCT fetch_id) AS requests,
+        min({EXTRACTED_AT}) AS first_seen, max({EXTRACTED_AT}) AS last_seen
     FROM nodes WHERE path != '' GROUP BY 1, 2, 3
 """
 
@@ -101,8 +101,8 @@ STAGING_ROW_ACCOUNTING = f"""
         FROM raw_weather_data
         UNION ALL
         SELECT 'raw_traffic_data', {EXTRACTED_AT},
-            CASE WHEN {EXTRACTED_AT} IS NULL THEN 'no_time' WHEN city IS NULL OR frc IS NULL
-                THEN 'no_key'
+            CASE WHEN {EXTRACTED_AT} IS NULL THEN 'no_time'
+                 WHEN city IS NULL OR frc IS NULL THEN 'no_key'
                  WHEN NOT EXISTS (FROM raw_coord_data WHERE traffic_data_id = id) THEN 'no_vertices'
                  WHEN (SELECT count(latitude) * count(longitude) FROM raw_coord_data
                        WHERE traffic_data_id = id) = 0 THEN 'no_position'
@@ -146,7 +146,7 @@ WEATHER_POLL_GAPS = f"""
 OBSERVATION_LAG_PROFILE = f"""
     SELECT country, {day(EXTRACTED_AT)} AS extraction_date, count(*) AS row_count,
         {percentile("lag", 50)} AS median_lag, {percentile("lag", 99)} AS p99_lag,
-            max(lag) AS max_lag,
+        max(lag) AS max_lag,
         count(*) FILTER ({day(OBSERVED_AT)} < {day(EXTRACTED_AT)}) AS earlier_day_rows,
         count(*) FILTER (lag < 0) AS ahead_rows
     FROM (SELECT *, date_diff('second', date_trunc('second', {clock(OBSERVED_AT)}),
@@ -165,7 +165,7 @@ CITY_NAME_HISTORY = f"""
         FROM names),
     versions AS (
         SELECT *, (sum(renamed::INT) OVER (PARTITION BY city_id ORDER BY time))::INT AS version_no
-            FROM marked)
+        FROM marked)
     SELECT city_id, version_no, country, city_name, min(time) AS valid_from,
         lead(min(time)) OVER (PARTITION BY city_id ORDER BY version_no) AS valid_to,
         count(*) AS observation_times

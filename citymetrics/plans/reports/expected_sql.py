@@ -30,15 +30,15 @@ _TRAFFIC_BUCKETS = f"""(
 
 WEATHER_DASHBOARD_SERIES = f"""
     SELECT country, city_name, row_number() OVER (
-            PARTITION BY country, city_name ORDER BY {OBSERVED_AT} NULLS LAST,
-                temperature NULLS LAST) AS point_no,
+            PARTITION BY country, city_name
+            ORDER BY {OBSERVED_AT} NULLS LAST, temperature NULLS LAST) AS point_no,
         {OBSERVED_AT}, temperature
     FROM raw_weather_data
 """
 
 TRAFFIC_DASHBOARD_SERIES = f"""
-    SELECT id, city, row_number()
-        OVER (PARTITION BY city ORDER BY {EXTRACTED_AT} NULLS LAST, id) AS point_no,
+    SELECT id, city,
+        row_number() OVER (PARTITION BY city ORDER BY {EXTRACTED_AT} NULLS LAST, id) AS point_no,
         {EXTRACTED_AT}, currentspeed
     FROM raw_traffic_data
 """
@@ -61,8 +61,8 @@ DESCRIPTION_FREQUENCY = f"""
     FROM (
         SELECT country, city_name, {bucket(OBSERVED_AT, 3)} AS record_date, {OBSERVED_AT},
             weather_description,
-            count(*) OVER (PARTITION BY country, city_name, record_date,
-                weather_description) AS desc_count
+            count(*) OVER (
+                PARTITION BY country, city_name, record_date, weather_description) AS desc_count
         FROM raw_weather_data WHERE {OBSERVED_AT} IS NOT NULL)
 """
 
@@ -83,10 +83,10 @@ CONDITION_TRANSITIONS = f"""
 WIND_ROSE = f"""
     SELECT country, city_name,
         if(wind_speed < 0.5, 'calm',
-           ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW',
-               'N'][round(wind_deg / 45)::INT + 1]) AS sector,
-        count(*) AS readings, count(*) / sum(count(*))
-            OVER (PARTITION BY country, city_name) AS reading_share,
+           ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW', 'N'][round(wind_deg / 45)::INT + 1]
+        ) AS sector,
+        count(*) AS readings,
+        count(*) / sum(count(*)) OVER (PARTITION BY country, city_name) AS reading_share,
         {cut_mean("wind_speed", 2)} AS avg_wind_speed, max(wind_gust) AS max_gust
     FROM raw_weather_data WHERE {HAS_CITY} AND wind_speed >= 0 AND wind_deg BETWEEN 0 AND 360
     GROUP BY 1, 2, 3
@@ -94,28 +94,27 @@ WIND_ROSE = f"""
 
 WEATHER_ROLLUP_LEVELS = f"""
     SELECT CASE grouping(country, city_name, week_start)
-            WHEN 0 THEN 'city_week' WHEN 2 THEN 'country_week' WHEN 6
-                THEN 'week' ELSE 'total' END AS grain,
+            WHEN 0 THEN 'city_week' WHEN 2 THEN 'country_week' WHEN 6 THEN 'week' ELSE 'total'
+        END AS grain,
         country, city_name, week_start, count(*) AS row_count,
-            count(DISTINCT (country, city_name)) AS cities,
-        {cut_mean("temperature", 1)} AS avg_temp, min(temp_min) AS min_temp,
-            max(temp_max) AS max_temp,
+        count(DISTINCT (country, city_name)) AS cities, {cut_mean("temperature", 1)} AS avg_temp,
+        min(temp_min) AS min_temp, max(temp_max) AS max_temp,
         {cut_mean("wind_speed", 2)} AS avg_wind_speed
     FROM (SELECT *, date_trunc('week', {day(OBSERVED_AT)})::DATE AS week_start
           FROM raw_weather_data WHERE {IS_USABLE})
-    GROUP BY GROUPING SETS ((country, city_name, week_start), (country, week_start), (week_start),
-        ())
+    GROUP BY GROUPING SETS (
+        (country, city_name, week_start), (country, week_start), (week_start), ())
 """
 
 TEMPERATURE_ROLLING_24H = f"""
-    SELECT DISTINCT country, city_name, {OBSERVED_AT} AS observed_at, count(*)
-        OVER last_day AS readings,
+    SELECT DISTINCT country, city_name, {OBSERVED_AT} AS observed_at,
+        count(*) OVER last_day AS readings,
         {cut("sum(temperature) OVER last_day", "count(*) OVER last_day", 1)} AS avg_temp,
         min(temperature) OVER last_day AS low_temp, max(temperature) OVER last_day AS high_temp
     FROM {_READINGS}
     WINDOW last_day AS (
         PARTITION BY country, city_name
-            ORDER BY epoch_us({OBSERVED_AT}) RANGE 86399999999 PRECEDING)
+        ORDER BY epoch_us({OBSERVED_AT}) RANGE 86399999999 PRECEDING)
 """
 
 TEMPERATURE_HOURLY_RESAMPLE = f"""
@@ -137,7 +136,7 @@ TEMPERATURE_HOURLY_RESAMPLE = f"""
     UNION ALL
     SELECT country, city_name, make_timestamptz(grid),
         (((start_cents + rise_cents * (grid - time)) // span)::DECIMAL(30,0) * 0.01)::DECIMAL(18,2),
-            true
+        true
     FROM inside
 """
 
@@ -148,9 +147,10 @@ FROST_SPELLS = f"""
     SELECT country, city_name, min(date) AS first_day, max(date) AS last_day,
         count(*)::INT AS frost_days,
         min(low) AS min_temp, first(date ORDER BY low, date) AS coldest_day
-    FROM (SELECT *, date - (row_number()
-        OVER (PARTITION BY country, city_name ORDER BY date))::INT AS spell
-          FROM frost)
+    FROM (
+        SELECT *,
+            date - (row_number() OVER (PARTITION BY country, city_name ORDER BY date))::INT AS spell
+        FROM frost)
     GROUP BY country, city_name, spell
 """
 
@@ -159,15 +159,15 @@ CONGESTION_WEEKLY_PROFILE = f"""
         hour({clock(EXTRACTED_AT)})::INT AS hour_of_day, count(*) AS observations,
         {cut_mean("currentspeed", 1)} AS avg_speed, avg({SPEED_RATIO}) AS avg_speed_ratio,
         count(*) FILTER ({IS_CONGESTED}) AS congested
-    FROM {_TRAFFIC_BUCKETS} WHERE frc IS NOT NULL AND {SPEED_RATIO} IS NOT NULL
-        AND roadclosure IS NOT TRUE
+    FROM {_TRAFFIC_BUCKETS}
+    WHERE frc IS NOT NULL AND {SPEED_RATIO} IS NOT NULL AND roadclosure IS NOT TRUE
     GROUP BY 1, 2, 3, 4
 """
 
 TOP_CONGESTED_SEGMENTS = f"""
     SELECT {SEGMENT_KEY}, record_date, (row_number() OVER (
-            PARTITION BY city, record_date ORDER BY avg_delay DESC,
-                {SEGMENT_KEY}))::INT AS delay_rank,
+            PARTITION BY city, record_date
+            ORDER BY avg_delay DESC, {SEGMENT_KEY}))::INT AS delay_rank,
         observations, avg_delay
     FROM (
         SELECT {SEGMENT_KEY}, {day(EXTRACTED_AT)} AS record_date, count(*) AS observations,
@@ -184,9 +184,10 @@ ROAD_CLOSURE_EPISODES = f"""
         FROM {segments()} WHERE roadclosure IS NOT NULL GROUP BY ALL)
     SELECT {SEGMENT_KEY}, min(time) AS closed_from, max(time) AS last_closed, reopened_at,
         count(*) AS closed_polls
-    FROM (SELECT *, min(if(closed, NULL, time))
-        OVER (PARTITION BY {SEGMENT_KEY} ORDER BY time DESC) AS reopened_at
-          FROM polls)
+    FROM (
+        SELECT *, min(if(closed, NULL, time))
+            OVER (PARTITION BY {SEGMENT_KEY} ORDER BY time DESC) AS reopened_at
+        FROM polls)
     WHERE closed GROUP BY ALL
 """
 
@@ -225,8 +226,8 @@ TRAFFIC_WEATHER_ASOF = f"""
     SELECT id, city, road.{EXTRACTED_AT}, currentspeed, {OBSERVED_AT} AS observed_at, temperature,
         weather_description, visibility
     FROM raw_traffic_data road LEFT JOIN raw_weather_data sky
-      ON city = city_name AND {OBSERVED_AT} BETWEEN road.{EXTRACTED_AT} - INTERVAL 3 HOUR
-          AND road.{EXTRACTED_AT}
+      ON city = city_name
+     AND {OBSERVED_AT} BETWEEN road.{EXTRACTED_AT} - INTERVAL 3 HOUR AND road.{EXTRACTED_AT}
     QUALIFY row_number() OVER (
         PARTITION BY id ORDER BY {OBSERVED_AT} DESC, sky.{EXTRACTED_AT} DESC NULLS LAST,
         temperature NULLS LAST, weather_description NULLS LAST, visibility NULLS LAST) = 1
@@ -237,7 +238,7 @@ TRAFFIC_WEATHER_FACTS_3H = f"""
         {cut_mean("temperature", 1)} AS avg_temp,
         {cut_mean("visibility", 1)} AS avg_visibility, count(id) AS traffic_rows,
         {cut_mean("currentspeed", 1)} AS avg_speed,
-            {cut_mean("freeflowspeed", 1)} AS avg_freeflowspeed,
+        {cut_mean("freeflowspeed", 1)} AS avg_freeflowspeed,
         sum(roadclosure::INT)::BIGINT AS road_closure_occurances
     FROM (FROM {_WEATHER_BUCKETS} UNION ALL BY NAME FROM {_TRAFFIC_BUCKETS}) GROUP BY 1, 2
 """
@@ -248,9 +249,8 @@ CONGESTION_BY_WEATHER_AND_LIGHT = f"""
         avg({SPEED_RATIO}) AS avg_speed_ratio
     FROM {_TRAFFIC_BUCKETS}
     JOIN ({winner(_WEATHER_BUCKETS, "city, record_date", "weather_main")}) USING (city, record_date)
-    JOIN (SELECT city, record_date, {DAYLIGHT_PHASE} AS is_dark FROM {_WEATHER_BUCKETS} GROUP BY 1,
-        2)
-        USING (city, record_date)
+    JOIN (SELECT city, record_date, {DAYLIGHT_PHASE} AS is_dark
+          FROM {_WEATHER_BUCKETS} GROUP BY 1, 2) USING (city, record_date)
     GROUP BY 1, 2, 3
 """
 
@@ -258,9 +258,8 @@ VISIBILITY_SPEED_REGRESSION = f"""
     SELECT city, frc, count(*) AS observations, regr_slope(y, x) AS slope,
         regr_intercept(y, x) AS intercept
     FROM (SELECT *, {SPEED_RATIO} AS y FROM {_TRAFFIC_BUCKETS})
-    JOIN (SELECT city, record_date, {cut_mean("visibility", 0)} / 1000 AS x FROM {_WEATHER_BUCKETS}
-        GROUP BY 1, 2)
-        USING (city, record_date)
+    JOIN (SELECT city, record_date, {cut_mean("visibility", 0)} / 1000 AS x
+          FROM {_WEATHER_BUCKETS} GROUP BY 1, 2) USING (city, record_date)
     WHERE frc IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND roadclosure IS NOT TRUE
     GROUP BY 1, 2 HAVING count(*) >= 10 AND count(DISTINCT x) >= 2
 """
@@ -276,6 +275,6 @@ SEGMENT_NEAREST_STATION = f"""
         SELECT *, {distance_km("rough_latitude", "rough_longitude", "lat", "lon")} AS distance_km
         FROM places, stations WHERE distance_km <= 100
         QUALIFY row_number() OVER (
-            PARTITION BY rough_latitude, rough_longitude ORDER BY round(distance_km, 9), city_id,
-                lat, lon) = 1)
+            PARTITION BY rough_latitude, rough_longitude
+            ORDER BY round(distance_km, 9), city_id, lat, lon) = 1)
 """

@@ -45,14 +45,13 @@ STREAM_TRAFFIC_FACTS = f"SELECT * EXCLUDE (load_timestamp) FROM ({TRAFFIC_FACTS_
 STREAM_WEATHER_DEDUP = f"""
     SELECT city_id, {OBSERVED_AT}, count(*) OVER observation AS fetches,
         min({EXTRACTED_AT}) OVER observation AS first_extracted,
-        max({EXTRACTED_AT}) OVER observation AS last_extracted, temperature, humidity,
-            weather_description
+        max({EXTRACTED_AT}) OVER observation AS last_extracted,
+        temperature, humidity, weather_description
     FROM raw_weather_data WHERE city_id IS NOT NULL AND {OBSERVED_AT} IS NOT NULL
     WINDOW observation AS (PARTITION BY city_id, {OBSERVED_AT})
     QUALIFY row_number() OVER (
         observation ORDER BY {EXTRACTED_AT} DESC NULLS LAST, temperature NULLS LAST,
-            humidity NULLS LAST,
-        weather_description NULLS LAST) = 1
+        humidity NULLS LAST, weather_description NULLS LAST) = 1
 """
 
 STREAM_CURRENT_CONDITIONS = f"""
@@ -87,13 +86,13 @@ STREAM_BAD_WEATHER_JAM_ALERTS = f"""
 STREAM_CONGESTION_SESSIONS = f"""
     WITH marked AS (
         SELECT *, {EXTRACTED_AT} AS time,
-            time >= lag(time)
-                OVER (PARTITION BY city, frc ORDER BY time) + INTERVAL 90 MINUTE AS after_gap
+            time >= lag(time) OVER (PARTITION BY city, frc ORDER BY time) + INTERVAL 90 MINUTE
+                AS after_gap
         FROM {_TIMED_ROADS} WHERE {IS_CONGESTED})
     SELECT city, frc, min(time) AS first_seen, max(time) AS last_seen, count(*) AS observations,
         min(currentspeed) AS min_speed
-    FROM (SELECT *, count(*) FILTER (after_gap)
-        OVER (PARTITION BY city, frc ORDER BY time) AS session
-          FROM marked)
+    FROM (
+        SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY city, frc ORDER BY time) AS session
+        FROM marked)
     GROUP BY city, frc, session
 """

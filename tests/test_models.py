@@ -83,14 +83,10 @@ def test_a_single_city_still_gets_a_climate(spark):
 
 def test_temperature_forecasts_cover_every_step_and_ignore_the_future(spark, tables):
     rows, since = read_weather(spark, tables), "2025-11-01 12:00"
+    wrong = {"temperature": F.col("temperature") + 50, "temp_max": 99, "lon": 0}
     honest, misled = (
         weather.forecast_temperatures(source, queries.TRAIN_BEFORE)
-        for source in (
-            rows,
-            falsified(
-                rows, OBSERVED_AT, since, temperature=F.col("temperature") + 50, temp_max=99, lon=0
-            ),
-        )
+        for source in (rows, falsified(rows, OBSERVED_AT, since, **wrong))
     )
     measured = tuples(rows.select("country", "city_name", OBSERVED_AT, "temperature").dropna())
     buckets = {(*city, time - (time - EPOCH) % THREE_HOURS) for *city, time, _ in measured}

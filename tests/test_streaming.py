@@ -42,6 +42,8 @@ from tests.rows import (
     weather_record,
 )
 
+STOPPED = "stopped for the test"
+
 
 class Feeder:
     """Runs a job anew from its checkpoint after each delivery to its inboxes."""
@@ -73,7 +75,7 @@ def stop_after(patch: pytest.MonkeyPatch, owner: type, method: str) -> None:
 
     def then_stop(*arguments):
         original(*arguments)
-        raise OSError("stopped for the test")
+        raise OSError(STOPPED)
 
     patch.setattr(owner, method, then_stop)
 
@@ -136,9 +138,7 @@ def test_shuffled_rows_and_a_replayed_batch(
     feeder = Feeder(spark, tmp_path, start, [layout.schema for layout in layouts], warehouse)
 
     feeder.deliver(*[rows[: len(rows) // 2] for rows in shuffled])
-    with monkeypatch.context() as patch, pytest.raises(
-        StreamingQueryException, match="stopped for the test"
-    ):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=STOPPED):
         stop_after(patch, KeyedTable, "replace_partitions")
         feeder.deliver(*[rows[len(rows) // 2 :] for rows in shuffled])
     feeder.deliver()
