@@ -50,5 +50,7 @@ def run_traffic_flow(
     ingest(TRAFFIC_FEED, unhandled_requests(TRAFFIC_FEED, requests, staging), staging)
     sources = (STAGED_TRAFFIC, STAGED_VERTICES)
     with _stale_days(staging, f"{warehouse}/_covered/traffic", *sources) as days:
-        traffic_jobs.rebuild_days(*map(staging.read, sources), warehouse, days, run_time)
+        # A late vertex can move an observation to another segment, whose old fact must then go.
+        roads = map(staging.read, sources)
+        traffic_jobs.rebuild_days(*roads, warehouse, days, run_time, keep_unmatched=False)
     return days

@@ -44,10 +44,11 @@ def rebuild_days(
     days: Collection[date] | None,
     run_time: datetime | None = None,
     grain: timedelta = DAY,
+    keep_unmatched: bool = True,
 ) -> DataFrame:
     """Recompute the segment facts of some days, by day or by 3 hours, and return the fact table."""
     facts = segment_facts(on_segments(*_of_days(observations, vertices, days)), grain)
-    return publish(facts, warehouse, TABLE_OF_GRAIN[grain], run_time, days).read()
+    return publish(facts, warehouse, TABLE_OF_GRAIN[grain], run_time, days, keep_unmatched).read()
 
 
 def run_segment_rollup(

@@ -13,7 +13,11 @@ from citymetrics.plans.facts.traffic import (
     vertex_weighted_facts,
 )
 from citymetrics.plans.facts.weather import WEATHER_3H, WEATHER_DAILY, daily_facts, three_hour_facts
-from citymetrics.plans.ingest.table_loads import adopt_traffic_history, adopt_weather_history
+from citymetrics.plans.ingest.table_loads import (
+    adopt_traffic_history,
+    adopt_weather_history,
+    append_traffic,
+)
 from citymetrics.sources.keyed import KeyedTable
 from citymetrics.sources.staging import STAGED_WEATHER
 from citymetrics.sources.tables import read_roads
@@ -204,3 +208,12 @@ def test_a_traffic_flow_counts_each_request_once(spark, staging, warehouse):
     flows.run_traffic_flow(request_frame(spark, first), staging, warehouse)
     flows.run_traffic_flow(request_frame(spark, first, second), staging, warehouse)
     assert tuples(KeyedTable(spark, warehouse, TRAFFIC_DAILY).read(), "avg_speed") == [(25,)]
+
+
+def test_a_traffic_flow_drops_the_fact_that_a_late_vertex_moves(spark, staging, warehouse):
+    observations, no_requests = traffic_frame(spark, observation(1)), request_frame(spark)
+    append_traffic(observations, vertex_frame(spark, vertex(1, 10)), staging, "first")
+    flows.run_traffic_flow(no_requests, staging, warehouse)
+    append_traffic(traffic_frame(spark), vertex_frame(spark, vertex(1, 12)), staging, "late")
+    assert flows.run_traffic_flow(no_requests, staging, warehouse) == [FIRST]
+    assert tuples(KeyedTable(spark, warehouse, TRAFFIC_DAILY).read(), "rough_latitude") == [(11,)]
