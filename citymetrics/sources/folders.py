@@ -23,6 +23,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return posixpath.join(self.path, name)
 
+    def uri(self) -> str:
+        """The full location, with the scheme of the file system that Spark would use for it."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
