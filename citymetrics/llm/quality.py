@@ -24,6 +24,9 @@ THRESHOLD = 0.7
 _LEVEL = 3
 _WINDOW_BYTES = 1024
 _FOLDS = 4
+# A few bytes compress alike under any dictionary. Each text is therefore taken to hold this many
+# more bytes of ordinary good text, so that being short is not held against it.
+_PRIOR_BYTES = 64
 
 
 def _windows(text: bytes) -> list[bytes]:
@@ -54,30 +57,33 @@ class Dictionaries:
             # The trainer refuses very little text, which then serves as a dictionary as it is.
             return cls(b"".join(good)[: 2 * size], b"".join(bad)[: 2 * size])
 
-    def margin_function(self) -> Callable[[bytes], float]:
+    def saving_function(self) -> Callable[[bytes], int]:
+        """A function from a text to the bytes that the good dictionary saves over the bad one."""
         good, bad = (
             zstandard.ZstdCompressor(
                 level=_LEVEL, dict_data=zstandard.ZstdCompressionDict(content), write_dict_id=False
             ).compress
             for content in (self.good, self.bad)
         )
+        return lambda text: sum(len(bad(window)) - len(good(window)) for window in _windows(text))
 
-        def margin(text: bytes) -> float:
-            saved = sum(len(bad(window)) - len(good(window)) for window in _windows(text))
-            return saved / max(len(text), 1)
 
-        return margin
+def _margin(saved, size, usual_margin: float):
+    """The bytes saved per byte of text, for arrays or columns."""
+    return (saved + _PRIOR_BYTES * usual_margin) / (size + _PRIOR_BYTES)
 
 
 @dataclass(frozen=True)
 class QualityModel:
     dictionaries: Dictionaries
+    usual_margin: float
     slope: float
     intercept: float
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text is good. A null or empty text scores 0."""
-        margin = map_column(utf8(text), pa.float64(), self.dictionaries.margin_function)
+        saved = map_column(utf8(text), pa.int64(), self.dictionaries.saving_function)
+        margin = _margin(saved, F.octet_length(text), self.usual_margin)
         probability = 1 / (1 + F.exp(-(self.slope * margin + self.intercept)))
         return F.when(F.octet_length(text) > 0, probability).otherwise(0.0)
 
@@ -94,32 +100,31 @@ def _sample(
                 room -= row.bytes
                 chosen.append((label, row.hash))
 
-    wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen, "label int, hash long"))
+    chosen = pa.table(list(np.array(chosen, np.int64).reshape(-1, 2).T), ["label", "hash"])
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen))
     texts = docs.select(utf8("text").alias("text"), F.xxhash64("text").alias("hash"))
     rows = sorted(texts.join(wanted, "hash").distinct().collect())
     return {label: [bytes(row.text) for row in rows if row.label == label] for label in (GOOD, BAD)}
 
 
-def _unseen_margins(sample: dict[int, list[bytes]], size: int) -> dict[int, list[float]]:
-    """Each text's margin under dictionaries that were built without its fold."""
-    margins = {GOOD: [], BAD: []}
+def _unseen_savings(sample: dict[int, list[bytes]], size: int) -> np.ndarray:
+    """Each text's label, size, and saving under dictionaries that were built without its fold."""
+    rows = []
     for fold in range(_FOLDS):
         good, bad = (
             [text for number, text in enumerate(sample[label]) if number % _FOLDS != fold]
             for label in (GOOD, BAD)
         )
-        margin = Dictionaries.train(good, bad, size).margin_function()
+        saving = Dictionaries.train(good, bad, size).saving_function()
         for label, texts in sample.items():
-            margins[label] += map(margin, texts[fold::_FOLDS])
-    return margins
+            rows += [(label, len(text), saving(text)) for text in texts[fold::_FOLDS]]
+    return np.array(rows).T
 
 
-def _calibrate(margins: dict[int, list[float]], good_share: float) -> tuple[float, float]:
+def _calibrate(values: np.ndarray, targets: np.ndarray, good_share: float) -> tuple[float, float]:
     """Slope and intercept of a logistic fit, weighted back to the labels' share before sampling."""
-    sizes = np.array([len(margins[GOOD]), len(margins[BAD])])
-    values = np.array(margins[GOOD] + margins[BAD])
-    targets = np.repeat([1.0, 0.0], sizes)
-    weights = np.repeat(np.array([good_share, 1 - good_share]) * sizes.sum() / sizes, sizes)
+    sampled = targets.mean()
+    weights = np.where(targets == GOOD, good_share / sampled, (1 - good_share) / (1 - sampled))
     scale = values.std() or 1.0
     design = np.column_stack([values / scale, np.ones(len(values))])
 
@@ -160,10 +165,13 @@ def fit_quality_model(
 
     sample = _sample(docs, labelled.rows, sample_rows, sample_bytes)
     if not all(sample.values()):
-        return QualityModel(Dictionaries(b"", b""), 0.0, math.log(good_share / (1 - good_share)))
-    slope, intercept = _calibrate(_unseen_margins(sample, dictionary_bytes), good_share)
+        odds = good_share / (1 - good_share)
+        return QualityModel(Dictionaries(b"", b""), 0.0, 0.0, math.log(odds))
+    targets, sizes, saved = _unseen_savings(sample, dictionary_bytes)
+    usual_margin = float(np.median((saved / sizes)[targets == GOOD]))
+    slope, intercept = _calibrate(_margin(saved, sizes, usual_margin), targets, good_share)
     dictionaries = Dictionaries.train(sample[GOOD], sample[BAD], dictionary_bytes)
-    return QualityModel(dictionaries, slope, intercept)
+    return QualityModel(dictionaries, usual_margin, slope, intercept)
 
 
 def with_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
