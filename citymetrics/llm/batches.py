@@ -14,37 +14,57 @@ _SLICE_BYTES = 2 << 20
 _SLICE_ROWS = 512
 
 
-def slices(values: pa.Array) -> Iterator[list]:
-    """The values as Python lists of a few megabytes each, however large the Arrow batch is."""
-    numbers = np.arange(len(values)) // _SLICE_ROWS
+def array_slices(values: pa.Array, max_bytes: int, max_rows: int) -> Iterator[pa.Array]:
+    """Consecutive slices of ``max_rows`` or fewer, and for binary values of about ``max_bytes``."""
+    numbers = np.arange(len(values)) // max_rows
     if values.type in (pa.binary(), pa.large_binary()):
-        numbers += np.cumsum(pc.binary_length(values).fill_null(0).to_numpy()) // _SLICE_BYTES
+        numbers += np.cumsum(pc.binary_length(values).fill_null(0).to_numpy()) // max_bytes
     starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
     for start, stop in zip(starts, [*starts[1:], len(values)]):
-        yield values[start:stop].to_pylist()
+        yield values[start:stop]
 
 
-def map_column(
-    values: Column, result_type: pa.DataType, prepare: Callable[[], Callable[[Any], Any]]
+def slices(values: pa.Array) -> Iterator[list]:
+    """The values as Python lists of a few megabytes each, however large the Arrow batch is."""
+    return (share.to_pylist() for share in array_slices(values, _SLICE_BYTES, _SLICE_ROWS))
+
+
+def map_batches(
+    values: Column, result_type: pa.DataType, function: Callable[[Iterator], Iterator]
 ) -> Column:
-    """Apply a function to every value, in Arrow batches. ``prepare`` builds it once per task."""
+    """Turn each task's Arrow arrays of ``values`` into arrays with as many results in all."""
 
     @F.arrow_udf(from_arrow_type(result_type))
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = prepare()
-        for batch in batches:
-            for share in slices(batch):
-                yield pa.array([function(value) for value in share], result_type)
+        return function(batches)
 
     # The function is pure. This mark only keeps Catalyst from repeating it for each use.
     return mapped.asNondeterministic()(values)
 
 
+def map_column(
+    values: Column, result_type: pa.DataType, prepare: Callable[[], Callable[[Any], Any]]
+) -> Column:
+    """Apply a function to every value, in Arrow batches. ``prepare`` builds it once per task."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = prepare()
+        for share in (share for batch in batches for share in slices(batch)):
+            yield pa.array([function(value) for value in share], result_type)
+
+    return map_batches(values, result_type, apply)
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text column, with null as the empty text."""
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def valid_utf8(text: str) -> Column:
+    """Like `utf8`, with U+FFFD for any bytes that are not UTF-8."""
+    return utf8(F.make_valid_utf8(text))
+
+
 class Memo(dict):
     """Remembers a function's results for short keys, and starts afresh when it is full."""
 

@@ -8,32 +8,36 @@ neighbours, encoded on their own, stay those two tokens. The join encodes a wind
 afresh. If the window's first and last token come out unchanged, every pair of neighbours in the
 result is also a pair of a known encoding, so nothing outside can change. If not, the window doubles.
 
-Ids travel as one binary value per text: little-endian unsigned 32-bit integers, as
-``numpy.frombuffer(token_ids, "<u4")`` reads them.
+All joins on one level of the tree are made together, for a whole batch of pieces. Ids are packed as
+`words` describes.
 """
 
 import base64
 import heapq
-import struct
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citymetrics.llm.batches import Memo, map_column, utf8
+from citymetrics.llm.batches import array_slices, map_batches, map_column, valid_utf8
+from citymetrics.llm.words import BATCH_BYTES, cut, encode_by_word, laid_out
 
 # The pattern that the 50k byte-level vocabularies were trained with. No token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY = 1 << 20
 
 _LEAF_IDS = 256
-
-Tokens = tuple[bytes, ...]
+_BYTES_AT_ONCE = 128 << 10
+_SHORT_WINDOW = 48
+_NO_TOKEN = MAX_VOCABULARY
+_INSIDE = -1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,57 +46,80 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-class TreeEncoder:
-    """Encodes texts, remembering the pieces, halves and windows that it has met."""
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+class _Merger:
+    """Encodes windows from scratch: merge the neighbours of lowest rank, leftmost first.
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    An encoding is kept as one entry per byte: the id of the token that starts there, or `_INSIDE`.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
-        self._split = regex.compile(pattern).findall
-        self._pieces = Memo(self._encode_piece)
-        self._halves = Memo(self.reduce, capacity=100_000)
-        self._windows = Memo(self._merge, capacity=100_000)
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self._pieces.__getitem__, self._split(text.decode(errors="replace"))))
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        tokens = (data,) if data in self._ranks else self.reduce(data)
-        return struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
-
-    def reduce(self, data: bytes) -> Tokens:
-        """The tokens of some bytes, joined from those of their halves."""
-        if len(data) <= 1:
-            return (data,) if data else ()
-        middle = len(data) // 2
-        return self.join(self._halves[data[:middle]], self._halves[data[middle:]])
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of the bytes of one encoding followed by those of another."""
-        reach = 1
-        while True:
-            before, after = left[:-reach], right[reach:]
-            old = left[-reach:] + right[:reach]
-            new = self._windows[b"".join(old)]
-            if (not before or new[0] == old[0]) and (not after or new[-1] == old[-1]):
-                return before + new + after
-            reach *= 2
-
-    def _merge(self, window: bytes) -> Tokens:
-        """Merge the neighbours of lowest rank, leftmost first, until no two form a token."""
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        merges = [
+            (ranks[token[:at]] * MAX_VOCABULARY + ranks[token[at:]], rank)
+            for token, rank in ranks.items()
+            for at in range(1, len(token))
+            if token[:at] in ranks and token[at:] in ranks
+        ]
+        merges = np.array([*merges, (MAX_VOCABULARY**2, _NO_TOKEN)])
+        self._pairs, self._merged = merges[np.argsort(merges[:, 0])].T.copy()
+        self._merged_bytes = self._merge_ids(self.byte_ids[:, None], self.byte_ids)
+
+    def _merge_ids(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left * MAX_VOCABULARY + right
+        at = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[at] == pairs, self._merged[at], _NO_TOKEN)
+
+    def encode(self, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The encoding of windows of the given ``sizes``, whose bytes lie in a row."""
+        tokens = np.empty(len(data), np.int64)
+        is_short = sizes <= _SHORT_WINDOW
+        in_short = np.repeat(is_short, sizes)
+        tokens[in_short] = self._in_step(data[in_short], sizes[is_short])
+        for stop, size in zip(np.cumsum(sizes)[~is_short], sizes[~is_short]):
+            tokens[stop - size : stop] = self._by_heap(data[stop - size : stop].tobytes())
+        return tokens
+
+    def _in_step(self, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Make one merge in every window at a time."""
+        tokens, stops = self.byte_ids[data], np.cumsum(sizes)
+        starts, places = stops - sizes, np.arange(len(data))
+        before, after = places - 1, places + 1
+        merged = self._merged_bytes[data, np.roll(data, -1)]
+        merged[stops - 1] = _NO_TOKEN
+        while len(starts):
+            offers = np.append(merged << 32 | places, 0)
+            best = np.minimum.reduceat(offers, np.column_stack([starts, stops]).ravel())[::2]
+            going = best >> 32 < _NO_TOKEN
+            left, starts, stops = best[going] & 0xFFFFFFFF, starts[going], stops[going]
+            right = after[left]
+            tokens[left], tokens[right], after[left] = merged[left], _INSIDE, after[right]
+            merged[left] = merged[right] = _NO_TOKEN
+            followed = left[after[left] < stops]
+            before[after[followed]] = followed
+            changed = np.concatenate([followed, before[left[left > starts]]])
+            merged[changed] = self._merge_ids(tokens[changed], tokens[after[changed]])
+        return tokens
+
+    def _by_heap(self, window: bytes) -> np.ndarray:
+        """Encode one long window, for which a pass per merge would take quadratic time."""
         size = len(window)
         ends = dict(zip(range(size), range(1, size + 1)))
         starts = dict(zip(range(1, size + 1), range(size)))
-        merges = []
+        offers = []
 
         def offer(start: int, stop: int) -> None:
             if (rank := self._ranks.get(window[start:stop])) is not None:
-                heapq.heappush(merges, (rank, start, stop))
+                heapq.heappush(offers, (rank, start, stop))
 
         for start in range(size - 1):
             offer(start, start + 2)
-        while merges:
-            _, start, stop = heapq.heappop(merges)
+        while offers:
+            _, start, stop = heapq.heappop(offers)
             if ends.get(ends.get(start)) != stop:
                 continue
             del ends[ends[start]]
@@ -101,7 +128,73 @@ class TreeEncoder:
                 offer(starts[start], stop)
             if stop < size:
                 offer(start, ends[stop])
-        return tuple(window[start:stop] for start, stop in ends.items())
+        tokens = np.full(size, _INSIDE)
+        tokens[list(ends)] = [self._ranks[window[start:stop]] for start, stop in ends.items()]
+        return tokens
+
+
+class TreeEncoder:
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._ranks = ranks
+        self._split = regex.compile(SPLIT_PATTERN).findall
+
+    @cached_property
+    def _merger(self) -> _Merger:
+        return _Merger(self._ranks)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of UTF-8 texts."""
+        lengths = np.zeros(max(self._ranks.values()) + 1, np.int64)
+        lengths[list(self._ranks.values())] = list(map(len, self._ranks))
+        return encode_by_word(texts, self._encode_strings, lengths).cast(pa.binary())
+
+    def _encode_strings(self, strings: list[str]) -> np.ndarray:
+        pieces = pa.array((piece for text in strings for piece in self._split(text)), pa.binary())
+        pieces = pieces.dictionary_encode()
+        shares = array_slices(pieces.dictionary, _BYTES_AT_ONCE, _BYTES_AT_ONCE)
+        # A piece that is itself a token is that token, whatever merging would make of it.
+        singles = cut(np.array(list(self._ranks.values()), "<u4"), np.arange(len(self._ranks) + 1))
+        single = pc.index_in(pieces.dictionary, pa.array(self._ranks.keys(), pa.binary()))
+        entry = pc.coalesce(single, pa.array(np.arange(len(single)) + len(singles)))
+        encodings = pa.concat_arrays([singles, *map(self.encode_pieces, shares)])
+        return laid_out(encodings.take(entry.take(pieces.indices)))[0].view("<u4")
+
+    def encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of byte strings, each encoded as a whole."""
+        data, bounds = laid_out(pieces)
+        tokens = self._merger.byte_ids[data]
+        self._reduce(data, tokens, bounds[:-1], bounds[1:])
+        starts = np.flatnonzero(tokens != _INSIDE)
+        return cut(tokens[starts].astype("<u4"), np.searchsorted(starts, bounds))
+
+    def _reduce(
+        self, data: np.ndarray, tokens: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> None:
+        """Encode stretches of ``data`` into ``tokens``: first both halves, and then their join."""
+        starts, stops = (bound[stops - starts > 1] for bound in (starts, stops))
+        if len(starts):
+            nodes = np.column_stack([starts, (starts + stops) // 2, stops])
+            self._reduce(data, tokens, nodes[:, :2].ravel(), nodes[:, 1:].ravel())
+            self._join(data, tokens, nodes)
+
+    def _join(self, data: np.ndarray, tokens: np.ndarray, nodes: np.ndarray) -> None:
+        """Join the encoded halves of ``nodes``, which are rows of a start, a seam and a stop."""
+        bounds = np.append(np.flatnonzero(tokens != _INSIDE), len(tokens))
+        nodes, reach = np.searchsorted(bounds, nodes), 1
+        while len(nodes):
+            start, seam, stop = nodes.T
+            low, high = np.maximum(seam - reach, start), np.minimum(seam + reach, stop)
+            sizes = bounds[high] - bounds[low]
+            places = _ranges(bounds[low], sizes)
+            fresh = self._merger.encode(data[places], sizes)
+
+            unchanged = fresh == tokens[places]
+            first = np.cumsum(sizes) - sizes
+            last = first + bounds[high - 1] - bounds[low]
+            stable = ((low == start) | unchanged[first]) & ((high == stop) | unchanged[last])
+            settled = np.repeat(stable, sizes)
+            tokens[places[settled]] = fresh[settled]
+            nodes, reach = nodes[~stable], 2 * reach
 
 
 class TreeDecoder:
@@ -124,16 +217,14 @@ class TreeDecoder:
 
 
 def _broadcast_ranks(docs: DataFrame, ranks: Mapping[bytes, int]) -> Broadcast:
-    if len(ranks) > MAX_VOCABULARY:
-        raise ValueError(f"A vocabulary may hold {MAX_VOCABULARY} tokens, not {len(ranks)}")
+    if len({rank for rank in ranks.values() if 0 <= rank < MAX_VOCABULARY}) < len(ranks):
+        raise ValueError(f"Ranks must be distinct, and from 0 to below {MAX_VOCABULARY}")
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each single byte")
     return docs.sparkSession.sparkContext.broadcast(dict(ranks))
 
 
-def encode_texts(
-    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
-) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, and ``n_tokens``, without a shuffle.
 
     A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. The strings of
@@ -141,8 +232,13 @@ def encode_texts(
     new names are replaced.
     """
     shared = _broadcast_ranks(docs, ranks)
-    ids = map_column(utf8("text"), pa.binary(), lambda: TreeEncoder(shared.value, pattern).encode)
-    encoded = docs.withColumn("token_ids", ids)
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = TreeEncoder(shared.value)
+        for batch in batches:
+            yield from map(encoder.encode, array_slices(batch, BATCH_BYTES, BATCH_BYTES))
+
+    encoded = docs.withColumn("token_ids", map_batches(valid_utf8("text"), pa.binary(), encode))
     return encoded.withColumn("n_tokens", F.expr("octet_length(token_ids) div 4"))
 
 

@@ -10,10 +10,11 @@ addressable codes. Executors reach the folder through ``pyarrow.fs``.
 """
 
 import json
-import re
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,10 +25,12 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from citymetrics.llm import addressable_codes
-from citymetrics.llm.batches import Memo, slices, utf8
+from citymetrics.llm.batches import Memo, array_slices, valid_utf8
 from citymetrics.llm.joins import store
+from citymetrics.llm.words import BATCH_BYTES, encode_by_word
 from citymetrics.sources.folders import Folder
 
 _MAGIC = b"TOKDAC01"
@@ -35,36 +38,39 @@ _MANIFEST_SCHEMA = "file string, start long, n_tokens long"
 _IDS_PER_READ = 1 << 16
 _LOOKUP_BLOCK = 1 << 20
 
-# Unicode's white space. The byte-level pre-tokenizer always cuts where such a run begins.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-
 
 def _cuts_at_words(definition: dict) -> bool:
-    """Whether a text's ids are those of its words in a row, so that words can be remembered."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether a text's ids are those of its words in a row, as `words` needs them to be."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
 
 
-def _text_encoder(definition: str, by_word: bool) -> Callable[[str], bytes]:
+def _text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.Array]:
+    # Spark gives a task one core, so the library must not start threads of its own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def encode(strings: list[str]) -> np.ndarray:
+        rows = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in strings)
+        return np.fromiter(chain.from_iterable(row[0].ids for row in rows), "<u4")
 
     if not by_word:
-        return encode
-    encode_word = Memo(encode).__getitem__
-    return lambda text: b"".join(map(encode_word, _SPACED_WORD.findall(text)))
+        return lambda texts: pa.array([encode([text.as_py().decode()]).tobytes() for text in texts])
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    return lambda texts: encode_by_word(texts, encode, lengths)
 
 
 def _locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:
@@ -118,9 +124,9 @@ def _write_share(
         encode, end = None, end_id.to_bytes(4, "little")
         for batch in batches:
             encode = encode or _text_encoder(*tokenizer.value)
-            texts = (text for share in slices(batch["text"]) for text in share)
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), texts):
-                yield doc_id, encode(text.decode(errors="replace")) + end
+            encoded = map(encode, array_slices(batch["text"], BATCH_BYTES, BATCH_BYTES))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), chain.from_iterable(encoded)):
+                yield doc_id, ids.as_py() + end
 
     share, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
     for number, (ends, ids) in enumerate(_fill_files(documents(), ids_per_file)):
@@ -153,7 +159,7 @@ def write_token_files(
     # The partition of origin lets a cut fall between identical rows.
     order = ["doc_id", F.xxhash64("text")]
     files = (
-        docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+        docs.select(F.col("doc_id").cast("long"), valid_utf8("text").alias("text"))
         .withColumn("origin", F.spark_partition_id())
         .repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)
