@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from citymetrics.sources.scratch import materialize
 
+_GROUP_SCHEMA = "node string, merged_into string"
+
 
 def _least_connected(ends_a: np.ndarray, ends_b: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that each is connected to."""
@@ -45,6 +47,10 @@ def _merge_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _contract(links: DataFrame, tasks: int, seed: int) -> tuple[DataFrame, int]:
     """Each node's groups and the least of them, and how many links between groups remain."""
+    if tasks == 1:
+        merged = links.coalesce(1).mapInArrow(_merge_share, _GROUP_SCHEMA)
+        return materialize(merged.withColumn("component", F.col("merged_into")), "components"), 0
+
     # Ranges of names keep nearby nodes together. Filing each link under an end chosen by a fresh
     # hash makes chains shrink even where the names say nothing about nearness.
     keeps_order = f"xxhash64(a, {seed}) <= xxhash64(b, {seed})"
@@ -53,7 +59,7 @@ def _contract(links: DataFrame, tasks: int, seed: int) -> tuple[DataFrame, int]:
     # A node has at most one row per task here, however many links it has.
     groups = materialize(
         filed.repartitionByRange(tasks, "a", "b")
-        .mapInArrow(_merge_share, "node string, merged_into string")
+        .mapInArrow(_merge_share, _GROUP_SCHEMA)
         .repartition("node")
         .distinct()
         .withColumn("component", F.min("merged_into").over(Window.partitionBy("node")))
