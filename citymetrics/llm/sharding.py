@@ -141,7 +141,7 @@ def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> None
     """
     target = Folder(docs.sparkSession, folder)
     directory = build_directory(docs, limit)
-    writer = assign_shards(docs, directory).repartition("shard").write
+    writer = assign_shards(docs, directory).repartition("shard").write.option("compression", "zstd")
     # Without rows, a partitioned write would leave no file to carry the schema.
     writer.parquet(target / "rows", partitionBy="shard" if directory.buckets.count else None)
     directory.buckets.rows.write.parquet(target / "directory")
