@@ -5,11 +5,13 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+MOST_BROADCAST_KEYS = 200_000
+
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle.
@@ -30,6 +32,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def among(rows: DataFrame, keys: DataFrame, on: Sequence[str] | Column) -> DataFrame:
+    """The rows that match one of ``keys``, a table of a few narrow columns.
+
+    Keys that are counted to be few are broadcast, so a small batch never shuffles a long history.
+    """
+    are_few = keys.limit(MOST_BROADCAST_KEYS + 1).count() <= MOST_BROADCAST_KEYS
+    return rows.join(F.broadcast(keys) if are_few else keys, on, "left_semi")
+
+
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

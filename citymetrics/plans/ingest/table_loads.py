@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citymetrics.functions.times import utc_date
+from citymetrics.functions.times import utc_date, utc_hour
 from citymetrics.operators.integrity import (
     IntegrityError,
     foreign_key_violations,
@@ -25,6 +25,12 @@ def adopt_weather_history(weather: DataFrame, staging: Staging) -> None:
     staging.append({STAGED_WEATHER: weather.select(*WEATHER.columns)}, "weather-history")
 
 
+def adopt_hourly_weather(weather: DataFrame, staging: Staging) -> None:
+    """Stage a weather table as the hourly loads that fetched it. Stored hours are skipped."""
+    hour = F.concat_ws("-", F.lit("weather-hour"), utc_date(EXTRACTED_AT), utc_hour(EXTRACTED_AT))
+    staging.append_batches(STAGED_WEATHER, weather.select(*WEATHER.columns), hour)
+
+
 def adopt_traffic_history(observations: DataFrame, vertices: DataFrame, staging: Staging) -> None:
     """Start staging off with existing traffic tables as they are, stray vertices included."""
     staging.append(_traffic_tables(observations, vertices, staging), "traffic-history")

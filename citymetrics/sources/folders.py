@@ -3,13 +3,21 @@
 import logging
 import posixpath
 import uuid
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject, JVMView
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
 
+def as_texts(jvm: JVMView, array: JavaObject) -> list[str]:
+    """A JVM array of paths as text. Joined in the JVM, it costs a few calls and not one each."""
+    joined = getattr(jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 class Folder:
     """A folder that may or may not exist. It offers no way to remove anything."""
 
@@ -37,11 +45,9 @@ class Folder:
         """The sorted names of the entries directly inside; none if the folder is absent."""
         if not self.exists():
             return []
-        # Joined in the JVM, a listing costs a few calls instead of a few for each entry.
         entries = self._files.listStatus(self._location)
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(posixpath.basename(path) for path in listing.splitlines())
+        return sorted(map(posixpath.basename, as_texts(self._jvm, paths)))
 
     def partition_values(self, column: str) -> list[str]:
         """The values in the names of the ``column=value`` folders directly inside."""
@@ -52,6 +58,14 @@ class Folder:
         """Create an empty file. Having no content, it can never be seen half written."""
         self._files.createNewFile(self._hadoop_path(self / name))
 
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._hadoop_path(self / name))) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._hadoop_path(self / name))) as file:
+            return file.readAllBytes().decode()
+
 
 class OwnFolder(Folder):
     """A folder with a fresh name that this run creates, and the only kind that it may remove."""

@@ -1,21 +1,27 @@
 """Append-only Parquet tables that are loaded together or not at all.
 
     <staging>/<table>/load=<batch>.<attempt>/day=<date>/part-....parquet
+    <staging>/<table>/_days/<date>/<batch>.<attempt>
     <staging>/_committed/<batch>.<attempt>
 
 Every attempt at a batch writes to folders of its own and ends by creating one marker file. Readers
 open only the folders that have a marker. A load that stops half way is therefore invisible, and a
 retry has nothing to undo.
+
+A load's share of one day is a *piece*. Pieces are noted under ``_days``, so reading a day never
+looks into the loads of other days. Compaction is one more load, whose note for a day lists the
+pieces that it replaces. Its marker therefore swaps them all at once.
 """
 
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from citymetrics.functions.times import utc_date
 from citymetrics.operators.spreading import run_together
@@ -30,27 +36,41 @@ from citymetrics.schemas import (
 from citymetrics.sources.folders import Folder
 from citymetrics.sources.scratch import no_rows
 
+# None is the day of the rows that have no time.
+Day = date | None
+
 _MARKERS = "_committed"
-_DAY_FOLDER = re.compile(rf"{PARTITION_DAY}=(\d{{4}}-\d\d-\d\d)")
+_MERGED = "merged+"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class StagedTable:
-    """A table's name and schema, and the time whose UTC date partitions it."""
+    """A table's name and schema, and the time whose UTC date partitions it.
+
+    For each date of a ``second_time``, loads also note the days on which such rows lie.
+    """
 
     name: str
     schema: str
     time: str
+    second_time: str | None = None
 
 
 # Where a row came from: the request or the landed file, whichever applies.
 _LINEAGE = "fetch_id bigint, file_path string"
 
-STAGED_WEATHER = StagedTable(WEATHER.table, f"{WEATHER.schema}, {_LINEAGE}", OBSERVED_AT)
+STAGED_WEATHER = StagedTable(
+    WEATHER.table, f"{WEATHER.schema}, {_LINEAGE}", OBSERVED_AT, second_time=EXTRACTED_AT
+)
 STAGED_TRAFFIC = StagedTable(TRAFFIC.table, f"{TRAFFIC.schema}, {_LINEAGE}", EXTRACTED_AT)
 STAGED_VERTICES = StagedTable(VERTICES.table, f"{VERTICES.schema}, file_path string", EXTRACTED_AT)
 
 
+def _dates(names: Iterable[str]) -> list[date]:
+    return sorted(date.fromisoformat(name) for name in set(names) if re.match(r"\d{4}-", name))
+
+
 class Staging:
     """The tables under one staging location. Each comes into being with its first load."""
 
@@ -64,13 +84,15 @@ class Staging:
 
     def batches(self) -> list[str]:
         """The names of the batches that are completely stored."""
-        return list(self._committed_loads())
+        return [batch for batch in self._committed_loads() if not batch.startswith(_MERGED)]
 
     def holds(self, table: StagedTable) -> bool:
-        """Whether any committed batch has written to the table."""
-        return bool(self._load_folders(table, None))
+        """Whether any load has written to the table."""
+        return Folder(self.spark, self.folder / table.name).exists()
 
     def begin(self, batch: str) -> "Load":
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", batch):
+            raise ValueError(f"A batch name takes letters, digits, '-' and '_', not {batch!r}")
         return Load(self, batch)
 
     def append(self, tables: Mapping[StagedTable, DataFrame], batch: str | None = None) -> str:
@@ -82,52 +104,146 @@ class Staging:
             load.commit()
         return batch
 
-    def read(self, table: StagedTable, batches: Iterable[str] | None = None) -> DataFrame:
-        """The committed rows of a table, with their ``day``; filters on that column skip files."""
-        folders = self._load_folders(table, batches)
-        if not folders:
-            return no_rows(self.spark, f"{table.schema}, {PARTITION_DAY} date")
-        reader = self.spark.read.schema(f"{table.schema}, load string, {PARTITION_DAY} date")
-        return reader.option("basePath", self.folder / table.name).parquet(*folders).drop("load")
+    def append_batches(self, table: StagedTable, rows: DataFrame, batch: Column) -> None:
+        """Store each row in the batch that a column names, in one pass. Stored batches are skipped."""
+        fresh = rows.where(~batch.isin(self.batches()))
+        name = F.concat(batch, F.lit(f".{uuid.uuid4().hex}"))
+        for load in _write_loads(self, table, fresh, name):
+            self.markers.touch(load)
+
+    def read(
+        self,
+        table: StagedTable,
+        batches: Iterable[str] | None = None,
+        days: Iterable[Day] | None = None,
+    ) -> DataFrame:
+        """The committed rows with their ``day``: all, those of some batches, or those of some days."""
+        if batches is not None:
+            return self._read_folders(table, self._load_folders(table, batches))
+        return self._read_folders(table, self._piece_folders(table, self.pieces(table, days)))
 
     def days(self, table: StagedTable, batches: Iterable[str] | None = None) -> list[date]:
-        """The days on which the given batches hold rows, taken from the folder names."""
-        names = {
-            name
-            for folder in self._load_folders(table, batches)
-            for name in Folder(self.spark, folder).names()
+        """The days on which the given batches hold rows, or any attempt at a load has written."""
+        if batches is None:
+            return _dates(self._notes(table, "_days"))
+        folders = (Folder(self.spark, folder) for folder in self._load_folders(table, batches))
+        return _dates(day for folder in folders for day in folder.partition_values(PARTITION_DAY))
+
+    def days_holding(self, table: StagedTable, second_day: date) -> list[Day]:
+        """The days that hold rows whose ``second_time`` is on ``second_day``, however far off."""
+        names = self._notes(table, f"_second_days/{second_day}")
+        return [*_dates(names), None] if _NO_DAY in names else _dates(names)
+
+    def pieces(self, table: StagedTable, days: Iterable[Day] | None = None) -> dict[str, list[str]]:
+        """For the folder name of each day with rows, the loads whose pieces make it up."""
+        committed, pieces = set(self._committed_loads().values()), {}
+        names = self._notes(table, "_days") if days is None else [f"{d or _NO_DAY}" for d in days]
+        for day in names:
+            loads = committed.intersection(self._notes(table, f"_days/{day}"))
+            if merges := {load for load in loads if load.startswith(_MERGED)}:
+                replaced = self.folder.read_text(f"{table.name}/_days/{day}/{max(merges)}").split()
+                loads = loads.difference(merges, replaced) | {max(merges)}
+            if loads:
+                pieces[day] = sorted(loads)
+        return pieces
+
+    def merge(
+        self,
+        table: StagedTable,
+        days: Iterable[Day],
+        most_pieces: int = 1,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> "Load | None":
+        """Rewrite as one piece each of the days that has more than ``most_pieces``, if any has.
+
+        Nothing changes for readers until the returned load is committed. Batches that arrive
+        meanwhile stay pieces of their own. ``fold`` may combine rows within their ``day``.
+        """
+        load = Load(self, f"{_MERGED}{len(self._committed_loads()):012d}")
+        pieces = self.pieces(table, days)
+        crowded = {day: loads for day, loads in pieces.items() if len(loads) > most_pieces}
+        if not crowded:
+            return None
+        load.write(table, fold(self._read_folders(table, self._piece_folders(table, crowded))))
+        for day, loads in crowded.items():
+            notes = f"{table.name}/_days/{day}"
+            earlier = [self.folder.read_text(f"{notes}/{m}") for m in loads if m.startswith(_MERGED)]
+            self.folder.write_text(f"{notes}/{load.name}", "\n".join(earlier + loads))
+        return load
+
+    def replaced_folders(self, table: StagedTable) -> list[str]:
+        """The pieces that compaction has replaced, for a retention job to remove."""
+        committed = set(self._committed_loads().values())
+        replaced = {
+            day: sorted(committed.intersection(self._notes(table, f"_days/{day}")) - set(loads))
+            for day, loads in self.pieces(table).items()
         }
-        matches = filter(None, map(_DAY_FOLDER.fullmatch, names))
-        return sorted(date.fromisoformat(match[1]) for match in matches)
+        return self._piece_folders(table, replaced)
 
     def _committed_loads(self) -> dict[str, str]:
         """One load per batch, even if two attempts ran side by side and both finished."""
         return {marker.partition(".")[0]: marker for marker in self.markers.names()}
 
-    def _load_folders(self, table: StagedTable, batches: Iterable[str] | None) -> list[str]:
+    def _notes(self, table: StagedTable, path: str) -> list[str]:
+        return Folder(self.spark, self.folder / f"{table.name}/{path}").names()
+
+    def _load_folders(self, table: StagedTable, batches: Iterable[str]) -> list[str]:
         loads = self._committed_loads()
-        wanted = {f"load={loads[batch]}" for batch in (loads if batches is None else batches)}
+        wanted = {f"load={loads[batch]}" for batch in batches}
         table_folder = Folder(self.spark, self.folder / table.name)
         return [table_folder / name for name in table_folder.names() if name in wanted]
 
+    def _piece_folders(self, table: StagedTable, pieces: Mapping[str, Sequence[str]]) -> list[str]:
+        return [
+            self.folder / f"{table.name}/load={load}/{PARTITION_DAY}={day}"
+            for day, loads in pieces.items()
+            for load in loads
+        ]
+
+    def _read_folders(self, table: StagedTable, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, f"{table.schema}, {PARTITION_DAY} date")
+        reader = self.spark.read.schema(f"{table.schema}, load string, {PARTITION_DAY} date")
+        return reader.option("basePath", self.folder / table.name).parquet(*folders).drop("load")
+
+
+def _write_loads(
+    staging: Staging, table: StagedTable, rows: DataFrame, load: Column | str
+) -> set[str]:
+    """Write and note the pieces of one named load, or of those that a column names."""
+    folder = Folder(staging.spark, staging.folder / table.name)
+    if PARTITION_DAY not in rows.columns:
+        rows = rows.withColumn(PARTITION_DAY, utc_date(table.time))
+    if isinstance(load, str):
+        path, partitions, name = folder / f"load={load}", [PARTITION_DAY], F.lit(load)
+    else:
+        path, partitions, name = folder.path, ["load", PARTITION_DAY], F.col("load")
+        rows = rows.withColumn("load", load)
+
+    seen = Observation()
+    second_day = utc_date(table.second_time) if table.second_time else F.lit(None)
+    piece = F.array(name, F.col(PARTITION_DAY).cast("string"), second_day.cast("string"))
+    # Rebalancing gives few files per day, and still splits a day that holds most of the rows.
+    watched = rows.hint("rebalance", *partitions).observe(seen, F.collect_set(piece).alias("all"))
+    watched.write.partitionBy(*partitions).parquet(path, mode="append")
+
+    pieces = [(name, day or _NO_DAY, second) for name, day, second in seen.get["all"]]
+    notes = {f"_days/{day}/{name}" for name, day, _ in pieces}
+    for note in notes | {f"_second_days/{second}/{day}" for _, day, second in pieces if second}:
+        folder.touch(note)
+    return {name for name, _, _ in pieces}
+
 
 class Load:
     """One attempt at storing a batch. Nothing that it writes is visible before `commit`."""
 
     def __init__(self, staging: Staging, batch: str):
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", batch):
-            raise ValueError(f"A batch name takes letters, digits, '-' and '_', not {batch!r}")
         self._staging = staging
-        self._name = f"{batch}.{uuid.uuid4().hex}"
+        self.name = f"{batch}.{uuid.uuid4().hex}"
 
     def write(self, table: StagedTable, rows: DataFrame) -> None:
         """Write one table's share of the batch. Rows that bring a ``day`` are filed under it."""
-        if PARTITION_DAY not in rows.columns:
-            rows = rows.withColumn(PARTITION_DAY, utc_date(table.time))
-        # Rebalancing gives few files per day, and still splits a day that holds most of the rows.
-        rows.hint("rebalance", PARTITION_DAY).write.partitionBy(PARTITION_DAY).parquet(
-            self._staging.folder / f"{table.name}/load={self._name}"
-        )
+        _write_loads(self._staging, table, rows, self.name)
 
     def commit(self) -> None:
-        self._staging.markers.touch(self._name)
+        self._staging.markers.touch(self.name)

@@ -1,5 +1,8 @@
 """Finding input tables by name."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,7 +14,13 @@ from citymetrics.schemas import (
     VERTICES,
     WEATHER,
 )
-from citymetrics.sources.staging import STAGED_TRAFFIC, STAGED_VERTICES, STAGED_WEATHER, Staging
+from citymetrics.sources.staging import (
+    STAGED_TRAFFIC,
+    STAGED_VERTICES,
+    STAGED_WEATHER,
+    Day,
+    Staging,
+)
 
 _STAGED_TABLES = {table.name: table for table in (STAGED_WEATHER, STAGED_TRAFFIC, STAGED_VERTICES)}
 
@@ -21,17 +30,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str | None, name: str, schema: str | None = None
+    spark: SparkSession,
+    data_dir: str | None,
+    name: str,
+    schema: str | None = None,
+    days: Collection[Day] | None = None,
 ) -> DataFrame:
     """Read a whole table by its name.
 
     ``data_dir`` is a staging location, or a folder that holds ``<name>.parquet``. Without it, the
-    name is looked up in the session's catalog. A declared ``schema`` saves inferring one.
+    name is looked up in the session's catalog. A declared ``schema`` saves inferring one. A job that
+    goes on to filter by ``days`` can name them, and staging then lists no others.
     """
     if data_dir is None:
         return spark.table(name)
     if name in _STAGED_TABLES and (staging := Staging(spark, data_dir)).exists():
-        return staging.read(_STAGED_TABLES[name])
+        return staging.read(_STAGED_TABLES[name], days=days)
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(table_path(data_dir, name))
 
@@ -41,8 +55,16 @@ def stream_table(spark: SparkSession, inbox: str, schema: StructType | str) -> D
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
 
 
-def read_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, WEATHER.table, WEATHER.schema)
+def read_weather(
+    spark: SparkSession, data_dir: str, days: Collection[Day] | None = None
+) -> DataFrame:
+    return read_table(spark, data_dir, WEATHER.table, WEATHER.schema, days)
+
+
+def read_weather_around(spark: SparkSession, data_dir: str, day: date | None) -> DataFrame:
+    """Weather that includes every row observed or fetched on ``day``, or all of it without one."""
+    days = day and [day, *Staging(spark, data_dir).days_holding(STAGED_WEATHER, day)]
+    return read_weather(spark, data_dir, days)
 
 
 def read_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +75,12 @@ def read_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, VERTICES.table, VERTICES.schema)
 
 
-def read_roads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_roads(
+    spark: SparkSession, data_dir: str, days: Collection[Day] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The traffic observations and their vertices."""
-    return read_traffic(spark, data_dir), read_vertices(spark, data_dir)
+    layouts = (TRAFFIC, VERTICES)
+    return tuple(read_table(spark, data_dir, each.table, each.schema, days) for each in layouts)
 
 
 def read_requests(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
