@@ -39,7 +39,8 @@ def run_weather_flow(
     """Bring staging and both weather fact tables up to date. Returns the days recomputed."""
     ingest(WEATHER_FEED, unhandled_requests(WEATHER_FEED, requests, staging), staging)
     with _stale_days(staging, f"{warehouse}/_covered/weather", STAGED_WEATHER) as days:
-        weather_jobs.rebuild_days(staging.read(STAGED_WEATHER), warehouse, days, run_time)
+        weather = staging.read(STAGED_WEATHER, days=days)
+        weather_jobs.rebuild_days(weather, warehouse, days, run_time)
     return days
 
 
@@ -50,7 +51,6 @@ def run_traffic_flow(
     ingest(TRAFFIC_FEED, unhandled_requests(TRAFFIC_FEED, requests, staging), staging)
     sources = (STAGED_TRAFFIC, STAGED_VERTICES)
     with _stale_days(staging, f"{warehouse}/_covered/traffic", *sources) as days:
-        # A late vertex can move an observation to another segment, whose old fact must then go.
-        roads = map(staging.read, sources)
-        traffic_jobs.rebuild_days(*roads, warehouse, days, run_time, keep_unmatched=False)
+        roads = (staging.read(table, days=days) for table in sources)
+        traffic_jobs.rebuild_days(*roads, warehouse, days, run_time)
     return days

@@ -44,11 +44,15 @@ def rebuild_days(
     days: Collection[date] | None,
     run_time: datetime | None = None,
     grain: timedelta = DAY,
-    keep_unmatched: bool = True,
 ) -> DataFrame:
-    """Recompute the segment facts of some days, by day or by 3 hours, and return the fact table."""
+    """Recompute the segment facts of some days, by day or by 3 hours, and return the fact table.
+
+    A late vertex can move an observation to another position. So for each city, road class and
+    period that is recomputed, the positions that it no longer has are dropped.
+    """
     facts = segment_facts(on_segments(*_of_days(observations, vertices, days)), grain)
-    return publish(facts, warehouse, TABLE_OF_GRAIN[grain], run_time, days, keep_unmatched).read()
+    roads = ["city", "frc", "record_date"]
+    return publish(facts, warehouse, TABLE_OF_GRAIN[grain], run_time, days, replacing=roads).read()
 
 
 def run_segment_rollup(
@@ -93,13 +97,17 @@ def refresh_since(
     return publish(facts, warehouse, TABLE_OF_GRAIN[grain], run_time, days).read()
 
 
+def snapshot_day(run_time: datetime) -> date:
+    """The day that a snapshot covers. A midnight run ends the day before."""
+    return (run_time.astimezone(timezone.utc) - timedelta.resolution).date()
+
+
 def take_snapshot(
     observations: DataFrame, vertices: DataFrame, warehouse: str, run_time: datetime
 ) -> DataFrame:
-    """Add the facts of the day so far to the snapshot table. A midnight run ends the day before."""
-    day = (run_time.astimezone(timezone.utc) - timedelta.resolution).date()
+    """Add the facts of the day so far to the snapshot table."""
     so_far = observations.where(F.col(EXTRACTED_AT) < run_time)
-    facts = segment_facts(on_segments(*_of_days(so_far, vertices, [day])))
+    facts = segment_facts(on_segments(*_of_days(so_far, vertices, [snapshot_day(run_time)])))
     return publish(facts, warehouse, TRAFFIC_SNAPSHOTS, run_time).read()
 
 

@@ -71,13 +71,15 @@ class KeyedTable:
         folders = [self.folder / f"{self._partition}={value}" for value in wanted]
         return self.spark.read.schema(self.definition.schema).parquet(*folders)
 
-    def upsert(self, updates: DataFrame, check_keys: bool = True) -> list[str]:
+    def upsert(
+        self, updates: DataFrame, check_keys: bool = True, replacing: Sequence[str] | None = None
+    ) -> list[str]:
         """Replace the rows whose key is in ``updates``, insert the others and keep the rest.
 
         Returns the partitions that were written. Raises `IntegrityError`, and writes nothing, if a
         key in ``updates`` is null or repeated. Rows whose keys are sound by construction, such as
         an aggregation over them, can go without ``check_keys``, and then fill an empty table in a
-        single pass.
+        single pass. With ``replacing``, a part of the key, all rows go that share it with an update.
         """
         if not check_keys and not self.partitions():
             self.replace_partitions(updates)
@@ -90,7 +92,9 @@ class KeyedTable:
             if check_keys:
                 self._check_keys(copy)
             if touched := sorted(seen.get["touched"]):
-                kept = self.read(touched).join(copy, list(self.definition.keys), "left_anti")
+                keys = list(replacing or self.definition.keys)
+                replaced = copy.select(keys).distinct() if replacing else copy
+                kept = self.read(touched).join(replaced, keys, "left_anti")
                 self.replace_partitions(copy.unionByName(kept))
         return touched
 

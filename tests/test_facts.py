@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from citymetrics.functions.times import utc
+from citymetrics.functions.times import DAY, THREE_HOURS, utc
 from citymetrics.plans.facts import backfill, flows, traffic_jobs, weather_jobs
 from citymetrics.plans.facts.traffic import (
     TRAFFIC_DAILY,
@@ -217,3 +217,20 @@ def test_a_traffic_flow_drops_the_fact_that_a_late_vertex_moves(spark, staging,
     append_traffic(traffic_frame(spark), vertex_frame(spark, vertex(1, 12)), staging, "late")
     assert flows.run_traffic_flow(no_requests, staging, warehouse) == [FIRST]
     assert tuples(KeyedTable(spark, warehouse, TRAFFIC_DAILY).read(), "rough_latitude") == [(11,)]
+
+
+@pytest.mark.parametrize("grain", [DAY, THREE_HOURS])
+def test_a_rerun_drops_the_fact_that_a_late_vertex_moves(spark, warehouse, grain):
+    moved = observation(1, roadclosure=True)
+    others = [observation(2, city="Elsewhere"), observation(3, f"{SECOND} 12:00")]
+    vertices = vertex_frame(spark, *map(vertex, (1, 2, 3)))
+    run = traffic_jobs.run_segment_rollup
+    run(traffic_frame(spark, moved, *others), vertices, warehouse, None, EARLY, grain)
+
+    vertices = vertices.union(vertex_frame(spark, vertex(1, 12)))
+    facts = run(traffic_frame(spark, moved), vertices, warehouse, FIRST, LATE, grain)
+    assert bag(facts, "city", "rough_latitude", "road_closure_occurances", "load_timestamp") == {
+        ("Aville", 11, 1, LATE): 1,
+        ("Elsewhere", 10, None, EARLY): 1,
+        ("Aville", 10, None, EARLY): 1,
+    }
