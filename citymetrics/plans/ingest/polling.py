@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymetrics.schemas import EXTRACTED_AT, PARTITION_DAY, REQUEST_SCHEMA
+from citymetrics.sources.answers import HTTP_OK
 from citymetrics.sources.services import ATTEMPT_SCHEMA, FetchPolicy, Transport, fetch
 from citymetrics.sources.staging import StagedTable, Staging
 
@@ -53,20 +54,28 @@ def poll(
     """Run one feed's poll for the hour ``scheduled`` and return its requests, ready for ingest.
 
     Pollers that share an address share its requests, and each answer is stored once in ``log``.
-    Misconfigured pollers are logged with their problem. Polling the same hour again sends nothing.
+    Misconfigured pollers are logged with their problem.
+
+    Each attempt is a job of its own, stored before the next, and no task is held during the wait
+    between two. Polling the same hour again goes on after the last stored attempt.
     """
     if feed not in addresses:
         raise ValueError(f"There is no address for the feed {feed!r}")
     pollers = with_request_urls(targets.where(F.col("feed") == feed), addresses).drop("feed")
-    attempts = fetch(pollers.where("url IS NOT NULL"), transport, policy)
-    batch = log.append(
-        {
-            POLLERS: pollers.withColumn("scheduled_utc", F.lit(scheduled)),
-            ATTEMPTS: attempts.withColumn("scheduled_utc", F.lit(scheduled)),
-        },
-        batch=_poll_name(feed, scheduled),
-    )
-    return _requests(log, [batch])
+    waiting, batches = pollers.where("url IS NOT NULL"), []
+    for attempt in range(1, policy.retries + 2):
+        batches.append(f"{_poll_name(feed, scheduled)}-{attempt}")
+        if batches[-1] not in log.batches():
+            if attempt > 1:
+                policy.sleep(policy.retry_delay.total_seconds())
+            tables = {POLLERS: pollers} if attempt == 1 else {}
+            tables[ATTEMPTS] = fetch(waiting, transport, policy, attempt)
+            hour = {"scheduled_utc": F.lit(scheduled)}
+            log.append({name: rows.withColumns(hour) for name, rows in tables.items()}, batches[-1])
+        waiting = log.read(ATTEMPTS, batches[-1:]).where(f"http_status IS DISTINCT FROM {HTTP_OK}")
+        if waiting.isEmpty():
+            break
+    return _requests(log, batches)
 
 
 def read_request_log(

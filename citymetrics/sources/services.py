@@ -10,7 +10,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 
 from citymetrics.functions.times import now
 from citymetrics.schemas import EXTRACTED_AT
-from citymetrics.sources.answers import HTTP_OK
 
 # Takes an address and a timeout in seconds. Returns the status and the body, or raises.
 Transport = Callable[[str, float], tuple[int, str]]
@@ -75,6 +74,7 @@ class FetchPolicy:
     tasks: int | None = None
     threads: int = 8
     clock: Callable[[], datetime] = now
+    sleep: Callable[[float], object] = time.sleep
 
 
 def _ask(transport: Transport, url: str, attempt: int, policy: FetchPolicy) -> dict:
@@ -87,26 +87,19 @@ def _ask(transport: Transport, url: str, attempt: int, policy: FetchPolicy) -> d
     return dict(zip(_ATTEMPT_FIELDS.names, (url, attempt, status, payload, error, policy.clock())))
 
 
-def fetch(urls: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
-    """Ask for each distinct ``url`` until it answers or the retries are spent; one row per attempt.
+def fetch(urls: DataFrame, transport: Transport, policy: FetchPolicy, attempt: int) -> DataFrame:
+    """Ask once for each distinct ``url``.
 
     Every evaluation sends the requests again, so store the result before using it twice.
     """
+    # Only the application waits, so its way of waiting does not travel with the tasks.
+    policy = replace(policy, sleep=time.sleep)
 
     def fetch_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = (batch["url"].to_pylist() for batch in batches)
         with ThreadPoolExecutor(policy.threads) as pool:
-            for attempt in range(1, policy.retries + 2):
-                failed = []
-                for group in waiting:
-                    asked = [pool.submit(_ask, transport, url, attempt, policy) for url in group]
-                    rows = [request.result() for request in asked]
-                    yield pa.RecordBatch.from_pylist(rows, _ATTEMPT_FIELDS)
-                    failed.append([row["url"] for row in rows if row["http_status"] != HTTP_OK])
-                waiting = [group for group in failed if group]
-                # A task waits once for all its failed requests, not once for each.
-                if waiting and attempt <= policy.retries:
-                    time.sleep(policy.retry_delay.total_seconds())
+            for group in (batch["url"].to_pylist() for batch in batches):
+                rows = pool.map(lambda url: _ask(transport, url, attempt, policy), group)
+                yield pa.RecordBatch.from_pylist(list(rows), _ATTEMPT_FIELDS)
 
     tasks = policy.tasks or urls.sparkSession.sparkContext.defaultParallelism
     return urls.select("url").distinct().repartition(tasks).mapInArrow(fetch_share, ATTEMPT_SCHEMA)

@@ -108,6 +108,30 @@ def test_a_poll_shares_requests_retries_and_stores_each_answer_once(spark, stagi
     assert bag(staging.read(STAGED_WEATHER), "city_name") == {("Aville",): 3}
 
 
+def test_a_traffic_poll_that_stops_while_waiting_asks_no_answered_point_again(spark, tmp_path):
+    calls, answer = tmp_path / "calls", traffic_answer()
+
+    def transport(url: str, timeout: float) -> tuple[int, str]:
+        point = url.partition("point=")[2].partition("&")[0]
+        with calls.open("a") as file:
+            file.write(f"{point}\n")
+        is_busy = point == "3%2C4" and calls.read_text().count(point) == 1
+        return (503, "busy") if is_busy else (200, answer)
+
+    targets = frame(spark, TARGET_SCHEMA, [(1, "traffic", "A", "1,2"), (2, "traffic", "A", "3,4")])
+    log, sleep = Staging(spark, str(tmp_path / "log")), Mock(side_effect=[OSError, None])
+    poll = (targets, "traffic", transport, log, utc("2025-03-01"), FetchPolicy(tasks=1, sleep=sleep))
+    with pytest.raises(OSError):
+        polling.poll(*poll)
+    requests = polling.poll(*poll)
+
+    assert sorted(tuples(requests, "target_id", "attempt", "http_status")) == [
+        (1, 1, 200), (2, 1, 503), (2, 2, 200)
+    ]
+    assert sorted(calls.read_text().split()) == ["1%2C2", "3%2C4", "3%2C4"]
+    sleep.assert_called_with(300)
+
+
 def test_the_transport_sends_the_key_but_never_returns_it(monkeypatch):
     def refuse(url: str, timeout: float):
         assert (url, timeout) == ("https://weather.invalid/?q=A&appid=not%2Fa-real-key", 10)
