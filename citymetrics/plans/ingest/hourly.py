@@ -12,10 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citymetrics.operators.days import days_of, on_days
+from citymetrics.operators.days import days_of
 from citymetrics.operators.spreading import run_together, spread
 from citymetrics.plans.ingest.polling import read_request_log
 from citymetrics.schemas import EXTRACTED_AT, PARTITION_DAY, TRAFFIC, WEATHER
+from citymetrics.session import JSON_SETTINGS, temporary_settings
 from citymetrics.sources.answers import explode_vertices, flatten_traffic, flatten_weather
 from citymetrics.sources.csv_sets import read_csv_set, write_csv_set
 from citymetrics.sources.folders import OwnFolder
@@ -87,7 +88,7 @@ def unhandled_requests(feed: Feed, requests: DataFrame, staging: Staging) -> Dat
     """The requests that are not in the ledger. Only their own days of it are read."""
     if not staging.holds(feed.ledger):
         return requests
-    handled = on_days(staging.read(feed.ledger), EXTRACTED_AT, days_of(requests, EXTRACTED_AT))
+    handled = staging.read(feed.ledger, days=days_of(requests, EXTRACTED_AT))
     return requests.join(handled, _REQUEST_KEY, "left_anti")
 
 
@@ -104,10 +105,10 @@ def ingest(
     removed once they are loaded and kept if the load fails. Without one they go straight to
     staging.
     """
-    # The payloads of accepted requests are by far the widest column, and no longer needed.
-    refused_payload = F.expr("if(reason IS NULL, NULL, payload)")
-    flattened = feed.flatten(spread(requests)).withColumn("payload", refused_payload)
-    with working_copy(flattened, "requests") as judged:
+    with (
+        temporary_settings(requests.sparkSession, JSON_SETTINGS),
+        working_copy(_judge(feed, requests), "requests") as judged,
+    ):
         tables = feed.split(judged.where("reason IS NULL"))
         ledger = {feed.ledger: judged.select(*_REQUEST_KEY, "reason", "detail", "payload")}
         if landing is None:
@@ -120,6 +121,12 @@ def ingest(
     return batch
 
 
+def _judge(feed: Feed, requests: DataFrame) -> DataFrame:
+    # The payloads of accepted requests are by far the widest column, and no longer needed.
+    refused_payload = F.expr("if(reason IS NULL, NULL, payload)")
+    return feed.flatten(spread(requests)).withColumn("payload", refused_payload)
+
+
 def _land(rows: DataFrame, path: str) -> DataFrame:
     write_csv_set(rows, path)
     return read_csv_set(rows.sparkSession, path, rows.schema)
@@ -136,5 +143,6 @@ def quarantine(feed: Feed, requests: DataFrame, warehouse: str) -> DataFrame:
         f"{feed.name}_quarantine", _LEDGER_SCHEMA, _REQUEST_KEY, by_day_of(EXTRACTED_AT)
     )
     table = KeyedTable(requests.sparkSession, warehouse, definition)
-    table.upsert(feed.flatten(spread(requests)).where("reason IS NOT NULL"), check_keys=False)
+    with temporary_settings(requests.sparkSession, JSON_SETTINGS):
+        table.upsert(_judge(feed, requests).where("reason IS NOT NULL"), check_keys=False)
     return table.read()

@@ -22,8 +22,6 @@ from citymetrics.sources.scratch import materialize
 LEAD_TIME = timedelta(minutes=30)
 
 _WEATHER_SHARES = {f"{kind.lower()}_share": kind for kind in BAD_WEATHER}
-# A road cannot be much faster than when it is empty; higher readings are sensor faults.
-_HIGHEST_RATIO = 1.2
 
 
 def _last_hours(rows: DataFrame, keys: list[str], **measures: Column) -> DataFrame:
@@ -38,7 +36,6 @@ def _last_hours(rows: DataFrame, keys: list[str], **measures: Column) -> DataFra
 
 def _examples(observations: DataFrame, vertices: DataFrame, weather: DataFrame) -> DataFrame:
     """Every timed observation with what was known of its road, its city and the city's weather."""
-    ratio = F.when(speed_ratio() > _HIGHEST_RATIO, _HIGHEST_RATIO).otherwise(speed_ratio())
     polls = materialize(
         observations.where(has_all(EXTRACTED_AT))
         .join(rough_positions(vertices), "id", "left")
@@ -52,7 +49,7 @@ def _examples(observations: DataFrame, vertices: DataFrame, weather: DataFrame)
             "currentspeed",
             "roadclosure",
             EXTRACTED_AT,
-            F.when(is_open(), 1 - ratio).alias("slowdown"),
+            F.when(is_open(), 1 - speed_ratio()).alias("slowdown"),
         ),
         "placed-polls",
     )

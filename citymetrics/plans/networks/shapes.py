@@ -11,14 +11,15 @@ from citymetrics.functions.geo import (
     z_order,
 )
 from citymetrics.functions.roads import is_open
-from citymetrics.operators.integrity import has_all
+from citymetrics.operators.integrity import IntegrityError, has_all
 from citymetrics.operators.ranking import first_per_group
 from citymetrics.operators.shortest_paths import shortest_paths
 from citymetrics.operators.spreading import spread
 from citymetrics.schemas import EXTRACTED_AT
+from citymetrics.session import JSON_SETTINGS, temporary_settings
 from citymetrics.sources.answers import HTTP_OK, parse_segments
 from citymetrics.sources.keyed import KeyedTable, TableDefinition, by_hash_of
-from citymetrics.sources.scratch import materialize
+from citymetrics.sources.scratch import materialize, working_copy
 
 GEOMETRY_CATALOG = TableDefinition(
     name="segment_geometry_catalog",
@@ -69,9 +70,22 @@ def distinct_shapes(requests: DataFrame) -> DataFrame:
 
 
 def build_geometry_catalog(requests: DataFrame, warehouse: str) -> DataFrame:
-    """Store the shapes of a request log, once each instead of once per fetch, and return them."""
+    """Store the shapes of a request log, once each instead of once per fetch, and return them.
+
+    Totals are those of the whole log. A partial one, which would shrink a stored shape's totals,
+    raises `IntegrityError` and changes nothing.
+    """
     catalog = KeyedTable(requests.sparkSession, warehouse, GEOMETRY_CATALOG)
-    catalog.upsert(distinct_shapes(requests), check_keys=False)
+    shrinks = """new.requests < old.requests OR new.first_seen > old.first_seen
+        OR new.last_seen < old.last_seen"""
+    with (
+        temporary_settings(requests.sparkSession, JSON_SETTINGS),
+        working_copy(distinct_shapes(requests), "shapes") as shapes,
+    ):
+        both = shapes.alias("new").join(catalog.read().alias("old"), "polyline")
+        if not both.where(shrinks).isEmpty():
+            raise IntegrityError("The log lacks requests that the catalog has already counted")
+        catalog.upsert(shapes, check_keys=False)
     return catalog.read()
 
 
@@ -102,7 +116,8 @@ def drive_times_from_hubs(requests: DataFrame, roads_per_region: int = 200_000)
 
     The hub is the junction with the most outgoing roads.
     """
-    roads = materialize(_drivable_roads(requests), "roads").where("source != target")
+    with temporary_settings(requests.sparkSession, JSON_SETTINGS):
+        roads = materialize(_drivable_roads(requests), "roads").where("source != target")
     exits = roads.groupBy("graph", "source", "latitude", "longitude").count()
     hubs = first_per_group(exits, ["graph"], [F.desc("count"), "latitude", "longitude"])
     times = shortest_paths(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from citymetrics.operators.spreading import spread
 from citymetrics.schemas import EXTRACTED_AT
-from citymetrics.sources.answers import HTTP_OK, payload_outline, with_answer
+from citymetrics.sources.answers import HTTP_OK, payload_outline
 
 _JSON_TYPES = {
     dict: "object",
@@ -54,12 +54,16 @@ def run_outcomes(targets: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _fields_of(outline: str) -> Iterator[tuple[str, str]]:
-    """The path and type of every value below the root of a JSON object."""
-    root = json.loads(outline)
+    """The path and type of every value below the root of a JSON object. Other text has none."""
+    try:
+        # Python would read NaN and Infinity, which are not JSON. As integers they fail.
+        root = json.loads(outline, parse_constant=int)
+    except ValueError:
+        return
     waiting = list(root.items()) if isinstance(root, dict) else []
     while waiting:
         path, value = waiting.pop()
-        yield path, _JSON_TYPES[type(value)]
+        yield path.encode(errors="replace").decode(), _JSON_TYPES[type(value)]
         if isinstance(value, dict):
             waiting.extend((f"{path}.{key}", member) for key, member in value.items())
         elif isinstance(value, list):
@@ -93,8 +97,7 @@ def field_inventory(requests_by_feed: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     return (
-        with_answer(outlines, F.col("outline"), "variant")
-        .select("*", F.inline(fields(F.to_json("answer"))))
+        outlines.select("*", F.inline(fields("outline")))
         .groupBy("feed", "json_path", "json_type")
         .agg(
             F.sum("requests").alias("requests"),

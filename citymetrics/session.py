@@ -5,8 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these settings; speed and the display of times do.
+# A repeated key is valid JSON. With this setting its last value counts, as in most parsers. Jobs
+# that parse answers apply it for as long as they run.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# The results of jobs do not depend on these settings; speed and the display of times do.
 RECOMMENDED_SETTINGS = {
+    **JSON_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

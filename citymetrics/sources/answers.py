@@ -88,9 +88,10 @@ _NEXT_STRING = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
 
 
 def with_answer(rows: DataFrame, json: Column, schema: str) -> DataFrame:
-    """Add ``answer``: the text ``json`` as ``schema``, or null unless it is one JSON value."""
-    # A repeated key is valid JSON. With this setting its last value counts, as in most parsers.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add ``answer``: the text ``json`` as ``schema``, or null unless it is one JSON value.
+
+    Repeated keys are accepted if the result is built and computed under `session.JSON_SETTINGS`.
+    """
     # The parser stops after the first value. Inside a list that ends with the text's checksum,
     # anything that trails the value either breaks the list or displaces the checksum.
     wrapped = "try_parse_json(concat('[', json, ',', crc32(json), ']'))"

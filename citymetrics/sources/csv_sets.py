@@ -31,5 +31,8 @@ def write_csv_set(rows: DataFrame, path: str) -> None:
 
 
 def read_csv_set(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Bind fields to ``schema`` by position. A missing path or a bad value fails the read."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    """Bind fields to ``schema`` by position. A missing path or any bad value fails the read."""
+    rows = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    # Spark checks only the columns that a query uses. This condition always holds, and uses all.
+    nulls = sum(rows[name].isNull().cast("int") for name in rows.columns)
+    return rows.where(nulls >= 0)
