@@ -106,6 +106,22 @@ WEATHER_DAILY_UPSERT = _upserted(
     _KEY,
 )
 
+_THREE_HOUR_FACTS_OF_TWO_RUNS = _upserted(
+    _three_hour_facts(_known_at(_EARLIER_RUN_TIME), _EARLIER_RUN_TIME),
+    f"({WEATHER_FACTS_3H} WHERE record_date >= TIMESTAMPTZ '2025-10-27 00:00:00+00')",
+    _KEY,
+)
+
+WEATHER_DATABASE_ROLLUP = f"""
+    SELECT grain, {_KEY}, avg_temp, min_temp, max_temp, avg_humidity, maj_weather_description,
+        avg_wind_speed, avg_visibility, is_dark, load_timestamp
+    FROM (
+        SELECT '3h' AS grain, * FROM ({_THREE_HOUR_FACTS_OF_TWO_RUNS})
+        UNION ALL BY NAME
+        SELECT 'day' AS grain, * REPLACE (record_date::TIMESTAMP AT TIME ZONE 'UTC' AS record_date)
+        FROM ({WEATHER_DAILY_UPSERT}))
+"""
+
 REFRESH_LATE_DAYS = _upserted(
     _three_hour_facts(_known_at(_LAST_SCHEDULED_RUN_TIME), _LAST_SCHEDULED_RUN_TIME),
     f"""({WEATHER_FACTS_3H} WHERE {day("record_date")} IN (

@@ -5,14 +5,16 @@ some queries first replay an earlier run on the rows that had been fetched by th
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citymetrics.functions.times import DAY, THREE_HOURS, utc
 from citymetrics.operators.days import split_at
-from citymetrics.plans.facts import backfill, flows, traffic_jobs, weather_jobs
+from citymetrics.plans.facts import backfill, database_jobs, flows, traffic_jobs, weather_jobs
 from citymetrics.plans.facts.traffic import TRAFFIC_DAILY, rough_positions
-from citymetrics.plans.facts.weather import WEATHER_3H
+from citymetrics.plans.facts.weather import WEATHER_3H, WEATHER_DAILY
 from citymetrics.plans.ingest.table_loads import adopt_traffic_history, adopt_weather_history
-from citymetrics.schemas import EXTRACTED_AT
+from citymetrics.schemas import EXTRACTED_AT, WEATHER
+from citymetrics.sources.database import DatabaseTable, embedded_table
 from citymetrics.sources.keyed import KeyedTable
 from citymetrics.sources.scratch import scratch_path
 from citymetrics.sources.staging import Staging
@@ -68,6 +70,37 @@ def weather_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_jobs.run_daily_range(weather, warehouse, EARLIER_RUN_TIME.date(), None, RUN_TIME)
 
 
+def weather_database_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    staging: DatabaseTable | None = None,
+    fact_schema: str = "facts",
+) -> DataFrame:
+    """Both weather fact tables after two runs of a warehouse that lives in a SQL database.
+
+    The second run stages the later rows, and rolls up the days from that of the first run on. The
+    default is a new embedded database, which only this process can see.
+    """
+    staging = staging or embedded_table(spark, "staging", WEATHER.table)
+    weather = read_weather(spark, data_dir).select(*WEATHER.columns)
+    known, new = split_at(weather, EXTRACTED_AT, EARLIER_RUN_TIME)
+    runs = (known, None, EARLIER_RUN_TIME), (new, EARLIER_RUN_TIME.date(), RUN_TIME)
+    for rows, first_day, run_time in runs:
+        staging.append(rows)
+        database_jobs.run_database_rollup(spark, staging, fact_schema, first_day, None, run_time)
+
+    buckets, days = (
+        database_jobs.read_database_facts(spark, staging, fact_schema, table)
+        for table in (WEATHER_3H, WEATHER_DAILY)
+    )
+    midnight = F.timestamp_seconds(F.unix_date("record_date") * DAY.total_seconds())
+    days = days.withColumns({"grain": F.lit("day"), "record_date": midnight})
+    columns = """grain country city_name record_date avg_temp min_temp max_temp avg_humidity
+        maj_weather_description avg_wind_speed avg_visibility is_dark load_timestamp"""
+    both = buckets.withColumn("grain", F.lit("3h")).unionByName(days, allowMissingColumns=True)
+    return both.select(columns.split())
+
+
 def refresh_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 3-hour facts after repairing each day touched by rows since the last scheduled run."""
     weather, warehouse = read_weather(spark, data_dir), _warehouse(spark)
