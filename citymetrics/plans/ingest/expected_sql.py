@@ -6,6 +6,7 @@ from citymetrics.schemas import (
     EXTRACTED_AT,
     LATITUDE,
     LONGITUDE,
+    OBSERVED_AT,
     TIMESTAMP,
     TRAFFIC,
     VERTICES,
@@ -266,3 +267,19 @@ TRAFFIC_CSV_EXPORT = f"""
 """
 
 STAGING_DATABASE_ROUNDTRIP = f"SELECT {_WEATHER_COLUMNS} FROM raw_weather_data"
+
+STAGING_COMPACTION = f"""
+    SELECT phase, {day(OBSERVED_AT)} AS observation_date,
+        if(phase = 'compacted' AND observation_date < DATE '2025-11-02', 1,
+            count(DISTINCT [epoch_us({EXTRACTED_AT}) // 3600000000])) AS pieces,
+        count(*) AS row_count, sum(temperature)::DECIMAL(28, 6) AS temperature_sum,
+        max({EXTRACTED_AT}) AS last_extracted
+    FROM (SELECT *, unnest(['stopped', 'compacted']) AS phase FROM raw_weather_data) GROUP BY 1, 2
+"""
+
+TRAFFIC_DATABASE_LOAD = f"""
+    SELECT observations.*, traffic_data_id, latitude, longitude,
+        vertices.{EXTRACTED_AT} AS vertex_timestamp_utc
+    FROM raw_traffic_data observations FULL JOIN raw_coord_data vertices ON id = traffic_data_id
+    WHERE id IS NOT NULL OR traffic_data_id IS NULL
+"""

@@ -5,17 +5,20 @@ Every table is then filled from that copy, so files that arrive or change meanwh
 tables disagree. The copy is removed after the commit.
 
 The pollers' own files are never touched. A ledger records which were loaded, so that later runs
-skip them, and keeps the text of each refused file with the reason. Refused files are tried again by
-the next run, which is how half a traffic pair gets loaded once its other half arrives.
+do not open them, and keeps the text of each refused file with the reason. Refused files are tried
+again by the next run, which is how half a traffic pair gets loaded once its other half arrives. Only
+a verdict that has changed is recorded again.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymetrics.functions.labels import pair_name, traffic_file_kind
 from citymetrics.functions.times import now, utc_date
 from citymetrics.operators.ranking import first_per_group
-from citymetrics.operators.spreading import attach, spread
+from citymetrics.operators.spreading import among, attach, spread
 from citymetrics.schemas import EXTRACTED_AT, PARTITION_DAY, TRAFFIC, VERTICES, WEATHER, Layout
 from citymetrics.sources.landing import parse_files, read_landing
 from citymetrics.sources.scratch import working_copy
@@ -34,12 +37,16 @@ _LEDGER_SCHEMA = """
 """
 WEATHER_FILES = StagedTable("weather_files", _LEDGER_SCHEMA, "checked_at")
 TRAFFIC_FILES = StagedTable("traffic_files", _LEDGER_SCHEMA, "checked_at")
+LEDGERS = {"weather": WEATHER_FILES, "traffic": TRAFFIC_FILES}
+
+# The detail of a file that was loaded while it had no bytes. A poller may still be writing it.
+_EMPTY = "empty"
 
 
 def run_weather_landing_load(spark: SparkSession, landing: str, staging_path: str) -> str:
     """Load the weather files at ``landing`` that are not loaded yet. Returns the batch's name."""
     staging = Staging(spark, staging_path)
-    return load_weather_files(_waiting_files(landing, staging, WEATHER_FILES), staging)
+    return load_weather_files(waiting_files(landing, staging, WEATHER_FILES), staging)
 
 
 def run_traffic_landing_load(
@@ -47,14 +54,17 @@ def run_traffic_landing_load(
 ) -> str:
     """Load the traffic pairs at ``landing`` that are not loaded yet. Returns the batch's name."""
     staging = Staging(spark, staging_path)
-    files = _waiting_files(landing, staging, TRAFFIC_FILES)
+    files = waiting_files(landing, staging, TRAFFIC_FILES)
     return load_traffic_files(files, staging, archive=archive)
 
 
 def file_outcomes(staging: Staging, ledger: StagedTable) -> DataFrame:
     """The latest verdict on every file that a load has seen."""
-    entries = staging.read(ledger).drop(PARTITION_DAY)
-    return first_per_group(entries, ["file_path"], [F.desc("checked_at")])
+    return _latest(staging.read(ledger))
+
+
+def _latest(entries: DataFrame) -> DataFrame:
+    return first_per_group(entries.drop(PARTITION_DAY), ["file_path"], [F.desc("checked_at")])
 
 
 def loaded_pairs(staging: Staging) -> DataFrame:
@@ -74,7 +84,8 @@ def load_weather_files(
     """Append the records of every faultless file, repeats included. Returns the batch's name."""
     with working_copy(_check(files, WEATHER), "landing", remove=remove_loaded) as checked:
         records = checked.where("refusal IS NULL").selectExpr("inline(typed_rows)", "file_path")
-        return staging.append({STAGED_WEATHER: records, WEATHER_FILES: _ledger(checked)}, batch)
+        verdicts = _new_verdicts(checked, staging, WEATHER_FILES)
+        return staging.append({STAGED_WEATHER: records, WEATHER_FILES: verdicts}, batch)
 
 
 def load_traffic_files(
@@ -96,14 +107,35 @@ def load_traffic_files(
             "refusal", F.coalesce("refusal", "key_refusal")
         )
         loadable = judged.where("refusal IS NULL")
+        each_file = judged.selectExpr("inline(files)", "refusal")
         tables = {
             STAGED_TRAFFIC: loadable.selectExpr("observation.*", "files[0].file_path AS file_path"),
             STAGED_VERTICES: _vertex_rows(loadable),
-            TRAFFIC_FILES: _ledger(judged.selectExpr("inline(files)", "refusal")),
+            TRAFFIC_FILES: _new_verdicts(each_file, staging, TRAFFIC_FILES),
         }
         return staging.append(tables, batch)
 
 
+def load_freed_pairs(staging: Staging, batch: str, archive: DataFrame | None = None) -> None:
+    """Load the pairs that waited for a parent which ``batch`` stored, then those waiting for these.
+
+    Each step is a batch named after the first, so a rerun goes on where a stop left off.
+    """
+    latest = batch
+    for number in itertools.count(1):
+        parents = staging.read(STAGED_TRAFFIC, [latest]).selectExpr("id AS detail")
+        latest = f"{batch}-freed-{number}"
+        if latest in staging.batches():
+            continue
+        orphaned = staging.read(TRAFFIC_FILES).where("reason = 'unknown_parent'")
+        freed = orphaned.join(parents, "detail", "left_semi").select("file_path")
+        if freed.isEmpty():
+            return
+        outcomes = _latest(among(staging.read(TRAFFIC_FILES), freed, ["file_path"]))
+        files = outcomes.where("status = 'refused'").select("file_path", "csv_text")
+        load_traffic_files(files, staging, latest, archive)
+
+
 def waiting_halves(files: DataFrame, staging: Staging) -> DataFrame:
     """The files that earlier loads kept as unpaired, and whose other half is among ``files``."""
     unpaired = staging.read(TRAFFIC_FILES).where("reason = 'unpaired'")
@@ -117,9 +149,12 @@ def waiting_halves(files: DataFrame, staging: Staging) -> DataFrame:
     )
 
 
-def _waiting_files(landing: str, staging: Staging, ledger: StagedTable) -> DataFrame:
-    loaded = staging.read(ledger).where("status = 'loaded'")
-    return read_landing(staging.spark, landing).join(loaded, "file_path", "left_anti")
+def waiting_files(landing: str, staging: Staging, ledger: StagedTable) -> DataFrame:
+    """The files at a landing location that are not loaded yet, or were empty when they were."""
+    if not staging.holds(ledger):
+        return read_landing(staging.spark, landing)
+    done = staging.read(ledger).where(f"status = 'loaded' AND detail IS DISTINCT FROM '{_EMPTY}'")
+    return read_landing(staging.spark, landing, done)
 
 
 def _refusal(reason: str, detail: str = "NULL") -> Column:
@@ -135,13 +170,24 @@ def _check(files: DataFrame, layout: Layout) -> DataFrame:
     return parse_files(spread(files), layout).withColumn("refusal", refusal).drop("faults")
 
 
-def _ledger(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
+def _new_verdicts(files: DataFrame, staging: Staging, ledger: StagedTable) -> DataFrame:
+    """The ledger entries of judged files, but for those that would only repeat the last one."""
+    entries = files.selectExpr(
         "file_path",
         "if(refusal IS NULL, 'loaded', 'refused') AS status",
-        "refusal.*",
+        "refusal.reason",
+        f"if(refusal IS NULL AND csv_text = '', '{_EMPTY}', refusal.detail) AS detail",
         "if(refusal IS NULL, NULL, csv_text) AS csv_text",
     ).withColumn("checked_at", F.lit(now()))
+    if not staging.holds(ledger):
+        return entries
+
+    # A pair that repeats another of its batch finds that one stored from then on.
+    why = "if(reason IN ('repeated', 'already_stored'), array('taken'), array(reason, detail))"
+    verdict = F.expr(f"struct({why} AS why, csv_text)").alias("verdict")
+    last = _latest(staging.read(ledger).where(f"status = 'refused' OR detail = '{_EMPTY}'"))
+    known = last.select("file_path", verdict)
+    return entries.select("*", verdict).join(known, known.columns, "left_anti").drop("verdict")
 
 
 def _pair_up(files: DataFrame) -> DataFrame:
@@ -181,7 +227,8 @@ def _pair_up(files: DataFrame) -> DataFrame:
 def _check_keys(pairs: DataFrame, stored: DataFrame) -> DataFrame:
     """The pairs that have a ``key_refusal``, or that add vertices to stored ``parents``.
 
-    All the ids that a pair mentions are looked up at once, so the stored ids are scanned only once.
+    All the ids that a pair mentions are looked up at once, so the stored ids are scanned only once,
+    and only those that are mentioned are shuffled.
     """
     mentions = pairs.withColumn("id", F.col("observation.id")).selectExpr(
         "pair",
@@ -190,6 +237,7 @@ def _check_keys(pairs: DataFrame, stored: DataFrame) -> DataFrame:
         "explode(array_union(array(id), array_compact(vertices.traffic_data_id))) AS parent",
     )
     known = stored.selectExpr("lower(id) AS parent", PARTITION_DAY, "true AS is_stored")
+    known = among(known, mentions.select("parent"), ["parent"])
     findings = [
         "min(parent) FILTER (WHERE parent = id AND is_stored) AS taken",
         "min(parent) FILTER (WHERE parent != id AND is_stored IS NULL) AS unknown",

@@ -1,11 +1,24 @@
 """The ingest jobs, run on a folder of tables. What they store goes to scratch space."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymetrics.functions.times import utc
 from citymetrics.operators.days import split_at
-from citymetrics.plans.ingest import exports, hourly, landing_loads, polling, table_loads
+from citymetrics.operators.spreading import attach, run_together
+from citymetrics.plans.ingest import (
+    compaction,
+    exports,
+    hourly,
+    landing_loads,
+    polling,
+    sweeps,
+    table_loads,
+)
+from citymetrics.plans.ingest.database_loads import TrafficDatabase
 from citymetrics.schemas import EXTRACTED_AT, TRAFFIC, WEATHER
 from citymetrics.sources import tables
 from citymetrics.sources.database import DatabaseTable, embedded_table
@@ -13,6 +26,8 @@ from citymetrics.sources.scratch import scratch_path
 from citymetrics.sources.staging import STAGED_TRAFFIC, STAGED_VERTICES, STAGED_WEATHER, Staging
 
 SECOND_BATCH_FROM = utc("2025-10-27")
+SECOND_DELIVERY_FROM = "20251103_110000"
+COMPACTED_BEFORE = date(2025, 11, 2)
 
 
 def poll_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +108,54 @@ def traffic_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_loads.loaded_pairs(_loaded_traffic_landing(spark, data_dir))
 
 
+def _swept(spark: SparkSession, data_dir: str, feed: str) -> list[tuple]:
+    files = tables.read_landed_files(spark, data_dir, feed)
+    archive = tables.read_traffic(spark, data_dir)
+    stamp = F.regexp_extract("file_path", r"_(\d{8}_\d{6})_UTC\.csv\z", 1)
+    is_early = (stamp != "") & (stamp < SECOND_DELIVERY_FROM)
+    landing, staging = sweeps.OwnLanding(spark), Staging(spark, scratch_path(spark, "staging"))
+
+    runs, seen_before, loaded_before = [], 0, 0
+    for run_no, is_delivered in enumerate([is_early, ~is_early, F.lit(False)], 1):
+        landing.deliver(files.where(is_delivered))
+        sweeps.sweep_landing(feed, landing.location, staging, archive=archive)
+        landing.remove_loaded(feed, staging)
+        loaded, held, *staged = sweeps.landing_account(feed, staging)
+        arrived = loaded + held - seen_before
+        runs.append((run_no, feed, arrived, loaded - loaded_before, held, *staged))
+        seen_before, loaded_before = loaded + held, loaded
+    return runs
+
+
+def landing_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the loader after two deliveries of each feed's files and once more, and count each run."""
+    feeds = [partial(_swept, spark, data_dir, feed) for feed in hourly.FEEDS]
+    weather, traffic = run_together(spark, *feeds)
+    return spark.createDataFrame(
+        weather + traffic,
+        """run_no int, feed string, arrived_files bigint, loaded_files bigint, held_files bigint,
+        staged_rows bigint, staged_vertices bigint""",
+    )
+
+
+def staging_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a compaction of hourly weather loads that stops once, and return what readers see.
+
+    In phase ``stopped`` the merged rows are written but not committed. In phase ``compacted`` a
+    second run has finished.
+    """
+    staging = Staging(spark, scratch_path(spark, "staging"))
+    table_loads.adopt_hourly_weather(tables.read_weather(spark, data_dir), staging)
+
+    def seen_in(phase: str) -> DataFrame:
+        return compaction.staged_weather_days(staging).select(F.lit(phase).alias("phase"), "*")
+
+    staging.merge(STAGED_WEATHER, compaction.days_before(staging, STAGED_WEATHER, COMPACTED_BEFORE))
+    stopped = seen_in("stopped")
+    compaction.compact_staging(spark, staging.folder.path, COMPACTED_BEFORE)
+    return stopped.union(seen_in("compacted"))
+
+
 def traffic_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a load that stops between its two writes, and return what readers see.
 
@@ -142,3 +205,28 @@ def staging_database_roundtrip(
     table = table or embedded_table(spark, "staging", WEATHER.table)
     table.append(tables.read_weather(spark, data_dir).select(*WEATHER.columns))
     return table.read(spark, split_by=EXTRACTED_AT)
+
+
+def traffic_database_load(
+    spark: SparkSession, data_dir: str, database: TrafficDatabase | None = None
+) -> DataFrame:
+    """Load traffic into a database in two loads, resubmit the first, and join the two tables.
+
+    The default is a new embedded database, which only this process can see.
+    """
+    database = database or TrafficDatabase(embedded_table(spark, "staging", TRAFFIC.table))
+    observations, vertices = tables.read_roads(spark, data_dir)
+    earlier, later = split_at(observations, EXTRACTED_AT, SECOND_BATCH_FROM)
+    earlier_ids = earlier.selectExpr("id AS traffic_data_id")
+    theirs, others = (
+        attach(vertices, earlier_ids, ["traffic_data_id"], how) for how in ("left_semi", "left_anti")
+    )
+    database.load(earlier, theirs, "earlier")
+    database.load(later, others, "later")
+    database.load(earlier, theirs, "earlier")
+
+    stored = database.vertices.read(spark, EXTRACTED_AT).selectExpr(
+        "traffic_data_id", "latitude", "longitude", f"{EXTRACTED_AT} AS vertex_timestamp_utc"
+    )
+    belongs = F.expr("id = traffic_data_id")
+    return database.observations.read(spark, EXTRACTED_AT).join(stored, belongs, "full")

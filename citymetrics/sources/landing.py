@@ -5,13 +5,21 @@ cannot say which record of which file is wrong, or why, so files are read as tex
 with array expressions. A file never leaves its row, and checking it needs no shuffle.
 """
 
+import re
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from citymetrics.functions.fitting import is_misfit, misfit_reason, typed
 from citymetrics.schemas import LANDED_FILE_SCHEMA, Layout
-from citymetrics.sources.folders import Folder
+from citymetrics.session import temporary_settings
+from citymetrics.sources.folders import Folder, as_texts
+from citymetrics.sources.scratch import no_rows
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # A quote that is never closed runs to the end of the file.
 _QUOTED = r'"[^"]*+"?+'
@@ -20,30 +28,68 @@ _FIELD_AFTER_COMMA = rf',((?:[^",]++|{_QUOTED})*+)'
 _INSIDE_QUOTES = r'"((?:[^"]++|"")*+)"?'
 
 
-def _files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    if location.rstrip("/").endswith(".parquet"):
-        return reader.schema(LANDED_FILE_SCHEMA).parquet(location, recursiveFileLookup=True)
-    texts = reader.text(location, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    # The path is percent-encoded, but a plus sign in it is not a space.
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return texts.selectExpr(f"{path} AS file_path", "value AS csv_text")
+def _is_bundled(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
+
+
+def _plain_path(uri: str) -> Column:
+    """Spark's spellings of a file's address as one path. A plus sign in them is not a space."""
+    return F.expr(f"url_decode(replace(replace({uri}, ':///', ':/'), '+', '%2B'))")
+
+
+def _files(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], bundled: bool
+) -> DataFrame:
+    reader = reader.option("recursiveFileLookup", True)
+    if bundled:
+        return reader.load(paths, "parquet", LANDED_FILE_SCHEMA)
+    texts = reader.load(paths, "text", wholetext=True, pathGlobFilter="*.csv")
+    return texts.select(_plain_path("_metadata.file_path"), "value").toDF("file_path", "csv_text")
 
 
-def read_landing(spark: SparkSession, location: str) -> DataFrame:
-    """The ``file_path`` and ``csv_text`` of every file at a landing location.
+def _open(spark: SparkSession, paths: Sequence[str], bundled: bool) -> DataFrame:
+    if not paths:
+        return no_rows(spark, LANDED_FILE_SCHEMA)
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    # Left alone, Spark would start a task for each path just to look it up.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with temporary_settings(spark, {_LISTING_TASKS: tasks}):
+        return _files(spark.read, literal, bundled)
+
+
+def read_landing(spark: SparkSession, location: str, done: DataFrame | None = None) -> DataFrame:
+    """The ``file_path`` and ``csv_text`` of the files at a location, but for the paths in ``done``.
 
     The location is a tree of ``.csv`` files or, if its name ends in ``.parquet``, a table that
-    bundles many files, which is much cheaper to list. In a tree, a file of zero bytes counts as
-    not yet written.
+    bundles many files, which is much cheaper to list. Paths are compared before any text is read,
+    so a file that is done is not opened, nor a bundle of such files. Empty files are included.
     """
     if not Folder(spark, location).exists():
         raise FileNotFoundError(f"There is no landing location at {location}")
-    return _files(spark.read, location)
+    files = _files(spark.read, location, _is_bundled(location))
+    if _is_bundled(location):
+        return files if done is None else _waiting_in_bundles(files, done)
+
+    # Spark lists a file of zero bytes, but gives no row for it.
+    listing = pa.array(as_texts(spark._jvm, files._jdf.inputFiles()), pa.string())
+    waiting = spark.createDataFrame(pa.table({"uri": listing}))
+    waiting = waiting.select(_plain_path("uri").alias("file_path"))
+    if done is not None:
+        paths = waiting.join(done, "file_path", "left_anti").toArrow()
+        waiting, files = spark.createDataFrame(paths), _open(spark, paths[0].to_pylist(), False)
+    return waiting.join(files, "file_path", "left").fillna("", "csv_text")
+
+
+def _waiting_in_bundles(files: DataFrame, done: DataFrame) -> DataFrame:
+    located = files.select("file_path", _plain_path("_metadata.file_path").alias("bundle"))
+    bundles = located.join(done, "file_path", "left_anti").agg(F.collect_set("bundle")).first()[0]
+    waiting = _open(files.sparkSession, bundles, True).join(done, "file_path", "left_anti")
+    return waiting.dropDuplicates(["file_path"])
 
 
 def stream_landing(spark: SparkSession, location: str) -> DataFrame:
-    """Like `read_landing`, but as a stream of the files that arrive."""
-    return _files(spark.readStream, location)
+    """The files that arrive, as a stream. In a tree, an empty file starts a batch but has no row."""
+    return _files(spark.readStream, location, _is_bundled(location))
 
 
 def data_records() -> Column:
