@@ -11,18 +11,19 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from citymetrics.functions.times import THREE_HOURS, now, utc
-from citymetrics.plans.facts import backfill, flows, traffic_jobs, weather_jobs
-from citymetrics.plans.ingest import exports, hourly, landing_loads, polling
+from citymetrics.plans.facts import backfill, database_jobs, flows, traffic_jobs, weather_jobs
+from citymetrics.plans.ingest import compaction, exports, hourly, polling, sweeps
+from citymetrics.plans.ingest.database_loads import TrafficDatabase
 from citymetrics.plans.models import queries as models
 from citymetrics.plans.networks import queries as networks
 from citymetrics.plans.quality import queries as quality
 from citymetrics.plans.reports import queries as reports
 from citymetrics.schemas import REQUEST_SCHEMA, TRAFFIC, VERTICES, WEATHER
 from citymetrics.session import build_session
-from citymetrics.sources.landing import stream_landing
+from citymetrics.sources.database import DatabaseTable, append_together
 from citymetrics.sources.services import HttpTransport
-from citymetrics.sources.staging import Staging
-from citymetrics.sources.tables import read_roads, read_weather, stream_table
+from citymetrics.sources.staging import STAGED_TRAFFIC, STAGED_VERTICES, STAGED_WEATHER, Staging
+from citymetrics.sources.tables import read_roads, read_weather, read_weather_around, stream_table
 from citymetrics.streaming import alerts, ingest, jams, traffic, weather
 from citymetrics.streaming.running import StreamOptions
 
@@ -76,27 +77,51 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load(spark: SparkSession, args: Arguments) -> None:
-    """Load landed CSV files into staging."""
+    """Load the landed CSV files that are waiting into staging."""
+    sweeps.sweep_landing(args.feed, args.landing, Staging(spark, args.staging))
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small loads of each day before a date into one piece."""
+    compaction.compact_staging(spark, args.staging, args.before or now().date())
+
+
+def _database_load(spark: SparkSession, args: Arguments) -> None:
+    """Copy one batch of staging into a SQL database, exactly once."""
+    url, staging = os.environ[args.url_variable], Staging(spark, args.staging)
     if args.feed == "weather":
-        landing_loads.run_weather_landing_load(spark, args.landing, args.staging)
+        rows = staging.read(STAGED_WEATHER, [args.batch]).select(*WEATHER.columns)
+        append_together([(DatabaseTable(url, args.schema, WEATHER.table), rows)], args.batch)
     else:
-        landing_loads.run_traffic_landing_load(spark, args.landing, args.staging)
+        roads = (staging.read(table, [args.batch]) for table in (STAGED_TRAFFIC, STAGED_VERTICES))
+        TrafficDatabase(DatabaseTable(url, args.schema, TRAFFIC.table)).load(*roads, args.batch)
+
+
+def _database_rollup(spark: SparkSession, args: Arguments) -> None:
+    """Upsert both weather fact tables of a SQL database from the weather that is staged there."""
+    staged = DatabaseTable(os.environ[args.url_variable], args.schema, WEATHER.table)
+    run = (args.first_day, args.last_day, args.run_time)
+    database_jobs.run_database_rollup(spark, staged, args.fact_schema, *run)
 
 
 def _rollup(spark: SparkSession, args: Arguments) -> None:
     """Recompute a run date's facts and upsert them."""
-    run = (args.warehouse, args.run_date, args.run_time)
-    if args.table in _WEATHER_ROLLUPS:
-        _WEATHER_ROLLUPS[args.table](read_weather(spark, args.staging), *run)
+    days = args.run_date and [args.run_date]
+    if args.table in _TRAFFIC_ROLLUPS:
+        staged = read_roads(spark, args.staging, days)
+    elif args.table == "weather-daily-gated":
+        staged = [read_weather_around(spark, args.staging, args.run_date)]
     else:
-        _TRAFFIC_ROLLUPS[args.table](*read_roads(spark, args.staging), *run)
+        staged = [read_weather(spark, args.staging, days)]
+    rollup = (_WEATHER_ROLLUPS | _TRAFFIC_ROLLUPS)[args.table]
+    rollup(*staged, args.warehouse, args.run_date, args.run_time)
 
 
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
     """Add the traffic facts of the day so far to the snapshot history."""
-    traffic_jobs.take_snapshot(
-        *read_roads(spark, args.staging), args.warehouse, args.run_time or now()
-    )
+    run_time = args.run_time or now()
+    roads = read_roads(spark, args.staging, [traffic_jobs.snapshot_day(run_time)])
+    traffic_jobs.take_snapshot(*roads, args.warehouse, run_time)
 
 
 def _flow(spark: SparkSession, args: Arguments) -> None:
@@ -131,7 +156,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     streams = [
         stream_table(spark, f"{args.inbox}/{layout.table}", layout.schema) for layout in layouts
     ]
-    options = StreamOptions(args.checkpoint, args.every, args.max_lateness)
+    options = StreamOptions(args.checkpoint, args.every)
     start(*streams, args.warehouse, options).awaitTermination()
 
 
@@ -145,12 +170,8 @@ def _stream_answers(spark: SparkSession, args: Arguments) -> None:
 
 def _stream_files(spark: SparkSession, args: Arguments) -> None:
     """Stage CSV files as they land."""
-    files = stream_landing(spark, args.landing)
     staging, options = Staging(spark, args.staging), StreamOptions(args.checkpoint, args.every)
-    if args.feed == "weather":
-        ingest.start_weather_file_ingest(files, staging, options).awaitTermination()
-    else:
-        ingest.start_traffic_file_ingest(files, staging, options).awaitTermination()
+    ingest.start_landing_sweeps(args.feed, args.landing, staging, options).awaitTermination()
 
 
 def _minutes(text: str) -> timedelta:
@@ -165,6 +186,9 @@ _ARGUMENTS = {
     "--address": {"help": "the request address, with {location} and without the key"},
     "--key-parameter": {"help": "the query parameter that carries the API key"},
     "--key-variable": {"help": "the environment variable that holds the API key"},
+    "--url-variable": {"help": "the environment variable that holds the JDBC address"},
+    "--batch": {"help": "the name of a batch in staging"},
+    "--before": {"type": date.fromisoformat, "help": "default: today"},
     "--scheduled": {"type": utc, "help": "the hour to poll for; default: the current one"},
     "--since": {"type": utc, "help": "the first poll to look at; default: the whole log"},
     "--run-date": {"type": date.fromisoformat, "help": "default: all days"},
@@ -172,7 +196,6 @@ _ARGUMENTS = {
     "--first-day": {"type": date.fromisoformat},
     "--last-day": {"type": date.fromisoformat},
     "--every": {"type": _minutes, "metavar": "MINUTES", "help": "default: stop when all is read"},
-    "--max-lateness": {"type": _minutes, "metavar": "MINUTES", "help": "default: no limit"},
 }
 
 # Each command's action, its required arguments and its optional ones.
@@ -180,13 +203,20 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str, str]]
     "poll": (_poll, "feed --targets --log --address --key-parameter --key-variable", "--scheduled"),
     "ingest": (_ingest, "feed --requests --staging", "--landing --since"),
     "load": (_load, "feed --landing --staging", ""),
+    "compact": (_compact, "--staging", "--before"),
+    "database-load": (_database_load, "feed --staging --batch --url-variable --schema", ""),
+    "database-rollup": (
+        _database_rollup,
+        "--url-variable --schema --fact-schema",
+        "--first-day --last-day --run-time",
+    ),
     "rollup": (_rollup, "table --staging --warehouse", "--run-date --run-time"),
     "snapshot": (_snapshot, "--staging --warehouse", "--run-time"),
     "flow": (_flow, "feed --requests --staging --warehouse", "--since --run-time"),
     "backfill": (_backfill, "--staging --warehouse", "--first-day --last-day --run-time"),
     "export": (_export, "feed --staging --output", ""),
     "report": (_report, "name --tables --output", ""),
-    "stream": (_stream, "job --inbox --warehouse --checkpoint", "--every --max-lateness"),
+    "stream": (_stream, "job --inbox --warehouse --checkpoint", "--every"),
     "stream-answers": (_stream_answers, "feed --inbox --staging --checkpoint", "--every"),
     "stream-files": (_stream_files, "feed --landing --staging --checkpoint", "--every"),
 }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def _whole_units(total: str, count: str, places: int) -> str:
     """``total / count`` cut toward zero, counted in units of the last place."""
-    scaled = f"({total}) * {10**places}BD"
+    scaled, count = f"({total}) * {10**places}BD", f"if(({count}) = 0, NULL, {count})"
     # Decimal division is slow, so it is kept for the totals that are too large for 64 bits.
     return f"""coalesce(
         try_cast({scaled} as bigint) div ({count}),

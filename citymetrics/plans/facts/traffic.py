@@ -19,9 +19,13 @@ from citymetrics.sources.keyed import TableDefinition, by_day_of
 
 POSITION_PLACES = 3
 
-_AXES = ("latitude", "longitude")
+AXES = ("latitude", "longitude")
 _AVERAGED = ("currentspeed", "freeflowspeed", "currenttraveltime", "confidence")
 _TOTALS = [*(f"{column}_{part}" for column in _AVERAGED for part in ("sum", "count")), "closures"]
+RUNNING_TOTALS = {
+    name: "decimal(28,6)" if name.endswith("_sum") else "bigint"
+    for name in (*_TOTALS, "closure_reports", "observations")
+}
 
 # road_closure_occurances keeps the spelling that existing consumers of the table query.
 _MEASURES_SCHEMA = """
@@ -48,15 +52,11 @@ TRAFFIC_SNAPSHOTS = TableDefinition(
 TABLE_OF_GRAIN = {DAY: TRAFFIC_DAILY, THREE_HOURS: TRAFFIC_3H}
 
 
-def rough_position() -> list[Column]:
-    """Aggregates over vertices: ``rough_latitude`` and ``rough_longitude``."""
-    return [truncated_mean(axis, POSITION_PLACES).alias(f"rough_{axis}") for axis in _AXES]
-
-
 def rough_positions(vertices: DataFrame) -> DataFrame:
     """The rough position of each observation ``id`` that has vertices."""
     with_parent = vertices.where(has_all("traffic_data_id"))
-    return with_parent.groupBy(F.col("traffic_data_id").alias("id")).agg(*rough_position())
+    position = [truncated_mean(axis, POSITION_PLACES).alias(f"rough_{axis}") for axis in AXES]
+    return with_parent.groupBy(F.col("traffic_data_id").alias("id")).agg(*position)
 
 
 def on_segments(observations: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -93,12 +93,35 @@ def segment_facts(
     return _with_totals(segment_observations).groupBy(*SEGMENT, period).agg(*_measures(), *more)
 
 
+def daily_totals(segment_observations: DataFrame, weight: str) -> DataFrame:
+    """Each observation's `RUNNING_TOTALS` times its ``weight``. A weight of -1 takes one back."""
+    return _with_totals(segment_observations, weight).select(
+        *SEGMENT,
+        floor_time(EXTRACTED_AT, DAY).alias("record_date"),
+        *_TOTALS,
+        F.expr(f"if(roadclosure IS NULL, 0, {weight})").alias("closure_reports"),
+        F.col(weight).alias("observations"),
+    )
+
+
+def facts_of_totals(totals: DataFrame) -> DataFrame:
+    """The daily facts of the segments whose stamped totals still count an observation."""
+    counts = [F.sum(name).alias(name) for name in ("closure_reports", "observations")]
+    closures = F.expr("if(closure_reports > 0, road_closure_occurances, NULL)")
+    return (
+        totals.groupBy(*SEGMENT, "record_date")
+        .agg(*_measures(), *counts, F.max("load_timestamp").alias("load_timestamp"))
+        .where("observations > 0")
+        .withColumn("road_closure_occurances", closures)
+    )
+
+
 def vertex_weighted_facts(observations: DataFrame, vertices: DataFrame) -> DataFrame:
     """Per city, road class and day: the measures with each observation counted once per vertex."""
     per_observation = vertices.groupBy(F.col("traffic_data_id").alias("id")).agg(
         F.count("*").alias("vertices"), *partial_mean("latitude"), *partial_mean("longitude")
     )
-    position = [merged_mean(axis, POSITION_PLACES).alias(f"rough_{axis}") for axis in _AXES]
+    position = [merged_mean(axis, POSITION_PLACES).alias(f"rough_{axis}") for axis in AXES]
     weighted = observations.where(has_all("city", "frc", EXTRACTED_AT)).join(per_observation, "id")
     return (
         _with_totals(weighted, weight="vertices")

@@ -2,41 +2,47 @@
 
 A stream-to-stream join would pair each observation with every weather row of its city in range,
 and would have to hold all rows forever to honour late ones. This job instead files the few rows
-that matter by day, and repeats an as-of join over just the days that a batch can affect.
+that matter by day, and repeats an as-of join over just the cities and times that a batch affects.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citymetrics.functions.roads import is_congested
-from citymetrics.functions.times import DAY
+from citymetrics.functions.times import DAY, shift, utc_date
 from citymetrics.operators.asof import asof_join
+from citymetrics.operators.days import days_of, on_days
 from citymetrics.operators.integrity import has_all
+from citymetrics.operators.spreading import among
 from citymetrics.schemas import BAD_WEATHER, EXTRACTED_AT, OBSERVED_AT
-from citymetrics.sources.keyed import KeyedTable, TableDefinition, by_day_of
-from citymetrics.streaming.history import History
-from citymetrics.streaming.running import StreamOptions, start
+from citymetrics.streaming.journal import Journal, StreamTable
+from citymetrics.streaming.running import StreamOptions, start_remembering
 
 WEATHER_LASTS = timedelta(minutes=90)
 
-ALERTS = TableDefinition(
+ALERTS = StreamTable(
     name="bad_weather_alerts",
     schema=f"""
         id string, city string, {EXTRACTED_AT} timestamp, currentspeed decimal(18,6),
         roadclosure boolean, observed_at timestamp, weather_main string
     """,
-    keys=["id"],
-    partitioning=by_day_of(EXTRACTED_AT),
+    keys=("id",),
+    day=lambda: utc_date(EXTRACTED_AT),
 )
 
 # A signal is either a disrupted observation, which has an id, or bad weather, which has none.
-_SIGNAL_SCHEMA = """
-    city string, time timestamp, id string, currentspeed decimal(18,6), roadclosure boolean,
-    weather_main string
-"""
+SIGNALS = StreamTable(
+    name="signals",
+    schema="""
+        city string, time timestamp, id string, currentspeed decimal(18,6), roadclosure boolean,
+        weather_main string
+    """,
+    keys=(),
+    day=lambda: utc_date("time"),
+)
 
 
 def _signals(observations: DataFrame, weather: DataFrame) -> DataFrame:
@@ -64,27 +70,43 @@ def _bad_weather(signals: DataFrame) -> DataFrame:
     )
 
 
+def _changed_alerts(journal: Journal, news: DataFrame) -> DataFrame:
+    """The alerts that new signals raise or alter."""
+    touched = set(days_of(news, "time"))
+    # Weather late on one day still bears on the first observations of the next.
+    alert_days = touched | {day + DAY for day in touched}
+    weather_days = alert_days | {day - DAY for day in touched}
+    reach = news.groupBy(F.col("city").alias("new_city")).agg(
+        F.min("time").alias("since"), shift(F.max("time"), WEATHER_LASTS).alias("until")
+    )
+
+    def within_reach(rows: DataFrame, time: str, since: Column) -> DataFrame:
+        in_time = F.col(time).between(since, F.col("until"))
+        return among(rows, reach, F.expr("city = new_city") & in_time)
+
+    since = F.when(F.isnull("id"), shift("since", -WEATHER_LASTS)).otherwise(F.col("since"))
+    known = within_reach(journal.entries(SIGNALS, weather_days), "time", since)
+    signals = news.union(known.select(*news.columns))
+    matched = asof_join(
+        _disruptions(on_days(signals, "time", alert_days)),
+        _bad_weather(signals),
+        keys=["city"],
+        event_time=EXTRACTED_AT,
+        reading_time="observed_at",
+        tolerance=WEATHER_LASTS,
+    )
+    raised = journal.read(alert_days, lambda rows: within_reach(rows, EXTRACTED_AT, F.col("since")))
+    return matched.where(has_all("observed_at")).select(*raised.columns).subtract(raised)
+
+
 def start_jam_alerts(
     observations: DataFrame, weather: DataFrame, warehouse: str, options: StreamOptions
 ) -> StreamingQuery:
     """Keep one alert per disrupted observation after bad weather, whichever arrives first."""
-    spark = observations.sparkSession
-    history = History(spark, f"{warehouse}/{ALERTS.name}_history", _SIGNAL_SCHEMA, "time")
-    alerts = KeyedTable(spark, warehouse, ALERTS)
-
-    def raise_alerts(new_signals: DataFrame, batch: str) -> None:
-        touched = set(history.add(new_signals, batch))
-        # Weather late on one day still bears on the first observations of the next.
-        alert_days = touched | {day + DAY for day in touched}
-        weather_days = alert_days | {day - DAY for day in alert_days}
-        matched = asof_join(
-            _disruptions(history.read(alert_days)),
-            _bad_weather(history.read(weather_days)),
-            keys=["city"],
-            event_time=EXTRACTED_AT,
-            reading_time="observed_at",
-            tolerance=WEATHER_LASTS,
-        )
-        alerts.upsert(matched.where(has_all("observed_at")), check_keys=False)
-
-    return start(_signals(observations, weather), raise_alerts, options)
+    journal = Journal(observations.sparkSession, warehouse, ALERTS)
+
+    def changes_by(news: DataFrame) -> dict[StreamTable, DataFrame]:
+        return {SIGNALS: news, ALERTS: _changed_alerts(journal, news)}
+
+    signals = _signals(observations, weather)
+    return start_remembering(signals, journal, lambda rows: rows.distinct(), changes_by, options)

@@ -9,10 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citymetrics.plans.ingest.hourly import Feed, ingest
 from citymetrics.plans.ingest.landing_loads import (
+    load_freed_pairs,
     load_traffic_files,
     load_weather_files,
     waiting_halves,
 )
+from citymetrics.plans.ingest.sweeps import sweep_landing
+from citymetrics.sources.landing import stream_landing
 from citymetrics.sources.staging import Staging
 from citymetrics.streaming.running import StreamOptions, start
 
@@ -36,15 +39,25 @@ def start_traffic_file_ingest(
 ) -> StreamingQuery:
     """Load each traffic pair once both its files have arrived, in one batch or in two.
 
-    Of two pairs with the same id, the one that is complete first is loaded.
+    A pair with a vertex of another observation waits until that one is stored. Of two pairs with
+    the same id, the one that is complete first is loaded.
     """
 
     def load(arrived: DataFrame, batch: str) -> None:
         load_traffic_files(arrived.union(waiting_halves(arrived, staging)), staging, batch, archive)
+        load_freed_pairs(staging, batch, archive)
 
     return start(files, load, options)
 
 
+def start_landing_sweeps(
+    feed: str, landing: str, staging: Staging, options: StreamOptions
+) -> StreamingQuery:
+    """Sweep a landing location whenever files arrive in it, which also accounts for empty files."""
+    arrivals = stream_landing(staging.spark, landing)
+    return start(arrivals, lambda _, batch: sweep_landing(feed, landing, staging, batch), options)
+
+
 def start_request_ingest(
     requests: DataFrame, feed: Feed, staging: Staging, options: StreamOptions
 ) -> StreamingQuery:

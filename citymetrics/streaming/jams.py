@@ -1,109 +1,97 @@
 """Jams: sessions of congested observations per city and road class.
 
 Spark's session windows publish a session only once a watermark has closed it, and drop the rows
-that come later. This job publishes open sessions and accepts any lateness. It files a summary per
-slot of time as long as the gap, within which no session can end, and chains the slots again from
-the start of the earliest session that a batch can change.
+that come later. This job publishes open sessions and accepts any lateness. Sessions only ever grow
+and merge, so the published ones are all the memory that it needs: a batch is chained with the
+sessions of its own roads that lie within reach, and only those that it changes are written.
 """
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citymetrics.functions.roads import is_congested
-from citymetrics.functions.times import from_micros, midnight, period_number, shift
+from citymetrics.functions.times import period_number, shift, utc_date
 from citymetrics.operators.integrity import has_all
+from citymetrics.operators.spreading import among
 from citymetrics.schemas import EXTRACTED_AT
-from citymetrics.sources.keyed import KeyedTable, TableDefinition, by_day_of
-from citymetrics.streaming.history import History
-from citymetrics.streaming.running import StreamOptions, start
+from citymetrics.streaming.journal import Journal, StreamTable
+from citymetrics.streaming.running import StreamOptions, start_remembering
 
 SESSION_GAP = timedelta(minutes=90)
 
 _ROADS = ["city", "frc"]
-_SPAN_SCHEMA = """
-    city string, frc string, first_seen timestamp, last_seen timestamp, observations bigint,
-    min_speed decimal(18,6)
-"""
 
-# A session that a late row has merged into an earlier one stays as a marker, which tells consumers
-# of the table to retract it.
-SESSIONS = TableDefinition(
+# Filed by their end, the sessions that a punctual row can join lie in the last day or two.
+SESSIONS = StreamTable(
     name="congestion_sessions",
-    schema=f"{_SPAN_SCHEMA}, superseded boolean",
-    keys=[*_ROADS, "first_seen"],
-    partitioning=by_day_of("first_seen"),
+    schema="""
+        city string, frc string, first_seen timestamp, last_seen timestamp, observations bigint,
+        min_speed decimal(18,6)
+    """,
+    keys=(*_ROADS, "first_seen", "last_seen"),
+    day=lambda: utc_date("last_seen"),
 )
 
 
 def read_sessions(spark: SparkSession, warehouse: str) -> DataFrame:
     """The sessions as they stand, open ones included."""
-    return KeyedTable(spark, warehouse, SESSIONS).read().where("NOT superseded").drop("superseded")
+    return Journal(spark, warehouse, SESSIONS).read()
 
 
 def _merged(spans: DataFrame, by: str) -> DataFrame:
-    return (
-        spans.groupBy(*_ROADS, by)
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("observations").alias("observations"),
-            F.min("min_speed").alias("min_speed"),
-        )
-        .drop(by)
+    return spans.groupBy(*_ROADS, by).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("observations").alias("observations"),
+        F.min("min_speed").alias("min_speed"),
     )
 
 
 def _per_slot(spans: DataFrame) -> DataFrame:
-    return _merged(spans.withColumn("slot", period_number("first_seen", SESSION_GAP)), "slot")
+    """One span per slot as long as the gap. No session can end inside one, however busy a road."""
+    slot = period_number("first_seen", SESSION_GAP)
+    return _merged(spans.withColumn("slot", slot), "slot").drop("slot")
 
 
-def _chained(slots: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy(*_ROADS).orderBy("first_seen")
-    after_gap = F.col("first_seen") >= shift(F.lag("last_seen").over(in_time), SESSION_GAP)
-    numbered = slots.withColumn("after_gap", after_gap).withColumn(
-        "session", F.count_if("after_gap").over(in_time)
+def _within_reach(journal: Journal, news: DataFrame) -> DataFrame:
+    """The published sessions that new spans could join."""
+    reach = news.groupBy(F.col("city").alias("new_city"), F.col("frc").alias("new_frc")).agg(
+        shift(F.min("first_seen"), -SESSION_GAP).alias("since"),
+        shift(F.max("last_seen"), SESSION_GAP).alias("until"),
+    )
+    first_day = reach.agg(F.min(utc_date("since"))).first()[0]
+    days = [day for day in journal.staging.days(SESSIONS.entries) if first_day and day >= first_day]
+    joins = F.expr("city = new_city AND frc = new_frc AND last_seen > since AND first_seen < until")
+    return journal.read(days, lambda entries: among(entries, reach, joins))
+
+
+def _rechained(published: DataFrame, news: DataFrame) -> DataFrame:
+    """The sessions that hold a new span, and the retraction of those that they replace."""
+    in_time = Window.partitionBy(*_ROADS).orderBy("first_seen", "is_new")
+    reached = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (
+        published.selectExpr("*", "false AS is_new")
+        .unionByName(news.selectExpr("*", "true AS is_new"))
+        .withColumn("after_gap", F.col("first_seen") >= shift(reached, SESSION_GAP))
+        .withColumn("session", F.count_if("after_gap").over(in_time))
+        .withColumn("changes", F.bool_or("is_new").over(Window.partitionBy(*_ROADS, "session")))
+        .where("changes")
+    )
+    current = _merged(spans, "session").select(*published.columns)
+    gone = spans.where("NOT is_new").join(current, list(SESSIONS.keys), "left_anti")
+    return current.selectExpr("*", "false AS retracted").union(
+        gone.selectExpr(*published.columns, "true AS retracted")
     )
-    return _merged(numbered, "session")
-
-
-def _earliest_change(new_slots: DataFrame, sessions: DataFrame) -> datetime:
-    """The start of the earliest session that the new slots begin, extend or merge."""
-    news = new_slots.groupBy(*_ROADS).agg(F.min("first_seen").alias("first_new"))
-    reached = F.when(shift("last_seen", SESSION_GAP) > F.col("first_new"), F.col("first_seen"))
-    earliest = F.unix_micros(F.min(F.least("first_new", reached)))
-    return from_micros(news.join(sessions, _ROADS, "left").agg(earliest).first()[0])
 
 
 def start_sessions(
     observations: DataFrame, warehouse: str, options: StreamOptions
 ) -> StreamingQuery:
     """Keep the jams current: runs of congested observations less than `SESSION_GAP` apart."""
-    spark = observations.sparkSession
-    history = History(spark, f"{warehouse}/{SESSIONS.name}_history", _SPAN_SCHEMA, "first_seen")
-    table = KeyedTable(spark, warehouse, SESSIONS)
-
-    def update_sessions(new_spans: DataFrame, batch: str) -> None:
-        touched = history.add(_per_slot(new_spans), batch)
-        if not touched:
-            return
-        is_in_reach = F.col("last_seen") > midnight(touched[0]) - SESSION_GAP
-        published = read_sessions(spark, warehouse)
-        new_slots = history.read(touched).where(F.col("batch") == batch)
-        since = _earliest_change(new_slots, published.where(is_in_reach))
-
-        # Reading one gap further back shows which slots belong to older, unchanged sessions.
-        slots = history.read(day for day in history.days() if day >= (since - SESSION_GAP).date())
-        is_affected = F.col("first_seen") >= since
-        current = _chained(_per_slot(slots)).where(is_affected)
-        gone = published.where(is_affected).join(current, SESSIONS.keys, "left_anti")
-        changes = current.selectExpr("*", "false AS superseded").unionByName(
-            gone.selectExpr("*", "true AS superseded")
-        )
-        table.upsert(changes, check_keys=False)
-
+    journal = Journal(observations.sparkSession, warehouse, SESSIONS)
     congested = observations.where(has_all(*_ROADS, EXTRACTED_AT) & is_congested()).selectExpr(
         *_ROADS,
         f"{EXTRACTED_AT} AS first_seen",
@@ -111,4 +99,8 @@ def start_sessions(
         "1L AS observations",
         "currentspeed AS min_speed",
     )
-    return start(congested, update_sessions, options)
+
+    def changes_by(news: DataFrame) -> dict[StreamTable, DataFrame]:
+        return {SESSIONS: _rechained(_within_reach(journal, news), news)}
+
+    return start_remembering(congested, journal, _per_slot, changes_by, options)

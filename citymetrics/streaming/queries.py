@@ -13,12 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citymetrics.functions.labels import label_time
 from citymetrics.operators.spreading import run_together
-from citymetrics.plans.facts.traffic import TRAFFIC_DAILY
-from citymetrics.plans.facts.weather import WEATHER_3H, WEATHER_DAILY
 from citymetrics.plans.ingest.hourly import TRAFFIC_FEED, WEATHER_FEED, Feed
 from citymetrics.plans.ingest.landing_loads import WEATHER_FILES, loaded_pairs
 from citymetrics.schemas import CITY, EXTRACTED_AT, OBSERVED_AT, TRAFFIC, WEATHER
-from citymetrics.sources.keyed import KeyedTable
 from citymetrics.sources.scratch import scratch_path
 from citymetrics.sources.staging import STAGED_TRAFFIC, STAGED_VERTICES, STAGED_WEATHER, Staging
 from citymetrics.sources.tables import (
@@ -29,6 +26,7 @@ from citymetrics.sources.tables import (
     read_weather,
 )
 from citymetrics.streaming import alerts, ingest, jams, traffic, weather
+from citymetrics.streaming.journal import Journal
 from citymetrics.streaming.replay import Replay, run_through
 from citymetrics.streaming.running import StreamOptions
 
@@ -112,46 +110,46 @@ def stream_weather_facts_3h(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 3-hour weather facts, kept current from a stream."""
     rows = _weather(spark, data_dir, *_AVERAGED, "weather_description", "sunrise_utc", "sunset_utc")
     warehouse = _replayed(weather.start_three_hour_facts, rows)
-    return KeyedTable(spark, warehouse, WEATHER_3H).read().drop("load_timestamp")
+    return Journal(spark, warehouse, weather.THREE_HOUR_FACTS).read().drop("load_timestamp")
 
 
 def stream_weather_daily_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily weather facts, each published once its day's last hourly load has streamed in."""
     rows = _weather(spark, data_dir, *_AVERAGED, "temp_min", "temp_max")
     warehouse = _replayed(weather.start_gated_daily_facts, rows)
-    return KeyedTable(spark, warehouse, WEATHER_DAILY).read().drop("load_timestamp")
+    return Journal(spark, warehouse, weather.DAILY_FACTS).read().drop("load_timestamp")
 
 
 def stream_weather_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per observation, however often the stream repeats it."""
     rows = _weather(spark, data_dir, "city_id", "temperature", "humidity", "weather_description")
     warehouse = _replayed(weather.start_deduplication, rows)
-    return KeyedTable(spark, warehouse, weather.DISTINCT_OBSERVATIONS).read()
+    return Journal(spark, warehouse, weather.DISTINCT_OBSERVATIONS).read()
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each city's newest weather, with stuck feeds flagged."""
     rows = _weather(spark, data_dir, "temperature", "weather_description")
     warehouse = _replayed(weather.start_current_conditions, rows)
-    return KeyedTable(spark, warehouse, weather.CURRENT_CONDITIONS).read()
+    return Journal(spark, warehouse, weather.CURRENT_CONDITIONS).read()
 
 
 def stream_speed_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeds and closures over three-hour windows that start every hour."""
     warehouse = _replayed(traffic.start_sliding_speeds, read_traffic(spark, data_dir))
-    return KeyedTable(spark, warehouse, traffic.SLIDING_SPEEDS).read()
+    return Journal(spark, warehouse, traffic.SLIDING_SPEEDS).read()
 
 
 def stream_traffic_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily segment facts, from separate streams of observations and vertices."""
     warehouse = _replayed(traffic.start_segment_facts, *read_roads(spark, data_dir))
-    return KeyedTable(spark, warehouse, TRAFFIC_DAILY).read().drop("load_timestamp")
+    return traffic.read_segment_facts(spark, warehouse).drop("load_timestamp")
 
 
 def stream_bad_weather_jam_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per road that jammed or closed within 90 minutes of bad weather."""
     tables = read_traffic(spark, data_dir), _weather(spark, data_dir, "weather_main")
-    return KeyedTable(spark, _replayed(alerts.start_jam_alerts, *tables), alerts.ALERTS).read()
+    return Journal(spark, _replayed(alerts.start_jam_alerts, *tables), alerts.ALERTS).read()
 
 
 def stream_congestion_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

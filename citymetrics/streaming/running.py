@@ -1,15 +1,15 @@
 """Starting streams."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from citymetrics.sources.keyed import KeyedTable, TableDefinition
-from citymetrics.sources.scratch import is_on_one_machine
+from citymetrics.session import temporary_settings
+from citymetrics.sources.scratch import is_on_one_machine, no_rows, working_copy
+from citymetrics.streaming.journal import Journal, StreamTable
 
 # State lives on disk rather than on the heap, a batch checkpoints only the keys that it changed,
 # and no lookup is spent on counting the keys.
@@ -28,42 +28,23 @@ class StreamOptions:
 
     ``checkpoint`` is a folder on shared storage that belongs to this one stream. With ``every``,
     the stream keeps running at that pace; without it, it takes what has arrived and stops.
-
-    ``max_lateness`` bounds the state of the jobs that aggregate by time. They then forget periods
-    that far behind the newest row, and ignore rows that still arrive for them. It takes a batch
-    refresh of their days from staging to count those.
     """
 
     checkpoint: str
     every: timedelta | None = None
-    max_lateness: timedelta | None = None
-
-    def forgetting_old(self, rows: DataFrame, period_start: str, period: timedelta) -> DataFrame:
-        """The rows with the watermark, if any, that lets an aggregation drop its old periods."""
-        if self.max_lateness is None:
-            return rows
-        return rows.withWatermark(period_start, _interval(period + self.max_lateness))
 
 
 def _interval(span: timedelta) -> str:
     return f"{span // timedelta(milliseconds=1)} milliseconds"
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A starting stream copies them."""
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves open. A starting stream copies them."""
     defaults = dict(_STATE_SETTINGS)
     if is_on_one_machine(spark):
         # State partitions are never coalesced, and 200 stores are far too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in left_open:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 def start(
@@ -80,7 +61,7 @@ def start(
         handle(rows, f"stream-{stream_id}-{number}")
 
     pace = {"processingTime": _interval(options.every)} if options.every else {"availableNow": True}
-    with _state_defaults(spark):
+    with temporary_settings(spark, _state_defaults(spark)):
         return (
             changes.writeStream.outputMode("update")
             .foreachBatch(handle_named)
@@ -90,9 +71,41 @@ def start(
         )
 
 
-def start_upserting(
-    changes: DataFrame, warehouse: str, definition: TableDefinition, options: StreamOptions
+def start_publishing(
+    groups: DataFrame, warehouse: str, table: StreamTable, options: StreamOptions
 ) -> StreamingQuery:
-    """Upsert the groups that each micro-batch changes into the table with the same keys."""
-    table = KeyedTable(changes.sparkSession, warehouse, definition)
-    return start(changes, lambda rows, _: table.upsert(rows, check_keys=False), options)
+    """Publish the groups of a stateful aggregation that each micro-batch changes."""
+    journal = Journal(groups.sparkSession, warehouse, table)
+
+    def publish(changed: DataFrame, batch: str) -> None:
+        if journal.has(batch):
+            # Spark advances its state only if the replayed batch is computed.
+            changed.write.format("noop").save(mode="append")
+        else:
+            journal.commit(batch, {table: changed})
+
+    return start(groups, publish, options)
+
+
+def start_remembering(
+    rows: DataFrame,
+    journal: Journal,
+    summarize: Callable[[DataFrame], DataFrame],
+    changes_by: Callable[[DataFrame], Mapping[StreamTable, DataFrame]],
+    options: StreamOptions,
+) -> StreamingQuery:
+    """Run a job whose memory is its journal and not Spark's state store.
+
+    Each micro-batch is reduced by ``summarize``, once. From that and the journal as it stood
+    before, ``changes_by`` works out the entries to add.
+    """
+
+    def handle(arrived: DataFrame, batch: str) -> None:
+        if journal.has(batch):
+            return
+        # The union moves the micro-batch from the stream's own session into the journal's.
+        arrived = no_rows(rows.sparkSession, arrived.schema.toDDL()).union(arrived)
+        with working_copy(summarize(arrived), "micro-batch") as news:
+            journal.commit(batch, changes_by(news))
+
+    return start(rows, handle, options)

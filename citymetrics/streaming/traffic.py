@@ -1,34 +1,75 @@
 """Traffic tables kept current from streams of staged rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from citymetrics.functions.means import truncated_mean
+from citymetrics.functions.means import truncated_mean, truncated_ratio
 from citymetrics.functions.roads import closure_count
-from citymetrics.functions.times import HOUR, floor_time, shift
+from citymetrics.functions.times import HOUR, floor_time, now, shift, utc_date
 from citymetrics.operators.integrity import has_all
+from citymetrics.operators.spreading import among
 from citymetrics.plans.facts.publishing import stamped
-from citymetrics.plans.facts.traffic import TRAFFIC_DAILY, rough_position, segment_facts
+from citymetrics.plans.facts.traffic import (
+    AXES,
+    POSITION_PLACES,
+    RUNNING_TOTALS,
+    TRAFFIC_DAILY,
+    daily_totals,
+    facts_of_totals,
+)
 from citymetrics.schemas import EXTRACTED_AT, SEGMENT, TRAFFIC
-from citymetrics.sources.keyed import KeyedTable, TableDefinition, by_day_of
-from citymetrics.streaming.running import StreamOptions, start, start_upserting
+from citymetrics.streaming.journal import Journal, StreamTable
+from citymetrics.streaming.running import StreamOptions, start_publishing, start_remembering
+
+
+def _merged_sightings(condition: str = "true") -> list[Column]:
+    """Aggregates: an id's observation and vertex sums, from the rows that meet ``condition``."""
+    merges = {"observation": "max"} | {f"{a}_{b}": "sum" for a in AXES for b in ("sum", "count")}
+    return [
+        F.expr(f"{merge}({name}) FILTER (WHERE {condition})").alias(name)
+        for name, merge in merges.items()
+    ]
+
+
+def _merged_totals() -> list[Column]:
+    sums = (F.sum(name).alias(name) for name in RUNNING_TOTALS)
+    return [*sums, F.max("load_timestamp").alias("load_timestamp")]
+
 
-SLIDING_SPEEDS = TableDefinition(
+SLIDING_SPEEDS = StreamTable(
     name="sliding_speeds",
     schema="""
         city string, frc string, window_start timestamp, observations bigint,
         avg_speed decimal(18,1), min_speed decimal(18,6), road_closure_occurances bigint
     """,
-    keys=["city", "frc", "window_start"],
-    partitioning=by_day_of("window_start"),
+    keys=("city", "frc", "window_start"),
+    day=lambda: utc_date("window_start"),
 )
 
-PLACED_OBSERVATIONS = TableDefinition(
-    name="placed_observations",
-    schema=f"{TRAFFIC.schema}, rough_latitude decimal(18,3), rough_longitude decimal(18,3)",
-    keys=["id"],
-    partitioning=by_day_of(EXTRACTED_AT),
+# A vertex need not carry its observation's time, so these are filed by the day they arrive on.
+SIGHTINGS = StreamTable(
+    name="sightings",
+    schema=f"""
+        id string, observation struct<{TRAFFIC.schema}>, latitude_sum decimal(24,8),
+        latitude_count bigint, longitude_sum decimal(24,8), longitude_count bigint
+    """,
+    keys=("id",),
+    day=lambda: F.lit(now().date()),
+    merge=_merged_sightings,
+)
+
+SEGMENT_TOTALS = StreamTable(
+    name="segment_totals",
+    schema=f"""
+        city string, frc string, rough_latitude decimal(18,3), rough_longitude decimal(18,3),
+        record_date timestamp, load_timestamp timestamp,
+        {", ".join(map(" ".join, RUNNING_TOTALS.items()))}
+    """,
+    keys=(*SEGMENT, "record_date"),
+    day=lambda: utc_date("record_date"),
+    merge=_merged_totals,
 )
 
 
@@ -41,17 +82,38 @@ def start_sliding_speeds(
     rows = observations.where(has_all("city", "frc", EXTRACTED_AT)).withColumn(
         "window_start", F.explode(starts)
     )
-    windows = (
-        options.forgetting_old(rows, "window_start", hours * HOUR)
-        .groupBy(*SLIDING_SPEEDS.keys)
-        .agg(
-            F.count("*").alias("observations"),
-            truncated_mean("currentspeed", 1).alias("avg_speed"),
-            F.min("currentspeed").alias("min_speed"),
-            closure_count().alias("road_closure_occurances"),
-        )
+    windows = rows.groupBy(*SLIDING_SPEEDS.keys).agg(
+        F.count("*").alias("observations"),
+        truncated_mean("currentspeed", 1).alias("avg_speed"),
+        F.min("currentspeed").alias("min_speed"),
+        closure_count().alias("road_closure_occurances"),
+    )
+    return start_publishing(windows, warehouse, SLIDING_SPEEDS, options)
+
+
+def read_segment_facts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The daily facts that `start_segment_facts` keeps, as they stand."""
+    totals = Journal(spark, warehouse, SEGMENT_TOTALS).entries(SEGMENT_TOTALS)
+    return facts_of_totals(totals).to(StructType.fromDDL(TRAFFIC_DAILY.schema))
+
+
+def _moves(known: DataFrame, news: DataFrame) -> DataFrame:
+    """Each touched observation where it was, with ``weight`` -1, and where it now is, with 1."""
+    before, after = (F.struct(*_merged_sightings(rows)) for rows in ("NOT is_new", "true"))
+    position = {
+        f"rough_{axis}": truncated_ratio(f"{axis}_sum", f"{axis}_count", POSITION_PLACES)
+        for axis in AXES
+    }
+    return (
+        known.selectExpr(*news.columns, "false AS is_new")
+        .union(news.selectExpr("*", "true AS is_new"))
+        .groupBy("id")
+        .agg(before.alias("before"), after.alias("after"))
+        .selectExpr("explode(map(-1, before, 1, after)) AS (weight, sighted)")
+        .select("weight", "sighted.*", "sighted.observation.*")
+        .withColumns(position)
+        .where(has_all(*SEGMENT, EXTRACTED_AT))
     )
-    return start_upserting(windows, warehouse, SLIDING_SPEEDS, options)
 
 
 def start_segment_facts(
@@ -59,27 +121,28 @@ def start_segment_facts(
 ) -> StreamingQuery:
     """Keep the daily segment facts current, in whatever order observations and vertices arrive.
 
-    The two streams meet in one aggregation by id, whose state is the observation and the running
-    sums of its vertices. A further vertex can move an observation to another segment, so the days
-    that a batch touches are rolled up again from the stored positions and replaced whole.
+    A further vertex can move an observation to another segment. So a batch looks up what was known
+    of its own ids, takes their share from their old segments' totals, and adds it to their new ones.
     """
-    spark = observations.sparkSession
-    placed_table = KeyedTable(spark, warehouse, PLACED_OBSERVATIONS)
-    fact_table = KeyedTable(spark, warehouse, TRAFFIC_DAILY)
-
-    values = F.struct(*[column for column in TRAFFIC.columns if column != "id"])
-    points = vertices.selectExpr("traffic_data_id AS id", "latitude", "longitude")
-    placed = (
-        observations.select("id", values.alias("observation"))
-        .unionByName(points.where(has_all("id")), allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.max("observation").alias("observation"), *rough_position())
-        .select("*", "observation.*")
-        .where(has_all(*SEGMENT, EXTRACTED_AT))
+    journal = Journal(observations.sparkSession, warehouse, SEGMENT_TOTALS)
+    points = vertices.selectExpr(
+        "traffic_data_id AS id",
+        *(f"{axis} AS {axis}_sum" for axis in AXES),
+        *(f"bigint({axis} IS NOT NULL) AS {axis}_count" for axis in AXES),
     )
+    sightings = (
+        observations.select("id", F.struct(*TRAFFIC.columns).alias("observation"))
+        .unionByName(points, allowMissingColumns=True)
+        .where(has_all("id"))
+    )
+
+    def per_id(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(*_merged_sightings())
 
-    def publish(changed: DataFrame, _: str) -> None:
-        if days := placed_table.upsert(changed, check_keys=False):
-            fact_table.replace_partitions(stamped(segment_facts(placed_table.read(days))))
+    def changes_by(news: DataFrame) -> dict[StreamTable, DataFrame]:
+        known = among(journal.entries(SIGHTINGS), news.select("id"), ["id"])
+        shares = stamped(daily_totals(_moves(known, news), "weight"))
+        totals = shares.groupBy(*SEGMENT_TOTALS.keys).agg(*_merged_totals())
+        return {SIGHTINGS: news, SEGMENT_TOTALS: totals}
 
-    return start(placed, publish, options)
+    return start_remembering(sightings, journal, per_id, changes_by, options)

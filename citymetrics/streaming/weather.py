@@ -1,17 +1,17 @@
 """Weather tables kept current from a stream of staged rows.
 
-Each job is one stateful aggregation. Rows are combined on the map side, the state holds one small
-entry per result row, and only the entries that a batch changes are written to the table.
+Rows are combined on the map side, and only what a batch changes is written. Every row counts,
+however late it is. Spark's state holds at most one small entry per city and period.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citymetrics.functions.choosing import first_by, latest_first
-from citymetrics.functions.times import DAY, HOUR, THREE_HOURS, shift
+from citymetrics.functions.times import HOUR, THREE_HOURS, shift, utc_date
 from citymetrics.operators.integrity import has_all
 from citymetrics.plans.facts.weather import (
     WEATHER_3H,
@@ -22,28 +22,45 @@ from citymetrics.plans.facts.weather import (
     with_day_closings,
 )
 from citymetrics.schemas import CITY, EXTRACTED_AT, OBSERVED_AT
-from citymetrics.sources.keyed import TableDefinition, by_day_of, by_hash_of
-from citymetrics.streaming.running import StreamOptions, start_upserting
+from citymetrics.streaming.journal import Journal, StreamTable
+from citymetrics.streaming.running import StreamOptions, start, start_publishing
 
-DISTINCT_OBSERVATIONS = TableDefinition(
+_FETCHED_VALUES = ["temperature", "humidity", "weather_description"]
+
+
+def _merged_fetches() -> list[Column]:
+    latest = first_by(_FETCHED_VALUES, [latest_first("last_extracted"), *_FETCHED_VALUES])
+    return [
+        F.sum("fetches").alias("fetches"),
+        F.min("first_extracted").alias("first_extracted"),
+        F.max("last_extracted").alias("last_extracted"),
+        *(latest[name].alias(name) for name in _FETCHED_VALUES),
+    ]
+
+
+THREE_HOUR_FACTS = StreamTable.like(WEATHER_3H)
+DAILY_FACTS = StreamTable.like(WEATHER_DAILY)
+
+DISTINCT_OBSERVATIONS = StreamTable(
     name="weather_observations",
     schema=f"""
         city_id bigint, {OBSERVED_AT} timestamp, fetches bigint, first_extracted timestamp,
         last_extracted timestamp, temperature decimal(18,6), humidity int,
         weather_description string
     """,
-    keys=["city_id", OBSERVED_AT],
-    partitioning=by_day_of(OBSERVED_AT),
+    keys=("city_id", OBSERVED_AT),
+    day=lambda: utc_date(OBSERVED_AT),
+    merge=_merged_fetches,
 )
 
-CURRENT_CONDITIONS = TableDefinition(
+CURRENT_CONDITIONS = StreamTable(
     name="current_conditions",
     schema="""
         country string, city_name string, observed_at timestamp, temperature decimal(18,6),
         weather_description string, last_extracted timestamp, is_stale boolean
     """,
-    keys=CITY,
-    partitioning=by_hash_of(CITY, shards=4),
+    keys=tuple(CITY),
+    day=lambda: F.lit(None).cast("date"),
 )
 
 
@@ -51,42 +68,44 @@ def start_three_hour_facts(
     weather: DataFrame, warehouse: str, options: StreamOptions
 ) -> StreamingQuery:
     """Publish each 3-hour bucket from its first row on, and replace it as more rows arrive."""
-    rows = options.forgetting_old(in_buckets(weather, THREE_HOURS), "record_date", THREE_HOURS)
+    rows = in_buckets(weather, THREE_HOURS)
     facts = summarize_buckets(rows).withColumn("load_timestamp", F.current_timestamp())
-    return start_upserting(facts, warehouse, WEATHER_3H, options)
+    return start_publishing(facts, warehouse, THREE_HOUR_FACTS, options)
 
 
 def start_gated_daily_facts(
     weather: DataFrame, warehouse: str, options: StreamOptions
 ) -> StreamingQuery:
     """Publish a city's day once its last hourly load has arrived, and correct it afterwards."""
-    rows = options.forgetting_old(with_day_closings(weather, weather), "record_date", DAY)
     facts = (
-        summarize_gated_days(rows)
+        summarize_gated_days(with_day_closings(weather, weather))
         .where("is_ready")
         .withColumn("load_timestamp", F.current_timestamp())
     )
-    return start_upserting(facts, warehouse, WEATHER_DAILY, options)
+    return start_publishing(facts, warehouse, DAILY_FACTS, options)
 
 
 def start_deduplication(
     weather: DataFrame, warehouse: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep one row per observation, with its number of fetches and the latest one's values."""
-    values = ["temperature", "humidity", "weather_description"]
-    keys = DISTINCT_OBSERVATIONS.keys
-    observations = (
-        options.forgetting_old(weather.where(has_all(*keys)), OBSERVED_AT, timedelta(0))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("fetches"),
-            F.min(EXTRACTED_AT).alias("first_extracted"),
-            F.max(EXTRACTED_AT).alias("last_extracted"),
-            first_by(values, [latest_first(EXTRACTED_AT), *values]).alias("latest"),
-        )
-        .select("*", "latest.*")
+    """Keep one row per observation, with its number of fetches and the latest one's values.
+
+    These merge in any order, so each batch just adds its own summary and the job needs no state.
+    """
+    table = DISTINCT_OBSERVATIONS
+    journal = Journal(weather.sparkSession, warehouse, table)
+    fetches = weather.where(has_all(*table.keys)).selectExpr(
+        *table.keys,
+        *_FETCHED_VALUES,
+        "1L AS fetches",
+        f"{EXTRACTED_AT} AS first_extracted",
+        f"{EXTRACTED_AT} AS last_extracted",
     )
-    return start_upserting(observations, warehouse, DISTINCT_OBSERVATIONS, options)
+
+    def add(arrived: DataFrame, batch: str) -> None:
+        journal.commit(batch, {table: arrived.groupBy(*table.keys).agg(*_merged_fetches())})
+
+    return start(fetches, add, options)
 
 
 def start_current_conditions(
@@ -107,4 +126,4 @@ def start_current_conditions(
         .select("*", "newest.*")
         .withColumn("is_stale", F.coalesce(is_stale, F.lit(False)))
     )
-    return start_upserting(board, warehouse, CURRENT_CONDITIONS, options)
+    return start_publishing(board, warehouse, CURRENT_CONDITIONS, options)

@@ -1,8 +1,8 @@
 """Arrival order, batch sizes and restarts do not change what the streams store."""
 
 import random
-from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -12,22 +12,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from citymetrics.functions.times import utc
-from citymetrics.plans.facts.traffic import TRAFFIC_DAILY
-from citymetrics.plans.facts.weather import WEATHER_3H, WEATHER_DAILY
 from citymetrics.plans.ingest.expected_sql import TRAFFIC_LANDING_LOAD
 from citymetrics.plans.ingest.hourly import TRAFFIC_FEED, refused_requests
-from citymetrics.plans.ingest.landing_loads import loaded_pairs
+from citymetrics.plans.ingest.landing_loads import WEATHER_FILES, loaded_pairs
 from citymetrics.schemas import LANDED_FILE_SCHEMA, REQUEST_SCHEMA, TRAFFIC, VERTICES, WEATHER
-from citymetrics.sources.keyed import KeyedTable
 from citymetrics.sources.landing import stream_landing
 from citymetrics.sources.staging import STAGED_TRAFFIC, STAGED_VERTICES, STAGED_WEATHER, Load
 from citymetrics.sources.tables import stream_table
-from citymetrics.streaming import alerts, expected_sql, ingest, jams, traffic, weather
+from citymetrics.streaming import alerts, expected_sql, ingest, jams, journal, traffic, weather
+from citymetrics.streaming.journal import Journal
 from citymetrics.streaming.queries import stream_traffic_landing_load
 from citymetrics.streaming.running import StreamOptions
-from tests.comparing import assert_same_table, bag, run_sql, tuples
+from tests.comparing import assert_same_table, bag, data_files, run_sql, tuples
 from tests.rows import (
     file_frame,
+    frame,
     observation,
     reading,
     request,
@@ -48,7 +47,7 @@ STOPPED = "stopped for the test"
 class Feeder:
     """Runs a job anew from its checkpoint after each delivery to its inboxes."""
 
-    def __init__(self, spark, folder, start, schemas, *arguments, **options):
+    def __init__(self, spark, folder, start, schemas, *arguments):
         self.inboxes = [folder / f"inbox-{number}" for number in range(len(schemas))]
         for inbox in self.inboxes:
             inbox.mkdir()
@@ -56,7 +55,7 @@ class Feeder:
             stream_table(spark, str(inbox), schema) for inbox, schema in zip(self.inboxes, schemas)
         ]
         self.start = lambda: start(
-            *streams, *arguments, StreamOptions(str(folder / "checkpoint"), **options)
+            *streams, *arguments, StreamOptions(str(folder / "checkpoint"))
         )
 
     def deliver(self, *deliveries: DataFrame | pa.Table | None):
@@ -86,13 +85,13 @@ def stop_after(patch: pytest.MonkeyPatch, owner: type, method: str) -> None:
         (
             weather.start_three_hour_facts,
             [WEATHER],
-            WEATHER_3H,
+            weather.THREE_HOUR_FACTS,
             expected_sql.STREAM_WEATHER_FACTS_3H,
         ),
         (
             weather.start_gated_daily_facts,
             [WEATHER],
-            WEATHER_DAILY,
+            weather.DAILY_FACTS,
             expected_sql.STREAM_WEATHER_DAILY_GATE,
         ),
         (
@@ -116,7 +115,7 @@ def stop_after(patch: pytest.MonkeyPatch, owner: type, method: str) -> None:
         (
             traffic.start_segment_facts,
             [TRAFFIC, VERTICES],
-            TRAFFIC_DAILY,
+            traffic.SEGMENT_TOTALS,
             expected_sql.STREAM_TRAFFIC_FACTS,
         ),
         (
@@ -137,53 +136,74 @@ def test_shuffled_rows_and_a_replayed_batch(
     shuffled = [rows.take(draw.sample(range(len(rows)), len(rows))) for rows in sources]
     feeder = Feeder(spark, tmp_path, start, [layout.schema for layout in layouts], warehouse)
 
+    # Every further batch also compacts the days that it touches.
+    monkeypatch.setattr(journal, "MOST_PIECES", 1)
+
     feeder.deliver(*[rows[: len(rows) // 2] for rows in shuffled])
+    before = bag(published(spark, warehouse, table))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=STOPPED):
-        stop_after(patch, KeyedTable, "replace_partitions")
+        stop_after(patch, Load, "write")
         feeder.deliver(*[rows[len(rows) // 2 :] for rows in shuffled])
+    assert bag(published(spark, warehouse, table)) == before
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=STOPPED):
+        stop_after(patch, Journal, "commit")
+        feeder.deliver()
     feeder.deliver()
+    assert_same_table(published(spark, warehouse, table).toArrow(), run_sql(sql, tables))
 
-    stored = (
-        jams.read_sessions(spark, warehouse)
-        if table is jams.SESSIONS
-        else KeyedTable(spark, warehouse, table).read()
-    )
-    assert_same_table(stored.drop("load_timestamp").toArrow(), run_sql(sql, tables))
 
+def published(spark, warehouse: str, table) -> DataFrame:
+    if table is traffic.SEGMENT_TOTALS:
+        return traffic.read_segment_facts(spark, warehouse).drop("load_timestamp")
+    return Journal(spark, warehouse, table).read().drop("load_timestamp")
 
-def test_a_lateness_limit_bounds_the_state(spark, tmp_path, warehouse, settings):
-    settings({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
-    feeder = Feeder(
-        spark,
-        tmp_path,
-        weather.start_three_hour_facts,
-        [WEATHER.schema],
-        warehouse,
-        max_lateness=timedelta(days=1),
-    )
-    feeder.deliver(
-        weather_frame(
-            spark, *[reading(time, 1) for time in ("2025-03-01", "2025-03-04 01:00", "2025-03-05")]
-        )
-    )
-    query = feeder.deliver(weather_frame(spark, reading("2025-03-04 02:00", 3)))
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
-    assert bag(KeyedTable(spark, warehouse, WEATHER_3H).read(), "avg_temp") == Counter(
-        [(1,), (2,), (1,)]
-    )
+
+LONG_AGO = "2025-10-21 12:00"
+
+
+@pytest.mark.parametrize(
+    ("start", "layouts", "late_row", "rows_written"),
+    [
+        (weather.start_deduplication, [WEATHER], reading(LONG_AGO), 1),
+        (traffic.start_segment_facts, [TRAFFIC, VERTICES], observation(9999, LONG_AGO), 2),
+        (alerts.start_jam_alerts, [TRAFFIC, WEATHER], observation(9999, LONG_AGO), 1),
+        (jams.start_sessions, [TRAFFIC], observation(9999, LONG_AGO), 1),
+    ],
+    ids=["observations", "facts", "alerts", "sessions"],
+)
+def test_one_late_row_writes_only_what_it_changes(
+    spark, tables, tmp_path, warehouse, start, layouts, late_row, rows_written
+):
+    feeder = Feeder(spark, tmp_path, start, [layout.schema for layout in layouts], warehouse)
+    feeder.deliver(*[pq.read_table(f"{tables}/{layout.table}.parquet") for layout in layouts])
+    before = data_files(warehouse)
+    its_vertex = vertex_frame(spark, vertex(9999)) if VERTICES in layouts else None
+    query = feeder.deliver(frame(spark, layouts[0].schema, [late_row]), its_vertex)
+
+    written = [pq.read_metadata(Path(warehouse, name)) for name in data_files(warehouse) - before]
+    assert before < data_files(warehouse)
+    assert sum(file.num_rows for file in written) == rows_written
+    assert not query.lastProgress["stateOperators"]
+
+
+def test_a_row_counts_however_late_it_is(spark, tmp_path, warehouse):
+    feeder = Feeder(spark, tmp_path, weather.start_three_hour_facts, [WEATHER.schema], warehouse)
+    feeder.deliver(weather_frame(spark, reading("2025-03-01", 1), reading("2026-03-01", 1)))
+    feeder.deliver(weather_frame(spark, reading("2025-03-01 02:00", 3)))
+    facts = published(spark, warehouse, weather.THREE_HOUR_FACTS)
+    assert sorted(tuples(facts, "avg_temp")) == [(1,), (2,)]
 
 
 def test_a_late_vertex_leaves_no_provisional_fact(spark, tmp_path, warehouse):
     feeder = Feeder(
         spark, tmp_path, traffic.start_segment_facts, [TRAFFIC.schema, VERTICES.schema], warehouse
     )
-    facts = KeyedTable(spark, warehouse, TRAFFIC_DAILY)
     feeder.deliver(None, vertex_frame(spark, vertex(1, 10)))
-    assert facts.read().isEmpty()
+    assert traffic.read_segment_facts(spark, warehouse).isEmpty()
     feeder.deliver(traffic_frame(spark, observation(1)), None)
-    assert tuples(facts.read(), "rough_latitude") == [(10,)]
+    assert tuples(traffic.read_segment_facts(spark, warehouse), "rough_latitude") == [(10,)]
     feeder.deliver(None, vertex_frame(spark, vertex(1, 12, extracted=None)))
-    assert tuples(facts.read(), "rough_latitude") == [(11,)]
+    assert tuples(traffic.read_segment_facts(spark, warehouse), "rough_latitude") == [(11,)]
 
 
 def test_a_late_row_merges_two_sessions_across_midnight(spark, tmp_path, warehouse):
@@ -219,7 +239,7 @@ def test_late_weather_raises_and_then_updates_an_alert_of_the_next_day(spark, tm
     for time, kind in (("2025-03-01 23:00", "Fog"), ("2025-03-01 23:10", "Snow")):
         feeder.deliver(None, weather_frame(spark, reading(time, weather_main=kind)))
         assert (
-            tuples(KeyedTable(spark, warehouse, alerts.ALERTS).read(), "weather_main") == [(kind,)]
+            tuples(Journal(spark, warehouse, alerts.ALERTS).read(), "weather_main") == [(kind,)]
         )
 
 
@@ -273,6 +293,25 @@ def test_the_halves_of_a_traffic_pair_may_arrive_apart(spark, tmp_path, staging)
     assert sorted(loaded) == [(road_id(1), 1), (road_id(2), 2)]
 
 
+@pytest.mark.parametrize("order", [[[1], [2], [3]], [[3, 2], [1]]])
+def test_pairs_that_name_each_other_load_in_any_order(spark, tmp_path, staging, order):
+    start = ingest.start_traffic_file_ingest
+    feeder = Feeder(spark, tmp_path, start, [LANDED_FILE_SCHEMA], staging)
+    for numbers in order:
+        pairs = [traffic_pair(str(n), road_id(n), [road_id(max(n - 1, 1))]) for n in numbers]
+        feeder.deliver(file_frame(spark, dict(file for pair in pairs for file in pair.items())))
+    assert sorted(tuples(loaded_pairs(staging), "id")) == [(road_id(n),) for n in (1, 2, 3)]
+
+
+def test_a_swept_folder_accounts_for_an_empty_file(spark, tmp_path, staging):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "empty.csv").touch()
+    options = StreamOptions(str(tmp_path / "checkpoint"))
+    query = ingest.start_landing_sweeps("weather", str(tmp_path / "landing"), staging, options)
+    query.awaitTermination()
+    assert tuples(staging.read(WEATHER_FILES), "status") == [("loaded",)]
+
+
 def test_streamed_traffic_files_load_like_one_batch(spark, tables):
     streamed = stream_traffic_landing_load(spark, tables)
     assert_same_table(streamed.toArrow(), run_sql(TRAFFIC_LANDING_LOAD, tables))
