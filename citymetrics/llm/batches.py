@@ -6,7 +6,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -55,6 +55,22 @@ def map_column(
     return map_batches(values, result_type, apply)
 
 
+def per_worker(spark: SparkSession, build: Callable, *arguments: Any) -> Callable[[], Any]:
+    """Broadcast plain ``arguments``, and give tasks a function that returns what is built of them.
+
+    A Python worker keeps a broadcast from task to task, so it builds the result only once.
+    """
+    shared = spark.sparkContext.broadcast((arguments, []))
+
+    def built() -> Any:
+        values, result = shared.value
+        if not result:
+            result.append(build(*values))
+        return result[0]
+
+    return built
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text column, with null as the empty text."""
     return F.coalesce(text, F.lit("")).cast("binary")

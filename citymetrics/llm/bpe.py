@@ -15,19 +15,17 @@ All joins on one level of the tree are made together, for a whole batch of piece
 import base64
 import heapq
 from collections.abc import Iterator, Mapping, Sequence
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citymetrics.llm.batches import array_slices, map_batches, map_column, valid_utf8
-from citymetrics.llm.words import BATCH_BYTES, cut, encode_by_word, laid_out
+from citymetrics.llm.batches import array_slices, map_batches, map_column, per_worker, valid_utf8
+from citymetrics.llm.words import BATCH_BYTES, WordEncoder, cut, laid_out
 
 # The pattern that the 50k byte-level vocabularies were trained with. No token spans two matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -137,26 +135,24 @@ class TreeEncoder:
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
         self._split = regex.compile(SPLIT_PATTERN).findall
-
-    @cached_property
-    def _merger(self) -> _Merger:
-        return _Merger(self._ranks)
+        self._merger = _Merger(ranks)
+        self._tokens = pa.array(ranks.keys(), pa.binary())
+        self._token_ids = cut(np.array(list(ranks.values()), "<u4"), np.arange(len(ranks) + 1))
+        lengths = {rank: len(token) for token, rank in ranks.items()}
+        self._by_word = WordEncoder(self._encode_strings, lengths)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of UTF-8 texts."""
-        lengths = np.zeros(max(self._ranks.values()) + 1, np.int64)
-        lengths[list(self._ranks.values())] = list(map(len, self._ranks))
-        return encode_by_word(texts, self._encode_strings, lengths).cast(pa.binary())
+        return self._by_word(texts)
 
     def _encode_strings(self, strings: list[str]) -> np.ndarray:
         pieces = pa.array((piece for text in strings for piece in self._split(text)), pa.binary())
         pieces = pieces.dictionary_encode()
         shares = array_slices(pieces.dictionary, _BYTES_AT_ONCE, _BYTES_AT_ONCE)
         # A piece that is itself a token is that token, whatever merging would make of it.
-        singles = cut(np.array(list(self._ranks.values()), "<u4"), np.arange(len(self._ranks) + 1))
-        single = pc.index_in(pieces.dictionary, pa.array(self._ranks.keys(), pa.binary()))
-        entry = pc.coalesce(single, pa.array(np.arange(len(single)) + len(singles)))
-        encodings = pa.concat_arrays([singles, *map(self.encode_pieces, shares)])
+        single = pc.index_in(pieces.dictionary, self._tokens)
+        entry = pc.coalesce(single, pa.array(np.arange(len(single)) + len(self._tokens)))
+        encodings = pa.concat_arrays([self._token_ids, *map(self.encode_pieces, shares)])
         return laid_out(encodings.take(entry.take(pieces.indices)))[0].view("<u4")
 
     def encode_pieces(self, pieces: pa.Array) -> pa.Array:
@@ -216,12 +212,13 @@ class TreeDecoder:
         return self._concatenate(ids[:middle]) + self._concatenate(ids[middle:])
 
 
-def _broadcast_ranks(docs: DataFrame, ranks: Mapping[bytes, int]) -> Broadcast:
+def _checked(ranks: Mapping[bytes, int]) -> dict[bytes, int]:
+    """The ranks, if they can encode any text and are few enough to broadcast."""
     if len({rank for rank in ranks.values() if 0 <= rank < MAX_VOCABULARY}) < len(ranks):
         raise ValueError(f"Ranks must be distinct, and from 0 to below {MAX_VOCABULARY}")
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each single byte")
-    return docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    return dict(ranks)
 
 
 def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -231,12 +228,11 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     special tokens are ordinary text. Every row is kept, repeated or not, and columns of the two
     new names are replaced.
     """
-    shared = _broadcast_ranks(docs, ranks)
+    encoder = per_worker(docs.sparkSession, TreeEncoder, _checked(ranks))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TreeEncoder(shared.value)
         for batch in batches:
-            yield from map(encoder.encode, array_slices(batch, BATCH_BYTES, BATCH_BYTES))
+            yield from map(encoder().encode, array_slices(batch, BATCH_BYTES, BATCH_BYTES))
 
     encoded = docs.withColumn("token_ids", map_batches(valid_utf8("text"), pa.binary(), encode))
     return encoded.withColumn("n_tokens", F.expr("octet_length(token_ids) div 4"))
@@ -247,6 +243,6 @@ def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     Null ids give no bytes. A value that is cut short, or holds an unknown id, gives null.
     """
-    shared = _broadcast_ranks(encoded, ranks)
-    decoded = map_column(F.col("token_ids"), pa.binary(), lambda: TreeDecoder(shared.value).decode)
+    decoder = per_worker(encoded.sparkSession, TreeDecoder, _checked(ranks))
+    decoded = map_column(F.col("token_ids"), pa.binary(), lambda: decoder().decode)
     return encoded.withColumn("decoded", decoded)

@@ -21,16 +21,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from citymetrics.llm import addressable_codes
-from citymetrics.llm.batches import Memo, array_slices, valid_utf8
+from citymetrics.llm.batches import Memo, array_slices, per_worker, valid_utf8
 from citymetrics.llm.joins import store
-from citymetrics.llm.words import BATCH_BYTES, encode_by_word
+from citymetrics.llm.words import BATCH_BYTES, WordEncoder, cut
 from citymetrics.sources.folders import Folder
 
 _MAGIC = b"TOKDAC01"
@@ -67,10 +67,7 @@ def _text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.Arr
 
     if not by_word:
         return lambda texts: pa.array([encode([text.as_py().decode()]).tobytes() for text in texts])
-    vocabulary = tokenizer.get_vocab()
-    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-    return lambda texts: encode_by_word(texts, encode, lengths)
+    return WordEncoder(encode, {at: len(token) for token, at in tokenizer.get_vocab().items()})
 
 
 def _locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:
@@ -118,13 +115,12 @@ def _fill_files(
 
 
 def _write_share(
-    folder: str, tokenizer: Broadcast, end_id: int, ids_per_file: int, batches: Iterator
+    folder: str, encoder: Callable, end_id: int, ids_per_file: int, batches: Iterator
 ) -> Iterator[pa.RecordBatch]:
     def documents() -> Iterator[tuple[int | None, bytes]]:
-        encode, end = None, end_id.to_bytes(4, "little")
+        end = end_id.to_bytes(4, "little")
         for batch in batches:
-            encode = encode or _text_encoder(*tokenizer.value)
-            encoded = map(encode, array_slices(batch["text"], BATCH_BYTES, BATCH_BYTES))
+            encoded = map(encoder(), array_slices(batch["text"], BATCH_BYTES, BATCH_BYTES))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), chain.from_iterable(encoded)):
                 yield doc_id, ids.as_py() + end
 
@@ -154,7 +150,7 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files")
     target.create()
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    tokenizer = spark.sparkContext.broadcast((definition, _cuts_at_words(json.loads(definition))))
+    encoder = per_worker(spark, _text_encoder, definition, _cuts_at_words(json.loads(definition)))
 
     # The partition of origin lets a cut fall between identical rows.
     order = ["doc_id", F.xxhash64("text")]
@@ -164,7 +160,7 @@ def write_token_files(
         .repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)
         .mapInArrow(
-            partial(_write_share, target.uri(), tokenizer, end_id, ids_per_file),
+            partial(_write_share, target.uri(), encoder, end_id, ids_per_file),
             "file string, n_tokens long",
         )
     )
@@ -184,13 +180,13 @@ def _read_share(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         firsts = np.flatnonzero(np.diff(file.bounds[:-1] // _IDS_PER_READ, prepend=-1)).tolist()
         for first, stop in zip(firsts, [*firsts[1:], len(file.doc_ids)]):
             bounds = file.bounds[first : stop + 1]
-            ids = np.split(file.ids.read(bounds[0], bounds[-1]), bounds[1:-1] - bounds[0])
+            ids = cut(file.ids.read(bounds[0], bounds[-1]), bounds - bounds[0])
             yield pa.record_batch(
                 {
                     "doc_id": file.doc_ids[first:stop],
                     "start": entry["start"] + bounds[:-1],
                     "n_tokens": np.diff(bounds),
-                    "token_ids": [document.tobytes() for document in ids],
+                    "token_ids": ids.cast(pa.binary()),
                 }
             )
 

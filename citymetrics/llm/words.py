@@ -1,23 +1,35 @@
-"""Encoding each distinct word of a batch once, for byte-level vocabularies.
+"""Encoding each distinct word once, for byte-level vocabularies.
 
-Their split pattern always starts a new piece at a space that is followed by anything but white
-space, and never looks back. So a text's ids are those of such *words* in a row, and words can be
-encoded in any other sequence. Most words of a batch are repeats.
+Their split pattern never looks back. It always starts a new piece at the last white space before
+other text, and where punctuation follows a letter or digit. So a text's ids are those of the *words*
+between such places in a row, and most words of a corpus are repeats.
 
 Ids travel as one binary value per text: little-endian unsigned 32-bit integers, as
 ``numpy.frombuffer(token_ids, "<u4")`` reads them.
 """
 
+import string
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BATCH_BYTES = 12 << 20
 
 _WORDS_PER_STRING = 256
+_REMEMBERED_BYTES = 48 << 20
+
+
+def _byte_class(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+_IS_SPACE = _byte_class(string.whitespace.encode())
+_IS_ALPHANUMERIC = _byte_class((string.ascii_letters + string.digits).encode())
+_IS_PUNCTUATION = _byte_class(b"!,.:;?")
 # The bytes that a white-space character can start with in UTF-8.
-_MAY_BE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+_MAY_BE_SPACE = _IS_SPACE | _byte_class(b"\xc2\xe1\xe2\xe3")
 
 
 def laid_out(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -34,34 +46,59 @@ def cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each byte and the end, whether a word starts there."""
-    starts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    starts[spaces] = ~_MAY_BE_SPACE[data[spaces + 1]]
-    starts[bounds - 1] = False
-    return starts
+def _starts_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a word starts at each of some places, judging by the byte before and the one after."""
+    before, at, after = (data.take(places + step, mode="clip") for step in (-1, 0, 1))
+    return (_IS_SPACE[at] & ~_MAY_BE_SPACE[after]) | (_IS_ALPHANUMERIC[before] & _IS_PUNCTUATION[at])
 
 
-def encode_by_word(
-    texts: pa.Array, encode: Callable[[list[str]], np.ndarray], token_lengths: np.ndarray
-) -> pa.Array:
-    """The packed ids of UTF-8 ``texts``, none of them null.
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    is_bound = np.zeros(len(data) + 1, bool)
+    places = np.flatnonzero(data <= ord("?"))
+    is_bound[places] = _starts_word(data, places)
+    # Nothing follows a text's last byte, whatever the next text begins with.
+    is_bound[text_bounds - 1] = False
+    is_bound[text_bounds] = True
+    return np.flatnonzero(is_bound)
+
+
+class WordEncoder:
+    """Encodes texts word by word, and remembers a bounded number of words from batch to batch.
 
     ``encode`` gives the ids of some strings in one array, and ``token_lengths`` each id's bytes.
     """
-    data, text_bounds = laid_out(texts)
-    is_bound = _word_starts(data, text_bounds)
-    is_bound[text_bounds] = True
-    word_bounds = np.flatnonzero(is_bound)
-    words = cut(data, word_bounds).dictionary_encode()
-
-    # A text's first word has no space to part it from another, so it starts a string of its own.
-    distinct, bounds = laid_out(words.dictionary)
-    opens_string = ~_word_starts(distinct, bounds)[bounds]
-    opens_string[::_WORDS_PER_STRING] = True
-    ids = encode(cut(distinct, bounds[opens_string]).cast(pa.large_string()).to_pylist())
-    per_word = cut(ids, np.searchsorted(np.cumsum(token_lengths[ids]), bounds, side="right"))
-
-    packed, id_bounds = laid_out(per_word.take(words.indices))
-    return cut(packed, id_bounds[np.searchsorted(word_bounds, text_bounds)])
+
+    def __init__(self, encode: Callable[[list[str]], np.ndarray], token_lengths: dict[int, int]):
+        self._encode = encode
+        self._lengths = np.zeros(max(token_lengths) + 1, np.int64)
+        self._lengths[list(token_lengths)] = list(token_lengths.values())
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = self._ids = pa.array([], pa.large_binary())
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of UTF-8 ``texts``, none of them null."""
+        data, text_bounds = laid_out(texts)
+        word_bounds = _word_bounds(data, text_bounds)
+        words = cut(data, word_bounds).dictionary_encode()
+        packed, id_bounds = laid_out(self._ids_of(words.dictionary).take(words.indices))
+        return cut(packed, id_bounds[np.searchsorted(word_bounds, text_bounds)]).cast(pa.binary())
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        if len(new := np.flatnonzero(places < 0)):
+            places[new] = len(self._words) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new))])
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+        return self._ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words share a string wherever they would part again, as few long strings encode faster."""
+        data, bounds = laid_out(words)
+        opens_string = np.append(~_starts_word(data, bounds[:-1]) | (np.diff(bounds) == 1), True)
+        opens_string[::_WORDS_PER_STRING] = True
+        ids = self._encode(cut(data, bounds[opens_string]).cast(pa.large_string()).to_pylist())
+        return cut(ids, np.searchsorted(np.cumsum(self._lengths[ids]), bounds, side="right"))

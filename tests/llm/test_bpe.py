@@ -11,7 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from citymetrics.llm import queries
+from citymetrics.llm import queries, words
 from citymetrics.llm.bpe import SPLIT_PATTERN, TreeEncoder, decode_ids, encode_texts, read_ranks
 from citymetrics.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, frame
@@ -35,8 +35,8 @@ def encoded(encoder: TreeEncoder, texts: list[str]) -> list[bytes]:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
-@settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.text(" \n\t 'sthean.01é漢🙂", max_size=90), min_size=1, max_size=30))
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.lists(st.text(" \n\t \xa0'sthean.,!01é漢🙂", max_size=90), min_size=1, max_size=30))
 def test_the_tree_gives_the_ids_of_plain_merging(name, texts):
     _, encoder, expected = vocabulary(name)
     assert encoded(encoder, texts) == list(map(expected, texts))
@@ -54,6 +54,13 @@ def test_windows_grow_as_far_as_a_merge_cascades(seed):
     assert encoded(TreeEncoder(ranks), texts) == list(map(oracle(ranks), texts))
 
 
+def test_a_full_memory_of_words_starts_afresh(monkeypatch):
+    monkeypatch.setattr(words, "_REMEMBERED_BYTES", 100)
+    _, encoder, expected = vocabulary()
+    for text in ("one two, three four", "two five, six seven", "one two"):
+        assert encoded(encoder, [text]) == [expected(text)]
+
+
 def test_odd_rows_make_the_round_trip(spark):
     ranks, _, expected = vocabulary()
     rows = [*enumerate(ODD_TEXTS), (None, "x"), (3, "x")]
