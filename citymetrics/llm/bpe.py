@@ -6,7 +6,8 @@ piece of text is therefore halved down to single bytes, and the halves are joine
 A join rests on this fact: a token sequence is the encoding of its bytes exactly if every two
 neighbours, encoded on their own, stay those two tokens. The join encodes a window around the seam
 afresh. If the window's first and last token come out unchanged, every pair of neighbours in the
-result is also a pair of a known encoding, so nothing outside can change. If not, the window doubles.
+result is also a pair of a known encoding, so nothing outside can change. If not, the window
+doubles.
 
 All joins on one level of the tree are made together, for a whole batch of pieces. Ids are packed as
 `words` describes.
@@ -14,7 +15,8 @@ All joins on one level of the tree are made together, for a whole batch of piece
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +38,7 @@ _BYTES_AT_ONCE = 128 << 10
 _SHORT_WINDOW = 48
 _NO_TOKEN = MAX_VOCABULARY
 _INSIDE = -1
+_ROUND_TRIP = pa.struct({"token_ids": pa.binary(), "decoded": pa.binary()})
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -221,6 +224,15 @@ def _checked(ranks: Mapping[bytes, int]) -> dict[bytes, int]:
     return dict(ranks)
 
 
+def _encode_batches(encoder: Callable[[], TreeEncoder], batches: Iterator) -> Iterator[pa.Array]:
+    for batch in batches:
+        yield from map(encoder().encode, array_slices(batch, BATCH_BYTES, BATCH_BYTES))
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", F.expr("octet_length(token_ids) div 4"))
+
+
 def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, and ``n_tokens``, without a shuffle.
 
@@ -229,13 +241,8 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     new names are replaced.
     """
     encoder = per_worker(docs.sparkSession, TreeEncoder, _checked(ranks))
-
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(encoder().encode, array_slices(batch, BATCH_BYTES, BATCH_BYTES))
-
-    encoded = docs.withColumn("token_ids", map_batches(valid_utf8("text"), pa.binary(), encode))
-    return encoded.withColumn("n_tokens", F.expr("octet_length(token_ids) div 4"))
+    ids = map_batches(valid_utf8("text"), pa.binary(), partial(_encode_batches, encoder))
+    return _counted(docs.withColumn("token_ids", ids))
 
 
 def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -246,3 +253,17 @@ def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     decoder = per_worker(encoded.sparkSession, TreeDecoder, _checked(ranks))
     decoded = map_column(F.col("token_ids"), pa.binary(), lambda: decoder().decode)
     return encoded.withColumn("decoded", decoded)
+
+
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """`encode_texts` and then `decode_ids`, in one pass through one Python worker per task."""
+    encoder = per_worker(docs.sparkSession, TreeEncoder, _checked(ranks))
+    decoder = per_worker(docs.sparkSession, TreeDecoder, _checked(ranks))
+
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encode_batches(encoder, batches):
+            decoded = pa.array([decoder().decode(text.as_py()) for text in ids], pa.binary())
+            yield pa.StructArray.from_arrays([ids, decoded], type=_ROUND_TRIP)
+
+    both = docs.withColumn("decoded", map_batches(valid_utf8("text"), _ROUND_TRIP, there_and_back))
+    return _counted(both.withColumns({name: F.col("decoded")[name] for name in _ROUND_TRIP.names}))

@@ -104,7 +104,8 @@ def shared_windows(
 
     The columns are ``doc_id``, ``text_key``, ``item_id``, and the ``start`` and ``length`` in
     words. An item of fewer than ``window`` words is one window, and one without words matches
-    nothing. ``gram`` changes only the cost. Null texts have no words, and other columns are ignored.
+    nothing. ``gram`` changes only the cost. Null texts have no words, and other columns are
+    ignored.
     """
     if not 1 <= gram <= window:
         raise ValueError("A k-gram must have at least one word, and at most a window's")

@@ -11,7 +11,8 @@ WITH texts AS (
     )
 ),
 item_windows AS (
-    SELECT DISTINCT id AS item_id, size, array_to_string(words[place : place + size - 1], ' ') AS run
+    SELECT DISTINCT id AS item_id, size,
+        array_to_string(words[place : place + size - 1], ' ') AS run
     FROM (
         SELECT id, words, least(len(words), 10) AS size,
             unnest(range(1, greatest(len(words) - 8, 2))) AS place

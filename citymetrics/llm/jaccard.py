@@ -75,8 +75,8 @@ class JaccardJoin:
     ):
         self._similarity = similarity
         self._chunk_texts = chunk_texts
-        keyed = docs.select("doc_id", utf8("text").alias("text"), text_key("text").alias("text_key"))
-        keyed = keyed.withColumn("holder", F.xxhash64("text_key"))
+        keyed = docs.select("doc_id", "text", text_key("text").alias("text_key"))
+        keyed = keyed.withColumns({"text": utf8("text"), "holder": F.xxhash64("text_key")})
         self._profiles = self._profile(keyed, shingle_rarity(docs, similarity))
 
         # A holder is a short name for a text. Two texts with one name only share neighbourhoods.
@@ -102,8 +102,8 @@ class JaccardJoin:
             shingles = similarity.shingles(text)
             return len(shingles), similarity.blocking_keys(shingles, shared.value)
 
-        profiled = keyed.withColumn("set", map_column(F.col("text"), _PROFILE_TYPE, lambda: profile))
-        return store(profiled.select("doc_id", "text_key", "holder", "set.*"), "profiles").rows
+        sets = keyed.withColumn("set", map_column(F.col("text"), _PROFILE_TYPE, lambda: profile))
+        return store(sets.select("doc_id", "text_key", "holder", "set.*"), "profiles").rows
 
     def _compare(self, seats: DataFrame, spanning: bool) -> DataFrame:
         """The links in the tiles that ``anchor``, ``first`` and ``second`` name."""

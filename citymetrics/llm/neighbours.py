@@ -143,7 +143,7 @@ def _block_searcher(count: int, width: int) -> Callable[[pa.Table, pa.Table], pa
 
 
 def _first(rows: DataFrame, count: int, key: str, *order: Column | str) -> DataFrame:
-    """The first rows of each key with their ``rank``. Spark applies the limit before the shuffle."""
+    """The first rows of each key with their ``rank``. Spark limits them before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citymetrics.llm.bpe import decode_ids, encode_texts, read_ranks
+from citymetrics.llm.bpe import read_ranks, round_trip
 from citymetrics.llm.decontamination import contamination_report
 from citymetrics.llm.jaccard import JaccardJoin
 from citymetrics.llm.neighbours import build_index, nearest_neighbours
@@ -86,8 +86,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token ids, with digests of the ids and of the bytes that they decode to."""
     ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = encode_texts(spread(docs.select("doc_id", "text")), ranks).drop("text")
-    return decode_ids(encoded, ranks).select(
+    return round_trip(spread(docs.select("doc_id", "text")), ranks).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -88,7 +88,9 @@ class Directory:
         return self.buckets.rows.withColumn("slot", F.explode(F.expr(slots)))
 
 
-def build_directory(docs: DataFrame, limit: int = SHARD_BYTES, bits_per_pass: int = 12) -> Directory:
+def build_directory(
+    docs: DataFrame, limit: int = SHARD_BYTES, bits_per_pass: int = 12
+) -> Directory:
     """Split until every bucket holds at most ``limit`` bytes, or rows of a single hash.
 
     A row weighs the UTF-8 bytes of its ``text``, none if that is null, and 8 for its ``doc_id``.

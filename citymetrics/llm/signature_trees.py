@@ -74,7 +74,8 @@ class Tile:
         left, right = (self._bitmaps[np.ix_(node.members, words)] for node in (a, b))
         overlaps = np.bitwise_count(left[:, None] & right).sum(axis=2, dtype=np.int64)
         self.pairs_compared += overlaps.size
-        linked = self._similarity.holds(overlaps, self.sizes[a.members, None], self.sizes[b.members])
+        sizes = self.sizes[a.members, None], self.sizes[b.members]
+        linked = self._similarity.holds(overlaps, *sizes)
         rows, columns = np.nonzero(np.triu(linked, 1) if a is b else linked)
         found = (a.members[rows], b.members[columns], overlaps[rows, columns])
         return zip(*(values.tolist() for values in found))

@@ -8,7 +8,8 @@ both to the base of the number of pages that have the node:
 - *content* is one less the entropy with which its text blocks spread over those pages.
 
 Each page then keeps the branch that carries its important text, less the unimportant branches
-inside that. See Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining" (2003).
+inside that. See Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining"
+(2003).
 
 Entropy says nothing about a host with one page, and reader comments vary as much as articles do.
 So an element whose markup names it as navigation, advert, comment or the like has no importance.
@@ -166,7 +167,8 @@ def _named_as_noise(parents: list[int], kinds: list[int], chars: list[int]) -> l
     for node in range(len(parents) - 1, 0, -1):
         totals[parents[node]] += totals[node]
         has_title[parents[node]] |= has_title[node]
-        has_main[parents[node]] |= has_main[node] or (kinds[node] == dom.ARTICLE and has_title[node])
+        is_titled_article = kinds[node] == dom.ARTICLE and has_title[node]
+        has_main[parents[node]] |= has_main[node] or is_titled_article
 
     noise, in_main = [False], [False]
     for node, (parent, kind) in enumerate(zip(parents[1:], kinds[1:]), 1):

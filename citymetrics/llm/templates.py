@@ -8,11 +8,11 @@ top level, so any run of turns can be rendered without the others.
 Expressions have literals, ``+``, ``-``, ``%``, comparisons, ``in``, ``and``, ``or``, ``not``,
 ``a if test else b``, and the functions ``trim``, ``upper``, ``lower`` and ``length``. They can name
 the template's constants and variables, and in the loop ``message.role``, ``message.text``,
-``loop.index0``, ``loop.first``, ``loop.last`` and ``loop.length``. Anything else is refused when the
-template is compiled, and nothing is ever passed to ``eval`` or ``getattr``.
+``loop.index0``, ``loop.first``, ``loop.last`` and ``loop.length``. Anything else is refused when
+the template is compiled, and nothing is ever passed to ``eval`` or ``getattr``.
 
-Source becomes a syntax tree, whatever is constant in the tree is folded, and the rest becomes nested
-closures. Text that comes from a conversation is escaped as it is written.
+Source becomes a syntax tree, whatever is constant in the tree is folded, and the rest becomes
+nested closures. Text that comes from a conversation is escaped as it is written.
 """
 
 import ast

@@ -1,8 +1,8 @@
 """Encoding each distinct word once, for byte-level vocabularies.
 
 Their split pattern never looks back. It always starts a new piece at the last white space before
-other text, and where punctuation follows a letter or digit. So a text's ids are those of the *words*
-between such places in a row, and most words of a corpus are repeats.
+other text, and where punctuation follows a letter or digit. So a text's ids are those of the
+*words* between such places in a row, and most words of a corpus are repeats.
 
 Ids travel as one binary value per text: little-endian unsigned 32-bit integers, as
 ``numpy.frombuffer(token_ids, "<u4")`` reads them.
@@ -47,9 +47,10 @@ def cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _starts_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether a word starts at each of some places, judging by the byte before and the one after."""
+    """Whether a word starts at each place, judging by the byte before and the one after."""
     before, at, after = (data.take(places + step, mode="clip") for step in (-1, 0, 1))
-    return (_IS_SPACE[at] & ~_MAY_BE_SPACE[after]) | (_IS_ALPHANUMERIC[before] & _IS_PUNCTUATION[at])
+    ends_space = _IS_SPACE[at] & ~_MAY_BE_SPACE[after]
+    return ends_space | (_IS_ALPHANUMERIC[before] & _IS_PUNCTUATION[at])
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -96,7 +97,7 @@ class WordEncoder:
         return self._ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Words share a string wherever they would part again, as few long strings encode faster."""
+        """Words share a string wherever they would part again, as long strings encode faster."""
         data, bounds = laid_out(words)
         opens_string = np.append(~_starts_word(data, bounds[:-1]) | (np.diff(bounds) == 1), True)
         opens_string[::_WORDS_PER_STRING] = True

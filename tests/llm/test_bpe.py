@@ -12,7 +12,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from citymetrics.llm import queries, words
-from citymetrics.llm.bpe import SPLIT_PATTERN, TreeEncoder, decode_ids, encode_texts, read_ranks
+from citymetrics.llm.bpe import (
+    SPLIT_PATTERN,
+    TreeEncoder,
+    decode_ids,
+    encode_texts,
+    read_ranks,
+    round_trip,
+)
 from citymetrics.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, frame
 
@@ -61,11 +68,16 @@ def test_a_full_memory_of_words_starts_afresh(monkeypatch):
         assert encoded(encoder, [text]) == [expected(text)]
 
 
-def test_odd_rows_make_the_round_trip(spark):
+def in_two_steps(docs, ranks):
+    return decode_ids(encode_texts(docs, ranks), ranks)
+
+
+@pytest.mark.parametrize("there_and_back", [in_two_steps, round_trip])
+def test_odd_rows_make_the_round_trip(spark, there_and_back):
     ranks, _, expected = vocabulary()
     rows = [*enumerate(ODD_TEXTS), (None, "x"), (3, "x")]
     docs = documents(spark, rows, "token_ids", "n_tokens", "decoded")
-    result = decode_ids(encode_texts(docs, ranks), ranks).drop("text").collect()
+    result = there_and_back(docs, ranks).drop("text").collect()
     assert Counter(map(tuple, result)) == Counter(
         (doc_id, expected(text), len(expected(text)) // 4, (text or "").encode())
         for doc_id, text in rows

@@ -7,7 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from citymetrics.llm.chat import INSTRUCTION_FORMAT, audit_conversations, format_conversations
-from citymetrics.llm.templates import Block, CompiledTemplate, Constant, Escaper, TemplateError, Write
+from citymetrics.llm.templates import (
+    Block,
+    CompiledTemplate,
+    Constant,
+    Escaper,
+    TemplateError,
+    Write,
+)
 from tests.llm.corpus import ODD_TEXTS, frame
 
 TURNS = "conv_id long, turn long, role string, text string"

@@ -80,7 +80,8 @@ def test_trees_prune_most_pairs_and_lose_none():
     random.Random(0).shuffle(texts)
     tile = Tile([similarity.shingles(text.encode()) for text in texts], similarity)
     tree, truth = tile.tree(np.arange(len(texts))), true_links(texts, similarity)
-    assert sorted(tuple(sorted(link[:2])) for link in tile.links(tree, tree, False)) == sorted(truth)
+    found = tile.links(tree, tree, spanning=False)
+    assert sorted(tuple(sorted(link[:2])) for link in found) == sorted(truth)
     assert tile.pairs_compared < len(texts) ** 2 / 6
 
     forest = {link[:2] for link in tile.links(tree, tree, spanning=True)}

@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from citymetrics.llm import queries
 from citymetrics.llm.hnsw import Graph

@@ -10,12 +10,13 @@ from citymetrics.llm.url_filter import UrlRule, build_trie, judge_urls, longest_
 from tests.llm.corpus import frame
 
 RULES = list(map(UrlRule.parse, URL_RULES))
+VERDICTS = st.sampled_from(["allow", "block"])
 HOSTS = st.lists(st.sampled_from(["a", "b", "ab"]), min_size=1, max_size=3).map(".".join)
 PATHS = st.just("") | st.text("x/", max_size=4).map("/".__add__)
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.builds(UrlRule, st.sampled_from(["allow", "block"]), HOSTS, PATHS)), HOSTS, PATHS)
+@given(st.lists(st.builds(UrlRule, VERDICTS, HOSTS, PATHS)), HOSTS, PATHS)
 def test_the_trie_agrees_with_trying_every_rule(rules, host, path):
     fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
     best = max(fitting, key=lambda r: (len(r.host), len(r.path), r.verdict), default=None)
