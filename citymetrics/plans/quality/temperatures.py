@@ -84,7 +84,7 @@ def neighbour_comparison(
 
     def counted(same: list[str], sign: int) -> DataFrame:
         counts = members.groupBy(*same, "avg_temp").agg((F.count("*") * sign).alias("copies"))
-        return surroundings.join(counts, same).select(*keys, "avg_temp", "copies")
+        return attach(surroundings, counts, same).select(*keys, "avg_temp", "copies")
 
     everyone = counted(["patch", "record_date"], 1)
     own_city = counted(["patch", "record_date", "city_id"], -1)
