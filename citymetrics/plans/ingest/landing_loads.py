@@ -6,8 +6,8 @@ tables disagree. The copy is removed after the commit.
 
 The pollers' own files are never touched. A ledger records which were loaded, so that later runs
 do not open them, and keeps the text of each refused file with the reason. Refused files are tried
-again by the next run, which is how half a traffic pair gets loaded once its other half arrives. Only
-a verdict that has changed is recorded again.
+again by the next run, which is how half a traffic pair gets loaded once its other half arrives.
+Only a verdict that has changed is recorded again.
 """
 
 import itertools

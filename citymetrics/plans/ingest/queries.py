@@ -128,7 +128,7 @@ def _swept(spark: SparkSession, data_dir: str, feed: str) -> list[tuple]:
 
 
 def landing_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the loader after two deliveries of each feed's files and once more, and count each run."""
+    """Run the loader after each of two deliveries of files and once more, and count each run."""
     feeds = [partial(_swept, spark, data_dir, feed) for feed in hourly.FEEDS]
     weather, traffic = run_together(spark, *feeds)
     return spark.createDataFrame(
@@ -219,7 +219,8 @@ def traffic_database_load(
     earlier, later = split_at(observations, EXTRACTED_AT, SECOND_BATCH_FROM)
     earlier_ids = earlier.selectExpr("id AS traffic_data_id")
     theirs, others = (
-        attach(vertices, earlier_ids, ["traffic_data_id"], how) for how in ("left_semi", "left_anti")
+        attach(vertices, earlier_ids, ["traffic_data_id"], how)
+        for how in ("left_semi", "left_anti")
     )
     database.load(earlier, theirs, "earlier")
     database.load(later, others, "later")

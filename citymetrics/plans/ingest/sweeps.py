@@ -28,7 +28,7 @@ def sweep_landing(
 
 
 def landing_account(feed: str, staging: Staging) -> Row:
-    """How many files are ``loaded`` and ``refused``, and how many ``rows`` and ``vertices`` staged."""
+    """The numbers of ``loaded`` and ``refused`` files, and of staged ``rows`` and ``vertices``."""
     entries = landing_loads.file_outcomes(staging, LEDGERS[feed]).select("status")
     roads = {"rows": STAGED_TRAFFIC, "vertices": STAGED_VERTICES}
     for name, table in ({"rows": STAGED_WEATHER} if feed == "weather" else roads).items():
@@ -51,7 +51,7 @@ class OwnLanding:
         files.write.parquet(self._bundles[-1] / "files")
 
     def remove_loaded(self, feed: str, staging: Staging) -> None:
-        """Keep only the held files. A failed removal warns, and the ledger still skips its files."""
+        """Keep only the held files. A failed removal warns, and the ledger skips its files."""
         loaded = staging.read(LEDGERS[feed]).where("status = 'loaded'")
         replaced, self._bundles = self._bundles, []
         self.deliver(read_landing(self._spark, self.location, loaded))

@@ -79,7 +79,8 @@ class KeyedTable:
         Returns the partitions that were written. Raises `IntegrityError`, and writes nothing, if a
         key in ``updates`` is null or repeated. Rows whose keys are sound by construction, such as
         an aggregation over them, can go without ``check_keys``, and then fill an empty table in a
-        single pass. With ``replacing``, a part of the key, all rows go that share it with an update.
+        single pass. With ``replacing``, a part of the key, all rows go that share it with an
+        update.
         """
         if not check_keys and not self.partitions():
             self.replace_partitions(updates)

@@ -88,7 +88,7 @@ def _waiting_in_bundles(files: DataFrame, done: DataFrame) -> DataFrame:
 
 
 def stream_landing(spark: SparkSession, location: str) -> DataFrame:
-    """The files that arrive, as a stream. In a tree, an empty file starts a batch but has no row."""
+    """The files that arrive, as a stream. An empty CSV file starts a batch but has no row."""
     return _files(spark.readStream, location, _is_bundled(location))
 
 

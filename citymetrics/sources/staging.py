@@ -105,7 +105,7 @@ class Staging:
         return batch
 
     def append_batches(self, table: StagedTable, rows: DataFrame, batch: Column) -> None:
-        """Store each row in the batch that a column names, in one pass. Stored batches are skipped."""
+        """Store each row in the batch that a column names, in one pass, unless that is stored."""
         fresh = rows.where(~batch.isin(self.batches()))
         name = F.concat(batch, F.lit(f".{uuid.uuid4().hex}"))
         for load in _write_loads(self, table, fresh, name):
@@ -117,7 +117,7 @@ class Staging:
         batches: Iterable[str] | None = None,
         days: Iterable[Day] | None = None,
     ) -> DataFrame:
-        """The committed rows with their ``day``: all, those of some batches, or those of some days."""
+        """The committed rows with their ``day``: all, or those of some batches or some days."""
         if batches is not None:
             return self._read_folders(table, self._load_folders(table, batches))
         return self._read_folders(table, self._piece_folders(table, self.pieces(table, days)))
@@ -167,7 +167,8 @@ class Staging:
         load.write(table, fold(self._read_folders(table, self._piece_folders(table, crowded))))
         for day, loads in crowded.items():
             notes = f"{table.name}/_days/{day}"
-            earlier = [self.folder.read_text(f"{notes}/{m}") for m in loads if m.startswith(_MERGED)]
+            merges = (f"{notes}/{name}" for name in loads if name.startswith(_MERGED))
+            earlier = list(map(self.folder.read_text, merges))
             self.folder.write_text(f"{notes}/{load.name}", "\n".join(earlier + loads))
         return load
 

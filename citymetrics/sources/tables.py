@@ -39,8 +39,8 @@ def read_table(
     """Read a whole table by its name.
 
     ``data_dir`` is a staging location, or a folder that holds ``<name>.parquet``. Without it, the
-    name is looked up in the session's catalog. A declared ``schema`` saves inferring one. A job that
-    goes on to filter by ``days`` can name them, and staging then lists no others.
+    name is looked up in the session's catalog. A declared ``schema`` saves inferring one. A job
+    that goes on to filter by ``days`` can name them, and staging then lists no others.
     """
     if data_dir is None:
         return spark.table(name)

@@ -24,8 +24,9 @@ MOST_PIECES = 24
 class StreamTable:
     """A table's name, columns and key, and the ``day`` that a key is always filed under.
 
-    The latest entry of a key counts, unless it is ``retracted``. With ``merge``, entries are partial
-    results instead, which those aggregates combine. A table without ``keys`` keeps every entry.
+    The latest entry of a key counts, unless it is ``retracted``. With ``merge``, entries are
+    partial results instead, which those aggregates combine. A table without ``keys`` keeps every
+    entry.
     """
 
     name: str
@@ -96,8 +97,8 @@ class Journal:
 
     def _as_entries(self, table: StreamTable, rows: DataFrame, version: int) -> DataFrame:
         shape = no_rows(self.staging.spark, f"{table.entries.schema}, {PARTITION_DAY} date")
-        defaults = {"version": F.lit(version), "retracted": F.lit(False), PARTITION_DAY: table.day()}
-        missing = {name: value for name, value in defaults.items() if name not in rows.columns}
+        defaults = {"version": version, "retracted": False, PARTITION_DAY: table.day()}
+        missing = {name: F.lit(defaults[name]) for name in defaults if name not in rows.columns}
         # The union moves a micro-batch into the journal's session. A stateful stream's own session
         # has adaptive execution off, and with it the rebalancing of the write.
         return shape.union(rows.withColumns(missing).to(shape.schema))

@@ -122,7 +122,8 @@ def start_segment_facts(
     """Keep the daily segment facts current, in whatever order observations and vertices arrive.
 
     A further vertex can move an observation to another segment. So a batch looks up what was known
-    of its own ids, takes their share from their old segments' totals, and adds it to their new ones.
+    of its own ids, takes their share from their old segments' totals, and adds it to their new
+    ones.
     """
     journal = Journal(observations.sparkSession, warehouse, SEGMENT_TOTALS)
     points = vertices.selectExpr(

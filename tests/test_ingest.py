@@ -120,7 +120,7 @@ def test_a_traffic_poll_that_stops_while_waiting_asks_no_answered_point_again(sp
 
     targets = frame(spark, TARGET_SCHEMA, [(1, "traffic", "A", "1,2"), (2, "traffic", "A", "3,4")])
     log, sleep = Staging(spark, str(tmp_path / "log")), Mock(side_effect=[OSError, None])
-    poll = (targets, "traffic", transport, log, utc("2025-03-01"), FetchPolicy(tasks=1, sleep=sleep))
+    poll = (targets, "traffic", transport, log, utc("2025-03-01"), FetchPolicy(sleep=sleep))
     with pytest.raises(OSError):
         polling.poll(*poll)
     requests = polling.poll(*poll)

@@ -20,7 +20,7 @@ from citymetrics.plans.ingest.table_loads import adopt_hourly_weather, adopt_tra
 from citymetrics.sources.folders import OwnFolder
 from citymetrics.sources.keyed import KeyedTable
 from citymetrics.sources.staging import STAGED_WEATHER, Staging
-from tests.comparing import bag, data_files, records, run_sql, tuples
+from tests.comparing import bag, data_files, records, run_sql
 from tests.rows import (
     file_frame,
     observation,
