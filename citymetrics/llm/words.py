@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 6 << 20
 
 _WORDS_PER_STRING = 256
 _REMEMBERED_BYTES = 48 << 20
@@ -89,7 +89,10 @@ class WordEncoder:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # This way round, the hash table is built of the batch's words and not of all known ones.
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
         if len(new := np.flatnonzero(places < 0)):
             places[new] = len(self._words) + np.arange(len(new))
             self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new))])
