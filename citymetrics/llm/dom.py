@@ -60,6 +60,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _END_OF_UNSEEN = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _UNSEEN}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as has-sidebar or tag-cookies say something about an element, but not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -70,7 +72,8 @@ def _describe(start_tag: str) -> tuple[str, int]:
     classes, own_id, role = (attributes.get(name, "") for name in ("class", "id", "role"))
     # Numbers in ids, and long ones in classes, usually count posts rather than name a part.
     names = [*sorted(re.sub(r"\d{3,}|-\d+", "", classes).split()), re.sub(r"\d+", "", own_id)]
-    words = {word.lower() for word in _NAME_WORD.findall(f"{classes} {own_id} {role}")}
+    called = f"{_QUALIFIER.sub('', classes)} {own_id} {role}"
+    words = {word.lower() for word in _NAME_WORD.findall(called)}
 
     kind = MAIN if role == "main" else _KIND_OF_TAG.get(tag, BOX)
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):

@@ -40,6 +40,7 @@ _PRIOR_PAGES = 2
 # Siblings of these tags with one label are one node. Others are told apart by their place.
 _REPEATING = frozenset("blockquote dd dt h2 h3 h4 h5 h6 li p pre section".split())
 
+_MEASURES = ("content", "presentation", "layouts")
 _NODE_FIELDS = ("paths", "styles", "parents", "kinds", "chars", "link_chars")
 _OUTLINE_TYPE = pa.struct(
     {
@@ -152,13 +153,19 @@ class _Branch:
     """A node on one page. ``own`` is the importance of the text directly in it."""
 
     kind: int
+    layouts: int
     own: float = 0.0
     chars: int = 0
     mass: float = 0.0
     titles: int = 0
     marked: bool = False
+    prose_layouts: int = 0
     children: list["_Branch"] = field(default_factory=list)
 
+    @property
+    def has_prose(self) -> bool:
+        return any(child.kind == dom.PARAGRAPH and child.own > THRESHOLD for child in self.children)
+
 
 def _named_as_noise(parents: list[int], kinds: list[int], chars: list[int]) -> list[bool]:
     """Which nodes lie in furniture. A wrapper around the page's main part is none."""
@@ -184,19 +191,22 @@ def _weigh(page: dict, threshold: float, use_names: bool) -> list[_Branch]:
     unnamed = (dom.PARAGRAPH, dom.TITLE)
     kinds = [kind if use_names or kind in unnamed else dom.BOX for kind in page["kinds"]]
     noise = _named_as_noise(page["parents"], kinds, page["chars"])
-    branches = [_Branch(kind) for kind in kinds]
+    branches = list(map(_Branch, kinds, page["layouts"]))
     for node in reversed(range(len(branches))):
-        branch, chars, lift = branches[node], page["chars"][node], page["lift"][node]
+        branch, chars, content = branches[node], page["chars"][node], page["content"][node]
         if noise[node]:
             continue
+        lift = page["presentation"][node] * (1 - _ATTENUATION ** (branch.layouts - 1))
         is_menu = branch.kind not in unnamed and page["link_chars"][node] > 0.7 * chars
         if chars and not is_menu:
-            branch.own = page["content"][node] + (1 - page["content"][node]) * lift
+            branch.own = content + (1 - content) * lift
             branch.chars += chars
-            branch.mass += chars * page["content"][node]
+            branch.mass += chars * content
         branch.mass += (branch.chars - branch.mass) * lift
         branch.titles += branch.kind == dom.TITLE and branch.own >= threshold
         branch.marked |= branch.kind in (dom.ARTICLE, dom.MAIN)
+        if branch.has_prose:
+            branch.prose_layouts = max(branch.prose_layouts, branch.layouts)
         if node:
             parent = branches[page["parents"][node]]
             parent.children.append(branch)
@@ -204,6 +214,7 @@ def _weigh(page: dict, threshold: float, use_names: bool) -> list[_Branch]:
             parent.mass += branch.mass
             parent.titles += branch.titles
             parent.marked |= branch.marked
+            parent.prose_layouts = max(parent.prose_layouts, branch.prose_layouts)
     return branches
 
 
@@ -213,14 +224,17 @@ def _main_branch(branch: _Branch) -> _Branch:
     def holds_article(child: _Branch) -> bool:
         if child.titles < branch.titles or not (child.children or child.marked):
             return False
+        # A template has a layout or two, and a run of paragraphs has many.
+        flows_most_freely = child.prose_layouts >= max(branch.prose_layouts, 3)
+        if child.titles and (child.marked or flows_most_freely):
+            return True
         if child.marked:
-            return bool(child.titles) or child.mass >= branch.mass / 4
+            return child.mass >= branch.mass / 4
         return child.mass >= branch.mass * (0.5 if child.titles else 0.85)
 
     while branch.kind != dom.ARTICLE:
         child = max(filter(holds_article, branch.children), key=lambda c: c.mass, default=None)
-        has_prose = any(c.kind == dom.PARAGRAPH and c.own > THRESHOLD for c in branch.children)
-        if child is None or (has_prose and not (child.marked or child.titles)):
+        if child is None or (branch.has_prose and not (child.marked or child.titles)):
             break
         branch = child
     return branch
@@ -252,11 +266,8 @@ def extract_main_text(
     outlines = store(outline_pages(pages), "page-outlines").rows
     outlines = outlines.withColumn("shape", F.xxhash64("nodes"))
     evidence = f"((pages - 1) / (pages - 1 + {_PRIOR_PAGES}))"
-    importance = site_style_tree(outlines).selectExpr(
-        "node",
-        f"1 - {evidence} * (1 - content) AS content",
-        f"presentation * (1 - pow({_ATTENUATION}, layouts - 1)) AS lift",
-    )
+    content = F.expr(f"1 - {evidence} * (1 - content)")
+    importance = site_style_tree(outlines).withColumn("content", content)
     # Pages with the same nodes share one row of importances, and a site has few such shapes.
     shapes = store(
         outlines.select("shape", "nodes")
@@ -264,12 +275,12 @@ def extract_main_text(
         .select("shape", F.posexplode("nodes").alias("at", "node"))
         .join(store(importance, "style-tree").join_side, "node")
         .groupBy("shape")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "content", "lift"))).alias("weights"))
-        .select("shape", "weights.content", "weights.lift"),
+        .agg(F.sort_array(F.collect_list(F.struct("at", *_MEASURES))).alias("weights"))
+        .select("shape", *(f"weights.{name}" for name in _MEASURES)),
         "page-shapes",
-        row_bytes=16 * F.size("content") + 128,
+        row_bytes=24 * F.size("content") + 128,
     )
-    page = F.struct("parents", "kinds", "chars", "link_chars", "content", "lift")
+    page = F.struct("parents", "kinds", "chars", "link_chars", *_MEASURES)
     kept = map_column(
         page, pa.list_(pa.bool_()), lambda: lambda nodes: _kept_nodes(nodes, threshold, use_names)
     )

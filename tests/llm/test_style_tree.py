@@ -25,6 +25,7 @@ def anonymous_page(seed: int) -> str:
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     return f"""<div><h1>The Gazette</h1><p>{prose(-1, 200)}</p></div>
         <div><h1>{title}</h1>{body}<div>Tell your friends about us</div></div>
+        <div><div><p>A reader writes {prose(1000 + seed, 300)}</p></div></div>
         <div><p>Offer {seed % 2}</p></div><div>Served in {seed} ms</div>"""
 
 
@@ -65,7 +66,7 @@ def test_entropy_removes_a_template_that_has_no_names(
 
 
 def test_lone_and_odd_pages(spark):
-    furnished = f"""<body><div class="page has-sidebar"><header><h1>Site</h1></header>
+    furnished = f"""<body><div class="sidebar-layout"><header><h1>Site</h1></header>
         <div id="cookieNotice">We use cookies</div><ul><li><a href="/">Home</a></ul>
         <main><article><header><h1>Title</h1></header><p>One <a href="/">link</a>.
         <div class="ad-slot">Buy</div><ul><li>An item</ul><p hidden>Unseen</p><p>Two.</p></article>
@@ -77,6 +78,7 @@ def test_lone_and_odd_pages(spark):
         (2, "http://b.example/", None, ""),
         (3, "http://b.example/", "", ""),
         (4, "http://c.example/", "<nav>Only a menu</nav>", ""),
+        (7, "http://e.example/", '<div class="tag-cookies"><p>Bake</div>', "Bake"),
         (None, None, "plain text", "plain text"),
         (6, "no scheme", "<div>" * 3000 + "deep", "deep"),
         *[(5, "http://d.example/", f"<p>{long}", long)] * 6,
