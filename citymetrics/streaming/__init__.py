@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep staging, facts and live views current.
 
 Every job checkpoints its progress and writes idempotently, so it can be stopped at any point and
-started again without losing or doubling a row. By default no row is too late to count.
+started again without losing or doubling a row. No row is too late to count.
 """
