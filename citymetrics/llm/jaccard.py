@@ -87,10 +87,10 @@ class JaccardJoin:
             .where("anchor != last")
             .select("key", "anchor"),
             "anchors",
-            row_bytes=48,
-        )
+        ).rows
         named = self._profiles.select("holder", "text_key", "n_shingles").distinct()
-        seated = postings.join(anchors.join_side, "key").select("anchor", "holder").distinct()
+        # A near copy has hundreds of shared keys, so these soon outgrow any broadcast.
+        seated = postings.join(anchors, "key").select("anchor", "holder").distinct()
         self._seats = store(seated.join(named, "holder").drop("holder"), "neighbourhoods")
         wanted = keyed.join(self._seats.join_side, "text_key", "left_semi")
         self._texts = store(wanted.select("text_key", "text").distinct(), "candidates").rows
