@@ -36,7 +36,9 @@ def map_batches(
 
     @F.arrow_udf(from_arrow_type(result_type))
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return function(batches)
+        yield from function(batches)
+        # The worker outlives the task, and would sit on the memory of its largest batch.
+        pa.default_memory_pool().release_unused()
 
     # The function is pure. This mark only keeps Catalyst from repeating it for each use.
     return mapped.asNondeterministic()(values)

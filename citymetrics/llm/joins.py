@@ -10,8 +10,12 @@ from citymetrics.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
 
-# Once a table is stored, nothing reads the shuffle files that led to it.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Once a table is stored, nothing reads the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held twice outside the heap: by the executor and by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,7 @@ def store(rows: DataFrame, purpose: str, row_bytes: Column | int = 128) -> Store
     measured = rows.observe(
         seen, F.count("*").alias("count"), F.sum(F.lit(row_bytes)).alias("size")
     )
-    with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with temporary_settings(rows.sparkSession, _WHILE_STORING):
         table = materialize(measured, purpose)
     return Stored(table, seen.get["count"], seen.get["size"] or 0)
 
