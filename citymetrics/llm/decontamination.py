@@ -97,15 +97,13 @@ def _windows(rows: DataFrame) -> DataFrame:
     )
 
 
-def shared_windows(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS
-) -> DataFrame:
-    """Every place where a document's ``text`` holds a window of a benchmark item's ``text``.
+def _occurrences(
+    docs: DataFrame, benchmark: DataFrame, window: int, gram: int
+) -> tuple[DataFrame, DataFrame]:
+    """The places of benchmark windows, each with an ``item_set``, and the items in those sets.
 
-    The columns are ``doc_id``, ``text_key``, ``item_id``, and the ``start`` and ``length`` in
-    words. An item of fewer than ``window`` words is one window, and one without words matches
-    nothing. ``gram`` changes only the cost. Null texts have no words, and other columns are
-    ignored.
+    A stock phrase may stand in a third of all items. A window therefore names the items that hold
+    it by one hash, and a place is one row however many they are.
     """
     if not 1 <= gram <= window:
         raise ValueError("A k-gram must have at least one word, and at most a window's")
@@ -120,11 +118,13 @@ def shared_windows(
     item_marks = _fingerprints(items, lengths, gram).where("length = own_length")
     known_marks = store(item_marks.select("fingerprint").distinct(), "benchmark-fingerprints", 16)
     item_windows = _windows(items.withColumnRenamed("own_length", "length"))
+    item_windows = item_windows.select("window", "item_id").distinct()
     known_windows = store(
-        item_windows.select("window", "item_id").distinct(),
+        item_windows.groupBy("window").agg(F.bit_xor(F.xxhash64("item_id")).alias("item_set")),
         "benchmark-windows",
         2 * F.octet_length("window") + 64,
     )
+    members = item_windows.join(known_windows.join_side, "window").select("item_set", "item_id")
 
     texts = docs.select("doc_id", text_key("text").alias("text_key"), _words("text").alias("words"))
     reach = F.expr(f"slice(words, start + 1, 2 * length - least(length, {gram}))")
@@ -133,11 +133,27 @@ def shared_windows(
         .withColumn("words", reach)
         .join(known_marks.join_side, "fingerprint")
     )
-    return (
+    places = (
         _windows(hits)
         .join(known_windows.join_side, "window")
-        .selectExpr("doc_id", "text_key", "item_id", "start + offset AS start", "length")
+        .selectExpr("doc_id", "text_key", "item_set", "start + offset AS start", "length")
     )
+    return places, members.distinct()
+
+
+def shared_windows(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS
+) -> DataFrame:
+    """Every place where a document's ``text`` holds a window of a benchmark item's ``text``.
+
+    The columns are ``doc_id``, ``text_key``, ``item_id``, and the ``start`` and ``length`` in
+    words. An item of fewer than ``window`` words is one window, and one without words matches
+    nothing. ``gram`` changes only the cost. Null texts have no words, and other columns are
+    ignored.
+    """
+    places, members = _occurrences(docs, benchmark, window, gram)
+    named = places.join(members, "item_set")
+    return named.select("doc_id", "text_key", "item_id", "start", "length")
 
 
 def contamination_report(
@@ -153,16 +169,24 @@ def contamination_report(
     edges = "filter(hit, (word, at) -> NOT get(hit, at + {0}) <=> word + {0})".format
     spans = f"""zip_with({edges(-1)}, {edges(1)},
         (head, tail) -> named_struct('start', head, 'stop', tail + 1))"""
-    per_text = (
-        shared_windows(docs, benchmark, window, gram)
-        .withColumn("word", F.expr("explode(sequence(start, start + length - 1))"))
+    places, members = _occurrences(docs, benchmark, window, gram)
+    found = store(
+        places.withColumn("word", F.expr("explode(sequence(start, start + length - 1))"))
         .groupBy("text_key")
         .agg(
             F.sort_array(F.collect_set("word")).alias("hit"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.collect_set("item_set").alias("item_sets"),
         )
-        .selectExpr("text_key", "size(hit) AS n_hit", "item_ids", f"{spans} AS spans")
+        .selectExpr("text_key", "size(hit) AS n_hit", "item_sets", f"{spans} AS spans"),
+        "contaminated-texts",
+    ).rows
+    items = (
+        found.select("text_key", F.explode("item_sets").alias("item_set"))
+        .join(members, "item_set")
+        .groupBy("text_key")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
+    per_text = found.join(items, "text_key")
     counted = docs.select(
         "doc_id", text_key("text").alias("text_key"), _word_count("text").alias("n_words")
     )
@@ -180,5 +204,6 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS
 ) -> DataFrame:
     """The rows whose text shares no window with the benchmark, with their columns unchanged."""
-    hit = shared_windows(docs, benchmark, window, gram).select("doc_id", "text_key").distinct()
+    places, _ = _occurrences(docs, benchmark, window, gram)
+    hit = places.select("doc_id", "text_key").distinct()
     return match_documents(docs, store(hit, "contaminated").join_side, "left_anti")

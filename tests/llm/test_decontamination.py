@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from citymetrics.llm import joins
-from citymetrics.llm.decontamination import contamination_report, drop_contaminated
+from citymetrics.llm.decontamination import contamination_report, drop_contaminated, shared_windows
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, words
 
 ITEMS = "item_id long, text string"
@@ -56,6 +56,19 @@ def test_ten_shared_words_drop_a_row_and_nine_do_not(spark):
     assert Counter(map(tuple, kept.collect())) == Counter((*row, "extra") for row in clean)
 
 
+def test_a_stock_phrase_of_many_items_in_a_text_that_repeats_it(spark):
+    phrase = prose(1, 12)
+    items = [(n, f"{phrase} {prose(100 + n, 10)}") for n in range(3000)]
+    benchmark = frame(spark, items, ITEMS)
+    # Pairing every place with every item would make 1.8 billion rows of hit words.
+    docs = documents(spark, [(1, f"{phrase} and " * 20_000), (2, prose(107, 10))])
+    report = contamination_report(docs, benchmark).select("doc_id", "n_hit", "item_ids")
+    assert sorted(report.collect()) == [(1, 240_000, list(range(3000))), (2, 10, [7])]
+
+    places = shared_windows(docs.where("doc_id = 2"), benchmark).drop("text_key")
+    assert places.collect() == [(2, 7, 0, 10)]
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "some text")]), frame(spark, [(1, "text")], ITEMS)
     assert contamination_report(docs, items.limit(0)).collect() == [(1, 2, 0, [], [], False)]
