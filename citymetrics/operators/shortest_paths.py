@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from citymetrics.operators.ordering import number_rows
 from citymetrics.operators.ranking import first_per_group
-from citymetrics.sources.scratch import materialize
+from citymetrics.sources.scratch import LatestTable, materialize
 
 _REGION = ["graph", "region"]
 _COST = "decimal(28,6)"
@@ -73,12 +73,13 @@ def shortest_paths(
 
     # ``found_in`` is the region that lowered a cost in the latest pass, and null for older costs.
     costs = origins.selectExpr("graph", "node", f"cast(0 as {_COST}) AS cost", "-1L AS found_in")
+    latest_costs, latest_entered = LatestTable("path-costs"), LatestTable("entered")
     while True:
         # The region that lowered a cost has already followed its own edges from there.
         reached = costs.join(exits, ["graph", "node"]).selectExpr(
             *_REGION, "node", "cost", "(region != found_in) IS TRUE AS is_entry"
         )
-        entered = materialize(reached.where("is_entry").select(*_REGION).distinct(), "entered")
+        entered = latest_entered.store(reached.where("is_entry").select(*_REGION).distinct())
         if entered.isEmpty():
             return costs.drop("found_in")
         nodes_by_region, edges_by_region = (
@@ -90,4 +91,4 @@ def shortest_paths(
         cheapest = first_per_group(
             known.unionByName(offers), ["graph", "node"], ["cost", F.asc_nulls_first("found_in")]
         )
-        costs = materialize(cheapest, "path-costs")
+        costs = latest_costs.store(cheapest)

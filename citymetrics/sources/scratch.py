@@ -81,6 +81,22 @@ def working_copy(rows: DataFrame, purpose: str, remove: bool = True) -> Iterator
         folder.remove()
 
 
+class LatestTable:
+    """The state of a loop. Storing it anew removes the state before, so passes do not pile up."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, self._purpose)
+        table = _write_and_read(rows, folder / "rows")
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return table
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost blocks are recomputed from the lineage."""
