@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
+# How Spark spells null in the name of a partition's folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def as_texts(jvm: JVMView, array: JavaObject) -> list[str]:
     """A JVM array of paths as text. Joined in the JVM, it costs a few calls and not one each."""

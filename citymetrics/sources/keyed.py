@@ -1,21 +1,28 @@
 """Parquet tables with a primary key and an upsert.
 
-An upsert rewrites only the partitions that its rows fall in. Spark stages the new files and swaps
-them in once every task has finished, so a failed job leaves the table as it was. The swap itself
-is not atomic across partitions, and a table takes one writer at a time.
+An upsert rewrites only the partitions that its rows fall in. Spark deletes a partition just before
+it moves the new one in, so the whole new content is first stored beside the table as a *swap*:
+
+    <warehouse>/_swaps/<table>/swap-<id>/{updates, kept, unfinished}
+
+The note ``unfinished`` lists the partitions, and is emptied once they are all in place. If a run
+stops before that, readers take those partitions from the swap, and the next write finishes it. An
+upsert therefore applies whole or not at all. A table takes one writer at a time.
 """
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citymetrics.functions.times import utc_date
-from citymetrics.operators.integrity import IntegrityError, primary_key_violations
+from citymetrics.operators.integrity import IntegrityError, has_null
 from citymetrics.schemas import PARTITION_DAY
-from citymetrics.sources.folders import Folder
-from citymetrics.sources.scratch import no_rows, working_copy
+from citymetrics.sources.folders import NULL_PARTITION, Folder, OwnFolder
+from citymetrics.sources.scratch import no_rows
+
+_UNFINISHED = "unfinished"
 
 
 @dataclass(frozen=True)
@@ -55,21 +62,24 @@ class KeyedTable:
         self.spark = spark
         self.definition = definition
         self.folder = Folder(spark, f"{warehouse}/{definition.name}")
+        self._swaps = Folder(spark, f"{warehouse}/_swaps/{definition.name}")
         self._partition = definition.partitioning.name
         self._no_rows = no_rows(spark, definition.schema)
 
     def partitions(self) -> list[str]:
         """The values of the partition column that are stored."""
-        return self.folder.partition_values(self._partition)
+        in_place = set(self.folder.partition_values(self._partition))
+        return sorted(in_place.union(*self._unfinished_swaps().values()))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only the given partitions."""
-        stored = set(self.partitions())
-        wanted = sorted(stored if partitions is None else stored.intersection(partitions))
-        if not wanted:
-            return self._no_rows
-        folders = [self.folder / f"{self._partition}={value}" for value in wanted]
-        return self.spark.read.schema(self.definition.schema).parquet(*folders)
+        stored, swaps = set(self.partitions()), self._unfinished_swaps()
+        wanted = stored if partitions is None else stored.intersection(partitions)
+        in_place = sorted(wanted.difference(*swaps.values()))
+        rows = self._read_folders(*(self.folder / f"{self._partition}={at}" for at in in_place))
+        for swap in swaps:
+            rows = rows.union(self._read_swap(swap).where(self._partition_text().isin(*wanted)))
+        return rows
 
     def upsert(
         self, updates: DataFrame, check_keys: bool = True, replacing: Sequence[str] | None = None
@@ -86,21 +96,69 @@ class KeyedTable:
             self.replace_partitions(updates)
             return self.partitions()
 
-        # The copy makes sure that updates are computed once, and shows which partitions they touch.
-        seen, partition = Observation(), self.definition.partitioning.value().cast("string")
-        watched = self._conformed(updates).observe(seen, F.collect_set(partition).alias("touched"))
-        with working_copy(watched, "updates") as copy:
-            if check_keys:
-                self._check_keys(copy)
-            if touched := sorted(seen.get["touched"]):
-                keys = list(replacing or self.definition.keys)
-                replaced = copy.select(keys).distinct() if replacing else copy
-                kept = self.read(touched).join(replaced, keys, "left_anti")
-                self.replace_partitions(copy.unionByName(kept))
+        self._finish_swaps()
+        swap = OwnFolder(self.spark, self._swaps.path, "swap")
+        try:
+            touched = self._prepare(swap, updates, check_keys, replacing)
+        except Exception:
+            swap.remove()
+            raise
+        # Renamed into place, the note is never seen half written.
+        swap.write_text("draft", "\n".join(touched))
+        swap.move("draft", _UNFINISHED)
+        self._finish_swaps()
+        swap.remove()
         return touched
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall in."""
+        """Make ``rows`` the whole content of the partitions that they fall in, in a single pass.
+
+        No swap is stored, so a call that stops half way has to be repeated.
+        """
+        self._finish_swaps()
+        self._overwrite(rows)
+
+    def _prepare(
+        self, swap: Folder, updates: DataFrame, check_keys: bool, replacing: Sequence[str] | None
+    ) -> list[str]:
+        """Store the updates and the rows that stay beside them. Returns their partitions."""
+        keys, seen = list(self.definition.keys), Observation()
+        # A rollup is already partitioned by its keys, so this count costs it no shuffle.
+        is_faulty = has_null(keys) | (F.count("*").over(Window.partitionBy(keys)) > 1)
+        (
+            self._conformed(updates)
+            .withColumn("_faulty", is_faulty if check_keys else F.lit(False))
+            .observe(
+                seen,
+                F.collect_set(self._partition_text()).alias("touched"),
+                F.count_if("_faulty").alias("faults"),
+            )
+            .drop("_faulty")
+            .write.parquet(swap / "updates")
+        )
+        if faults := seen.get["faults"]:
+            raise IntegrityError(
+                f"Updates for {self.definition.name} refused: {faults} have a null or repeated key"
+            )
+
+        touched, replaced = sorted(seen.get["touched"]), self._read_folders(swap / "updates")
+        if replacing:
+            keys, replaced = list(replacing), replaced.select(*replacing).distinct()
+        self.read(touched).join(replaced, keys, "left_anti").write.parquet(swap / "kept")
+        return touched
+
+    def _unfinished_swaps(self) -> dict[Folder, list[str]]:
+        """The swaps whose partitions may not be in place, with those partitions."""
+        swaps = (Folder(self.spark, self._swaps / name) for name in self._swaps.names())
+        notes = {swap: swap.read_text(_UNFINISHED) for swap in swaps if _UNFINISHED in swap.names()}
+        return {swap: note.splitlines() for swap, note in notes.items() if note}
+
+    def _finish_swaps(self) -> None:
+        for swap in self._unfinished_swaps():
+            self._overwrite(self._read_swap(swap))
+            swap.write_text(_UNFINISHED, "")
+
+    def _overwrite(self, rows: DataFrame) -> None:
         # The union moves a micro-batch into this table's session. A stateful stream's own session
         # has adaptive execution off, and with it the rebalancing of the write.
         (
@@ -116,7 +174,15 @@ class KeyedTable:
         """Just the table's columns, in its order and with its types."""
         return rows.to(self._no_rows.schema)
 
-    def _check_keys(self, updates: DataFrame) -> None:
-        violations = primary_key_violations(updates, self.definition.keys, stored=self._no_rows)
-        if violation := violations.first():
-            raise IntegrityError(f"Updates for {self.definition.name} refused: {violation}")
+    def _partition_text(self) -> Column:
+        """A row's partition, as the name of its folder spells it."""
+        value = self.definition.partitioning.value()
+        return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
+
+    def _read_swap(self, swap: Folder) -> DataFrame:
+        return self._read_folders(swap / "updates", swap / "kept")
+
+    def _read_folders(self, *folders: str) -> DataFrame:
+        if not folders:
+            return self._no_rows
+        return self.spark.read.schema(self.definition.schema).parquet(*folders)

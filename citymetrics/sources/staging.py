@@ -33,7 +33,7 @@ from citymetrics.schemas import (
     VERTICES,
     WEATHER,
 )
-from citymetrics.sources.folders import Folder
+from citymetrics.sources.folders import NULL_PARTITION, Folder
 from citymetrics.sources.scratch import no_rows
 
 # None is the day of the rows that have no time.
@@ -41,7 +41,7 @@ Day = date | None
 
 _MARKERS = "_committed"
 _MERGED = "merged+"
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_NO_DAY = NULL_PARTITION
 
 
 @dataclass(frozen=True)

@@ -1,3 +1,4 @@
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -13,7 +14,7 @@ from citymetrics.sources import database
 from citymetrics.sources.database import DatabaseTable, embedded_table
 from citymetrics.sources.folders import OwnFolder
 from citymetrics.sources.keyed import KeyedTable, TableDefinition, by_date
-from citymetrics.sources.scratch import materialize, scratch_path, working_copy
+from citymetrics.sources.scratch import LatestTable, materialize, scratch_path, working_copy
 from citymetrics.sources.staging import STAGED_WEATHER, StagedTable
 from citymetrics.sources.tables import read_table
 from tests.comparing import bag, data_files, tuples
@@ -71,6 +72,39 @@ def test_a_failed_or_empty_write_leaves_a_keyed_table_as_it_was(spark, scores):
     assert bag(scores.read()) == before
 
 
+def test_an_upsert_that_stops_inside_the_swap_loses_no_row(spark, scores, warehouse, monkeypatch):
+    def stop_without_the_day(rows):
+        shutil.rmtree(scores.folder / f"day={MONDAY}")
+        raise SystemExit
+
+    monkeypatch.setattr(scores, "_overwrite", stop_without_the_day)
+    with pytest.raises(SystemExit):
+        scores.upsert(frame(spark, SCORES.schema, [("b", MONDAY, 2)]))
+
+    restarted = KeyedTable(spark, warehouse, SCORES)
+    assert restarted.partitions() == [str(MONDAY), str(TUESDAY)]
+    assert sorted(tuples(restarted.read(), "name", "score")) == [("a", 1), ("b", 2), ("z", 1)]
+    assert tuples(restarted.read([str(TUESDAY)]), "name") == [("z",)]
+    assert restarted.read([]).isEmpty()
+
+    restarted.upsert(frame(spark, SCORES.schema, [("c", MONDAY, 3)]))
+    for rows in (restarted.read(), spark.read.parquet(restarted.folder.path)):
+        assert sorted(tuples(rows, "name", "score")) == [("a", 1), ("b", 2), ("c", 3), ("z", 1)]
+
+
+def test_an_upsert_leaves_no_copy_behind(spark, scores, warehouse):
+    with pytest.raises(IntegrityError):
+        scores.upsert(frame(spark, SCORES.schema, [(None, MONDAY, 1)]))
+    assert not list(Path(warehouse, "_swaps", SCORES.name).iterdir())
+
+
+def test_an_upsert_reaches_the_partition_of_null(spark, warehouse):
+    table = KeyedTable(spark, warehouse, replace(SCORES, keys=["name"]))
+    for name in "ab":
+        table.upsert(frame(spark, SCORES.schema, [(name, None, 1)]))
+    assert sorted(tuples(table.read(), "name")) == [("a",), ("b",)]
+
+
 def test_staging_shows_a_batch_whole_or_not_at_all(spark, staging):
     rows = frame(spark, LEFT.schema, [(1, "2025-03-03 23:59"), (2, None)])
     with pytest.raises(Exception, match="lost task"):
@@ -132,6 +166,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert not file.exists()
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = LatestTable("numbers")
+    first = state.store(spark.range(3))
+    file = Path(first.inputFiles()[0].removeprefix("file://"))
+    assert tuples(state.store(first.where("id = 2")), "id") == [(2,)]
+    assert not file.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused_a_local_one():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
