@@ -12,9 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from citymetrics.functions.times import THREE_HOURS
+from citymetrics.functions.times import THREE_HOURS, utc_date
 from citymetrics.operators.days import between_days, days_of, on_day, on_days
-from citymetrics.operators.spreading import run_together
+from citymetrics.operators.spreading import MOST_BROADCAST_KEYS, run_together
 from citymetrics.plans.facts.publishing import publish
 from citymetrics.plans.facts.weather import (
     FACT_KEY,
@@ -22,12 +22,13 @@ from citymetrics.plans.facts.weather import (
     WEATHER_DAILY,
     daily_facts,
     in_buckets,
+    summarize_buckets,
     summarize_gated_days,
     three_hour_facts,
     with_day_closings,
 )
 from citymetrics.schemas import EXTRACTED_AT, OBSERVED_AT, PARTITION_DAY
-from citymetrics.sources.scratch import materialize
+from citymetrics.sources.scratch import materialize, working_copy
 
 log = logging.getLogger(__name__)
 
@@ -99,10 +100,16 @@ def refresh_buckets(
     weather: DataFrame, new_rows: DataFrame, warehouse: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Recompute, from all of ``weather``, exactly the 3-hour facts that ``new_rows`` fall in."""
-    touched = in_buckets(new_rows, THREE_HOURS).select(*FACT_KEY).distinct()
-    facts = three_hour_facts(on_days(weather, OBSERVED_AT, days_of(new_rows, OBSERVED_AT)))
-    changed = facts.join(touched, FACT_KEY, "left_semi")
-    return publish(changed, warehouse, WEATHER_3H, run_time).read()
+    seen, days = Observation(), F.collect_set(utc_date("record_date")).alias("days")
+    keys = in_buckets(new_rows, THREE_HOURS).select(*FACT_KEY).distinct()
+    with working_copy(keys.observe(seen, days, F.count("*").alias("keys")), "buckets") as touched:
+        rows = in_buckets(on_days(weather, OBSERVED_AT, seen.get["days"]), THREE_HOURS)
+        # Many keys are joined after the aggregation, where that shuffles no raw rows.
+        if seen.get["keys"] <= MOST_BROADCAST_KEYS:
+            changed = summarize_buckets(rows.join(F.broadcast(touched), FACT_KEY, "left_semi"))
+        else:
+            changed = summarize_buckets(rows).join(touched, FACT_KEY, "left_semi")
+        return publish(changed, warehouse, WEATHER_3H, run_time).read()
 
 
 def refresh_touched_days(

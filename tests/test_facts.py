@@ -113,6 +113,18 @@ def test_late_rows_refresh_their_buckets_or_their_days(spark, warehouse):
     assert sorted(tuples(facts, "avg_temp", "load_timestamp")) == [(1, LATE), (3, LATE), (7, EARLY)]
 
 
+@pytest.mark.parametrize("most_broadcast_keys", [0, 10])
+def test_few_or_many_touched_buckets_give_the_same_facts(
+    spark, warehouse, monkeypatch, most_broadcast_keys
+):
+    monkeypatch.setattr(weather_jobs, "MOST_BROADCAST_KEYS", most_broadcast_keys)
+    new = weather_frame(spark, reading(temperature=4), reading(None))
+    known = weather_frame(spark, reading(temperature=2), reading(temperature=9, city_name="Bville"))
+    assert weather_jobs.refresh_buckets(known, new.limit(0), warehouse).isEmpty()
+    facts = weather_jobs.refresh_buckets(known.union(new), new, warehouse)
+    assert tuples(facts, "city_name", "avg_temp") == [("Aville", 3)]
+
+
 def test_a_backfill_resumes_without_rewriting_finished_days(spark, warehouse, monkeypatch):
     rows = weather_frame(
         spark, *[reading(f"{day} {hour}:00") for day in (FIRST, SECOND, THIRD) for hour in (10, 20)]
