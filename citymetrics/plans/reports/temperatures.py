@@ -1,5 +1,6 @@
 """Reports on temperature over time."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from citymetrics.functions.means import merged_mean, partial_mean, truncated_mea
 from citymetrics.functions.times import (
     DAY,
     HOUR,
+    SECOND,
     floor_time,
     period_number,
     shift,
@@ -18,11 +20,14 @@ from citymetrics.functions.times import (
     week_start,
 )
 from citymetrics.operators.integrity import has_all
+from citymetrics.operators.spreading import attach
 from citymetrics.plans.facts.weather import usable_rows
 from citymetrics.schemas import CITY, OBSERVED_AT
 
 # How the summaries of two sets of readings combine into one.
 _COMBINE = {"readings": F.sum, "total": F.sum, "low_temp": F.min, "high_temp": F.max}
+# A trailing window covers its own block from the start, and the earlier block from the end.
+_DIRECTIONS = {"own": F.asc, "earlier": F.desc}
 
 
 def _readings(weather: DataFrame) -> DataFrame:
@@ -67,13 +72,23 @@ def weekly_levels(weather: DataFrame) -> DataFrame:
     return levels.select(grain.alias("grain"), "*")
 
 
+def _running(prefix: str, keys: list[str], order: list[str], last_row: int) -> Iterator[Column]:
+    """The running summaries of both parts, up to the row at ``last_row`` from the current one."""
+    for part, direction in _DIRECTIONS.items():
+        ordered = Window.partitionBy(keys).orderBy(*map(direction, order))
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, last_row)
+        for name, combine in _COMBINE.items():
+            yield combine(f"{part}_{name}").over(so_far).alias(f"{prefix}_{part}_{name}")
+
+
 def trailing_summary(weather: DataFrame, length: timedelta = DAY) -> DataFrame:
     """At each of a city's observation times, the mean and range over the ``length`` up to it.
 
     A sliding frame would sort a whole city in one task and add up every frame anew. Here time is
     cut into blocks as long as the window, so that a window is the start of its own block plus the
     end of the block before. Both parts are running totals over the distinct times of two blocks.
-    The service reports whole seconds, which bounds those however often a city is polled.
+    They run first within each second and then over the seconds, so the clock bounds what a task
+    sorts, however often a city is polled.
     """
     points = (
         _readings(weather)
@@ -93,30 +108,40 @@ def trailing_summary(weather: DataFrame, length: timedelta = DAY) -> DataFrame:
             "offset": F.pmod(F.unix_micros("observed_at"), to_micros(length)),
         }
     )
-    running = Window.partitionBy(*CITY, "block").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    timed = both_roles.withColumn("second", F.expr(f"offset div {to_micros(SECOND)}")).select(
+        "*",
+        *(
+            F.expr(f"if({role}, {name}, NULL)").alias(f"{part}_{name}")
+            for part, role in (("own", "is_new"), ("earlier", "NOT is_new"))
+            for name in _COMBINE
+        ),
+    )
+    block, second = [*CITY, "block"], [*CITY, "block", "second"]
+    seconds = timed.groupBy(second).agg(
+        *(
+            combine(f"{part}_{name}").alias(f"{part}_{name}")
+            for part in _DIRECTIONS
+            for name, combine in _COMBINE.items()
+        )
     )
-    parts = {
-        "own": ("is_new", running.orderBy("offset", "is_new")),
-        "earlier": ("NOT is_new", running.orderBy(F.desc("offset"), F.desc("is_new"))),
-    }
-    totals = [
-        combine(F.expr(f"if({role}, {name}, NULL)")).over(window).alias(f"{part}_{name}")
-        for part, (role, window) in parts.items()
-        for name, combine in _COMBINE.items()
-    ]
+    near = timed.select(
+        *second, "observed_at", "is_new", *_running("near", second, ["offset", "is_new"], 0)
+    )
+    far = seconds.select(*second, *_running("far", block, ["second"], -1))
+
+    def shares(name: str) -> list[str]:
+        return [f"{reach}_{part}_{name}" for reach in ("near", "far") for part in _DIRECTIONS]
+
     return (
-        both_roles.select(*CITY, "observed_at", "is_new", *totals)
-        .where("is_new")
-        .withColumn("readings", F.expr("own_readings + coalesce(earlier_readings, 0)"))
-        .withColumn("total", F.expr("own_total + coalesce(earlier_total, 0)"))
+        attach(near.where("is_new"), far, second)
+        .withColumns({name: sum(map(F.zeroifnull, shares(name))) for name in ("readings", "total")})
         .select(
             *CITY,
             "observed_at",
             "readings",
             truncated_ratio("total", "readings", 1).alias("avg_temp"),
-            F.least("own_low_temp", "earlier_low_temp").alias("low_temp"),
-            F.greatest("own_high_temp", "earlier_high_temp").alias("high_temp"),
+            F.least(*shares("low_temp")).alias("low_temp"),
+            F.greatest(*shares("high_temp")).alias("high_temp"),
         )
     )
 

@@ -1,7 +1,9 @@
 """Reports on a handful of rows, with the results worked out by hand."""
 
-from datetime import date
+import random
+from datetime import date, timedelta
 from decimal import Decimal
+from fractions import Fraction
 
 from citymetrics.functions.times import utc
 from citymetrics.plans.quality.expected_sql import NEIGHBOUR_TEMPERATURE_CHECK
@@ -23,6 +25,23 @@ def test_a_trailing_window_holds_its_end_but_not_its_start(spark):
     assert windows == [(1, 30), (3, 9), (3, Decimal("-1.3"))]
 
 
+def test_trailing_windows_over_many_times_in_a_second(spark):
+    draw, length = random.Random(7), timedelta(seconds=2.5)
+    series = [
+        (utc("2025-03-01") + timedelta(seconds=draw.randrange(90) / 10), draw.randrange(-30, 30))
+        for _ in range(150)
+    ]
+    expected = set()
+    for end, _ in series:
+        values = [value for time, value in series if end - length < time <= end]
+        mean = Decimal(int(Fraction(10 * sum(values), len(values)))) / 10
+        expected.add((end, len(values), mean, min(values), max(values)))
+
+    summary = trailing_summary(weather_frame(spark, *[reading(*row) for row in series]), length)
+    columns = ["observed_at", "readings", "avg_temp", "low_temp", "high_temp"]
+    assert sorted(tuples(summary, *columns)) == sorted(expected)
+
+
 def test_the_hourly_grid_bridges_six_hours_and_no_more(spark):
     series = [("00:30", 0), ("06:30", -1), ("12:30:01", 9), ("13:00", 5)]
     rows = weather_frame(spark, *[reading(f"2025-03-01 {time}", value) for time, value in series])
