@@ -46,6 +46,9 @@ def downsampled_series(weather: DataFrame, observations: DataFrame, hours: int =
     """
     temperatures = weather.select(F.lit("temperature"), *CITY, OBSERVED_AT, "temperature")
     speeds = observations.select(F.lit("speed"), F.lit(None), "city", EXTRACTED_AT, "currentspeed")
+    # Orders by time and then by value, as no value reaches 10^12. Unlike a struct of the two, one
+    # number fits a hash aggregation, so the rows are not sorted.
+    order = F.expr("unix_micros(time) * 2000000000000BD + cast(value AS decimal(18,6))")
     return (
         temperatures.union(speeds)
         .toDF("series", "country", "city", "time", "value")
@@ -55,10 +58,10 @@ def downsampled_series(weather: DataFrame, observations: DataFrame, hours: int =
         )
         .agg(
             F.count("*").alias("points"),
-            F.expr("min(struct(time, value)).value").alias("open_value"),
+            F.min_by("value", order).alias("open_value"),
             F.min("value").alias("low_value"),
             F.max("value").alias("high_value"),
-            F.expr("max(struct(time, value)).value").alias("close_value"),
+            F.max_by("value", order).alias("close_value"),
         )
     )
 

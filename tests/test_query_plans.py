@@ -9,7 +9,10 @@ from citymetrics.operators.days import on_day
 from citymetrics.operators.spreading import attach
 from citymetrics.plans.facts.weather import three_hour_facts
 from citymetrics.plans.quality.queries import landing_domain_violations
-from citymetrics.plans.reports.queries import dashboard_stratified_sample
+from citymetrics.plans.reports.queries import (
+    dashboard_series_downsample,
+    dashboard_stratified_sample,
+)
 from citymetrics.schemas import OBSERVED_AT
 from citymetrics.sources.answers import flatten_weather
 from citymetrics.sources.staging import STAGED_WEATHER
@@ -51,6 +54,10 @@ def test_a_rank_limit_applies_before_the_shuffle(spark, tables):
     )
 
 
+def test_downsampling_sorts_no_rows(spark, tables):
+    assert "Sort" not in plan_of(dashboard_series_downsample(spark, tables))
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, settings):
     settings(
         {
