@@ -29,6 +29,7 @@ def road_networks(vertices: DataFrame) -> DataFrame:
         F.min_by("latitude", priority).alias("anchor_latitude"),
         F.min_by("longitude", priority).alias("anchor_longitude"),
     )
+    anchors = materialize(anchors, "anchors")
     anchor = point_text("anchor_latitude", "anchor_longitude")
     links = (
         attach(located, anchors, ["traffic_data_id"])

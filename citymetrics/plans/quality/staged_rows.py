@@ -21,6 +21,7 @@ from citymetrics.operators.quantiles import exact_quantiles
 from citymetrics.operators.spreading import attach
 from citymetrics.plans.facts.weather import FACT_KEY, in_buckets
 from citymetrics.schemas import CITY, EXTRACTED_AT, OBSERVED_AT, TRAFFIC, VERTICES, WEATHER
+from citymetrics.sources.scratch import materialize
 
 
 def row_accounting(weather: DataFrame, observations: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -31,6 +32,7 @@ def row_accounting(weather: DataFrame, observations: DataFrame, vertices: DataFr
         F.count("latitude").alias("latitudes"),
         F.count("longitude").alias("longitudes"),
     )
+    vertex_groups = materialize(vertex_groups, "vertex-groups")
     positions = vertex_groups.groupBy("id").agg(
         F.expr("sum(latitudes) > 0 AND sum(longitudes) > 0").alias("has_position")
     )
