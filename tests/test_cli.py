@@ -3,8 +3,11 @@ import pytest
 from citymetrics.cli import main
 from citymetrics.functions.times import utc
 from citymetrics.plans.facts.weather import WEATHER_DAILY
+from citymetrics.sources.database import embedded_table
 from citymetrics.sources.keyed import KeyedTable
-from tests.comparing import bag
+from citymetrics.sources.staging import STAGED_TRAFFIC, STAGED_VERTICES, STAGED_WEATHER
+from tests.comparing import bag, tuples
+from tests.rows import observation, reading, traffic_frame, vertex, vertex_frame, weather_frame
 
 
 def test_from_answers_to_facts_reports_and_exports(spark, tables, tmp_path, warehouse):
@@ -27,6 +30,26 @@ def test_from_answers_to_facts_reports_and_exports(spark, tables, tmp_path, ware
     assert list((tmp_path / "export").rglob("*.csv"))
 
 
+def test_from_staging_to_the_facts_of_a_database(spark, staging, monkeypatch):
+    batch = {
+        STAGED_WEATHER: weather_frame(spark, reading(temperature=4), reading(temperature=7)),
+        STAGED_TRAFFIC: traffic_frame(spark, observation(1)),
+        STAGED_VERTICES: vertex_frame(spark, vertex(1), vertex(1, latitude=11), vertex(1, 12)),
+    }
+    staging.append(batch, "noon")
+    url = embedded_table(spark, "staged", "any").url
+    monkeypatch.setenv("WAREHOUSE_URL", url)
+
+    target = "--url-variable WAREHOUSE_URL --schema staged"
+    source = f"--staging {staging.folder.path} --batch noon"
+    for feed in ("weather", "traffic", "weather"):
+        main(f"database-load {feed} {source} {target}".split(), spark)
+    main(f"database-rollup {target} --fact-schema facts".split(), spark)
+
+    assert [spark.read.jdbc(url, f"staged.{table.name}").count() for table in batch] == [2, 1, 3]
+    assert tuples(spark.read.jdbc(url, f"facts.{WEATHER_DAILY.name}"), "avg_temp") == [(5.5,)]
+
+
 def test_a_missing_location_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["rollup", "weather-3h", "--staging", "somewhere"])
