@@ -26,7 +26,8 @@ def exact_quantiles(
 
     Equal values are counted first. Counts per bin of ``bin_width`` then show which bin holds each
     wanted position, and only the distinct values in those bins are put in order. The width affects
-    how the work is divided, never the result.
+    how the work is divided, never the result. For a type of fixed scale it also bounds a task,
+    however large a group is: with six decimals, a bin has at most a million values per unit.
     """
     bin_keys = [*keys, "_bin"]
     values = (
