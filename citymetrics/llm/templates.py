@@ -9,7 +9,8 @@ Expressions have literals, ``+``, ``-``, ``%``, comparisons, ``in``, ``and``, ``
 ``a if test else b``, and the functions ``trim``, ``upper``, ``lower`` and ``length``. They can name
 the template's constants and variables, and in the loop ``message.role``, ``message.text``,
 ``loop.index0``, ``loop.first``, ``loop.last`` and ``loop.length``. Anything else is refused when
-the template is compiled, and nothing is ever passed to ``eval`` or ``getattr``.
+the template is compiled, and nothing is ever passed to ``eval`` or ``getattr``. No expression may
+pass `MOST_TERMS` terms when written out, so a template cannot keep doubling a text.
 
 Source becomes a syntax tree, whatever is constant in the tree is folded, and the rest becomes
 nested closures. Text that comes from a conversation is escaped as it is written.
@@ -23,6 +24,8 @@ from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
 
+MOST_TERMS = 1000
+
 
 class TemplateError(ValueError):
     """The template is malformed, or reaches outside the sandbox."""
@@ -33,20 +36,27 @@ class Markup(str):
 
 
 class Escaper:
-    """Breaks control strings reversibly, by a backslash after their first character."""
+    """Breaks control strings reversibly, by a backslash after their first character.
+
+    The start of one at the end of a value is broken too, as the next value could complete it.
+    """
 
     def __init__(self, controls: Sequence[str]):
         if any(len(control) < 2 or "\\" in control for control in controls):
             raise TemplateError("A control string has two or more characters and no backslash")
-        starts = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in controls)
-        self._unsafe = re.compile("|".join([r"\\", *starts]))
+
+        def start_of(control: str) -> str:
+            cut_short = (rf"{re.escape(control[1:stop])}\Z" for stop in range(1, len(control)))
+            return f"{re.escape(control[0])}(?={'|'.join([re.escape(control[1:]), *cut_short])})"
+
+        self._unsafe = re.compile("|".join([r"\\", *map(start_of, controls)]))
 
     def escape(self, value: Any) -> str:
         return value if isinstance(value, Markup) else self._unsafe.sub(r"\g<0>\\", str(value))
 
     @staticmethod
     def unescape(text: str) -> str:
-        return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
+        return re.sub(r"\\(.?)", r"\1", text, flags=re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -157,6 +167,7 @@ class _Parser:
         self._tokens = _tokens(source)
         self._constants = constants
         self._operators = {ast.Add: add, **_OPERATORS}
+        self._terms_of: dict[str, int] = {}
 
     def template(self) -> tuple[Node, Node, Node]:
         """What stands before, in and after the loop."""
@@ -190,6 +201,7 @@ class _Parser:
                     raise TemplateError(f"{found[1]} is a constant")
                 value = self._expression(found[2], names)
                 names.add(found[1])
+                self._terms_of[found[1]] = max(self._terms(value), self._terms_of.get(found[1], 0))
                 return Assign(found[1], value)
         raise TemplateError(f"Expected {' or '.join(ends)}, but found {kind} {content}".strip())
 
@@ -201,6 +213,21 @@ class _Parser:
             return Choice(test, then, self._choice(content, names))
         return Choice(test, then, self._block({*names}, "endif")[0] if end == "else" else Block())
 
+    def _terms(self, expression: Node) -> int:
+        """The size of an expression with its variables written out. Too large a one is refused."""
+        terms, pending = 0, [expression]
+        while pending:
+            node = pending.pop()
+            terms += self._terms_of.get(node.name, 1) if isinstance(node, Variable) else 1
+            if terms > MOST_TERMS:
+                raise TemplateError(f"An expression grows past {MOST_TERMS} terms")
+            match node:
+                case Call(_, arguments):
+                    pending += arguments
+                case Choice(test, then, otherwise):
+                    pending += [test, then, otherwise]
+        return terms
+
     def _expression(self, source: str, names: set[str]) -> Node:
         def convert(node: ast.expr) -> Node:
             match node:
@@ -227,9 +254,11 @@ class _Parser:
             raise TemplateError(f"A template cannot use {ast.unparse(node)}")
 
         try:
-            return convert(ast.parse(f"({source})", mode="eval").body)
-        except SyntaxError as error:
+            expression = convert(ast.parse(f"({source})", mode="eval").body)
+        except (SyntaxError, RecursionError) as error:
             raise TemplateError(f"Malformed expression: {source}") from error
+        self._terms(expression)
+        return expression
 
 
 def _fold_block(steps: Sequence[Node]) -> Block:

@@ -46,6 +46,14 @@ def test_no_text_or_role_can_forge_a_marker(turns):
     assert trained == [said for role, said in turns if role == "assistant"]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(["<", "<e", "end>", "nd", ">", "\\"])).map("".join)))
+def test_neighbouring_texts_cannot_forge_a_marker_together(texts):
+    text, _ = compiled("{{ message.text }}").render([("user", said) for said in texts])
+    assert "<end>" not in text
+    assert Escaper.unescape(text) == "".join(texts)
+
+
 def test_constants_fold_into_one_piece_of_text():
     template = compiled(
         "a {#- note -#} {{ upper('b') + end }}{% if verbose %}{{ message.text }}"
@@ -81,6 +89,9 @@ def test_expressions_variables_and_escaping():
         "{% for message in messages %}{% endfor %}",
         "{% set end = 1 %}",
         "{% include 'file' %}",
+        pytest.param("{% set a = message.text %}" + "{% set a = a + a %}" * 60, id="doubling"),
+        pytest.param("{{ " + "(" * 60 + "loop.last" + " or 0)" * 60 + " }}", id="nesting"),
+        pytest.param("{{ 1" + " + 1" * 2000 + " }}", id="depth"),
     ],
 )
 def test_the_sandbox_refuses(turn):
