@@ -3,12 +3,15 @@
 The trie branches on a host's labels from the right, so a rule also covers its subdomains. Under
 each host hangs a second trie over path segments. A rule's last segment is matched as a prefix:
 ``example.org/en/1`` covers ``/en/1`` and ``/en/17.html``. A lookup costs the length of the URL,
-whatever the number of rules.
+whatever the number of rules. Hosts with the same path rules share one path trie, so a long list of
+blocked domains takes little more memory than their names.
 """
 
 import string
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache
 from itertools import islice
 
 import pyarrow as pa
@@ -19,6 +22,7 @@ from citymetrics.llm.batches import map_column
 
 ALLOW, BLOCK = "allow", "block"
 MAX_RULES = 2_000_000
+MAX_CHARACTERS = 64_000_000
 
 # Keys of a trie node that no label or segment can equal, as those are text.
 _PATHS, _ENDINGS, _ENDING_LENGTHS = range(3)
@@ -57,18 +61,34 @@ def url_path(url: Column | str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
-def build_trie(rules: Iterable[UrlRule]) -> dict:
-    root = {}
-    for rule in rules:
-        host = rule.host.translate(_LOWER_CASE)
-        *segments, ending = rule.path.split("/")
-        node = root
-        for step in (*reversed(host.split(".")), _PATHS, *segments):
+def _host_leaf(path_rules: tuple[tuple[str, str], ...]) -> dict:
+    """The node of a host without subdomains, from its pairs of a path and a verdict."""
+    leaf = {}
+    for path, verdict in path_rules:
+        *segments, ending = path.split("/")
+        node = leaf
+        for step in (_PATHS, *segments):
             node = node.setdefault(step, {})
         node.setdefault(_ENDING_LENGTHS, set()).add(len(ending))
         endings = node.setdefault(_ENDINGS, {})
-        if ending not in endings or rule.verdict == BLOCK:
-            endings[ending] = (host + rule.path, rule.verdict)
+        if ending not in endings or verdict == BLOCK:
+            endings[ending] = (path, verdict)
+    return leaf
+
+
+def build_trie(rules: Iterable[UrlRule]) -> dict:
+    by_host = defaultdict(list)
+    for rule in rules:
+        by_host[rule.host.translate(_LOWER_CASE)].append((rule.path, rule.verdict))
+
+    root, shared_leaf = {}, cache(_host_leaf)
+    # Subdomains come before their parents, so nothing is ever added under a shared leaf.
+    for host in sorted(by_host, key=len, reverse=True):
+        own, *parents = host.split(".")
+        node, leaf = root, shared_leaf(tuple(sorted(by_host[host])))
+        for label in reversed(parents):
+            node = node.setdefault(label, {})
+        node[own] = node[own] | leaf if own in node else leaf
     return root
 
 
@@ -85,11 +105,12 @@ def _longest_path_match(node: dict | None, segments: list[str]) -> tuple[str, st
 
 def longest_match(trie: dict, host: str, path: str) -> tuple[str, str] | None:
     """The text and verdict of the fitting rule with the longest host, then the longest path."""
-    match, node, segments = None, trie, path.split("/")
-    for label in reversed(host.split(".")):
-        if (node := node.get(label)) is None:
+    match, node, labels, segments = None, trie, host.split("."), path.split("/")
+    for at in reversed(range(len(labels))):
+        if (node := node.get(labels[at])) is None:
             break
-        match = _longest_path_match(node.get(_PATHS), segments) or match
+        if found := _longest_path_match(node.get(_PATHS), segments):
+            match = ".".join(labels[at:]) + found[0], found[1]
     return match
 
 
@@ -100,11 +121,14 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW)
     address on both lists is blocked. Where no rule fits, ``rule`` is null and the verdict is
     ``default``. A null URL, or one without ``://``, has an empty host and path. A port or a user
     name is part of the host. Every row is kept, nothing is shuffled, and columns of the four new
-    names are replaced. More than `MAX_RULES` rules are refused, which bounds the broadcast.
+    names are replaced. A list over `MAX_RULES` or `MAX_CHARACTERS` is refused, which bounds the
+    broadcast.
     """
     rules = list(islice(rules, MAX_RULES + 1))
     if len(rules) > MAX_RULES:
         raise ValueError(f"At most {MAX_RULES} rules can be broadcast")
+    if sum(len(rule.host) + len(rule.path) for rule in rules) > MAX_CHARACTERS:
+        raise ValueError(f"At most {MAX_CHARACTERS} characters of rules can be broadcast")
     shared = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
 
     def look_up(address: bytes) -> tuple[str | None, str]:

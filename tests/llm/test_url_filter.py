@@ -1,3 +1,4 @@
+import pickle
 from collections import Counter
 
 import pytest
@@ -24,6 +25,12 @@ def test_the_trie_agrees_with_trying_every_rule(rules, host, path):
     assert longest_match(build_trie(rules), host, path) == expected
 
 
+def test_a_long_block_list_costs_little_more_than_its_names():
+    trie = build_trie(UrlRule("block", f"site{number}.example", "/") for number in range(10_000))
+    assert len(pickle.dumps(trie)) < 20 * 10_000
+    assert longest_match(trie, "www.site7.example", "/a") == ("site7.example/", "block")
+
+
 def test_odd_urls(spark):
     long = "/es/" + "x/" * 100_000
     expected = [
@@ -46,6 +53,9 @@ def test_no_rows_no_rules_and_too_many_rules(spark, monkeypatch):
     pages = frame(spark, [("http://example.org/",)], "url string")
     assert judge_urls(pages.limit(0), RULES).collect() == []
     assert judge_urls(pages, [], default="block").first().verdict == "block"
+    monkeypatch.setattr(url_filter, "MAX_CHARACTERS", 20)
+    with pytest.raises(ValueError, match="At most 20 characters"):
+        judge_urls(pages, RULES)
     monkeypatch.setattr(url_filter, "MAX_RULES", 4)
     with pytest.raises(ValueError, match="At most 4"):
         judge_urls(pages, RULES)
