@@ -2,9 +2,9 @@
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -20,9 +20,8 @@ from citymetrics.operators.spreading import attach
 
 _SPAN_TYPE = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 _RENDERED_TYPE = pa.struct([("text", pa.string()), ("loss_spans", pa.list_(_SPAN_TYPE))])
-_AUDIT_SCHEMA = pa.schema(
+_AUDIT_TYPE = pa.struct(
     {
-        "conv_id": pa.int64(),
         "n_turns": pa.int64(),
         "turns_sha256": pa.string(),
         "loss_chars": pa.int64(),
@@ -30,6 +29,7 @@ _AUDIT_SCHEMA = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_AUDIT_SCHEMA = pa.schema([pa.field("conv_id", pa.int64()), *_AUDIT_TYPE])
 
 
 @dataclass(frozen=True)
@@ -142,7 +142,7 @@ def format_conversations(
     )
 
 
-def _audit(conv_id: int | None, parts: Iterator[dict], chat_format: ChatFormat) -> dict:
+def _audit(parts: Iterable[dict], chat_format: ChatFormat) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
@@ -154,8 +154,8 @@ def _audit(conv_id: int | None, parts: Iterator[dict], chat_format: ChatFormat)
             trained = Escaper.unescape(part["text"][span["start"] : span["stop"]])
             loss_chars += len(trained)
             loss.update(trained.encode())
-    values = (conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars)
-    return dict(zip(_AUDIT_SCHEMA.names, values))
+    values = (n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars)
+    return dict(zip(_AUDIT_TYPE.names, values))
 
 
 def audit_conversations(
@@ -165,18 +165,32 @@ def audit_conversations(
 
     Per ``conv_id``: ``n_turns`` and ``turns_sha256`` of each role and text followed by a line feed,
     ``loss_chars`` and ``loss_sha256`` of the unescaped text in the loss spans, and
-    ``formatted_chars``. SHA-256 is sequential, so a conversation's parts stream through one task.
+    ``formatted_chars``. A conversation of one part is read where it lies, and only its digests are
+    shuffled. SHA-256 is sequential, so the parts of a longer one stream through one task.
     """
 
+    def audit_whole(part: dict | None) -> dict | None:
+        return part and _audit([part], chat_format)
+
+    def finish(rows: Iterator[dict]) -> dict:
+        first = next(rows)
+        parts = (row["unread"] for row in chain([first], rows))
+        return {"conv_id": first["conv_id"], **(first["audit"] or _audit(parts, chat_format))}
+
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shares = (share for batch in batches for share in slices(batch.to_struct_array()))
-        conversations = groupby((part for share in shares for part in share), itemgetter("conv_id"))
-        audits = (_audit(conv_id, parts, chat_format) for conv_id, parts in conversations)
-        for rows in batched(audits, 4096):
-            yield pa.RecordBatch.from_pylist(list(rows), _AUDIT_SCHEMA)
+        conversations = groupby((row for share in shares for row in share), itemgetter("conv_id"))
+        for audits in batched((finish(rows) for _, rows in conversations), 4096):
+            yield pa.RecordBatch.from_pylist(list(audits), _AUDIT_SCHEMA)
 
+    is_whole, content = F.col("n_parts") == 1, F.struct("text", "loss_spans")
     return (
-        formatted.select("conv_id", "part", "text", "loss_spans")
+        formatted.select(
+            "conv_id",
+            "part",
+            map_column(F.when(is_whole, content), _AUDIT_TYPE, lambda: audit_whole).alias("audit"),
+            F.when(~is_whole, content).alias("unread"),
+        )
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
         .mapInArrow(audit, from_arrow_schema(_AUDIT_SCHEMA))
