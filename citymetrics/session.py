@@ -24,6 +24,12 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For a JVM that this process starts. Wide rows give generated methods that it would not compile by
+# default, and the parallel collector suits batch work.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:-DontCompileHugeMethods",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,6 +38,8 @@ def build_session(
     builder = SparkSession.builder.appName("citymetrics")
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
