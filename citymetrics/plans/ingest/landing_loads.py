@@ -128,7 +128,7 @@ def load_freed_pairs(staging: Staging, batch: str, archive: DataFrame | None = N
         if latest in staging.batches():
             continue
         orphaned = staging.read(TRAFFIC_FILES).where("reason = 'unknown_parent'")
-        freed = orphaned.join(parents, "detail", "left_semi").select("file_path")
+        freed = orphaned.join(parents.hint("merge"), "detail", "left_semi").select("file_path")
         if freed.isEmpty():
             return
         outcomes = _latest(among(staging.read(TRAFFIC_FILES), freed, ["file_path"]))
@@ -186,7 +186,8 @@ def _new_verdicts(files: DataFrame, staging: Staging, ledger: StagedTable) -> Da
     why = "if(reason IN ('repeated', 'already_stored'), array('taken'), array(reason, detail))"
     verdict = F.expr(f"struct({why} AS why, csv_text)").alias("verdict")
     last = _latest(staging.read(ledger).where(f"status = 'refused' OR detail = '{_EMPTY}'"))
-    known = last.select("file_path", verdict)
+    # These hold whole texts, far larger than the ledger's files suggest, so they are not broadcast.
+    known = last.select("file_path", verdict).hint("merge")
     return entries.select("*", verdict).join(known, known.columns, "left_anti").drop("verdict")
 
 

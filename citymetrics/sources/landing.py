@@ -66,6 +66,9 @@ def read_landing(spark: SparkSession, location: str, done: DataFrame | None = No
     """
     if not Folder(spark, location).exists():
         raise FileNotFoundError(f"There is no landing location at {location}")
+    if done is not None:
+        # Paths compress so well that Spark would take a long list for a small one and broadcast it.
+        done = done.select("file_path").hint("merge")
     files = _files(spark.read, location, _is_bundled(location))
     if _is_bundled(location):
         return files if done is None else _waiting_in_bundles(files, done)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from citymetrics.operators.days import on_day
 from citymetrics.operators.spreading import attach
 from citymetrics.plans.facts.weather import three_hour_facts
+from citymetrics.plans.ingest import sweeps
+from citymetrics.plans.ingest.landing_loads import WEATHER_FILES, waiting_files
 from citymetrics.plans.quality.queries import landing_domain_violations
 from citymetrics.plans.reports.queries import (
     dashboard_series_downsample,
@@ -15,10 +17,10 @@ from citymetrics.plans.reports.queries import (
 )
 from citymetrics.schemas import OBSERVED_AT
 from citymetrics.sources.answers import flatten_weather
-from citymetrics.sources.staging import STAGED_WEATHER
+from citymetrics.sources.staging import STAGED_WEATHER, Load
 from citymetrics.sources.tables import read_requests, read_weather
 from tests.comparing import plan_of
-from tests.rows import reading, weather_frame
+from tests.rows import file_frame, reading, weather_frame
 
 
 def nodes(plan: str, name: str) -> int:
@@ -75,3 +77,15 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, settings):
     )
     assert joined.collect()[0][:2] == (30_000, 90_000)
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_sweep_never_broadcasts_its_ledger(spark, staging, monkeypatch):
+    landing = sweeps.OwnLanding(spark)
+    # Made up for the test: a file that loads and one that is refused.
+    landing.deliver(file_frame(spark, {"good.csv": "header\n", "bad.csv": "header\n1\n"}))
+    sweeps.sweep_landing("weather", landing.location, staging)
+
+    steps = [waiting_files(landing.location, staging, WEATHER_FILES)]
+    monkeypatch.setattr(Load, "write", lambda load, table, rows: steps.append(rows))
+    sweeps.sweep_landing("weather", landing.location, staging)
+    assert [nodes(plan_of(rows), "BroadcastExchange") for rows in steps] == [0, 0, 0]
