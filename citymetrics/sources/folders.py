@@ -52,6 +52,10 @@ class Folder:
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         return sorted(map(posixpath.basename, as_texts(self._jvm, paths)))
 
+    def size(self) -> int:
+        """The bytes of all files inside, at any depth."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def partition_values(self, column: str) -> list[str]:
         """The values in the names of the ``column=value`` folders directly inside."""
         entries = (name.partition("=") for name in self.names())

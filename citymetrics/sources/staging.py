@@ -42,6 +42,7 @@ Day = date | None
 _MARKERS = "_committed"
 _MERGED = "merged+"
 _NO_DAY = NULL_PARTITION
+_MERGED_FILE_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -152,7 +153,7 @@ class Staging:
         table: StagedTable,
         days: Iterable[Day],
         most_pieces: int = 1,
-        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
     ) -> "Load | None":
         """Rewrite as one piece each of the days that has more than ``most_pieces``, if any has.
 
@@ -164,7 +165,11 @@ class Staging:
         crowded = {day: loads for day, loads in pieces.items() if len(loads) > most_pieces}
         if not crowded:
             return None
-        load.write(table, fold(self._read_folders(table, self._piece_folders(table, crowded))))
+        if fold:
+            load.write(table, fold(self._read_folders(table, self._piece_folders(table, crowded))))
+        else:
+            copies = [partial(self._copy_day, table, *day, load.name) for day in crowded.items()]
+            run_together(self.spark, *copies)
         for day, loads in crowded.items():
             notes = f"{table.name}/_days/{day}"
             merges = (f"{notes}/{name}" for name in loads if name.startswith(_MERGED))
@@ -181,6 +186,14 @@ class Staging:
         }
         return self._piece_folders(table, replaced)
 
+    def _copy_day(self, table: StagedTable, day: str, loads: Sequence[str], into: str) -> None:
+        """Write a day's pieces as one. They hold no other day's rows, so nothing is shuffled."""
+        folders = self._piece_folders(table, {day: loads})
+        [target] = self._piece_folders(table, {day: [into]})
+        size = sum(Folder(self.spark, folder).size() for folder in folders)
+        rows = self._read_folders(table, folders).drop(PARTITION_DAY)
+        rows.coalesce(1 + size // _MERGED_FILE_BYTES).write.parquet(target)
+
     def _committed_loads(self) -> dict[str, str]:
         """One load per batch, even if two attempts ran side by side and both finished."""
         return {marker.partition(".")[0]: marker for marker in self.markers.names()}

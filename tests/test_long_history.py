@@ -112,6 +112,24 @@ def test_compaction_keeps_every_row_while_loads_go_on(spark, staging):
     assert len(staging.replaced_folders(STAGED_WEATHER)) == 5
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_compaction_sizes_its_files_without_a_shuffle(spark, staging, monkeypatch, is_large):
+    rows = weather_frame(spark, *hourly(6))
+    adopt_hourly_weather(rows, staging)
+    if is_large:
+        monkeypatch.setattr("citymetrics.sources.staging._MERGED_FILE_BYTES", 10_000)
+
+    context, group = spark.sparkContext, staging.folder.path
+    context.setLocalProperty("spark.jobGroup.id", group)
+    compact_staging(spark, staging.folder.path, date(2025, 3, 2))
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    jobs = context.statusTracker()
+    assert {len(jobs.getJobInfo(job).stageIds) for job in jobs.getJobIdsForGroup(group)} == {1}
+    assert (len(staging.read(STAGED_WEATHER).inputFiles()) > 1) == is_large
+    assert bag(staging.read(STAGED_WEATHER), *rows.columns) == bag(rows)
+
+
 def test_a_second_load_opens_no_loaded_file_and_repeats_no_verdict(spark, staging, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
