@@ -1,6 +1,6 @@
 """Reports on temperature over time."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,14 +20,16 @@ from citymetrics.functions.times import (
     week_start,
 )
 from citymetrics.operators.integrity import has_all
-from citymetrics.operators.spreading import attach
 from citymetrics.plans.facts.weather import usable_rows
 from citymetrics.schemas import CITY, OBSERVED_AT
 
 # How the summaries of two sets of readings combine into one.
 _COMBINE = {"readings": F.sum, "total": F.sum, "low_temp": F.min, "high_temp": F.max}
 # A trailing window covers its own block from the start, and the earlier block from the end.
-_DIRECTIONS = {"own": F.asc, "earlier": F.desc}
+# At an equal offset the earlier block's row sorts first, because a window excludes its start.
+_PARTS = {"own": ("is_new", F.asc), "earlier": ("NOT is_new", F.desc)}
+_BLOCK = [*CITY, "block"]
+_SLICE = [*_BLOCK, "slice"]
 
 
 def _readings(weather: DataFrame) -> DataFrame:
@@ -72,72 +74,91 @@ def weekly_levels(weather: DataFrame) -> DataFrame:
     return levels.select(grain.alias("grain"), "*")
 
 
-def _running(prefix: str, keys: list[str], order: list[str], last_row: int) -> Iterator[Column]:
+def _combined(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return summaries.groupBy(*keys).agg(*(how(name).alias(name) for name, how in _COMBINE.items()))
+
+
+def _running(keys: list[str], order: list[str], last_row: int) -> Iterator[Column]:
     """The running summaries of both parts, up to the row at ``last_row`` from the current one."""
-    for part, direction in _DIRECTIONS.items():
+    for part, (role, direction) in _PARTS.items():
         ordered = Window.partitionBy(keys).orderBy(*map(direction, order))
         so_far = ordered.rowsBetween(Window.unboundedPreceding, last_row)
         for name, combine in _COMBINE.items():
-            yield combine(f"{part}_{name}").over(so_far).alias(f"{prefix}_{part}_{name}")
+            yield combine(F.expr(f"if({role}, {name}, NULL)")).over(so_far).alias(f"{part}_{name}")
+
+
+def _in_both_blocks(summaries: DataFrame, length: timedelta) -> DataFrame:
+    """Each row in its own block, where it ``is_new``, and in the next, where it drops out."""
+    return summaries.withColumn("is_new", F.explode(F.lit([True, False]))).select(
+        *CITY,
+        (period_number(OBSERVED_AT, length) + F.expr("if(is_new, 0, 1)")).alias("block"),
+        F.pmod(F.unix_micros(OBSERVED_AT), to_micros(length)).alias("offset"),
+        "is_new",
+        *_COMBINE,
+    )
+
+
+def _carried_in(rows: DataFrame, length: timedelta) -> DataFrame:
+    """For each slice, a row before it and a row after it that stand for the rest of its block."""
+    slices = rows.groupBy(_SLICE).agg(
+        *(
+            combine(F.expr(f"if({role}, {name}, NULL)")).alias(f"{part}_{name}")
+            for part, (role, _) in _PARTS.items()
+            for name, combine in _COMBINE.items()
+        )
+    )
+    of_role = [F.expr(f"if(is_new, own_{name}, earlier_{name})").alias(name) for name in _COMBINE]
+    outside = F.when(F.col("is_new"), -1).otherwise(to_micros(length))
+    return (
+        slices.withColumn("is_new", F.explode(F.lit([True, False])))
+        .select(*_SLICE, "is_new", *of_role)
+        .select(*_SLICE, "is_new", *_running([*_BLOCK, "is_new"], ["slice"], -1))
+        .select(*_SLICE, "is_new", outside.alias("offset"), *of_role)
+    )
 
 
-def trailing_summary(weather: DataFrame, length: timedelta = DAY) -> DataFrame:
+def trailing_summary(
+    weather: DataFrame, length: timedelta = DAY, rows_per_block: int = 200_000
+) -> DataFrame:
     """At each of a city's observation times, the mean and range over the ``length`` up to it.
 
     A sliding frame would sort a whole city in one task and add up every frame anew. Here time is
     cut into blocks as long as the window, so that a window is the start of its own block plus the
     end of the block before. Both parts are running totals over the distinct times of two blocks.
-    They run first within each second and then over the seconds, so the clock bounds what a task
-    sorts, however often a city is polled.
+    Where those hold more than ``rows_per_block`` readings, they are cut into slices of one second,
+    so the clock bounds what a task sorts, however often a city is polled.
     """
-    points = (
-        _readings(weather)
-        .groupBy(*CITY, F.col(OBSERVED_AT).alias("observed_at"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum("temperature").alias("total"),
-            F.min("temperature").alias("low_temp"),
-            F.max("temperature").alias("high_temp"),
-        )
-    )
-    # Each point appears in its own block, and again in the next, where it drops out of the windows.
-    # At an equal offset the dropping copy sorts first, because a window excludes its start.
-    both_roles = points.withColumn("is_new", F.explode(F.lit([True, False]))).withColumns(
-        {
-            "block": period_number("observed_at", length) + F.expr("if(is_new, 0, 1)"),
-            "offset": F.pmod(F.unix_micros("observed_at"), to_micros(length)),
-        }
-    )
-    timed = both_roles.withColumn("second", F.expr(f"offset div {to_micros(SECOND)}")).select(
-        "*",
-        *(
-            F.expr(f"if({role}, {name}, NULL)").alias(f"{part}_{name}")
-            for part, role in (("own", "is_new"), ("earlier", "NOT is_new"))
-            for name in _COMBINE
-        ),
-    )
-    block, second = [*CITY, "block"], [*CITY, "block", "second"]
-    seconds = timed.groupBy(second).agg(
-        *(
-            combine(f"{part}_{name}").alias(f"{part}_{name}")
-            for part in _DIRECTIONS
-            for name, combine in _COMBINE.items()
-        )
-    )
-    near = timed.select(
-        *second, "observed_at", "is_new", *_running("near", second, ["offset", "is_new"], 0)
+    readings = _readings(weather).select(
+        *CITY,
+        OBSERVED_AT,
+        F.lit(1).alias("readings"),
+        *(F.col("temperature").alias(name) for name in ("total", "low_temp", "high_temp")),
     )
-    far = seconds.select(*second, *_running("far", block, ["second"], -1))
+    placed = _in_both_blocks(readings, length)
+    crowded = placed.groupBy(_BLOCK).count().where(F.col("count") > rows_per_block)
+    # Each stands for many readings, so there are few.
+    crowded = F.broadcast(crowded.select(*_BLOCK, F.lit(True).alias("is_crowded")))
+
+    def sliced(rows: DataFrame, how: str) -> DataFrame:
+        number = F.expr(f"if(is_crowded, offset div {to_micros(SECOND)}, 0)")
+        return rows.join(crowded, _BLOCK, how).withColumn("slice", number).drop("is_crowded")
 
     def shares(name: str) -> list[str]:
-        return [f"{reach}_{part}_{name}" for reach in ("near", "far") for part in _DIRECTIONS]
+        return [f"{part}_{name}" for part in _PARTS]
 
+    points = _in_both_blocks(_combined(readings, [*CITY, OBSERVED_AT]), length)
+    observed_at = F.timestamp_micros(F.col("block") * to_micros(length) + F.col("offset"))
     return (
-        attach(near.where("is_new"), far, second)
+        sliced(points, "left")
+        .unionByName(_carried_in(sliced(placed, "inner"), length))
+        # Shuffled here, the rows do not yet have a column for each part.
+        .repartition(*_SLICE)
+        .select(*_BLOCK, "offset", "is_new", *_running(_SLICE, ["offset", "is_new"], 0))
+        .where("is_new AND offset >= 0")
         .withColumns({name: sum(map(F.zeroifnull, shares(name))) for name in ("readings", "total")})
         .select(
             *CITY,
-            "observed_at",
+            observed_at.alias("observed_at"),
             "readings",
             truncated_ratio("total", "readings", 1).alias("avg_temp"),
             F.least(*shares("low_temp")).alias("low_temp"),

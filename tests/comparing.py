@@ -11,6 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from citymetrics.session import temporary_settings
+
 TABLES = [
     "poll_targets",
     "raw_coord_data",
@@ -73,6 +75,23 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute ``rows``, and count the rows that pass through all of its shuffles."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    as_if_large = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with temporary_settings(rows.sparkSession, as_if_large):
+        rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def data_files(folder: str | Path) -> set[str]:
     """The Parquet files under a folder. Spark names each one afresh, so a rewrite shows."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}

@@ -5,6 +5,8 @@ from datetime import date, timedelta
 from decimal import Decimal
 from fractions import Fraction
 
+import pytest
+
 from citymetrics.functions.times import utc
 from citymetrics.plans.quality.expected_sql import NEIGHBOUR_TEMPERATURE_CHECK
 from citymetrics.plans.quality.staged_rows import poll_gaps
@@ -14,7 +16,7 @@ from citymetrics.plans.reports.roads import closure_episodes
 from citymetrics.plans.reports.temperatures import frost_runs, hourly_grid, trailing_summary
 from citymetrics.plans.reports.weather_and_traffic import nearest_stations
 from citymetrics.sources.tables import read_vertices, read_weather
-from tests.comparing import assert_same_table, run_sql, tuples
+from tests.comparing import assert_same_table, run_sql, shuffled_rows, tuples
 from tests.rows import observation, reading, traffic_frame, vertex, vertex_frame, weather_frame
 
 
@@ -42,6 +44,28 @@ def test_trailing_windows_over_many_times_in_a_second(spark):
     assert sorted(tuples(summary, *columns)) == sorted(expected)
 
 
+@pytest.mark.parametrize("rows_per_block", [0, 60])
+def test_slicing_crowded_blocks_changes_no_trailing_window(spark, rows_per_block):
+    draw, length, start = random.Random(11), timedelta(seconds=2.5), utc("1969-12-31 23:59:55")
+    series = [
+        (city, start + timedelta(seconds=draw.randrange(90) / 10), draw.randrange(-300, 300))
+        for city in ["Aville"] * 150 + ["Bville"] * 12
+    ]
+    expected = set()
+    for city, end, _ in series:
+        values = [value for at, time, value in series if at == city and end - length < time <= end]
+        mean = Decimal(int(Fraction(10 * sum(values), len(values)))) / 10
+        expected.add(("XA", city, end, len(values), mean, min(values), max(values)))
+
+    rows = weather_frame(spark, *[reading(*row, city_name=city) for city, *row in series])
+    assert sorted(tuples(trailing_summary(rows, length, rows_per_block))) == sorted(expected)
+
+
+def test_trailing_windows_shuffle_a_reading_about_three_times(spark):
+    series = [reading(utc("2025-03-01") + timedelta(minutes=7 * n), n % 30) for n in range(1000)]
+    assert shuffled_rows(trailing_summary(weather_frame(spark, *series))) < 3.2 * len(series)
+
+
 def test_the_hourly_grid_bridges_six_hours_and_no_more(spark):
     series = [("00:30", 0), ("06:30", -1), ("12:30:01", 9), ("13:00", 5)]
     rows = weather_frame(spark, *[reading(f"2025-03-01 {time}", value) for time, value in series])
