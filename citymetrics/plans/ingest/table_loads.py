@@ -9,7 +9,6 @@ from citymetrics.operators.integrity import (
     foreign_key_violations,
     primary_key_violations,
 )
-from citymetrics.operators.spreading import attach
 from citymetrics.schemas import EXTRACTED_AT, PARTITION_DAY, TRAFFIC, VERTICES, WEATHER
 from citymetrics.sources.staging import (
     STAGED_TRAFFIC,
@@ -37,9 +36,12 @@ def adopt_traffic_history(observations: DataFrame, vertices: DataFrame, staging:
 
 
 def vertices_of(observations: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The vertices that belong to the given observations."""
+    """The vertices that belong to the given observations.
+
+    They come partitioned by their observation, so checking and filing them shuffles them no more.
+    """
     ids = observations.selectExpr("id AS traffic_data_id")
-    return attach(vertices, ids, ["traffic_data_id"], "left_semi")
+    return vertices.join(ids.hint("merge"), "traffic_data_id", "left_semi").select(vertices.columns)
 
 
 def append_traffic(
@@ -57,7 +59,7 @@ def checked_traffic_batch(
     stored_ids = staging.read(STAGED_TRAFFIC).select("id")
     clashes = primary_key_violations(observations, ["id"], stored_ids)
     orphans = foreign_key_violations(
-        vertices, "traffic_data_id", observations.select("id").union(stored_ids)
+        vertices, "traffic_data_id", observations.select("id").union(stored_ids).hint("merge")
     )
     violation = (
         clashes.select("id", "violation")
@@ -77,6 +79,7 @@ def _traffic_tables(
         observations.select("id", utc_date(EXTRACTED_AT))
         .union(staging.read(STAGED_TRAFFIC).select("id", PARTITION_DAY))
         .toDF("traffic_data_id", PARTITION_DAY)
+        .hint("merge")
     )
     filed = vertices.select(*VERTICES.columns).join(parent_days, "traffic_data_id", "left")
     return {

@@ -18,7 +18,7 @@ from citymetrics.plans.ingest.hourly import (
     run_hourly_ingest,
 )
 from citymetrics.plans.ingest.queries import traffic_landing_load, traffic_landing_refusals
-from citymetrics.plans.ingest.table_loads import append_traffic
+from citymetrics.plans.ingest.table_loads import append_traffic, checked_traffic_batch, vertices_of
 from citymetrics.schemas import TARGET_SCHEMA
 from citymetrics.sources.services import FetchPolicy, HttpTransport
 from citymetrics.sources.staging import (
@@ -28,7 +28,7 @@ from citymetrics.sources.staging import (
     Load,
     Staging,
 )
-from tests.comparing import assert_same_table, bag, records, run_sql, tuples
+from tests.comparing import assert_same_table, bag, records, run_sql, shuffled_rows, tuples
 from tests.rows import (
     frame,
     observation,
@@ -280,6 +280,16 @@ def test_a_batch_that_breaks_a_key_stores_nothing(spark, staging, numbers, paren
     assert staging.batches() == ["first"]
 
 
+def test_choosing_and_filing_a_batch_shuffles_its_vertices_once(spark, staging):
+    observations = traffic_frame(spark, observation(1), observation(2, "2025-03-02"))
+    vertices = vertex_frame(spark, *map(vertex, [1, 2] * 250 + [3, None]))
+    batch = checked_traffic_batch(observations, vertices_of(observations, vertices), staging)
+    assert shuffled_rows(batch[STAGED_VERTICES]) < 550
+    assert bag(batch[STAGED_VERTICES], "traffic_data_id", "day") == {
+        (road_id(number), date(2025, 3, number)): 250 for number in (1, 2)
+    }
+
+
 def test_every_landed_traffic_file_is_either_loaded_or_refused(spark, tables):
     every_file = run_sql("SELECT file_path FROM traffic_landing", tables)
     mains = [path for (path,) in tuples(run_sql(TRAFFIC_LANDING_LOAD, tables), "file_path")]
