@@ -43,6 +43,7 @@ _MARKERS = "_committed"
 _MERGED = "merged+"
 _NO_DAY = NULL_PARTITION
 _MERGED_FILE_BYTES = 64 << 20
+_LANES_PER_DAY = 16
 
 
 @dataclass(frozen=True)
@@ -230,15 +231,18 @@ def _write_loads(
         rows = rows.withColumn(PARTITION_DAY, utc_date(table.time))
     if isinstance(load, str):
         path, partitions, name = folder / f"load={load}", [PARTITION_DAY], F.lit(load)
+        lane = F.spark_partition_id() % _LANES_PER_DAY
     else:
         path, partitions, name = folder.path, ["load", PARTITION_DAY], F.col("load")
-        rows = rows.withColumn("load", load)
+        rows, lane = rows.withColumn("load", load), F.lit(0)
 
     seen = Observation()
     second_day = utc_date(table.second_time) if table.second_time else F.lit(None)
     piece = F.array(name, F.col(PARTITION_DAY).cast("string"), second_day.cast("string"))
-    # Rebalancing gives few files per day, and still splits a day that holds most of the rows.
-    watched = rows.hint("rebalance", *partitions).observe(seen, F.collect_set(piece).alias("all"))
+    # Rebalancing gives few files per day, but it splits a day only by its compressed size, and one
+    # load is mostly one day. Lanes share that day among tasks; small ones are put together again.
+    balanced = rows.withColumn("_lane", lane).hint("rebalance", *partitions, "_lane").drop("_lane")
+    watched = balanced.observe(seen, F.collect_set(piece).alias("all"))
     watched.write.partitionBy(*partitions).parquet(path, mode="append")
 
     pieces = [(name, day or _NO_DAY, second) for name, day, second in seen.get["all"]]
