@@ -1,8 +1,9 @@
 """A load that falls on one day is not left to one task."""
 
+from citymetrics.plans.ingest.landing_loads import TRAFFIC_FILES, file_outcomes, load_traffic_files
 from citymetrics.sources.staging import STAGED_VERTICES
 from tests.comparing import bag
-from tests.rows import vertex, vertex_frame
+from tests.rows import file_frame, road_id, traffic_pair, vertex, vertex_frame
 
 
 def test_several_tasks_write_one_day_unless_it_is_small(spark, staging, settings):
@@ -14,3 +15,15 @@ def test_several_tasks_write_one_day_unless_it_is_small(spark, staging, settings
     small, large = (staging.read(STAGED_VERTICES, [batch]) for batch in ("small", "large"))
     assert len(small.inputFiles()) == 1 < len(large.inputFiles())
     assert bag(small, *rows.columns) == bag(large, *rows.columns) == bag(rows)
+
+
+def test_several_tasks_write_the_verdicts_of_one_load(spark, staging, many_partitions):
+    texts = {}
+    for number in range(20):
+        # Made up for the test: every other pair has a speed that is no number.
+        texts |= traffic_pair(f"p{number}", road_id(number), [], "slow" if number % 2 else "30")
+    load_traffic_files(file_frame(spark, texts), staging)
+
+    assert len(staging.read(TRAFFIC_FILES).inputFiles()) > 1
+    outcomes = file_outcomes(staging, TRAFFIC_FILES)
+    assert bag(outcomes, "reason") == {(None,): 20, ("bad_decimal",): 20}
