@@ -1,5 +1,6 @@
 """Keeping work spread evenly over the executors."""
 
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -32,6 +33,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def task_count(spark: SparkSession, size: int, most_per_task: int) -> int:
+    """Enough tasks to keep each one's share of ``size`` small, and every core busy."""
+    return max(math.ceil(size / most_per_task), spark.sparkContext.defaultParallelism)
+
+
 def among(rows: DataFrame, keys: DataFrame, on: Sequence[str] | Column) -> DataFrame:
     """The rows that match one of ``keys``, a table of a few narrow columns.
 
@@ -41,6 +47,20 @@ def among(rows: DataFrame, keys: DataFrame, on: Sequence[str] | Column) -> DataF
     return rows.join(F.broadcast(keys) if are_few else keys, on, "left_semi")
 
 
+def look_up(rows: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join to a table of a few narrow columns, without sorting ``rows`` or holding them in memory.
+
+    ``narrow`` is counted and, if short, broadcast. Otherwise it is divided into hash tables that
+    are about as short. Only for a semi or an anti join may it repeat a key often.
+    """
+    size = narrow.count()
+    if size <= MOST_BROADCAST_KEYS:
+        return rows.join(F.broadcast(narrow), list(keys), how)
+    tasks = task_count(rows.sparkSession, size, MOST_BROADCAST_KEYS)
+    parts = narrow.repartition(tasks, *keys).hint("shuffle_hash")
+    return rows.repartition(tasks, *keys).join(parts, list(keys), how)
+
+
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -92,16 +92,25 @@ class Staging:
         """Whether any load has written to the table."""
         return Folder(self.spark, self.folder / table.name).exists()
 
-    def begin(self, batch: str) -> "Load":
+    def begin(self, batch: str, tasks: int | None = None) -> "Load":
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", batch):
             raise ValueError(f"A batch name takes letters, digits, '-' and '_', not {batch!r}")
-        return Load(self, batch)
+        return Load(self, batch, tasks)
 
-    def append(self, tables: Mapping[StagedTable, DataFrame], batch: str | None = None) -> str:
-        """Store rows in several tables as one batch, unless it is stored. Returns its name."""
+    def append(
+        self,
+        tables: Mapping[StagedTable, DataFrame],
+        batch: str | None = None,
+        tasks: int | None = None,
+    ) -> str:
+        """Store rows in several tables as one batch, unless it is stored. Returns its name.
+
+        A load of files that knows its size can say how many ``tasks`` write each table. They get
+        equal ranges of day and ``file_path``.
+        """
         batch = batch or uuid.uuid4().hex
         if batch not in self.batches():
-            load = self.begin(batch)
+            load = self.begin(batch, tasks)
             run_together(self.spark, *[partial(load.write, *entry) for entry in tables.items()])
             load.commit()
         return batch
@@ -223,7 +232,11 @@ class Staging:
 
 
 def _write_loads(
-    staging: Staging, table: StagedTable, rows: DataFrame, load: Column | str
+    staging: Staging,
+    table: StagedTable,
+    rows: DataFrame,
+    load: Column | str,
+    tasks: int | None = None,
 ) -> set[str]:
     """Write and note the pieces of one named load, or of those that a column names."""
     folder = Folder(staging.spark, staging.folder / table.name)
@@ -241,7 +254,11 @@ def _write_loads(
     piece = F.array(name, F.col(PARTITION_DAY).cast("string"), second_day.cast("string"))
     # Rebalancing gives few files per day, but it splits a day only by its compressed size, and one
     # load is mostly one day. Lanes share that day among tasks; small ones are put together again.
-    balanced = rows.withColumn("_lane", lane).hint("rebalance", *partitions, "_lane").drop("_lane")
+    balanced = (
+        rows.withColumn("_lane", lane).hint("rebalance", *partitions, "_lane").drop("_lane")
+        if tasks is None
+        else rows.repartitionByRange(tasks, *partitions, "file_path")
+    )
     watched = balanced.observe(seen, F.collect_set(piece).alias("all"))
     watched.write.partitionBy(*partitions).parquet(path, mode="append")
 
@@ -255,13 +272,14 @@ def _write_loads(
 class Load:
     """One attempt at storing a batch. Nothing that it writes is visible before `commit`."""
 
-    def __init__(self, staging: Staging, batch: str):
+    def __init__(self, staging: Staging, batch: str, tasks: int | None = None):
         self._staging = staging
+        self._tasks = tasks
         self.name = f"{batch}.{uuid.uuid4().hex}"
 
     def write(self, table: StagedTable, rows: DataFrame) -> None:
         """Write one table's share of the batch. Rows that bring a ``day`` are filed under it."""
-        _write_loads(self._staging, table, rows, self.name)
+        _write_loads(self._staging, table, rows, self.name, self._tasks)
 
     def commit(self) -> None:
         self._staging.markers.touch(self.name)

@@ -1,9 +1,22 @@
 """A load that falls on one day is not left to one task."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from citymetrics.operators import spreading
+from citymetrics.plans.ingest import landing_loads
 from citymetrics.plans.ingest.landing_loads import TRAFFIC_FILES, file_outcomes, load_traffic_files
-from citymetrics.sources.staging import STAGED_VERTICES
-from tests.comparing import bag
-from tests.rows import file_frame, road_id, traffic_pair, vertex, vertex_frame
+from citymetrics.sources.staging import STAGED_TRAFFIC, STAGED_VERTICES, Staging
+from tests.comparing import bag, plan_of
+from tests.rows import (
+    file_frame,
+    observation,
+    road_id,
+    traffic_frame,
+    traffic_pair,
+    vertex,
+    vertex_frame,
+)
 
 
 def test_several_tasks_write_one_day_unless_it_is_small(spark, staging, settings):
@@ -27,3 +40,65 @@ def test_several_tasks_write_the_verdicts_of_one_load(spark, staging, many_parti
     assert len(staging.read(TRAFFIC_FILES).inputFiles()) > 1
     outcomes = file_outcomes(staging, TRAFFIC_FILES)
     assert bag(outcomes, "reason") == {(None,): 20, ("bad_decimal",): 20}
+
+
+def test_a_load_is_divided_by_its_texts_however_well_they_compress(spark, staging):
+    # Made up for the test: 128 MiB of one letter, in files that have no other half.
+    files = spark.range(1024, numPartitions=1).selectExpr(
+        "concat(id, '/Aville_main_traffic_20250301_120000_UTC.csv') AS file_path",
+        "concat(id, repeat('x', 128 * 1024)) AS csv_text",
+    )
+    load_traffic_files(files, staging)
+
+    verdicts = staging.read(TRAFFIC_FILES)
+    shares = verdicts.groupBy(F.input_file_name()).agg(F.sum(F.length("csv_text")))
+    assert max(size for _, size in shares.collect()) < 24 << 20
+    assert bag(verdicts.select("reason")) == {("unpaired",): 1024}
+
+
+def test_a_load_scans_the_stored_ids_once(spark, staging):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    history = traffic_frame(spark, *map(observation, range(5)))
+    texts = traffic_pair("old", road_id(1), []) | traffic_pair("new", road_id(9), [road_id(2)])
+    archive = history.mapInArrow(counted, history.schema)
+    load_traffic_files(file_frame(spark, texts), staging, archive=archive)
+
+    assert scanned.value == 5
+    assert bag(staging.read(TRAFFIC_FILES), "reason") == {(None,): 2, ("already_stored",): 2}
+
+
+def test_dividing_a_load_changes_no_row(spark, staging, tmp_path, monkeypatch):
+    pairs = {"stored": (1, []), "child": (3, [2, 2, 3]), "twin": (3, []), "orphan": (4, [9])}
+    texts = {}
+    for name, (number, parents) in pairs.items():
+        texts |= traffic_pair(name, road_id(number), map(road_id, parents))
+    archive = traffic_frame(spark, observation(1), observation(2, "2025-02-01"))
+    load_traffic_files(file_frame(spark, texts), staging, archive=archive)
+
+    monkeypatch.setattr(landing_loads, "_TEXT_BYTES_PER_TASK", 200)
+    monkeypatch.setattr(spreading, "MOST_BROADCAST_KEYS", 1)
+    divided = Staging(spark, str(tmp_path / "divided"))
+    load_traffic_files(file_frame(spark, texts), divided, archive=archive)
+
+    for table in (STAGED_TRAFFIC, STAGED_VERTICES, TRAFFIC_FILES):
+        whole, parts = (each.read(table).drop("checked_at") for each in (staging, divided))
+        assert bag(parts) == bag(whole)
+    reasons = [None, "already_stored", "repeated", "unknown_parent"]
+    assert bag(divided.read(TRAFFIC_FILES), "reason") == {(reason,): 2 for reason in reasons}
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_a_long_lookup_table_is_neither_broadcast_nor_sorted(spark, monkeypatch, how):
+    monkeypatch.setattr(spreading, "MOST_BROADCAST_KEYS", 2)
+    rows = spark.range(30).selectExpr("nullif(id % 10, 0) AS key", "id")
+    narrow = spark.range(12).selectExpr("nullif(id % 6, 0) AS key", "id AS value")
+    joined = spreading.look_up(rows, narrow, ["key"], how)
+
+    assert bag(joined) == bag(rows.join(narrow, "key", how))
+    assert "Sort" not in plan_of(joined) and "Broadcast" not in plan_of(joined)
