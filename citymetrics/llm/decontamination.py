Halve the CPU that benchmark_contamination spends per word

Symptom: benchmark_contamination took 468 CPU seconds a GB on 0.51 GB while shuffling only 14 MB.
Evidence: Its two corpus scans took 163 and 69 JVM seconds, spent on a regex class made of ranges, on translate for any text with a non-ASCII character, and on interpreted array lambdas that chose each window's minimum.
Fix: Do the same per-word work on Spark's fast paths: list the separators in the class, lower-case runs of ASCII, and winnow windows as rows in generated code. Words and fingerprints are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 778 -> 410 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5891 -> 2199 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 74 -> 44 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 336 -> 255 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -11,7 +11,6 @@ Words are the runs of digits, letters and non-ASCII characters, with A-Z in lowe
 benchmark's fingerprints are small enough to broadcast, only confirmed hits are shuffled.
 """
 
-import string
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,27 +19,27 @@ from pyspark.sql import functions as F
 from citymetrics.llm.joins import match_documents, store, text_key
 from citymetrics.operators.spreading import attach
 
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks a character up in a table if a class lists its members, but tries ranges one by one.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD_PATTERN = f"[^{_SEPARATORS}]+"
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
 
-def _words(text: str) -> Column:
-    text = F.coalesce(text, F.lit(""))
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    # On ASCII text `lower` does the same, and much faster.
-    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(lowered)
-    return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+def _lower_ascii(text: Column) -> Column:
+    """Only A-Z in lower case. `lower` on the runs of ASCII is much faster than `translate`."""
+    runs = F.regexp_extract_all(text, F.lit(r"\p{ASCII}++|\P{ASCII}++"), 0)
+    lowered = F.transform(runs, lambda run: F.when(F.ascii(run) < 128, F.lower(run)).otherwise(run))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.array_join(lowered, ""))
 
 
-def _word_count(text: str) -> Column:
-    in_either_case = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(in_either_case)).cast("long")
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(_lower_ascii(F.coalesce(text, F.lit(""))), F.lit(WORD_PATTERN), 0)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, where a lambda inside ``body`` would repeat it for each element."""
-    return F.transform(F.array(value), body)[0]
+def _word_count(text: str) -> Column:
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN)).cast("long")
 
 
 def _sliding(values: Column, width: int, combine: Callable[..., Column]) -> Column:
@@ -51,41 +50,36 @@ def _sliding(values: Column, width: int, combine: Callable[..., Column]) -> Colu
     )
 
 
-def _winnow(words: Column, length: int, gram: int) -> Column:
-    """Per window, its fingerprint, or null if the window before chose the same k-gram.
-
-    Of equal hashes the rightmost is chosen, so a fingerprint stands for no more windows than a
-    window has k-grams.
-    """
-    gram = min(gram, length)
-    grams = length - gram + 1
-    hashes = _sliding(words, gram, lambda *parts: F.xxhash64(F.lit(length), *parts))
-    if grams == 1:
-        return hashes
+def _gram_hashes(words: Column, length: int, gram: int) -> Column:
+    return _sliding(words, min(gram, length), lambda *parts: F.xxhash64(F.lit(length), *parts))
 
-    def newly_chosen(hashes: Column, minima: Column) -> Column:
-        def keep(least: Column, at: Column) -> Column:
-            entering = hashes[at + (grams - 1)]
-            return F.when(~least.eqNullSafe(F.get(minima, at - 1)) | (least == entering), least)
 
-        return F.transform(minima, keep)
+def _winnow(hashed: DataFrame, longest: int, gram: int) -> DataFrame:
+    """A row per window that chooses another of the k-gram ``hashes`` than the window before.
 
-    return _let(hashes, lambda h: _let(_sliding(h, grams, F.least), lambda m: newly_chosen(h, m)))
+    Of equal hashes the rightmost is chosen, so a fingerprint stands for no more windows than a
+    window has k-grams. Windows are rows, because Spark interprets lambdas over arrays.
+    """
+    start, last_step = F.col("start"), F.greatest(F.col("length") - gram, F.lit(0))
+    steps = (F.least(F.lit(step), last_step) for step in range(max(longest - gram, 1)))
+    least = F.least("entering", *(F.get("hashes", start + step) for step in steps))
+    last_hashes = F.slice("hashes", last_step + 1, F.size("hashes"))
+    return (
+        hashed.select("*", F.posexplode(last_hashes).alias("start", "entering"))
+        .where((start == 0) | (F.col("entering") == least) | (F.get("hashes", start - 1) < least))
+        .withColumn("fingerprint", least)
+        .drop("hashes", "entering")
+    )
 
 
 def _fingerprints(texts: DataFrame, lengths: Sequence[int], gram: int) -> DataFrame:
     """A row per ``fingerprint`` of ``words``, with its window's ``length`` and first ``start``."""
+    words = F.col("words")
     per_length = (
-        F.struct(F.lit(size).alias("length"), _winnow(F.col("words"), size, gram).alias("marks"))
+        F.struct(F.lit(size).alias("length"), _gram_hashes(words, size, gram).alias("hashes"))
         for size in lengths
     )
-    # An inner explode would make Catalyst compute the marks again, to filter out empty arrays.
-    return (
-        texts.select("*", F.inline(F.array(*per_length)))
-        .select("*", F.posexplode_outer("marks").alias("start", "fingerprint"))
-        .where("fingerprint IS NOT NULL")
-        .drop("marks")
-    )
+    return _winnow(texts.select("*", F.inline(F.array(*per_length))), max(lengths), gram)
 
 
 def _windows(rows: DataFrame) -> DataFrame:

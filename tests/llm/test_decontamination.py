@@ -80,3 +80,25 @@ def test_the_plan_runs_no_python(spark):
     report = contamination_report(documents(spark, [(1, "a b")]), frame(spark, [(1, "a")], ITEMS))
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
+
+
+def test_only_ascii_parts_words_and_changes_case(spark):
+    # Made up for the test: every ASCII character, and letters whose case must not be folded.
+    marks = [*map(chr, range(130)), "Ä", "ä", "İ", "Σ", "\u212a", "\u0301", "🙂"]
+    items = [(n, f"A{mark}z") for n, mark in enumerate([" ", "k", "ä", "İ", "σ", "🙂"])]
+    rows = [(n, f"{head}a{mark}Z") for n, mark in enumerate(marks) for head in ("", "É ")]
+    rows += [(None, None), (None, ""), (0, "é"), rows[1]]
+    report = contamination_report(documents(spark, rows), frame(spark, items, ITEMS))
+    expected = Counter(brute_force(*row, items) for row in rows)
+    assert Counter(map(reported, report.collect())) == expected
+
+
+def test_texts_are_not_translated_and_windows_are_winnowed_in_generated_code(spark, settings):
+    # Without adaptive execution the plan shows, by a star, which steps are generated code.
+    settings({"spark.sql.adaptive.enabled": "false"})
+    text = [(1, prose(1, 20))]
+    places = shared_windows(documents(spark, text), frame(spark, text, ITEMS))
+    plan = places._jdf.queryExecution().executedPlan().toString()
+    minima = [step for step in plan.splitlines() if "least(" in step]
+    assert minima and all(re.match(r"[ :+-]*\*", step) for step in minima)
+    assert "translate" not in plan
