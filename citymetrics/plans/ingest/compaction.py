Finish a stopped staging_compaction without merging twice

Symptom: staging_compaction read 13,716,686 rows for a table of 2,822,734.
Evidence: 32 of its 35 Parquet scans copied the same 16 days twice, because a rerun ignored the merged rows that the stopped run had written.
Fix: A merge lists its days once all its rows and notes are stored, and the next run commits it if those days lie before its cut-off. A half-written merge is still done again, and so is a day with later loads.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1798 -> 1339 s, shuffle 3.59 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 2.95 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6304 -> 4884 s, shuffle 21.50 -> 21.55 GB, spill 0.00 -> 0.00 GB, read 25.64 -> 16.41 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 285 -> 252 MB; with hot keys, at 1 GB of input CPU 1781 -> 1296 s, shuffle 3.56 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.98 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 252 -> 218 MB.

@@ -39,11 +39,15 @@ def compact_staging(
     """Leave one piece for each day before ``cut_off``, without changing a row.
 
     A day that is one piece already is not rewritten. The job may stop at any point, and loads may
-    go on beside it. `Staging.replaced_folders` lists the pieces that are no longer read.
+    go on beside it. If a run stopped with all its merged rows written, they are committed and not
+    merged again. `Staging.replaced_folders` lists the pieces that are no longer read.
     """
     staging = Staging(spark, staging_path)
     for table in tables:
-        if merged := staging.merge(table, days_before(staging, table, cut_off)):
+        days = days_before(staging, table, cut_off)
+        if stopped := staging.stopped_merge(table, days):
+            stopped.commit()
+        if merged := staging.merge(table, days):
             merged.commit()
 
 

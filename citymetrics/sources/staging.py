@@ -10,7 +10,8 @@ retry has nothing to undo.
 
 A load's share of one day is a *piece*. Pieces are noted under ``_days``, so reading a day never
 looks into the loads of other days. Compaction is one more load, whose note for a day lists the
-pieces that it replaces. Its marker therefore swaps them all at once.
+pieces that it replaces. Its marker therefore swaps them all at once. When only that marker is
+missing, its folder lists its days in ``_copied``, and a later run can commit it as it is.
 """
 
 import re
@@ -41,6 +42,7 @@ Day = date | None
 
 _MARKERS = "_committed"
 _MERGED = "merged+"
+_COPIED = "_copied"
 _NO_DAY = NULL_PARTITION
 _MERGED_FILE_BYTES = 64 << 20
 _LANES_PER_DAY = 16
@@ -185,8 +187,25 @@ class Staging:
             merges = (f"{notes}/{name}" for name in loads if name.startswith(_MERGED))
             earlier = list(map(self.folder.read_text, merges))
             self.folder.write_text(f"{notes}/{load.name}", "\n".join(earlier + loads))
+        if not fold:
+            self.folder.write_text(f"{table.name}/load={load.name}/{_COPIED}", "\n".join(crowded))
         return load
 
+    def stopped_merge(self, table: StagedTable, days: Iterable[Day]) -> "Load | None":
+        """The latest `merge` that lacks only its commit and changes no other than these days."""
+        committed, wanted = self._committed_loads(), {f"{day or _NO_DAY}" for day in days}
+        table_folder = Folder(self.spark, self.folder / table.name)
+        for load in reversed(table_folder.partition_values("load")):
+            batch, _, attempt = load.partition(".")
+            # A second marker for a committed batch could displace the first.
+            if not batch.startswith(_MERGED) or batch in committed:
+                continue
+            folder = Folder(self.spark, table_folder / f"load={load}")
+            copied = set(folder.read_text(_COPIED).split()) if _COPIED in folder.names() else None
+            if copied == set(folder.partition_values(PARTITION_DAY)) and copied <= wanted:
+                return Load(self, batch, attempt=attempt)
+        return None
+
     def replaced_folders(self, table: StagedTable) -> list[str]:
         """The pieces that compaction has replaced, for a retention job to remove."""
         committed = set(self._committed_loads().values())
@@ -272,10 +291,12 @@ def _write_loads(
 class Load:
     """One attempt at storing a batch. Nothing that it writes is visible before `commit`."""
 
-    def __init__(self, staging: Staging, batch: str, tasks: int | None = None):
+    def __init__(
+        self, staging: Staging, batch: str, tasks: int | None = None, attempt: str | None = None
+    ):
         self._staging = staging
         self._tasks = tasks
-        self.name = f"{batch}.{uuid.uuid4().hex}"
+        self.name = f"{batch}.{attempt or uuid.uuid4().hex}"
 
     def write(self, table: StagedTable, rows: DataFrame) -> None:
         """Write one table's share of the batch. Rows that bring a ``day`` are filed under it."""

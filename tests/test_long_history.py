@@ -17,7 +17,8 @@ from citymetrics.plans.ingest.expected_sql import TRAFFIC_LANDING_LOAD, WEATHER_
 from citymetrics.plans.ingest.landing_loads import TRAFFIC_FILES, WEATHER_FILES
 from citymetrics.plans.ingest.queries import landing_sweep
 from citymetrics.plans.ingest.table_loads import adopt_hourly_weather, adopt_traffic_history
-from citymetrics.sources.folders import OwnFolder
+from citymetrics.schemas import OBSERVED_AT
+from citymetrics.sources.folders import Folder, OwnFolder
 from citymetrics.sources.keyed import KeyedTable
 from citymetrics.sources.staging import STAGED_WEATHER, Staging
 from tests.comparing import bag, data_files, records, run_sql
@@ -112,6 +113,58 @@ def test_compaction_keeps_every_row_while_loads_go_on(spark, staging):
     assert len(staging.replaced_folders(STAGED_WEATHER)) == 5
 
 
+@pytest.fixture
+def scattered(spark, staging):
+    """Two pieces for each of two days and for the rows without a day, with nulls and repeats."""
+    undated = [{**row, OBSERVED_AT: None, "temperature": None} for row in hourly(2)]
+    rows = weather_frame(spark, *hourly(26)[22:] * 2, *undated)
+    adopt_hourly_weather(rows, staging)
+    return rows
+
+
+def piece_counts(staging: Staging) -> list[int]:
+    return [len(loads) for loads in staging.pieces(STAGED_WEATHER).values()]
+
+
+def test_a_stopped_compaction_is_finished_without_reading_its_rows_again(
+    spark, staging, scattered, opened
+):
+    staging.merge(STAGED_WEATHER, staging.days(STAGED_WEATHER))
+    late = weather_frame(spark, reading("2025-03-02 12:00"))
+    staging.append({STAGED_WEATHER: late})
+    opened()
+
+    compact_staging(spark, staging.folder.path, date(2025, 3, 3))
+    assert opened() == {"2025-03-02"}
+    assert piece_counts(staging) == [1, 1, 2]
+    assert bag(staging.read(STAGED_WEATHER), *late.columns) == bag(scattered.union(late))
+
+
+def test_a_compaction_that_stopped_inside_a_note_is_done_again(
+    spark, staging, scattered, monkeypatch
+):
+    def stop(folder, name, text):
+        folder.touch(name)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "write_text", stop)
+        compact_staging(spark, staging.folder.path, date(2025, 3, 3))
+
+    compact_staging(spark, staging.folder.path, date(2025, 3, 3))
+    assert piece_counts(staging) == [1, 1, 2]
+    assert bag(staging.read(STAGED_WEATHER), *scattered.columns) == bag(scattered)
+
+
+def test_a_stopped_compaction_changes_no_day_past_the_cut_off(spark, staging, scattered):
+    staging.merge(STAGED_WEATHER, staging.days(STAGED_WEATHER))
+    for cut_off, pieces in ((date(2025, 3, 2), [1, 2, 2]), (date(2025, 3, 3), [1, 1, 2])):
+        compact_staging(spark, staging.folder.path, cut_off)
+        assert piece_counts(staging) == pieces
+        assert staging.stopped_merge(STAGED_WEATHER, staging.days(STAGED_WEATHER)) is None
+    assert bag(staging.read(STAGED_WEATHER), *scattered.columns) == bag(scattered)
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_compaction_sizes_its_files_without_a_shuffle(spark, staging, monkeypatch, is_large):
     rows = weather_frame(spark, *hourly(6))
