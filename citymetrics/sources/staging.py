@@ -53,19 +53,25 @@ class StagedTable:
     """A table's name and schema, and the time whose UTC date partitions it.
 
     For each date of a ``second_time``, loads also note the days on which such rows lie.
+    A ``spread_by`` column divides a large day among writers, even if a single task has read it.
     """
 
     name: str
     schema: str
     time: str
     second_time: str | None = None
+    spread_by: str | None = None
 
 
 # Where a row came from: the request or the landed file, whichever applies.
 _LINEAGE = "fetch_id bigint, file_path string"
 
 STAGED_WEATHER = StagedTable(
-    WEATHER.table, f"{WEATHER.schema}, {_LINEAGE}", OBSERVED_AT, second_time=EXTRACTED_AT
+    WEATHER.table,
+    f"{WEATHER.schema}, {_LINEAGE}",
+    OBSERVED_AT,
+    second_time=EXTRACTED_AT,
+    spread_by="city_name",
 )
 STAGED_TRAFFIC = StagedTable(TRAFFIC.table, f"{TRAFFIC.schema}, {_LINEAGE}", EXTRACTED_AT)
 STAGED_VERTICES = StagedTable(VERTICES.table, f"{VERTICES.schema}, file_path string", EXTRACTED_AT)
@@ -264,6 +270,9 @@ def _write_loads(
     if isinstance(load, str):
         path, partitions, name = folder / f"load={load}", [PARTITION_DAY], F.lit(load)
         lane = F.spark_partition_id() % _LANES_PER_DAY
+        if table.spread_by:
+            # Rebalancing never splits what one task sends to one lane, and a writer sorts it all.
+            lane = F.pmod(F.hash(lane, table.spread_by), _LANES_PER_DAY)
     else:
         path, partitions, name = folder.path, ["load", PARTITION_DAY], F.col("load")
         rows, lane = rows.withColumn("load", load), F.lit(0)

@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from citymetrics.operators import spreading
 from citymetrics.plans.ingest import landing_loads
 from citymetrics.plans.ingest.landing_loads import TRAFFIC_FILES, file_outcomes, load_traffic_files
-from citymetrics.sources.staging import STAGED_TRAFFIC, STAGED_VERTICES, Staging
+from citymetrics.sources.staging import STAGED_TRAFFIC, STAGED_VERTICES, STAGED_WEATHER, Staging
 from tests.comparing import bag, plan_of
 from tests.rows import (
     file_frame,
     observation,
+    reading,
     road_id,
     traffic_frame,
     traffic_pair,
     vertex,
     vertex_frame,
+    weather_frame,
 )
 
 
@@ -30,6 +32,32 @@ def test_several_tasks_write_one_day_unless_it_is_small(spark, staging, settings
     assert bag(small, *rows.columns) == bag(large, *rows.columns) == bag(rows)
 
 
+def test_a_weather_day_that_one_task_reads_is_divided_by_city(spark, staging, settings):
+    cities = [None, "", *(f"City {number}" for number in range(200))]
+    readings = [reading(city_name=city) for city in cities] * 2
+    rows = weather_frame(spark, *readings, reading(None)).coalesce(1)
+    staging.append({STAGED_WEATHER: rows.limit(0)}, "empty")
+    staging.append({STAGED_WEATHER: rows}, "small")
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        }
+    )
+    staging.append({STAGED_WEATHER: rows}, "large")
+
+    small, large = (staging.read(STAGED_WEATHER, [batch]) for batch in ("small", "large"))
+    files = large.groupBy(F.input_file_name()).agg(F.count("*"), F.count_distinct("city_name"))
+    _, sizes, named_cities = zip(*files.collect())
+    assert max(sizes) < len(readings) / 3
+    # A city stays in one file, so that rollups still combine its rows before their shuffle.
+    assert sum(named_cities) == 202
+    assert len(small.inputFiles()) == 2
+    assert bag(small, *rows.columns) == bag(large, *rows.columns) == bag(rows)
+    assert staging.read(STAGED_WEATHER, ["empty"]).isEmpty()
+
+
 def test_several_tasks_write_the_verdicts_of_one_load(spark, staging, many_partitions):
     texts = {}
     for number in range(20):
